@@ -1,0 +1,42 @@
+"""Moving numbers between Spark's array columns and NumPy, without Python objects in between."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def to_matrix(vectors: pa.Array) -> np.ndarray:
+    """A non-empty column of equally long lists, as a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix, as a column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def to_sequences(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A column of lists of vectors, as all vectors end to end and the length of each list."""
+    return to_matrix(sequences.flatten()), sequences.value_lengths().to_numpy()
+
+
+def sum_over_partitions(
+    rows: DataFrame, reduce: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """Reduce each partition to ``size`` numbers, and add these up over all partitions.
+
+    Spark does the adding, so only ``size`` numbers are collected however large the cluster is.
+    """
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"place": np.arange(size, dtype=np.int32), "part": reduce(batches)})
+
+    parts = rows.mapInArrow(reduce_partition, "place INT, part DOUBLE")
+    sums = parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow()
+    totals = np.zeros(size)
+    totals[sums["place"].to_numpy()] = sums["total"].to_numpy()
+    return totals
