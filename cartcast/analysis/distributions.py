@@ -4,15 +4,16 @@ Exact statistics first count each distinct value. The running sums over those co
 few groups, one per feature, and rely on ``Ordering`` to spread them over many tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
 from cartcast.functions.scaling import Bounds
-from cartcast.names import CLIENT, DAY
-from cartcast.operators import parsing
+from cartcast.names import CLIENT, DAY, SESSION_KEY
+from cartcast.operators import completeness, parsing, vectors
+from cartcast.operators.completeness import Features
 from cartcast.operators.frames import fill_grid, union_all
 from cartcast.operators.ordering import Ordering, sum_before, total
 from cartcast.operators.vectors import BOUNDS, HIT_INPUTS, SESSION_INPUTS, USER_INPUTS
@@ -91,27 +92,49 @@ def feature_drift(sessions: DataFrame, training: DayRange, prediction: DayRange)
     return fill_grid(drift, {"feature": SESSION_MEASURES}, ["training_count", "prediction_count"])
 
 
-def clipping_rates(unscaled: Mapping[str, DataFrame], bounds: Bounds = BOUNDS) -> DataFrame:
-    """How often each input lies outside its bounds, given the unscaled rows of each level."""
+def clipping_rates(features: Features, bounds: Bounds = BOUNDS) -> DataFrame:
+    """How often each user, session and hit input of the complete data lies outside its bounds.
+
+    Hits are counted per session before anything else, so that they are read only once.
+    """
+    session_hits = features.product_hits.groupBy(*SESSION_KEY).agg(*_tallies("hit", bounds))
+    ready = completeness.labelled_sessions(features).join(session_hits, list(SESSION_KEY))
+    sessions = materialize(completeness.keep_clients(ready, features.users))
+    users = vectors.user_measures(vectors.client_sales(features.profiles, sessions))
+    hit_sums = (F.expr(f"nvl(sum({c}), 0) AS {c}") for c in session_hits.columns[len(SESSION_KEY) :])
+    totals = {
+        "user": users.agg(*_tallies("user", bounds)),
+        "session": sessions.agg(*_tallies("session", bounds)),
+        "hit": sessions.agg(*hit_sums),
+    }
+
+    def per_slot(level: str) -> DataFrame:
+        slots = range(1, len(INPUTS_BY_LEVEL[level]) + 1)
+        rows = ", ".join(f"{slot}, value_count, below_{slot}, above_{slot}" for slot in slots)
+        stacked = f"stack({len(slots)}, {rows}) AS (slot, value_count, below, above)"
+        return totals[level].selectExpr(f"'{level}' AS level", stacked)
+
+    counts = union_all(map(per_slot, totals))
+    return counts.withColumn("clipped_share", F.expr("try_divide(below + above, value_count)"))
 
-    def count_level(level: str, rows: DataFrame) -> DataFrame:
-        slots = ", ".join(
-            f"""struct({slot} AS slot, count(*) AS value_count,
-                count_if({name} < {bounds[name][0]}D) AS below,
-                count_if({name} > {bounds[name][1]}D) AS above)"""
-            for slot, name in enumerate(INPUTS_BY_LEVEL[level], start=1)
-        )
-        counted = rows.agg(F.expr(f"array({slots}) AS slots"))
-        return counted.select(F.lit(level).alias("level"), F.inline("slots"))
 
-    counts = union_all(count_level(level, rows) for level, rows in unscaled.items())
-    return counts.withColumn("clipped_share", F.expr("try_divide(below + above, value_count)"))
+def _tallies(level: str, bounds: Bounds) -> Iterator[Column]:
+    yield F.expr("count(*) AS value_count")
+    for slot, name in enumerate(INPUTS_BY_LEVEL[level], start=1):
+        low, high = bounds[name]
+        yield F.expr(f"count_if({name} < {low}D) AS below_{slot}")
+        yield F.expr(f"count_if({name} > {high}D) AS above_{slot}")
 
 
-def length_profile(hit_counts: DataFrame) -> DataFrame:
-    """Real and padded hits by length of history, from each session's number of ``hits``."""
-    clients = hit_counts.groupBy(CLIENT).agg(
-        F.count("*").alias("sessions"), F.sum("hits").alias("hits"), F.max("hits").alias("longest")
+def length_profile(features: Features) -> DataFrame:
+    """Real and padded hits of the clients that the network scores, by length of history."""
+    hit_counts = features.product_hits.groupBy(*SESSION_KEY).agg(F.count("*").alias("hits"))
+    with_browser = features.users.groupBy(CLIENT).agg(*completeness.user_totals()).dropna(subset="browser")
+    clients = (
+        completeness.keep_sessions(hit_counts, completeness.labelled_sessions(features))
+        .groupBy(CLIENT)
+        .agg(F.count("*").alias("sessions"), F.sum("hits").alias("hits"), F.max("hits").alias("longest"))
+        .join(with_browser, CLIENT)
     )
     size_class = F.expr("shiftleft(1, length(bin(sessions)) - 1) AS size_class")
     classes = clients.groupBy(size_class).agg(

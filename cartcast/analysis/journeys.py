@@ -85,7 +85,7 @@ def linear_attribution(sessions: DataFrame, ordering: Ordering) -> DataFrame:
         *SESSION_KEY, "transactions > 0 AS closes", "transaction_revenue AS revenue"
     )
     numbered = ordering.annotate(
-        ordering.sliced(known),
+        known,
         number=position(),
         last_number=total("1"),
         journey=sum_before("int(closes)", start=1),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
-from cartcast.functions.json_text import HEADER_TYPE, parse_json, record_values
+from cartcast.functions.json_text import HEADER_TYPE, header_names, parse_json, record_values
 from cartcast.names import CLIENT, DAY, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.frames import evaluate_once, union_all
@@ -117,11 +117,7 @@ def restatements(pages: DataFrame, source: TableSource) -> DataFrame:
     })
     pulled_days = DayRange(*json_pages.agg(F.min(DAY), F.max(DAY)).first())
     stored = union_all(
-        source.read(report.table, pulled_days).select(
-            *record_key(report),
-            parsing.stored_names(report).alias("old_names"),
-            record_values("json_data").alias("old_texts"),
-        )
+        source.read(report.table, pulled_days).selectExpr(*record_key(report), *catalog.JSON_COLUMNS)
         for report in JSON_REPORT_TYPES
     )
     matched = last_records(entries, "new_names", "new_texts").join(stored, list(RECORD_KEY))
@@ -131,8 +127,8 @@ def restatements(pages: DataFrame, source: TableSource) -> DataFrame:
         return f"get({side}_texts, int({place})) AS {side}_value"
 
     paired = evaluate_once(
-        matched,
-        old_paired=F.slice("old_names", 1, F.array_size("old_texts")),
+        matched.withColumn("old_texts", record_values("json_data")),
+        old_paired=F.slice(header_names("json_meta"), 1, F.array_size("old_texts")),
         new_paired=F.slice("new_names", 1, F.array_size("new_texts")),
     )
     return (
@@ -147,7 +143,7 @@ def session_losses(source: TableSource, days: DayRange) -> DataFrame:
 
     def soundness(entity: parsing.Entity, name: str) -> DataFrame:
         checked = parsing.check_records(source.read(entity.report.table, days), entity)
-        return checked.selectExpr(*SESSION_KEY, f"problem IS NULL AS {name}")
+        return checked.selectExpr(*SESSION_KEY, f"reason IS NULL AS {name}")
 
     def presence(table: catalog.TableSpec, name: str) -> DataFrame:
         return source.read(table, days).selectExpr(*SESSION_KEY, f"true AS {name}")

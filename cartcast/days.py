@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +56,8 @@ ALL_DAYS = DayRange()
 class Schedule:
     """The windows of one run: training days, then prediction days up to yesterday."""
 
+    WINDOW_NAMES: ClassVar = ("training", "prediction", "outside")
+
     run_day: date
     training_interval: int = DEFAULT_INTERVAL
     prediction_interval: int = DEFAULT_INTERVAL
@@ -89,5 +92,13 @@ class Schedule:
         """The days that are parsed: one interval before the prediction day, and all later ones."""
         return DayRange(self._days_ago(self.prediction_interval + 1))
 
+    def window_name(self) -> Column:
+        """The window that a row's capture day falls into."""
+        return (
+            F.when(self.training_window.covers(), "training")
+            .when(self.prediction_window.covers(), "prediction")
+            .otherwise("outside")
+        )
+
     def _days_ago(self, days: int) -> date:
         return self.run_day - timedelta(days)

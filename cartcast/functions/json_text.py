@@ -6,15 +6,9 @@ from pyspark.sql import functions as F
 HEADER_TYPE = "STRUCT<dimensions: ARRAY<STRING>, metrics: ARRAY<STRING>>"
 RECORD_TYPE = "STRUCT<dimensions: ARRAY<STRING>, metrics: ARRAY<STRUCT<values: ARRAY<STRING>>>>"
 
+# An optional minus, digits, an optional fraction and an optional exponent.
 NUMBER = r"^-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_LIST = rf"\[{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+\]"
-_PLAIN_RECORD = (
-    rf'^\{{"dimensions": ?{_PLAIN_LIST}, ?"metrics": ?\[\{{"values": ?{_PLAIN_LIST}\}}\]\}}\z'
-)
-_LIST_ENTRY = r'(?:\[|, ?)"([^"]*+)"(?=[,\]])'
-
 
 def parse_json(column: str, data_type: str, pick: str = "doc") -> Column:
     """Parse a text that is valid JSON as a whole; any other text gives null.
@@ -24,7 +18,8 @@ def parse_json(column: str, data_type: str, pick: str = "doc") -> Column:
     it is sound. Valid JSON that does not fit ``data_type`` is read again as a variant, which
     nulls just the parts that do not fit.
 
-    ``pick`` is the SQL expression to return, in terms of the parsed value ``doc``.
+    ``pick`` is the SQL expression to return, in terms of the parsed value ``doc``. The one-step
+    ``aggregate`` gives that value its name, so it is parsed once however often it is mentioned.
     """
     return F.expr(f"""
         aggregate(
@@ -49,21 +44,14 @@ def header_names(column: str) -> Column:
     return parse_json(column, HEADER_TYPE, "concat(doc.dimensions, doc.metrics)")
 
 
-def record_lists(column: str) -> Column:
-    """A record's ``dimensions`` and the ``metric_values`` of its first date range."""
-    lists = "struct(doc.dimensions AS dimensions, get(doc.metrics, 0).values AS metric_values)"
-    return parse_json(column, RECORD_TYPE, lists)
-
-
 def record_values(column: str) -> Column:
-    """The values that pair with ``header_names``; null unless the record has both lists.
+    """A record's dimensions, then its first date range's values; null unless it has both lists."""
+    return parse_json(column, RECORD_TYPE, "concat(doc.dimensions, get(doc.metrics, 0).values)")
 
-    Nearly all records hold one date range of strings without escapes. Their values can be cut
-    straight out of the text, several times faster than a JSON parser starts up.
-    """
-    parsed = parse_json(column, RECORD_TYPE, "concat(doc.dimensions, get(doc.metrics, 0).values)")
-    cut_out = F.regexp_extract_all(column, F.lit(_LIST_ENTRY))
-    return F.when(F.col(column).rlike(_PLAIN_RECORD), cut_out).otherwise(parsed)
+
+def metric_values(column: str) -> Column:
+    """The values of a record's first date range; null if it has none."""
+    return parse_json(column, RECORD_TYPE, "get(doc.metrics, 0).values")
 
 
 def header_json(dimension_names: Column, metric_names: Column) -> Column:
@@ -71,16 +59,15 @@ def header_json(dimension_names: Column, metric_names: Column) -> Column:
     return F.to_json(F.struct(dimension_names.alias("dimensions"), metric_names.alias("metrics")))
 
 
-def record_json(dimensions: Column, metric_values: Column) -> Column:
+def record_json(dimensions: Column, values: Column) -> Column:
     """The stored form of a record with one date range."""
-    date_ranges = F.array(F.struct(metric_values.alias("values")))
+    date_ranges = F.array(F.struct(values.alias("values")))
     return F.to_json(F.struct(dimensions.alias("dimensions"), date_ranges.alias("metrics")))
 
 
 def feature_number(text: str) -> Column:
     """A number text at the network's 32-bit precision, as a double.
 
-    Null for anything but a plain decimal or exponent form that is finite in 32 bits.
+    Any other text gives null, and a number that is too large for 32 bits gives an infinity.
     """
-    value = f"CAST(CAST(try_cast({text} AS DOUBLE) AS FLOAT) AS DOUBLE)"
-    return F.expr(f"if({text} RLIKE r'{NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)")
+    return F.expr(f"if({text} RLIKE r'{NUMBER}', double(float(try_cast({text} AS DOUBLE))), NULL)")

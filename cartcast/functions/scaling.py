@@ -31,7 +31,7 @@ def flag(condition: str) -> Column:
 
 def one_hot(category: str, values: Iterable[str]) -> list[Column]:
     """One flag per value. Null and unlisted categories give all zeros."""
-    return [F.col(category).eqNullSafe(value).cast("double") for value in values]
+    return [flag(f"{category} = '{value}'") for value in values]
 
 
 def percentage(part: str, whole: str) -> Column:

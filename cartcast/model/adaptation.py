@@ -16,6 +16,8 @@ from cartcast.runtime import for_each, materialize
 from cartcast.sources.catalog import keyed
 
 OUTPUT_LAYER_PENALTY = 0.005
+# A mapping is linear between its corners, so these must lie a finite distance apart.
+_FINITE_SCORE = "least(greatest(score, -1e300), 1e300) AS finite"
 
 # The corners of each stage's mapping from score to outcome rate; it is linear between them.
 CALIBRATION = keyed(
@@ -26,19 +28,24 @@ CALIBRATION = keyed(
 def refit_last_layer(
     inputs: ModelInputs, network: Network, penalty: float = OUTPUT_LAYER_PENALTY
 ) -> tuple[Network, DataFrame]:
-    """The network with the best last layer for these sessions, and its scores for them."""
-    ordering = scoring_order(inputs.sessions)
-    hidden = run_networks(inputs.joined(), [network], ordering, ["shopping_stage"], "hidden")
+    """The network with the best last layer for its ``encoded_inputs``, and its scores for them."""
+    hidden = run_networks(
+        inputs.joined(),
+        [network],
+        scoring_order(inputs.sessions),
+        keep=[*SESSION_KEY, "shopping_stage"],
+        readout=Network.hidden_values,
+    )
     targets = F.array(*one_hot("shopping_stage", (STAGE_LABELS[stage] for stage in STAGES)))
     examples = materialize(
-        hidden.select(*SESSION_KEY, F.col("outputs").alias("inputs"), targets.alias("targets"))
+        hidden.select(*SESSION_KEY, F.col("output").alias("inputs"), targets.alias("targets"))
     )
     layer = fit_logistic(examples, network.hidden_size, len(STAGES), penalty)
     scores = (
         logistic_probability("inputs", weights).alias(stage)
         for stage, weights in zip(STAGES, layer, strict=True)
     )
-    refitted = network.with_output_layer(layer[:, :-1], layer[:, -1])
+    refitted = network.changed({"fc2.weight": layer[:, :-1], "fc2.bias": layer[:, -1]})
     return refitted, examples.select(*SESSION_KEY, *scores)
 
 
@@ -49,7 +56,7 @@ def fit_calibration(outcomes: DataFrame) -> dict[str, IsotonicRegressionModel]:
     only joins the few remaining steps centrally, which gives the exact solution.
     """
     points = materialize(
-        outcomes.groupBy("stage_name", "score").agg(
+        outcomes.groupBy("stage_name", F.expr(_FINITE_SCORE)).agg(
             F.expr("avg(double(positive)) AS rate"), F.expr("double(count(*)) AS clients")
         )
     )
@@ -57,7 +64,7 @@ def fit_calibration(outcomes: DataFrame) -> dict[str, IsotonicRegressionModel]:
 
     def fit(stage: str) -> IsotonicRegressionModel:
         regression = IsotonicRegression(
-            featuresCol="score", labelCol="rate", weightCol="clients", predictionCol="calibrated"
+            featuresCol="finite", labelCol="rate", weightCol="clients", predictionCol="calibrated"
         )
         return regression.fit(points.where(F.col("stage_name") == stage))
 
@@ -66,9 +73,10 @@ def fit_calibration(outcomes: DataFrame) -> dict[str, IsotonicRegressionModel]:
 
 def calibrate(scores: DataFrame, models: dict[str, IsotonicRegressionModel]) -> DataFrame:
     """Add ``calibrated`` to rows of ``stage_name`` and ``score``; null for a stage without model."""
-    mapped = [model.transform(scores.where(F.col("stage_name") == s)) for s, model in models.items()]
-    others = scores.where(~F.col("stage_name").isin(list(models)))
-    return union_all([*mapped, others.withColumn("calibrated", F.lit(None).cast("double"))])
+    stage, finite = F.col("stage_name"), scores.selectExpr("*", _FINITE_SCORE)
+    mapped = [model.transform(finite.where(stage == name)) for name, model in models.items()]
+    others = scores.where(~stage.isin(list(models))).selectExpr("*", "double(NULL) AS calibrated")
+    return union_all([*mapped, others]).drop("finite")
 
 
 def calibration_table(spark: SparkSession, models: dict[str, IsotonicRegressionModel]) -> DataFrame:

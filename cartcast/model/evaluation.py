@@ -2,20 +2,21 @@
 
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.days import DEFAULT_INTERVAL, DayRange
 from cartcast.functions import decisions
 from cartcast.functions.stages import stage_name
+from cartcast.model import scoring
 from cartcast.model.network import Network
-from cartcast.model.scoring import last_sessions, run_networks, score_sessions, scoring_order
 from cartcast.names import CLIENT, DAY, SESSION, STAGES
-from cartcast.operators import completeness, serving, vectors
+from cartcast.operators import completeness, parsing, serving, vectors
 from cartcast.operators.completeness import Features
 from cartcast.operators.frames import fill_grid
 from cartcast.operators.ordering import Ordering, sum_before
-from cartcast.operators.packing import ModelInputs, ready_session_inputs
+from cartcast.operators.packing import session_inputs
 from cartcast.operators.vectors import HIT_WIDTH
 from cartcast.runtime import materialize
 from cartcast.sources.inputs import TableSource
@@ -88,20 +89,21 @@ def confusion_matrix(scores: DataFrame) -> DataFrame:
     return grid.withColumn("share", F.try_divide("sessions", of_actual))
 
 
-def hit_input_importance(inputs: ModelInputs, network: Network) -> DataFrame:
+def hit_input_importance(features: Features, network: Network) -> DataFrame:
     """How far clients' predictions move when one hit input is zero everywhere.
 
     Zeroing an input equals zeroing the weights that read it. So all variants are networks over
-    the same data, which is shuffled and sent to Python only once.
+    the same data, which is parsed, sorted and sent to Python only once.
     """
-    variants = [Network(network.weights.copy(), network.hidden_size) for _ in range(HIT_WIDTH)]
-    for slot, variant in enumerate(variants):
-        variant.tensors()["lstm1.weight_ih"][:, slot] = 0.0
-    scored = run_networks(inputs.joined(), [network, *variants], scoring_order(inputs.sessions))
+    name = "lstm1.weight_ih"
+    weights = network.tensors()[name]
+    variants = [network, *(network.changed({name: weights * on}) for on in 1 - np.eye(HIT_WIDTH))]
+    inputs = scoring.encoded_inputs(features, variants)
+    ordering = scoring.scoring_order(features.window_indexes)
     width = len(STAGES)
     changes = (
-        last_sessions(scored)
-        .selectExpr(f"posexplode(transform(outputs, (p, n) -> abs(p - outputs[n % {width}])))")
+        scoring.run_networks(inputs.joined(), variants, ordering, last_only=True)
+        .selectExpr(f"posexplode(transform(output, (p, n) -> abs(p - output[n % {width}])))")
         .groupBy("pos")
         .agg(F.count("*").alias("clients"), F.avg("col").alias("mean_absolute_change"))
         .withColumn("slot", F.expr(f"int(pos DIV {width})"))
@@ -134,10 +136,11 @@ def backtest(
     """The predictions that each past day would have made from the reports that it had.
 
     What a session is like does not depend on the day it is looked at from, so reports are parsed
-    and sessions built once. Only the small per-client part is worked out for each day.
+    and sessions encoded once. Only the small per-client part is worked out for each day.
     """
     features = Features.parsed(source, DayRange(days.first - timedelta(interval), days.last))
-    sessions = materialize(ready_session_inputs(features))
+    encoded = scoring.encode_hits(features, [network])
+    sessions = materialize(session_inputs(completeness.labelled_sessions(features), encoded))
     scope = ["prediction_date"]
     history = [*scope, CLIENT]
     in_window = F.datediff("prediction_date", DAY).between(0, interval)
@@ -148,11 +151,14 @@ def backtest(
         return rows.withColumn("prediction_date", each_day).where(f"{DAY} <= prediction_date")
 
     profiles = completeness.client_profiles(
-        known(features.users).where(in_window), known(features.indexes), known(features.brands), scope
+        known(features.users).where(in_window),
+        known(features.all_indexes),
+        known(features.all_brands),
+        scope,
     )
-    windowed = known(sessions).where(in_window)
-    users = vectors.user_vectors(vectors.client_sales(profiles, windowed, scope), scope)
-    visitors = features.users.select(F.col(DAY).alias("prediction_date"), CLIENT)
-    scored_sessions = sessions.join(users.join(visitors, history, "left_semi"), CLIENT).where(in_window)
-    scores = score_sessions(scored_sessions, network, scoring_order(windowed, history))
-    return last_sessions(scores).select(*history, *STAGES)
+    sales = vectors.client_sales(profiles, known(sessions).where(in_window), scope)
+    visitors = parsing.parse_features(source, parsing.USERS, days)
+    visits = visitors.select(F.col(DAY).alias("prediction_date"), CLIENT)
+    users = vectors.user_vectors(sales, scope).join(visits, history)
+    ordering = scoring.scoring_order(known(features.window_indexes), history)
+    return scoring.score_clients(sessions.join(users, CLIENT).where(in_window), network, ordering)

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.model.arrays import sum_over_partitions, to_matrix
 from cartcast.model.lstm import sigmoid
+from cartcast.operators.arrays import sum_over_partitions, to_matrix
 
 # Newton's method squares its error, so a step this small leaves none that matters.
 FINAL_STEP = 1e-5

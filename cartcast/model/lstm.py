@@ -1,9 +1,10 @@
 """One LSTM layer over many sequences at once, for the rows of one Arrow batch.
 
 Sequences lie end to end in a matrix, without padding. Step t advances all sequences that are
-longer than t with one matrix product, so no sequence can influence another.
+longer than t with one matrix product, and no sequence can influence another.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,79 +19,100 @@ class Layer(NamedTuple):
     bias_hh: np.ndarray
 
 
+class Trace(NamedTuple):
+    """What a layer computed.
+
+    Attributes:
+        outputs, cells: the two halves of the state after each input row.
+        end_states: both halves side by side, after the last row of each sequence.
+        rows: the input rows in the order of processing: all first rows, all second rows and so on.
+        steps: the part of ``rows`` that each step took.
+        gates: the four activated blocks, in the order of ``rows``.
+    """
+
+    outputs: np.ndarray
+    cells: np.ndarray
+    end_states: np.ndarray
+    rows: np.ndarray
+    steps: list[slice]
+    gates: np.ndarray
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
 def run(
-    layer: Layer,
-    inputs: np.ndarray,
-    lengths: np.ndarray,
-    start: np.ndarray | None = None,
-    tape: list | None = None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The output after every input row, and each sequence's final state: output, then cell.
-
-    ``start`` gives the states to begin from instead of zeros. A ``tape`` is filled with what
-    ``backpropagate`` needs.
-    """
+    layer: Layer, inputs: np.ndarray, lengths: np.ndarray, start: np.ndarray | None = None
+) -> Trace:
+    """Run the layer. ``start`` gives the states to begin from instead of zeros."""
     size = layer.weight_hh.shape[1]
+    ends = np.cumsum(lengths)
+    places = np.arange(len(inputs)) - np.repeat(ends - lengths, lengths)
+    # With the longest sequence first, those that are still running are a prefix of the last step.
+    rows = np.lexsort((-np.repeat(lengths, lengths), places))
+    steps = [slice(*edges) for edges in pairwise([0, *np.cumsum(np.bincount(places)).tolist()])]
+
     # Halving three blocks before and after lets a single tanh serve as their sigmoid too.
     squash = np.repeat([0.5, 0.5, 1.0, 0.5], size)
     shift = 1.0 - squash
-    from_input, from_output = layer.weight_ih.T * squash, layer.weight_hh.T * squash
-    bias = (layer.bias_ih + layer.bias_hh) * squash
-
-    longest_first = np.argsort(-lengths, kind="stable")
-    first_rows = (np.cumsum(lengths) - lengths)[longest_first]
-    still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    state = np.zeros((len(lengths), 2 * size)) if start is None else start[longest_first]
-    output, cell = state[:, :size], state[:, size:]
-    outputs, cells = np.empty((2, len(inputs), size))
+    from_output = layer.weight_hh.T * squash
+    gates = inputs[rows] @ (layer.weight_ih.T * squash)
+    gates += (layer.bias_ih + layer.bias_hh) * squash
+    admit, keep, candidate, emit = np.split(gates, 4, axis=1)
+
+    state = np.zeros((len(lengths), 2 * size)) if start is None else start
+    output, cell = np.split(state[np.argsort(-lengths, kind="stable")], 2, axis=1)
+    step_outputs, step_cells = [], []
+    for step in steps:
+        active, running = gates[step], step.stop - step.start
+        active += output[:running] @ from_output
+        np.tanh(active, out=active)
+        active *= squash
+        active += shift
+        cell = keep[step] * cell[:running] + admit[step] * candidate[step]
+        output = emit[step] * np.tanh(cell)
+        step_outputs.append(output)
+        step_cells.append(cell)
 
-    for step, running in enumerate(still_running.tolist()):
-        rows = first_rows[:running] + step
-        output_before, cell_before = output[:running], cell[:running]
-        gates = inputs[rows] @ from_input
-        gates += output_before @ from_output
-        gates += bias
-        np.tanh(gates, out=gates)
-        gates *= squash
-        gates += shift
-        admit, keep, candidate, emit = gates = gates.reshape(running, 4, size).swapaxes(0, 1)
-        cells[rows] = cell = keep * cell_before + admit * candidate
-        squashed = np.tanh(cell)
-        outputs[rows] = output = emit * squashed
-        if tape is not None:
-            tape.append((rows, gates, output_before, cell_before, squashed))
-
-    last_rows = np.cumsum(lengths) - 1
-    return outputs, np.hstack([outputs[last_rows], cells[last_rows]])
+    outputs, cells = np.empty((2, len(inputs), size))
+    outputs[rows], cells[rows] = np.concatenate(step_outputs), np.concatenate(step_cells)
+    return Trace(outputs, cells, np.hstack([outputs[ends - 1], cells[ends - 1]]), rows, steps, gates)
 
 
 def backpropagate(
-    layer: Layer, inputs: np.ndarray, tape: list, output_gradients: np.ndarray
+    layer: Layer, inputs: np.ndarray, trace: Trace, output_gradients: np.ndarray
 ) -> tuple[np.ndarray, Layer]:
-    """The gradients of the inputs and of the weights, given those of the outputs of ``run``."""
-    size = layer.weight_hh.shape[1]
-    gate_gradients = np.empty((len(inputs), 4 * size))
-    outputs_before = np.empty((len(inputs), size))
-    from_later_output, from_later_cell = np.zeros((2, len(tape[0][0]), size))
-
-    for rows, (admit, keep, candidate, emit), output_before, cell_before, squashed in tape[::-1]:
-        running = len(rows)
-        of_output = output_gradients[rows] + from_later_output[:running]
-        of_cell = of_output * emit * (1 - squashed**2) + from_later_cell[:running]
-        of_gates = np.hstack([
-            of_cell * candidate * admit * (1 - admit),
-            of_cell * cell_before * keep * (1 - keep),
-            of_cell * admit * (1 - candidate**2),
-            of_output * squashed * emit * (1 - emit),
-        ])
-        gate_gradients[rows], outputs_before[rows] = of_gates, output_before
-        from_later_output[:running] = of_gates @ layer.weight_hh
-        from_later_cell[:running] = of_cell * keep
-
-    of_bias = gate_gradients.sum(axis=0)
-    weights = Layer(gate_gradients.T @ inputs, gate_gradients.T @ outputs_before, of_bias, of_bias)
-    return gate_gradients @ layer.weight_ih, weights
+    """The gradients of inputs and weights, given those of the outputs of a run from zeros."""
+    rows, steps = trace.rows, trace.steps
+    outputs_before, cells_before = trace.outputs[rows - 1], trace.cells[rows - 1]
+    outputs_before[steps[0]] = cells_before[steps[0]] = 0.0
+    admit, keep, candidate, emit = np.split(trace.gates, 4, axis=1)
+    squashed = np.tanh(trace.cells[rows])
+    output_by_cell = emit * (1 - squashed**2)
+    # At first the slope of the cell by three gates, and of the output by the fourth.
+    of_gates = np.stack(
+        [
+            candidate * admit * (1 - admit),
+            cells_before * keep * (1 - keep),
+            admit * (1 - candidate**2),
+            squashed * emit * (1 - emit),
+        ],
+        axis=1,
+    )
+    flat = of_gates.reshape(len(rows), -1)
+
+    of_outputs = output_gradients[rows]
+    from_later_output, from_later_cell = np.zeros((2, *of_outputs[steps[0]].shape))
+    for step in reversed(steps):
+        running = step.stop - step.start
+        of_output = of_outputs[step] + from_later_output[:running]
+        of_cell = of_output * output_by_cell[step] + from_later_cell[:running]
+        of_gates[step, :3] *= of_cell[:, None]
+        of_gates[step, 3] *= of_output
+        from_later_output[:running] = flat[step] @ layer.weight_hh
+        from_later_cell[:running] = of_cell * keep[step]
+
+    of_inputs, of_bias = np.empty_like(inputs), flat.sum(axis=0)
+    of_inputs[rows] = flat @ layer.weight_ih
+    return of_inputs, Layer(flat.T @ inputs[rows], flat.T @ outputs_before, of_bias, of_bias)

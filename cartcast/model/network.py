@@ -1,4 +1,4 @@
-"""The two-level stage network: its weights, and its arithmetic on one batch of sessions.
+"""The two-level stage network: its weights, and its arithmetic on one batch of rows.
 
 ``lstm1`` reads a session's hits and leaves its encoding. ``lstm2`` reads a client's sessions,
 each as the previous session's stage and features followed by its own encoding. Two dense layers
@@ -7,28 +7,27 @@ turn the client's vector and the output of ``lstm2`` into six independent probab
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.model import lstm
-from cartcast.model.arrays import to_matrix, to_sequences
 from cartcast.names import STAGES
+from cartcast.operators.frames import literal_frame
 from cartcast.operators.vectors import HIT_WIDTH, SESSION_WIDTH, STAGE_WIDTH, USER_WIDTH
 from cartcast.sources.catalog import MODEL_WEIGHTS
 
 HIDDEN_SIZE = 30
-# The columns that a ``SessionBatch`` is made from.
-INPUT_COLUMNS = ("hits", "previous_stage", "previous_features", "user_features")
+# What a session hands on to the next: its stage, then its features.
+OUTCOME_WIDTH = STAGE_WIDTH + SESSION_WIDTH
 
 
 def tensor_shapes(hidden_size: int = HIDDEN_SIZE) -> dict[str, tuple[int, ...]]:
     """The name and shape of every tensor. A matrix is outputs by inputs."""
     gates = 4 * hidden_size
     shapes = {}
-    for name, inputs in (("lstm1", HIT_WIDTH), ("lstm2", STAGE_WIDTH + SESSION_WIDTH + hidden_size)):
+    for name, inputs in (("lstm1", HIT_WIDTH), ("lstm2", OUTCOME_WIDTH + hidden_size)):
         layer = lstm.Layer((gates, inputs), (gates, hidden_size), (gates,), (gates,))
         shapes |= {f"{name}.{part}": shape for part, shape in layer._asdict().items()}
     return shapes | {
@@ -39,35 +38,15 @@ def tensor_shapes(hidden_size: int = HIDDEN_SIZE) -> dict[str, tuple[int, ...]]:
     }
 
 
-class SessionBatch(NamedTuple):
-    """Sessions in order, history after history, as matrices."""
+class Examples(NamedTuple):
+    """Sessions to learn from, history after history. A target of NaN is left out."""
 
     history_lengths: np.ndarray
     hits: np.ndarray
     hit_counts: np.ndarray
-    previous: np.ndarray
+    previous_outcomes: np.ndarray
     users: np.ndarray
-
-    @classmethod
-    def from_arrow(cls, rows: pa.RecordBatch, opens: np.ndarray) -> "SessionBatch":
-        """``opens`` marks the rows where a history begins, as one does in the first row anyway."""
-        firsts = np.flatnonzero(opens[1:]) + 1
-        return cls(
-            np.diff(firsts, prepend=0, append=len(rows)),
-            *to_sequences(rows["hits"]),
-            np.hstack([to_matrix(rows["previous_stage"]), to_matrix(rows["previous_features"])]),
-            to_matrix(rows["user_features"]),
-        )
-
-
-class Activations(NamedTuple):
-    """The values in the network: ``final_states`` per history, all others per session."""
-
-    session_inputs: np.ndarray
-    final_states: np.ndarray
-    dense_inputs: np.ndarray
-    hidden: np.ndarray
-    probabilities: np.ndarray
+    targets: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -78,10 +57,10 @@ class Network:
     hidden_size: int = HIDDEN_SIZE
 
     @classmethod
-    def load(cls, table: DataFrame, hidden_size: int = HIDDEN_SIZE) -> "Network":
+    def load(cls, table: DataFrame, hidden_size: int = HIDDEN_SIZE) -> Self:
         """Read a table of weights; fails unless it holds exactly the expected tensors."""
         shapes = tensor_shapes(hidden_size)
-        rows = table.coalesce(1).limit(len(shapes) + 1).collect()
+        rows = table.take(len(shapes) + 1)
         names = sorted(str(row.tensor_name) for row in rows)
         if names != sorted(shapes):
             raise ValueError(f"Expected the tensors {sorted(shapes)}, but found {names}")
@@ -100,69 +79,58 @@ class Network:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The weights in the layout that ``load`` reads."""
-        tensors = self.tensors()
-        columns = {
-            "tensor_name": list(tensors),
-            "shape": [list(tensor.shape) for tensor in tensors.values()],
-            "weights": [tensor.ravel().astype(np.float32) for tensor in tensors.values()],
-        }
-        return spark.createDataFrame(pa.table(columns), MODEL_WEIGHTS.schema).coalesce(1)
+        rows = (
+            (name, list(tensor.shape), tensor.ravel().astype(np.float32))
+            for name, tensor in self.tensors().items()
+        )
+        return literal_frame(spark, rows, MODEL_WEIGHTS.columns).coalesce(1)
 
     def tensors(self) -> dict[str, np.ndarray]:
         """Each tensor by name, as a view of the flat weights."""
-        shapes = tensor_shapes(self.hidden_size)
-        ends = np.cumsum([math.prod(shape) for shape in shapes.values()])
-        parts = np.split(self.weights, ends[:-1])
-        return {name: part.reshape(shapes[name]) for name, part in zip(shapes, parts, strict=True)}
-
-    def with_output_layer(self, weight: np.ndarray, bias: np.ndarray) -> "Network":
-        changed = Network(self.weights.copy(), self.hidden_size)
-        tensors = changed.tensors()
-        tensors["fc2.weight"][:], tensors["fc2.bias"][:] = weight, bias
-        return changed
-
-    def encode(self, hits: np.ndarray, counts: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """Each session's encoding: the output of the first layer after its last hit."""
-        _, states = lstm.run(self._layer("lstm1"), hits, counts, tape=tape)
-        return states[:, : self.hidden_size]
-
-    def forward(
-        self,
-        batch: SessionBatch,
-        start: np.ndarray | None = None,
-        tapes: tuple[list | None, list | None] = (None, None),
-    ) -> Activations:
-        """Run all layers. ``start`` holds the states of histories that began before this batch."""
+        tensors, start = {}, 0
+        for name, shape in tensor_shapes(self.hidden_size).items():
+            tensors[name] = self.weights[start : start + math.prod(shape)].reshape(shape)
+            start += math.prod(shape)
+        return tensors
+
+    def changed(self, tensors: dict[str, np.ndarray]) -> Self:
+        """A copy in which some tensors are replaced."""
+        parts = [tensor.ravel() for tensor in (self.tensors() | tensors).values()]
+        return type(self)(np.concatenate(parts), self.hidden_size)
+
+    def layer(self, name: str) -> lstm.Layer:
         tensors = self.tensors()
-        inputs = np.hstack([batch.previous, self.encode(batch.hits, batch.hit_counts, tapes[0])])
-        outputs, states = lstm.run(
-            self._layer("lstm2"), inputs, batch.history_lengths, start, tapes[1]
-        )
-        dense_inputs = np.hstack([batch.users, outputs])
-        hidden = np.maximum(dense_inputs @ tensors["fc1.weight"].T + tensors["fc1.bias"], 0.0)
-        probabilities = lstm.sigmoid(hidden @ tensors["fc2.weight"].T + tensors["fc2.bias"])
-        return Activations(inputs, states, dense_inputs, hidden, probabilities)
+        return lstm.Layer(*(tensors[f"{name}.{part}"] for part in lstm.Layer._fields))
 
-    def gradient(self, batch: SessionBatch, targets: np.ndarray) -> np.ndarray:
-        """The flat gradient of the summed binary log loss. A target of NaN is left out."""
+    def hidden_values(self, users: np.ndarray, histories: np.ndarray) -> np.ndarray:
+        """The first dense layer, on user vectors and the outputs of ``lstm2``."""
         tensors = self.tensors()
-        hit_tape, session_tape = tapes = ([], [])
-        seen = self.forward(batch, tapes=tapes)
-
-        of_logits = np.nan_to_num(seen.probabilities - targets)
-        of_hidden = (of_logits @ tensors["fc2.weight"]) * (seen.hidden > 0)
-        of_outputs = of_hidden @ tensors["fc1.weight"][:, USER_WIDTH:]
-        of_inputs, of_lstm2 = lstm.backpropagate(
-            self._layer("lstm2"), seen.session_inputs, session_tape, of_outputs
-        )
-        of_hit_outputs = np.zeros((len(batch.hits), self.hidden_size))
-        of_hit_outputs[np.cumsum(batch.hit_counts) - 1] = of_inputs[:, -self.hidden_size :]
-        _, of_lstm1 = lstm.backpropagate(self._layer("lstm1"), batch.hits, hit_tape, of_hit_outputs)
-
-        of_fc1 = (of_hidden.T @ seen.dense_inputs, of_hidden.sum(axis=0))
-        of_fc2 = (of_logits.T @ seen.hidden, of_logits.sum(axis=0))
+        linear = np.hstack([users, histories]) @ tensors["fc1.weight"].T + tensors["fc1.bias"]
+        return np.maximum(linear, 0.0)
+
+    def probabilities(self, users: np.ndarray, histories: np.ndarray) -> np.ndarray:
+        """Both dense layers."""
+        tensors, hidden = self.tensors(), self.hidden_values(users, histories)
+        return lstm.sigmoid(hidden @ tensors["fc2.weight"].T + tensors["fc2.bias"])
+
+    def gradient(self, examples: Examples) -> np.ndarray:
+        """The flat gradient of the summed binary log loss."""
+        tensors, lstm1, lstm2 = self.tensors(), self.layer("lstm1"), self.layer("lstm2")
+        last_hits = np.cumsum(examples.hit_counts) - 1
+        hits = lstm.run(lstm1, examples.hits, examples.hit_counts)
+        inputs = np.hstack([examples.previous_outcomes, hits.outputs[last_hits]])
+        sessions = lstm.run(lstm2, inputs, examples.history_lengths)
+        dense_inputs = (examples.users, sessions.outputs)
+        hidden = self.hidden_values(*dense_inputs)
+
+        of_logits = np.nan_to_num(self.probabilities(*dense_inputs) - examples.targets)
+        of_hidden = (of_logits @ tensors["fc2.weight"]) * (hidden > 0)
+        of_sessions = of_hidden @ tensors["fc1.weight"][:, USER_WIDTH:]
+        of_inputs, of_lstm2 = lstm.backpropagate(lstm2, inputs, sessions, of_sessions)
+        of_hits = np.zeros_like(hits.outputs)
+        of_hits[last_hits] = of_inputs[:, OUTCOME_WIDTH:]
+        _, of_lstm1 = lstm.backpropagate(lstm1, examples.hits, hits, of_hits)
+
+        of_fc1 = (of_hidden.T @ np.hstack(dense_inputs), of_hidden.sum(axis=0))
+        of_fc2 = (of_logits.T @ hidden, of_logits.sum(axis=0))
         return np.concatenate([part.ravel() for part in (*of_lstm1, *of_lstm2, *of_fc1, *of_fc2)])
-
-    def _layer(self, name: str) -> lstm.Layer:
-        tensors = self.tensors()
-        return lstm.Layer(*(tensors[f"{name}.{part}"] for part in lstm.Layer._fields))

@@ -1,34 +1,81 @@
-"""Running the stage network over all sessions.
+"""Running the stage network: one recurrence over each session's hits, one over a client's sessions.
 
-Spark sorts each client's sessions and streams them through the network in Arrow batches. A task
-holds one batch and the state of the history that it ended in, never a whole history.
-
-A hot client is cut into slices that different tasks score. A slice has to begin in the state that
-the one before it ends in, so these states are settled first: all slices run at once, each from
-its predecessor's latest end state, until no state changes any more. That fixed point is the
-state of the sequential run. It is reached after as many passes as there are slices at worst, and
-after two in practice, because the layer forgets its start long before a slice ends.
+Every function takes several networks or builds on one that does. They all share one shuffle of
+the data, and their results lie side by side in one array.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.model.arrays import to_matrix, to_sequences, to_vectors
-from cartcast.model.network import INPUT_COLUMNS, Network, SessionBatch
-from cartcast.names import CLIENT, SESSION_ORDER, STAGES
-from cartcast.operators.ordering import SLICE, Ordering, position, total
-from cartcast.operators.vectors import with_previous_session
-from cartcast.runtime import materialize
+from cartcast.functions.scaling import Bounds
+from cartcast.model import lstm
+from cartcast.model.network import OUTCOME_WIDTH, Network
+from cartcast.names import CLIENT, SESSION_KEY, SESSION_ORDER, STAGES
+from cartcast.operators import vectors
+from cartcast.operators.arrays import to_matrix, to_sequences, to_vectors
+from cartcast.operators.completeness import Features
+from cartcast.operators.ordering import Ordering
+from cartcast.operators.packing import ModelInputs
+from cartcast.operators.recurrence import STEP_COST, Recurrence, scan
+from cartcast.operators.vectors import BOUNDS
+
+# Packed sessions are encoded in portions of about this many hits, which bounds a task's memory.
+HITS_PER_PORTION = 20_000
+
+Readout = Callable[[Network, np.ndarray, np.ndarray], np.ndarray]
+
+
+def encode_hits(features: Features, networks: Sequence[Network], bounds: Bounds = BOUNDS) -> DataFrame:
+    """Each session that has hits, with its ``hit_count`` and its ``encoding``."""
+
+    def advance(
+        rows: pa.RecordBatch, lengths: np.ndarray, starts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        hits = to_matrix(rows["hit_features"])
+        outputs, ends = [], []
+        for network, start in zip(networks, _per_network(starts, networks, 2), strict=True):
+            trace = lstm.run(network.layer("lstm1"), hits, lengths, start)
+            outputs.append(trace.outputs)
+            ends.append(trace.end_states)
+        return np.hstack(outputs), np.hstack(ends)
+
+    encoded = scan(
+        vectors.hit_vectors(features.product_hits, bounds),
+        vectors.hit_order(features, STEP_COST),
+        Recurrence(["hit_features"], _state_size(networks), advance),
+        last_only=True,
+    )
+    return encoded.selectExpr(*SESSION_KEY, "int(step) AS hit_count", "output AS encoding")
+
+
+def encode_packed(sessions: DataFrame, networks: Sequence[Network]) -> DataFrame:
+    """Replace each session's list of ``hits`` with its ``encoding``, without a shuffle."""
+
+    def encode_portion(portion: pa.Array) -> np.ndarray:
+        hits, counts = to_sequences(portion)
+        last_hits = np.cumsum(counts) - 1
+        layers = (network.layer("lstm1") for network in networks)
+        return np.hstack([lstm.run(layer, hits, counts).outputs[last_hits] for layer in layers])
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def encode(hits: pa.Array) -> pa.Array:
+        portions = np.cumsum(hits.value_lengths()) // HITS_PER_PORTION
+        edges = [*np.unique(portions, return_index=True)[1], len(hits)]
+        return to_vectors(np.vstack([encode_portion(hits[a:b]) for a, b in pairwise(edges)]))
+
+    return sessions.withColumn("encoding", encode("hits")).drop("hits")
+
 
-# A step through a lone history costs far more than a row of a window, so slices are shorter.
-STEP_COST = 10
-# States that differ by no more than this are the same, up to floating-point noise.
-STATE_TOLERANCE = 1e-12
+def encoded_inputs(
+    features: Features, networks: Sequence[Network], bounds: Bounds = BOUNDS
+) -> ModelInputs:
+    """The model inputs with an encoding for each session, ready for the functions below."""
+    return ModelInputs.build(features, encode_hits(features, networks, bounds), bounds)
 
 
 def scoring_order(
@@ -38,27 +85,23 @@ def scoring_order(
     return Ordering.fit(sessions, group, order, STEP_COST)
 
 
-def encode_hits(sessions: DataFrame, network: Network) -> DataFrame:
-    """Add the ``encoding`` of each session's ``hits``."""
-
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def encode(hits: pa.Array) -> pa.Array:
-        return to_vectors(network.encode(*to_sequences(hits)))
-
-    return sessions.withColumn("encoding", encode("hits"))
-
-
 def score_sessions(
-    sessions: DataFrame, network: Network, ordering: Ordering, keep: Sequence[str] = ()
+    sessions: DataFrame,
+    network: Network,
+    ordering: Ordering,
+    keep: Sequence[str] = (),
+    last_only: bool = False,
 ) -> DataFrame:
     """The rows of ``run_networks`` for one network, with one probability column per stage."""
-    stages = (f"outputs[{place}] AS {stage}" for place, stage in enumerate(STAGES))
-    return run_networks(sessions, [network], ordering, keep).selectExpr("*", *stages).drop("outputs")
+    scores = run_networks(sessions, [network], ordering, keep, last_only)
+    stages = (f"output[{place}] AS {stage}" for place, stage in enumerate(STAGES))
+    return scores.selectExpr("* EXCEPT (output)", *stages)
 
 
-def last_sessions(scored: DataFrame) -> DataFrame:
-    """The last row of each history, which is the client's current prediction."""
-    return scored.where("session_position = history_length")
+def score_clients(sessions: DataFrame, network: Network, ordering: Ordering) -> DataFrame:
+    """The current prediction of each history: the probabilities of its last session."""
+    scores = score_sessions(sessions, network, ordering, last_only=True)
+    return scores.selectExpr(*ordering.group, *STAGES)
 
 
 def run_networks(
@@ -66,88 +109,45 @@ def run_networks(
     networks: Sequence[Network],
     ordering: Ordering,
     keep: Sequence[str] = (),
-    readout: str = "probabilities",
+    last_only: bool = False,
+    readout: Readout = Network.probabilities,
 ) -> DataFrame:
-    """Run several networks over the same histories in one pass.
+    """Run networks over the same histories; ``recurrence.scan`` describes the result.
 
-    ``sessions`` has ``user_features``, ``session_features``, ``stage_vector`` and ``hits``. Each
-    gives a row with the ordering's columns, those in ``keep``, ``session_position``,
-    ``history_length`` and ``outputs``: the activations named by ``readout``, network after network.
+    ``sessions`` has ``user_features``, ``stage_vector``, ``session_features`` and the networks'
+    ``encoding``. A session sees its predecessor's stage and features, so these are part of the
+    state that is carried on.
     """
-    placed = ordering.within_slices(sessions, step=position(), steps=total("1"))
-    steps = with_previous_session(placed, ordering).selectExpr(
-        "*", "step = 1 AS opens", "step = steps AS closes"
-    )
-    if ordering.has_hot_groups:
-        steps = _starting_from(steps, _settle_starts(steps, networks, ordering), ordering)
-    keep = [*ordering.group, *ordering.order, *keep, "session_position", "history_length"]
-    return _stream(steps, networks, ordering, keep, readout)
-
-
-def _settle_starts(steps: DataFrame, networks: Sequence[Network], ordering: Ordering) -> DataFrame:
-    """The state that each slice of a hot history begins in; null for the first slice."""
-    needed = (*ordering.partition, *ordering.order, *INPUT_COLUMNS, "opens", "closes")
-    hot = materialize(steps.where(F.col(SLICE).isNotNull()).select(*needed))
-    handed_on = F.lag("outputs").over(Window.partitionBy(*ordering.group).orderBy(SLICE))
-
-    def hand_on(rows: DataFrame) -> DataFrame:
-        ends = _stream(rows, networks, ordering, ordering.partition, "final_states")
-        return materialize(ends.select(*ordering.partition, handed_on.alias("start")))
-
-    starts = hand_on(hot)
-    while True:
-        earlier = starts.withColumnRenamed("start", "earlier")
-        starts = hand_on(_starting_from(hot, starts, ordering))
-        change = F.array_max(F.zip_with("start", "earlier", lambda a, b: F.abs(a - b)))
-        if starts.join(earlier, ordering.partition).where(F.nanvl(change, F.lit(0.0)) > STATE_TOLERANCE).isEmpty():
-            return starts
 
-
-def _starting_from(steps: DataFrame, starts: DataFrame, ordering: Ordering) -> DataFrame:
-    # There is one start per slice, and the ordering bounds the number of slices.
-    joined = steps.join(F.broadcast(starts), ordering.partition, "left")
-    return joined.withColumn("start", F.when(F.col("opens"), F.col("start")))
-
-
-def _stream(
-    steps: DataFrame,
-    networks: Sequence[Network],
-    ordering: Ordering,
-    keep: Sequence[str],
-    readout: str,
-) -> DataFrame:
-    # Spark leaves out this shuffle and sort where the window before has already done them.
-    in_order = steps.repartition(*ordering.partition).sortWithinPartitions(
-        *ordering.partition, *ordering.order
-    )
-    controls = [name for name in ("opens", "closes", "start") if name in steps.columns]
-    schema = f"{steps.select(*keep).schema.toDDL()}, outputs ARRAY<DOUBLE>"
-    run = partial(_run_batches, networks=list(networks), keep=list(keep), readout=readout)
-    return in_order.select(*keep, *INPUT_COLUMNS, *controls).mapInArrow(run, schema)
-
-
-def _run_batches(
-    batches: Iterator[pa.RecordBatch], networks: list[Network], keep: list[str], readout: str
-) -> Iterator[pa.RecordBatch]:
-    state_ends = np.cumsum([2 * network.hidden_size for network in networks])
-    carried = None
-    for rows in batches:
-        opens = rows["opens"].to_numpy(zero_copy_only=False)
-        batch = SessionBatch.from_arrow(rows, opens)
-        last_rows = np.cumsum(batch.history_lengths) - 1
-
-        starts = np.zeros((len(last_rows), state_ends[-1]))
-        if "start" in rows.column_names and rows["start"].null_count < len(rows):
-            given = np.flatnonzero(rows["start"].is_valid())
-            starts[np.searchsorted(last_rows, given)] = to_matrix(rows["start"].take(given))
-        if not opens[0]:
-            starts[0] = carried
-
-        own_starts = np.split(starts, state_ends[:-1], axis=1)
-        results = [net.forward(batch, start) for net, start in zip(networks, own_starts, strict=True)]
-        carried = np.concatenate([result.final_states[-1] for result in results])
-        outputs = np.hstack([getattr(result, readout) for result in results])
-        if readout == "final_states":
-            closed = rows["closes"].to_numpy(zero_copy_only=False)[last_rows]
-            rows, outputs = rows.take(last_rows[closed]), outputs[closed]
-        yield rows.select(keep).append_column("outputs", to_vectors(outputs))
+    def advance(
+        rows: pa.RecordBatch, lengths: np.ndarray, starts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        users = to_matrix(rows["user_features"])
+        outcomes = np.hstack([to_matrix(rows["stage_vector"]), to_matrix(rows["session_features"])])
+        last_rows = np.cumsum(lengths) - 1
+        previous = np.roll(outcomes, 1, axis=0)
+        previous[last_rows - lengths + 1] = starts[:, :OUTCOME_WIDTH]
+
+        encodings = _per_network(to_matrix(rows["encoding"]), networks, 1)
+        own_starts = _per_network(starts[:, OUTCOME_WIDTH:], networks, 2)
+        outputs, ends = [], [outcomes[last_rows]]
+        for network, encoding, start in zip(networks, encodings, own_starts, strict=True):
+            inputs = np.hstack([previous, encoding])
+            trace = lstm.run(network.layer("lstm2"), inputs, lengths, start)
+            outputs.append(readout(network, users, trace.outputs))
+            ends.append(trace.end_states)
+        return np.hstack(outputs), np.hstack(ends)
+
+    inputs = ("user_features", "stage_vector", "session_features", "encoding")
+    recurrence = Recurrence(inputs, OUTCOME_WIDTH + _state_size(networks), advance)
+    return scan(sessions, ordering, recurrence, keep, last_only)
+
+
+def _state_size(networks: Sequence[Network]) -> int:
+    return sum(2 * network.hidden_size for network in networks)
+
+
+def _per_network(matrix: np.ndarray, networks: Sequence[Network], parts: int) -> list[np.ndarray]:
+    """Split a matrix in which each network has this many hidden vectors, side by side."""
+    edges = np.cumsum([parts * network.hidden_size for network in networks])
+    return np.split(matrix, edges[:-1], axis=1)

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.stages import stage_number
-from cartcast.model.arrays import sum_over_partitions
-from cartcast.model.network import HIDDEN_SIZE, INPUT_COLUMNS, Network, SessionBatch, tensor_shapes
-from cartcast.model.scoring import run_networks, scoring_order
+from cartcast.model.network import HIDDEN_SIZE, Examples, Network, tensor_shapes
+from cartcast.model.scoring import encode_packed, run_networks, scoring_order
 from cartcast.names import CLIENT, STAGES
+from cartcast.operators.arrays import sum_over_partitions, to_matrix, to_sequences
 from cartcast.operators.ordering import Ordering, following
 from cartcast.operators.packing import ModelInputs
 from cartcast.operators.vectors import STAGE_WIDTH, history_order, with_previous_session
@@ -101,14 +101,14 @@ def compare_designs(
     ordering = scoring_order(test.sessions)
     sessions = _with_targets(test.joined(), ordering, designs)
     targets = sorted({_target(design.lookahead) for design in designs})
-    scored = run_networks(sessions, networks, ordering, keep=targets)
+    scored = run_networks(encode_packed(sessions, networks), networks, ordering, keep=targets)
 
     width = len(STAGES)
     trials = (
         F.struct(
             *(F.lit(value).alias(name) for name, value in asdict(design).items()),
             F.col(_target(design.lookahead)).alias("target"),
-            F.slice("outputs", number * width + 1, width).alias("probabilities"),
+            F.slice("output", number * width + 1, width).alias("probabilities"),
         )
         for number, design in enumerate(designs)
     )
@@ -141,7 +141,7 @@ def _target(lookahead: int) -> str:
 
 def _with_targets(sessions: DataFrame, ordering: Ordering, designs: Sequence[Design]) -> DataFrame:
     """Add the number of the stage to predict for each lookahead; null beyond a history's end."""
-    sessions = ordering.sliced(sessions).withColumn(_target(0), stage_number())
+    sessions = sessions.withColumn(_target(0), stage_number())
     for ahead in range(max(design.lookahead for design in designs)):
         sessions = ordering.annotate(sessions, **{_target(ahead + 1): following(_target(ahead))})
     return sessions
@@ -163,7 +163,8 @@ def _deal_out(
     shards = (
         sessions.repartition(shard_count, piece)
         .sortWithinPartitions(piece, "session_position")
-        .select("session_position", *INPUT_COLUMNS, *sorted(targets))
+        .withColumn("previous_outcome", F.concat("previous_stage", "previous_features"))
+        .select("session_position", "hits", "previous_outcome", "user_features", *sorted(targets))
     )
     return materialize(shards), shard_count
 
@@ -206,10 +207,16 @@ class _Learner:
     def learn(self, rows: pa.RecordBatch, piece_length: int) -> None:
         design = self.design
         place_in_piece = (rows["session_position"].to_numpy() - 1) % piece_length
-        batch = SessionBatch.from_arrow(rows, place_in_piece % design.history_length == 0)
+        later_starts = np.flatnonzero(place_in_piece[1:] % design.history_length == 0) + 1
         stages = rows[_target(design.lookahead)].fill_null(-1).to_numpy()[:, None]
-        targets = np.where(stages < 0, np.nan, stages == np.arange(len(STAGES)))
-        gradient = self.network.gradient(batch, targets) * _trainable(design)
+        examples = Examples(
+            np.diff(later_starts, prepend=0, append=len(rows)),
+            *to_sequences(rows["hits"]),
+            to_matrix(rows["previous_outcome"]),
+            to_matrix(rows["user_features"]),
+            np.where(stages < 0, np.nan, stages == np.arange(len(STAGES))),
+        )
+        gradient = self.network.gradient(examples) * _trainable(design)
 
         self._steps += 1
         self._mean += (1 - self.MEAN_DECAY) * (gradient - self._mean)

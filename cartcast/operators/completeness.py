@@ -1,17 +1,19 @@
 """Keeping the sessions and clients that every report knows.
 
 Sessions are matched on the whole session key, which spreads even the busiest client evenly.
-Tables are reduced to one row per client before they are joined by client.
+Where sessions meet a table of clients, both sides are left as plain shuffles, because only then
+can adaptive execution split the sessions of a hot client over several tasks.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.days import ALL_DAYS, DayRange
+from cartcast.days import DayRange
 from cartcast.functions.stages import stage_bit, stage_label, stage_name
 from cartcast.names import CLIENT, DAY, MINUTE, NOT_SET, SESSION_KEY
 from cartcast.operators import parsing
@@ -29,12 +31,12 @@ class Features:
     of_entity: Callable[[Entity], DataFrame]
 
     @classmethod
-    def parsed(cls, source: TableSource, days: DayRange) -> "Features":
+    def parsed(cls, source: TableSource, days: DayRange) -> Self:
         """Features parsed on the fly from the stored reports."""
         return cls(source, days, lambda entity: parsing.parse_features(source, entity, days))
 
     @classmethod
-    def written(cls, tables: TableSource, source: TableSource) -> "Features":
+    def written(cls, tables: TableSource, source: TableSource) -> Self:
         """Features read from the ``tables`` that the parse stage wrote for ``source``."""
         days = DayRange(*tables.read(catalog.SESSION_FEATURES).agg(F.min(DAY), F.max(DAY)).first())
         return cls(source, days, lambda entity: tables.read(entity.features))
@@ -60,15 +62,27 @@ class Features:
         return self.source.read(catalog.STAGE_REPORTS, self.days)
 
     @cached_property
-    def indexes(self) -> DataFrame:
+    def window_indexes(self) -> DataFrame:
+        return self.source.read(catalog.SESSION_INDEXES, self.days)
+
+    @cached_property
+    def all_indexes(self) -> DataFrame:
         """Of all days, because a client's session count reaches beyond the window."""
         return self.source.read(catalog.SESSION_INDEXES)
 
     @cached_property
-    def brands(self) -> DataFrame:
+    def all_brands(self) -> DataFrame:
         """Of all days, because a client keeps the first brand that it was seen with."""
         return self.source.read(catalog.BRAND_REPORTS)
 
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return client_profiles(self.users, self.all_indexes, self.all_brands)
+
+    @cached_property
+    def product_hits(self) -> DataFrame:
+        return hits_with_products(self.hits, self.products)
+
 
 def stage_labels(stages: DataFrame) -> DataFrame:
     """One row per session with its label, ``shopping_stage``, and that label's ``stage_name``."""
@@ -82,39 +96,53 @@ def stage_labels(stages: DataFrame) -> DataFrame:
 
 def hits_with_products(hits: DataFrame, products: DataFrame) -> DataFrame:
     """One row per hit minute and product in it; a minute without any gets zero measures."""
-    defaults = {"product_name": "", **dict.fromkeys(catalog.PRODUCT_MEASURES, 0.0)}
-    joined = hits.join(products, [*SESSION_KEY, MINUTE], "left")
-    return joined.fillna(defaults).selectExpr(*catalog.FILTERED_HITS.columns)
+    return hits.join(products, [*SESSION_KEY, MINUTE], "left").selectExpr(
+        *SESSION_KEY,
+        MINUTE,
+        "coalesce(product_name, '') AS product_name",
+        *catalog.HIT_MEASURES,
+        *(f"coalesce({measure}, 0D) AS {measure}" for measure in catalog.PRODUCT_MEASURES),
+    )
 
 
 def keep_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The rows whose session occurs in ``sessions``."""
-    return rows.join(sessions, list(SESSION_KEY), "left_semi")
+    """The rows whose session is among ``sessions``, which must hold each only once.
+
+    Unlike a semi join, this one stays where it is written and leaves the rows shuffled by session.
+    """
+    return rows.join(sessions.selectExpr(*SESSION_KEY), list(SESSION_KEY))
 
 
 def keep_clients(rows: DataFrame, clients: DataFrame) -> DataFrame:
-    """The rows whose client occurs in ``clients``, however often."""
-    return rows.join(clients.select(CLIENT).distinct(), CLIENT, "left_semi")
+    """The rows whose client occurs in ``clients``, which should hold each at most once a day."""
+    return rows.join(clients.select(CLIENT), CLIENT, "left_semi")
 
 
 def labelled_sessions(features: Features) -> DataFrame:
     """The sessions that have features, an index and stages, with all three."""
     key = list(SESSION_KEY)
-    indexes = features.indexes.where(features.days.covers())
-    return features.sessions.join(indexes, key).join(stage_labels(features.stages), key)
+    indexed = features.sessions.join(features.window_indexes, key)
+    return indexed.join(stage_labels(features.stages), key)
 
 
 def ready_sessions(features: Features) -> DataFrame:
     """The labelled sessions that also have hits. Only a session's own day decides this."""
-    ready = keep_sessions(labelled_sessions(features), features.hits)
+    with_hits = features.hits.selectExpr(*SESSION_KEY).distinct()
+    ready = keep_sessions(labelled_sessions(features), with_hits)
     return ready.selectExpr(*catalog.FILTERED_SESSIONS.columns)
 
 
 def complete_sessions(features: Features) -> DataFrame:
     """The ready sessions whose client has user features on some day of the window."""
-    # A client has at most one user row a day. Left as they are, both sides are plain shuffles,
-    # so adaptive execution can split the sessions of a hot client.
-    return ready_sessions(features).join(features.users, CLIENT, "left_semi")
+    return keep_clients(ready_sessions(features), features.users)
+
+
+def of_complete_sessions(hit_rows: DataFrame, features: Features) -> DataFrame:
+    """Those of some rows made from hits that belong to complete sessions.
+
+    The rows themselves show that their session has hits, so hits are not read a second time.
+    """
+    return keep_sessions(hit_rows, keep_clients(labelled_sessions(features), features.users))
 
 
 def client_profiles(
@@ -127,9 +155,7 @@ def client_profiles(
     key = [*scope, CLIENT]
     folded = users.groupBy(key).agg(*user_totals())
     counts = indexes.groupBy(key).agg(F.max("session_index").alias("session_count"))
-    first_brands = brands.groupBy(key).agg(
-        F.min_by("mobile_device_branding", DAY).alias("mobile_device_branding")
-    )
+    first_brands = brands.groupBy(key).agg(_earliest("mobile_device_branding"))
     return (
         folded.join(counts, key)
         .join(first_brands, key, "left")
@@ -140,11 +166,14 @@ def client_profiles(
 
 def user_totals() -> list[Column]:
     """The aggregates that fold a client's daily user features into one row."""
-    earliest = [F.min_by(name, DAY).alias(name) for name in ("device_category", "browser")]
-    return earliest + [F.sum(name).alias(name) for name in catalog.USER_MEASURES]
+    sums = (F.expr(f"sum({name}) AS {name}") for name in catalog.USER_MEASURES)
+    return [_earliest("device_category"), _earliest("browser"), *sums]
 
 
 def complete_users(features: Features, sessions: DataFrame) -> DataFrame:
     """The profiles of the clients that have one of the ready or complete ``sessions``."""
-    profiles = client_profiles(features.users, features.indexes, features.brands)
-    return keep_clients(profiles, sessions)
+    return features.profiles.join(sessions.select(CLIENT).distinct(), CLIENT)
+
+
+def _earliest(column: str) -> Column:
+    return F.expr(f"min_by({column}, {DAY}) AS {column}")

@@ -1,13 +1,16 @@
 """General helpers on DataFrames."""
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.names import DAY
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that one lacks is null there."""
@@ -22,37 +25,43 @@ def latest_by_key(
     It is an aggregate, not a window, so a key with many rows shrinks to one per task before
     the shuffle.
     """
-    payload = [column for column in rows.columns if column not in (*key, *additive)]
-    if not payload and not additive:
-        return rows.distinct()
-    last = F.max_by(F.struct(*payload), F.struct(*order)).alias("_last")
-    sums = [F.sum(column).alias(column) for column in additive]
-    return rows.groupBy(*key).agg(last, *sums).select(*key, "_last.*", *additive)
+    payload = ", ".join(column for column in rows.columns if column not in (*key, *additive))
+    last = F.expr(f"max_by(struct({payload}), struct({', '.join(order)})) AS _last")
+    sums = (F.sum(column).alias(column) for column in additive)
+    return rows.groupBy(*key).agg(last, *sums).selectExpr(*key, "_last.*", *additive)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns, and keep later filters from computing them all over again.
+    """Add costly columns, and keep later filters and joins from being moved in front of them.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, once
-    per mention. It cannot push one below a generator, here of exactly one row.
+    per mention. It pushes semi joins down too, which would shuffle raw JSON instead of the few
+    numbers parsed from it. It does neither to a projection that looks at its partition's number.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    always = F.expr("spark_partition_id() >= 0")
+    return rows.withColumns({name: F.when(always, column) for name, column in columns.items()})
+
+
+def distinct_days(rows: DataFrame, column: str = DAY) -> list[date]:
+    """The days that occur in a date column, in order. The calendar keeps this list short."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:
-    """A few rows of settings or labels as a constant of the plan, which needs no Python worker."""
-    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
-    fields = ", ".join(f"{name}: {data_type}" for name, data_type in columns.items())
-    constant = F.from_json(F.lit(text), f"ARRAY<STRUCT<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(constant))
+    """A few rows of settings or labels. Going through Arrow makes them a constant of the plan."""
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    if not records:
+        return empty_frame(spark, columns)
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return spark.createDataFrame(pa.Table.from_pylist(records), schema)
 
 
 def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A frame that Spark knows to be empty while it plans."""
-    return literal_frame(spark, [], columns).limit(0)
+    nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 def fill_grid(rows: DataFrame, axes: Mapping[str, Iterable], zeros: Iterable[str]) -> DataFrame:

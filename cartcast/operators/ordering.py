@@ -13,10 +13,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.runtime import materialize
+
 # Session setting: a group is cut once it holds about twice this many rows.
 SLICE_ROWS_SETTING = "spark.cartcast.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -107,7 +110,7 @@ class Ordering:
     @classmethod
     def fit(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], row_cost: int = 1
-    ) -> "Ordering":
+    ) -> Self:
         """Choose cuts from ``rows``: the data itself, or anything cheaper that resembles it.
 
         ``row_cost`` is the work per row compared with a window function; it shortens the slices.
@@ -145,44 +148,52 @@ class Ordering:
 
     @property
     def partition(self) -> list[str]:
-        """The columns that identify a slice in a frame that ``sliced`` has returned."""
+        """The columns that identify a slice in a frame that ``arrange`` has returned."""
         return [*self.group, SLICE] if self.has_hot_groups else list(self.group)
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number if there are hot groups and ``rows`` lacks it."""
-        if self.has_hot_groups and SLICE not in rows.columns:
-            return rows.withColumn(SLICE, self.slice_number)
-        return rows
-
-    def within_slices(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add measures that treat each slice as a group of its own."""
-        return self.sliced(rows).selectExpr("*", *_windowed(measures, self.partition, self.order))
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle and sort so that each slice, or uncut group, lies in order within a partition."""
+        # Leading with a hash settles most comparisons of the sort without looking at the ids.
+        spread = F.expr(f"xxhash64({', '.join(self.partition)})")
+        shuffled = self._sliced(rows).repartition(*self.partition)
+        return shuffled.sortWithinPartitions(spread, *self.partition, *self.order)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one new column per measure, computed over each row's whole group."""
-        within = self.within_slices(rows, **measures)
+        """Add one new column per measure, computed over each row's whole group.
+
+        With hot groups ``rows`` is needed twice and is stored, so leave unused columns out of it.
+        """
+        within = _windowed(measures, self.partition, self.order)
         if not self.has_hot_groups:
-            return within
+            return rows.selectExpr("*", *within)
+        sliced = materialize(self._sliced(rows))
         # The summary has a row per slice of a hot group, so MAX_SLICES bounds the broadcast.
-        across = F.broadcast(self._across_slices(rows, measures))
+        across = F.broadcast(self._across_slices(sliced, measures))
         results = (
             f"{measure.combined.format(within=name, across=f'_across.{name}')} AS {name}"
             for name, measure in measures.items()
         )
-        return within.join(across, self.partition, "left").selectExpr(*rows.columns, *results)
+        return (
+            sliced.repartition(*self.partition)
+            .selectExpr("*", *within)
+            .join(across, self.partition, "left")
+            .selectExpr(*rows.columns, *results)
+        )
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SLICE, self.slice_number) if self.has_hot_groups else rows
 
-    def _across_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _across_slices(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         order = f"struct({', '.join(self.order)})"
         summaries = (
-            F.expr(measure.summary.format(value=f"({measure.value})", order=order)).alias(f"_{name}")
+            F.expr(f"{measure.summary.format(value=f'({measure.value})', order=order)} AS _{name}")
             for name, measure in measures.items()
         )
         of_summaries = {
             name: replace(measure, value=f"_{name}") for name, measure in measures.items()
         }
         return (
-            self.sliced(rows)
-            .where(F.col(SLICE).isNotNull())
+            sliced.where(F.isnotnull(SLICE))
             .groupBy(*self.partition)
             .agg(*summaries)
             .selectExpr(*self.partition, *_windowed(of_summaries, self.group, [SLICE]))

@@ -1,6 +1,7 @@
 """Packing vectors into sequences: hits into sessions, and sessions into client histories."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +31,23 @@ class ModelInputs:
     sessions: DataFrame
 
     @classmethod
-    def build(cls, features: Features, bounds: Bounds = BOUNDS) -> "ModelInputs":
-        """Go from features to model inputs, reading each table of features once."""
-        sessions = materialize(ready_session_inputs(features, bounds))
-        profiles = completeness.client_profiles(features.users, features.indexes, features.brands)
-        users = vectors.user_vectors(vectors.client_sales(profiles, sessions), bounds=bounds)
-        return cls(users, sessions)
-
-    def of_clients(self, clients: DataFrame) -> "ModelInputs":
+    def build(cls, features: Features, session_hits: DataFrame, bounds: Bounds = BOUNDS) -> Self:
+        """Go from features to model inputs, reading each table of features once.
+
+        ``session_hits`` has one row per session with hits, and holds them as a list or encoded.
+        """
+        labelled = completeness.labelled_sessions(features)
+        sessions = materialize(session_inputs(labelled, session_hits, bounds))
+        sales = vectors.client_sales(features.profiles, sessions)
+        return cls(vectors.user_vectors(sales, bounds=bounds), sessions)
+
+    @classmethod
+    def with_hit_lists(cls, features: Features, bounds: Bounds = BOUNDS) -> Self:
+        return cls.build(features, hit_sequences(features.product_hits, bounds), bounds)
+
+    def of_clients(self, clients: DataFrame) -> Self:
         """The inputs of some clients. Their brand and browser rates remain those of all."""
-        return ModelInputs(completeness.keep_clients(self.users, clients), self.sessions)
+        return replace(self, users=completeness.keep_clients(self.users, clients))
 
     def joined(self) -> DataFrame:
         """One row per session, with its client's ``user_features``."""
@@ -47,31 +55,20 @@ class ModelInputs:
 
 
 def hit_sequences(hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
-    """One row per session with ``hits``, its hit vectors in the order of ``number_hits``.
+    """One row per session with ``hits``, the list of its hit vectors in order.
 
-    As explained there, the length of a day limits the length of this list.
+    The keys of the reports bound this list, however much traffic a session has: it ends with its
+    day, so it has at most 1,440 minutes, and each product of the shop adds at most one row.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(MINUTE, "hit_features")))["hit_features"]
+    in_order = F.expr(f"sort_array(collect_list(struct({MINUTE}, hit_features))).hit_features")
     return vectors.hit_vectors(hits, bounds).groupBy(*SESSION_KEY).agg(in_order.alias("hits"))
 
 
-def session_inputs(sessions: DataFrame, hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
-    """One row per session that has hits, with its label, its sales and all its vectors."""
-    described = vectors.session_vectors(sessions, bounds).selectExpr(
-        *SESSION_KEY,
-        "shopping_stage",
-        "transactions",
-        "transaction_revenue",
-        "session_features",
-        "stage_vector",
-    )
-    return described.join(hit_sequences(hits, bounds), list(SESSION_KEY))
-
-
-def ready_session_inputs(features: Features, bounds: Bounds = BOUNDS) -> DataFrame:
-    """The ``session_inputs`` of all ready sessions, whether or not their client is complete."""
-    hits = completeness.hits_with_products(features.hits, features.products)
-    return session_inputs(completeness.labelled_sessions(features), hits, bounds)
+def session_inputs(sessions: DataFrame, session_hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+    """Each labelled session that has hits, with its label, its sales and all its vectors."""
+    kept = ("shopping_stage", "transactions", "transaction_revenue")
+    described = vectors.session_vectors(sessions, *kept, bounds=bounds)
+    return described.join(session_hits, list(SESSION_KEY))
 
 
 def pack_histories(inputs: ModelInputs, ordering: Ordering) -> DataFrame:
@@ -79,9 +76,11 @@ def pack_histories(inputs: ModelInputs, ordering: Ordering) -> DataFrame:
 
     ``first_position`` is the position of a row's first session, so nearly always 1.
     """
-    numbered = vectors.number_sessions(inputs.sessions, ordering)
-    first_position = F.expr(f"session_position - (session_position - 1) % {SESSIONS_PER_ROW}")
-    session = F.struct("session_position", "session_features", "stage_vector", "hits")
+    lists = ("session_features", "stage_vector", "hits")
+    sessions = inputs.sessions.selectExpr(*SESSION_KEY, *lists)
+    numbered = vectors.numbered(sessions, ordering, "position")
+    first_position = F.expr(f"position - (position - 1) % {SESSIONS_PER_ROW}")
+    session = F.struct("position", *lists)
     return (
         numbered.groupBy(CLIENT, first_position.alias("first_position"))
         .agg(F.sort_array(F.collect_list(session)).alias("sessions"))

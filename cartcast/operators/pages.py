@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.json_text import parse_json, record_lists
+from cartcast.functions.json_text import RECORD_TYPE, parse_json
 from cartcast.names import DAY
 from cartcast.operators.frames import evaluate_once
 
-# Records stay JSON text here. That keeps all they hold, and one odd record cannot spoil a page.
-PAGE_TYPE = """STRUCT<reports: ARRAY<STRUCT<
+PAGE_TYPE = f"""STRUCT<reports: ARRAY<STRUCT<
     columnHeader: STRUCT<
         dimensions: ARRAY<STRING>,
         metricHeader: STRUCT<metricHeaderEntries: ARRAY<STRUCT<name: STRING>>>>,
-    data: STRUCT<rows: ARRAY<STRING>>,
+    data: STRUCT<rows: ARRAY<{RECORD_TYPE}>>,
     nextPageToken: STRING>>>"""
 
 
@@ -22,26 +21,27 @@ def open_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_entries(pages: DataFrame) -> DataFrame:
-    """One row per record, with the page's field names beside its values.
+    """One row per ``record``, with the page's field names beside its values.
 
     So that no second pass is needed to find them, unreadable pages give one row each as well. It
-    has position 0, the body in ``json_data`` and the reason in ``problem``, which is null for
-    records.
+    has position 0, the ``unreadable_body`` and a ``reason``; both are null for records.
     """
-    entries = open_pages(pages).selectExpr(
-        "page_id",
-        "report_type",
-        DAY,
-        "fetched_at",
+    page = ("page_id", "report_type", DAY, "fetched_at")
+    opened = open_pages(pages).selectExpr(
+        *page,
         "report.columnHeader.dimensions AS dimension_names",
         "report.columnHeader.metricHeader.metricHeaderEntries.name AS metric_names",
+        "if(report IS NULL, body, NULL) AS unreadable_body",
         """CASE WHEN body IS NULL THEN 'missing_body'
-                WHEN report IS NULL THEN 'unreadable_body' END AS problem""",
-        "posexplode(if(report IS NULL, array(body), report.data.rows)) AS (place, json_data)",
+                WHEN report IS NULL THEN 'unreadable_body' END AS reason""",
+        "if(report IS NULL, array(NULL), report.data.rows) AS records",
+    )
+    return opened.selectExpr("*", "posexplode(records) AS (place, record)").selectExpr(
+        "* EXCEPT (records, place)",
+        "if(reason IS NULL, place + 1, 0) AS row_position",
+        "record.dimensions AS dimensions",
+        "get(record.metrics, 0).values AS metric_values",
     )
-    row_position = F.expr("if(problem IS NULL, place + 1, 0)")
-    with_lists = evaluate_once(entries, lists=record_lists("json_data"))
-    return with_lists.select("*", "lists.*", row_position.alias("row_position")).drop("lists", "place")
 
 
 def audit_pulls(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turning stored JSON reports into typed features, and telling why a record cannot be used."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from cartcast.functions.json_text import feature_number, header_names, record_va
 from cartcast.operators.frames import evaluate_once
 from cartcast.operators.routing import record_key
 from cartcast.sources import catalog, report_types
-from cartcast.sources.catalog import TableSpec
+from cartcast.sources.catalog import JSON_COLUMNS, TableSpec
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import ReportType, field_name
 
@@ -41,48 +42,50 @@ PRODUCTS = Entity("products", report_types.PRODUCTS, catalog.PRODUCT_FEATURES)
 ENTITIES = (USERS, SESSIONS, HITS, PRODUCTS)
 
 
-def stored_names(report: ReportType) -> Column:
-    """The names in ``json_meta``. The usual header is recognised by its text and not parsed."""
-    header = report.header
-    usual = F.col("json_meta").isin(json.dumps(header), json.dumps(header, separators=(",", ":")))
-    names = F.split(F.lit(" ".join(header["dimensions"] + header["metrics"])), " ")
-    return F.when(usual, names).otherwise(header_names("json_meta"))
-
-
 def check_records(reports: DataFrame, entity: Entity) -> DataFrame:
-    """Every report row with its typed fields and its ``problem``, which is null if it is sound.
+    """Every report row with its typed fields, and with a ``reason`` if it has to be rejected.
 
     Names pair with values by position. A name without a value is ignored, and a repeated name
-    takes its last value.
+    takes its last value. The result is meant for ``accepted`` and ``rejected``.
     """
-    paired = evaluate_once(
-        reports, names=stored_names(entity.report), texts=record_values("json_data")
-    ).selectExpr("*", "reverse(slice(names, 1, array_size(texts))) AS last_first")
-    placed = paired.selectExpr(
-        "*",
-        *(f"array_position(last_first, '{field_name(f)}') AS {f}_place" for f in entity.fields),
-    )
-    texts = placed.selectExpr(
-        "*",
-        *(f"get(texts, int(array_size(last_first) - {f}_place)) AS {f}" for f in entity.fields),
-    )
-    typed = texts.withColumns({measure: feature_number(measure) for measure in entity.measures})
-    checked = evaluate_once(typed, problem=_first_problem(entity))
-    # Only rejected rows keep their JSON, which leaves the result small enough to cache.
-    originals = (f"if(problem IS NULL, NULL, {text}) AS {text}" for text in catalog.JSON_COLUMNS)
-    return checked.selectExpr(*entity.features.columns, "problem", *originals)
+    texts = {field: f"get(texts, places[{n}])" for n, field in enumerate(entity.fields)}
+    fields = {
+        field: feature_number(text) if field in entity.measures else F.expr(text)
+        for field, text in texts.items()
+    }
+    reason = F.expr(f"""CASE
+        WHEN texts IS NULL OR places IS NULL THEN 'bad_json'
+        WHEN array_max(places) >= array_size(texts) THEN 'missing_field'
+        WHEN {_is_unusable(entity.measures)} THEN 'bad_number'
+    END""")
+    return evaluate_once(_locate_fields(reports, entity).withColumns(fields), reason=reason)
 
 
 def accepted(checked: DataFrame, entity: Entity) -> DataFrame:
-    """The sound rows of ``check_records``, laid out like the entity's feature table."""
-    return checked.where("problem IS NULL").selectExpr(*entity.features.columns)
+    """The sound rows, laid out like the entity's feature table."""
+    return checked.where("reason IS NULL").selectExpr(*entity.features.columns)
 
 
-def rejected(checked: DataFrame, entity: Entity) -> DataFrame:
-    """The other rows, with the reason, the field at fault and the original JSON."""
-    key = record_key(entity.report)[1:]
-    return checked.where("problem IS NOT NULL").select(
-        F.lit(entity.name).alias("entity"), *key, "problem.*", *catalog.JSON_COLUMNS
+def explained(checked: DataFrame, entity: Entity) -> DataFrame:
+    """Checked rows without their working columns, and with the ``field_name`` that is at fault.
+
+    Only rejected rows keep their JSON, which leaves the result small enough to cache.
+    """
+    missing = {f: f"places[{n}] >= array_size(texts)" for n, f in enumerate(entity.fields)}
+    unusable = {measure: _is_unusable([measure]) for measure in entity.measures}
+    at_fault = f"""CASE reason
+        WHEN 'missing_field' THEN {_smallest_name(missing)}
+        WHEN 'bad_number' THEN {_smallest_name(unusable)}
+    END AS field_name"""
+    originals = (f"if(reason IS NULL, NULL, {text}) AS {text}" for text in JSON_COLUMNS)
+    return checked.selectExpr(*entity.features.columns, "reason", at_fault, *originals)
+
+
+def rejected(explained_rows: DataFrame, entity: Entity) -> DataFrame:
+    """The unsound rows of ``explained``, in the one layout that suits every entity."""
+    _, *key = record_key(entity.report)
+    return explained_rows.where("reason IS NOT NULL").selectExpr(
+        f"'{entity.name}' AS entity", *key, "reason", "field_name", *JSON_COLUMNS
     )
 
 
@@ -91,17 +94,50 @@ def parse_features(source: TableSource, entity: Entity, days: DayRange) -> DataF
     return accepted(check_records(source.read(entity.report.table, days), entity), entity)
 
 
-def _first_problem(entity: Entity) -> Column:
-    """Broken JSON comes first, then missing fields, then bad numbers, each in order of name."""
-    checks = [("last_first IS NULL", "bad_json", "string(NULL)")]
-    for reason, test, columns in (
-        ("missing_field", "{}_place = 0", entity.fields),
-        ("bad_number", "{} IS NULL", entity.measures),
-    ):
-        for column in sorted(columns, key=field_name):
-            checks.append((test.format(column), reason, f"'{field_name(column)}'"))
-    cases = " ".join(
-        f"WHEN {test} THEN struct('{reason}' AS reason, {field} AS field_name)"
-        for test, reason, field in checks
+def parse_rejects(source: TableSource, entity: Entity, days: DayRange) -> DataFrame:
+    """The records of those days that ``parse_features`` leaves out."""
+    checked = check_records(source.read(entity.report.table, days), entity)
+    return rejected(explained(checked, entity), entity)
+
+
+def _locate_fields(reports: DataFrame, entity: Entity) -> DataFrame:
+    """Add the record's ``texts`` and the ``places`` of the entity's fields among them.
+
+    A missing field gets a place beyond the end. Most rows carry the header that was requested;
+    it is recognised by its text, and only the others have to be parsed.
+    """
+    header = entity.report.header
+    wanted = [field_name(field) for field in entity.fields]
+    usual_texts = (json.dumps(header), json.dumps(header, separators=(",", ":")))
+    usual_places = [(header["dimensions"] + header["metrics"]).index(name) for name in wanted]
+
+    is_usual = f"json_meta IN ({_sql_list(usual_texts)})"
+    paired_names = F.slice(header_names("json_meta"), 1, F.array_size("texts"))
+    places = f"""CASE
+        WHEN {is_usual} THEN array({_sql_list(usual_places)})
+        WHEN last_first IS NOT NULL THEN transform(
+            array({_sql_list(wanted)}),
+            name -> if(array_contains(last_first, name),
+                       array_size(last_first) - int(array_position(last_first, name)),
+                       array_size(texts)))
+    END AS places"""
+    return (
+        reports.withColumn("texts", record_values("json_data"))
+        .withColumn("last_first", F.when(F.expr(f"NOT {is_usual}"), F.reverse(paired_names)))
+        .selectExpr("*", places)
     )
-    return F.expr(f"CASE {cases} END")
+
+
+def _is_unusable(measures: Iterable[str]) -> str:
+    """Whether any of the measures is null or infinite, which carries over to a sum."""
+    return f"({' + '.join(f'abs({name})' for name in measures)} < double('inf')) IS NOT TRUE"
+
+
+def _smallest_name(conditions: dict[str, str]) -> str:
+    """The smallest report name among the columns whose condition holds."""
+    cases = (f"WHEN {conditions[c]} THEN '{field_name(c)}'" for c in sorted(conditions, key=field_name))
+    return f"CASE {' '.join(cases)} END"
+
+
+def _sql_list(constants: Iterable[str | int]) -> str:
+    return ", ".join(map(repr, constants))

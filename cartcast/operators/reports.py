@@ -15,7 +15,7 @@ from cartcast.functions.scaling import percentage
 from cartcast.functions.stages import VISIT
 from cartcast.functions.times import minute_stamp, seconds_between, time_slot
 from cartcast.names import CLIENT, DAY, MINUTE, NOT_SET, SESSION, WITH_SEARCH, WITHOUT_SEARCH
-from cartcast.operators.hit_log import VISIT_KEY, HitLog, with_session_id
+from cartcast.operators.hit_log import HIT_ORDER, VISIT_KEY, HitLog, with_session_id
 from cartcast.operators.ordering import Ordering, position, previous
 from cartcast.runtime import materialize
 
@@ -118,7 +118,9 @@ def session_figures(log: HitLog) -> DataFrame:
 
 def site_search(log: HitLog) -> DataFrame:
     """How each session used the site search. A search is a page view with a keyword."""
-    hits = log.hits.withColumn("keyword", F.expr("if(is_pageview, search_keyword, NULL)"))
+    hits = log.hits.selectExpr(
+        *VISIT_KEY, *HIT_ORDER, "is_pageview", "if(is_pageview, search_keyword, NULL) AS keyword"
+    )
     sessions = (
         log.hit_order()
         .annotate(hits, last_keyword=previous("keyword"))

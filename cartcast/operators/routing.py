@@ -11,6 +11,7 @@ from cartcast.functions.stages import REPORTED_STAGES
 from cartcast.names import CLIENT, DAY, SESSION
 from cartcast.operators.frames import latest_by_key
 from cartcast.operators.pages import page_entries
+from cartcast.sources.catalog import JSON_COLUMNS
 from cartcast.sources.report_types import REPORT_TYPES, SESSION_INDEX, SHOPPING_STAGES, ReportType
 
 # One key for all seven tables. A part that a table's own key lacks is ''.
@@ -22,7 +23,7 @@ _SESSION_INDEX_TEXT = r"^[0-9]{1,9}\z"
 
 
 def address_entries(pages: DataFrame) -> DataFrame:
-    """The page entries with their ``RECORD_KEY`` and ``attribute``, or else with a ``problem``."""
+    """The page entries with their ``RECORD_KEY`` and ``attribute``, or with a ``reason`` to go."""
     report_type = F.col("report_type")
     raw_id, tag = F.get("dimensions", 0), F.get("dimensions", 1)
     per_session = report_type.isin([report.name for report in REPORT_TYPES if report.per_session])
@@ -34,7 +35,7 @@ def address_entries(pages: DataFrame) -> DataFrame:
     incomplete = raw_id.isNull() | (per_session & tag.isNull()) | F.isnull("detail")
     known_stage = F.col("detail").isin(*REPORTED_STAGES)
     whole_number = F.coalesce(F.col("attribute").rlike(_SESSION_INDEX_TEXT), F.lit(False))
-    problem = (
+    reason = (
         F.when(~report_type.isin([report.name for report in REPORT_TYPES]), "unknown_report_type")
         .when(incomplete, "missing_dimension")
         .when((report_type == SHOPPING_STAGES.name) & ~known_stage, "foreign_stage")
@@ -42,37 +43,48 @@ def address_entries(pages: DataFrame) -> DataFrame:
     )
     return entries.withColumns({
         SESSION: F.when(per_session, session_id(tag)).otherwise(""),
-        "problem": F.coalesce("problem", problem),
+        "reason": F.coalesce("reason", reason),
     })
 
 
+def storable_entries(pages: DataFrame) -> DataFrame:
+    """The addressed entries with header and record as the JSON texts that tables store."""
+    return address_entries(pages).select(
+        *RECORD_KEY,
+        *ARRIVAL_ORDER,
+        "attribute",
+        "reason",
+        header_json(F.col("dimension_names"), F.col("metric_names")).alias("json_meta"),
+        F.coalesce("unreadable_body", F.to_json("record")).alias("json_data"),
+    )
+
+
 def last_records(entries: DataFrame, *payload: str) -> DataFrame:
     """The last sound record on each key, and in ``versions`` how many fell on that key."""
-    records = entries.where(F.isnull("problem")).select(
-        *RECORD_KEY, *ARRIVAL_ORDER, "attribute", *payload, F.lit(1).alias("versions")
+    records = entries.where("reason IS NULL").selectExpr(
+        *RECORD_KEY, *ARRIVAL_ORDER, "attribute", *payload, "1 AS versions"
     )
     return latest_by_key(records, RECORD_KEY, ARRIVAL_ORDER, additive=["versions"])
 
 
 def table_rows(entries: DataFrame, report: ReportType) -> DataFrame:
-    """The last records of one report, with the columns that its table expects among others."""
+    """The last of one report's ``storable_entries``, with its table's columns among others."""
     own = entries.where(F.col("report_type") == report.name)
-    own = own.withColumn("json_meta", header_json(F.col("dimension_names"), F.col("metric_names")))
-    payload = [column for column in ("json_meta", "json_data") if column in report.table.columns]
+    payload = [column for column in JSON_COLUMNS if column in report.table.columns]
     names = {"detail": report.detail, "attribute": report.attribute}
-    own_names = (f"{general} AS {name}" for general, name in names.items() if name)
-    return last_records(own, *payload).selectExpr("*", *own_names)
-
-
-def record_key(report: ReportType) -> list[Column]:
-    """The ``RECORD_KEY`` of the rows in a report's table."""
-    return [
-        F.lit(report.name).alias("report_type"),
-        F.col(CLIENT),
-        F.col(DAY),
-        (F.col(SESSION) if report.per_session else F.lit("")).alias(SESSION),
-        (F.col(report.detail) if report.detail else F.lit("")).alias("detail"),
-    ]
+    own_columns = (
+        f"CAST({general} AS {report.table.columns[name]}) AS {name}"
+        for general, name in names.items()
+        if name
+    )
+    return last_records(own, *payload).selectExpr("*", *own_columns)
+
+
+def record_key(report: ReportType) -> list[str]:
+    """The ``RECORD_KEY`` of the rows in a report's table, as SQL expressions."""
+    session = SESSION if report.per_session else "''"
+    parts = (f"'{report.name}'", CLIENT, DAY, session, report.detail or "''")
+    return [f"{part} AS {name}" for part, name in zip(parts, RECORD_KEY, strict=True)]
 
 
 def _dimension(choose: Callable[[ReportType], str | None], otherwise: str) -> Column:

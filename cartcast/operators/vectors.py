@@ -1,16 +1,18 @@
 """Scaling and encoding users, sessions and hits into the vectors that the network takes."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.scaling import Bounds, flag, min_max, one_hot
 from cartcast.functions.stages import STAGE_LABELS
 from cartcast.names import CLIENT, MINUTE, SESSION_KEY, SESSION_ORDER, WITH_SEARCH, WITHOUT_SEARCH
-from cartcast.operators.ordering import Ordering, position, previous, total
+from cartcast.operators.completeness import Features
+from cartcast.operators.ordering import Ordering, position, previous
 from cartcast.runtime import materialize
-from cartcast.sources.catalog import HIT_MEASURES, PRODUCT_MEASURES, SESSION_MEASURES
+from cartcast.sources.catalog import HIT_MEASURES, HIT_REPORTS, PRODUCT_MEASURES, SESSION_MEASURES
 
 # The lowest and highest value of each input in the data that the network was trained on.
 BOUNDS: Bounds = {
@@ -122,15 +124,16 @@ def user_vectors(sales: DataFrame, scope: Sequence[str] = (), bounds: Bounds = B
     return user_measures(sales, scope).select(*scope, CLIENT, vector.alias("user_features"))
 
 
-def session_vectors(sessions: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
-    """Add ``session_features`` and ``stage_vector`` to sessions that have an index and a label."""
+def session_vectors(sessions: DataFrame, *keep: str, bounds: Bounds = BOUNDS) -> DataFrame:
+    """The ``session_features`` and ``stage_vector`` of sessions that have an index and a label."""
     features = F.array(
         *_scaled(SESSION_INPUTS, bounds),
         *one_hot("search_used", SEARCH_SLOTS),
         *(flag(condition) for condition in VISITOR_SLOTS),
     )
     stage = F.array(*one_hot("shopping_stage", (STAGE_LABELS[name] for name in STAGE_SLOTS)))
-    return sessions.withColumns({"session_features": features, "stage_vector": stage})
+    vectors = (features.alias("session_features"), stage.alias("stage_vector"))
+    return sessions.select(*SESSION_KEY, *keep, *vectors)
 
 
 def hit_vectors(hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
@@ -139,14 +142,14 @@ def hit_vectors(hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
     return hits.select(*SESSION_KEY, MINUTE, vector.alias("hit_features"))
 
 
-def number_hits(vectors: DataFrame) -> DataFrame:
-    """Add ``hit_position``: by minute, and within a minute by the vectors themselves.
+def hit_order(features: Features, row_cost: int = 1) -> Ordering:
+    """The order of a session's hit vectors: by minute, and within one by the vectors themselves.
 
-    A stored session ends with its day, so it has at most 1,440 minutes and a row per further
-    product. Unlike a client, it cannot become a hot group.
+    Cuts fall between minutes, so they can be chosen from the report's keys without parsing it.
     """
-    in_order = Window.partitionBy(*SESSION_KEY).orderBy(MINUTE, "hit_features")
-    return vectors.withColumn("hit_position", F.row_number().over(in_order))
+    minutes = features.source.read(HIT_REPORTS, features.days)
+    by_minute = Ordering.fit(minutes, SESSION_KEY, [MINUTE], row_cost)
+    return replace(by_minute, order=[MINUTE, "hit_features"])
 
 
 def history_order(sessions: DataFrame) -> Ordering:
@@ -154,24 +157,22 @@ def history_order(sessions: DataFrame) -> Ordering:
     return Ordering.fit(sessions, [CLIENT], SESSION_ORDER)
 
 
-def number_sessions(sessions: DataFrame, ordering: Ordering) -> DataFrame:
-    """Add ``session_position``, which counts each client's sessions from 1."""
-    numbered = ordering.annotate(sessions, session_position=position())
-    return numbered.withColumn("session_position", F.col("session_position").cast("int"))
+def numbered(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
+    """Add a column that counts each group's rows from 1."""
+    counted = ordering.annotate(rows, **{name: position()})
+    return counted.withColumn(name, F.col(name).cast("int"))
 
 
 def with_previous_session(vectors: DataFrame, ordering: Ordering, *carried: str) -> DataFrame:
     """Add the predecessor's stage and features to each session; a first session gets zeros.
 
-    Also adds ``session_position``, the client's ``history_length``, and each ``carried`` column
-    of the predecessor as ``previous_<column>``.
+    Also adds ``session_position``, and the predecessor's value of each ``carried`` column as
+    ``previous_<column>``.
     """
     predecessor = previous(f"struct({', '.join(('stage_vector', 'session_features', *carried))})")
-    shifted = ordering.annotate(vectors, number=position(), length=total("1"), before=predecessor)
-    return shifted.selectExpr(
+    return ordering.annotate(vectors, number=position(), before=predecessor).selectExpr(
         *vectors.columns,
         "int(number) AS session_position",
-        "length AS history_length",
         *(f"before.{column} AS previous_{column}" for column in carried),
         f"nvl(before.stage_vector, array_repeat(0D, {STAGE_WIDTH})) AS previous_stage",
         f"nvl(before.session_features, array_repeat(0D, {SESSION_WIDTH})) AS previous_features",

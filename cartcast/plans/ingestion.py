@@ -1,9 +1,9 @@
 """Filling the seven report tables: from landed pages, or from the shop's own hit log."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,14 @@ from cartcast.days import DayRange, Schedule
 from cartcast.functions.json_text import header_json, record_json
 from cartcast.names import DAY, SESSION
 from cartcast.operators import reports
-from cartcast.operators.frames import latest_by_key
+from cartcast.operators.frames import distinct_days, latest_by_key, union_all
 from cartcast.operators.hit_log import VISIT_KEY, HitLog
-from cartcast.operators.routing import address_entries, table_rows
+from cartcast.operators.routing import storable_entries, table_rows
 from cartcast.plans.progress import Progress
 from cartcast.runtime import for_each, materialize, together
 from cartcast.sources import report_types
 from cartcast.sources.catalog import WORK_TABLES, keyed, typed
+from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import REPORT_TABLES, REPORT_TYPES, ReportType
 from cartcast.sources.settings import store_intervals
 from cartcast.sources.warehouse import Warehouse
@@ -30,21 +31,22 @@ PAGE_QUARANTINE = keyed(
     {DAY: "DATE"} | typed("STRING", "report_type", "reason", "content"),
     day=DAY,
 )
+# The reports that can have several rows on one key of their table.
+FINER_THAN_KEY = (report_types.USERS, report_types.BRANDS, report_types.PRODUCTS)
 
 
-def quarantined(entries: DataFrame) -> DataFrame:
-    """The page entries that have a problem, as rows of ``PAGE_QUARANTINE``."""
-    faulty = entries.where("problem IS NOT NULL")
-    return faulty.withColumnsRenamed({"problem": "reason", "json_data": "content"})
+def quarantined(entries: DataFrame, content: str = "json_data") -> DataFrame:
+    """The page entries that cannot be stored, as rows of ``PAGE_QUARANTINE``."""
+    return entries.where("reason IS NOT NULL").withColumnRenamed(content, "content")
 
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, days: Iterable[date]) -> DataFrame:
     """Upsert the records that were captured on the given days into the seven report tables.
 
     Other days are neither read nor written. The same pages always give the same rows, so the
-    remedy for any failure is to run this again. Returns the addressed page entries.
+    remedy for any failure is to run this again. Returns the pages' entries.
     """
-    entries = materialize(address_entries(pages.where(F.col(DAY).isin(list(days)))))
+    entries = materialize(storable_entries(pages.where(F.col(DAY).isin(list(days)))))
 
     def store(report: ReportType) -> None:
         warehouse.table(report.table).upsert(table_rows(entries, report))
@@ -57,6 +59,31 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame, days: Iterable[date]) -
     return entries
 
 
+def merged_copy(
+    warehouse: Warehouse, source: TableSource, pages: DataFrame, report: ReportType
+) -> DataFrame:
+    """Write ``merged_<table>``: what one report's table would become, for review beforehand.
+
+    Its ``origin`` column says whether each row was 'stored', 'inserted' or 'replaced'. Only the
+    days that the pages touch are shuffled.
+    """
+    spec = report.table
+    own_pages = pages.where(F.col("report_type") == report.name)
+    is_touched = F.col(DAY).isin(distinct_days(own_pages))
+    stored = source.read(spec).selectExpr("*", "false AS is_new", "1L AS sides")
+    incoming = table_rows(storable_entries(own_pages), report).selectExpr(
+        *spec.columns, "true AS is_new", "1L AS sides"
+    )
+    contested = stored.where(is_touched).unionByName(incoming)
+    winners = latest_by_key(contested, spec.key, ["is_new"], additive=["sides"])
+    origin = "CASE WHEN sides = 2 THEN 'replaced' WHEN is_new THEN 'inserted' ELSE 'stored' END"
+
+    columns = spec.columns | {"origin": "STRING"}
+    copy = warehouse.table(replace(spec, name=f"merged_{spec.name}", columns=columns, day=None))
+    copy.overwrite(union_all([stored.where(~is_touched), winners]).withColumn("origin", F.expr(origin)))
+    return copy.read()
+
+
 def load_history(
     warehouse: Warehouse, pages: DataFrame, schedule: Schedule, days_per_step: int = 7
 ) -> None:
@@ -72,10 +99,8 @@ def load_history(
 
     with Progress(warehouse, f"load {schedule}") as progress:
         progress.once("start over", start_over)
-        pending = [day for day in schedule.prediction_window if not progress.is_done(str(day))]
-        for days in batched(pending, days_per_step):
+        for days in progress.pending_days(schedule.prediction_window, days_per_step):
             ingest_pages(warehouse, pages, days)
-            progress.mark(*map(str, days))
 
 
 def rebuild_reports(
@@ -110,17 +135,20 @@ def rebuild_reports(
     }
 
     def store(report: ReportType) -> DataFrame:
-        rows = materialize(builders[report]())
-        warehouse.table(report.table).overwrite(_stored_form(rows, report), days)
+        table, rows = warehouse.table(report.table), builders[report]()
+        if report not in FINER_THAN_KEY:
+            table.overwrite(_with_json(rows, report), days)
+            return table.read(days)
+        rows = materialize(rows)
+        last_rows = latest_by_key(rows, report.table.key, report.dimensions)
+        table.overwrite(_with_json(last_rows, report), days)
         return rows
 
     return dict(zip(builders, for_each(spark, builders, store), strict=True))
 
 
-def _stored_form(rows: DataFrame, report: ReportType) -> DataFrame:
-    """A computed report with its header and records as JSON, and one row per table key."""
-    if report in (report_types.USERS, report_types.BRANDS, report_types.PRODUCTS):
-        rows = latest_by_key(rows, report.table.key, report.dimensions)
+def _with_json(rows: DataFrame, report: ReportType) -> DataFrame:
+    """A computed report with its header and its records as JSON."""
     names = (F.lit(names) for names in report.header.values())
     values = (
         F.expr(f"array({', '.join(f'string({column})' for column in columns)})")

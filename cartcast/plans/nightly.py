@@ -1,9 +1,6 @@
 """The nightly run as a whole, and catching up on nights that were missed."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, timedelta
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +12,7 @@ from cartcast.plans import stages
 from cartcast.plans.progress import Progress
 from cartcast.sources.catalog import WORK_TABLES
 from cartcast.sources.inputs import TableSource
+from cartcast.sources.settings import stored_schedule
 from cartcast.sources.warehouse import Warehouse
 
 
@@ -22,17 +20,29 @@ def run_night(
     warehouse: Warehouse,
     reports: TableSource,
     weights: DataFrame,
-    prediction_day: date,
+    day: date,
     run_id: str,
     bounds: Bounds = BOUNDS,
 ) -> None:
-    """Predict the stage of every client seen on ``prediction_day``, on the day after.
+    """Predict the stage of every client seen on the prediction ``day``, on the day after.
 
     Started again with the same day and run id after a stop, it goes on with the unfinished stage.
     """
     network = Network.load(weights)
-    with _prepared("night", warehouse, reports, prediction_day, run_id, bounds) as progress:
-        progress.once("score", lambda: stages.score_visitors(warehouse, network, [prediction_day]))
+    stages.RunFolders.check_id(run_id)
+    with Progress(warehouse, f"night of {day} as {run_id}") as progress:
+        # With the token in their names, the folders removed below can only be this run's own.
+        own_id = f"{run_id}-{progress.token}"
+        steps = {
+            "empty": lambda: warehouse.clear(WORK_TABLES),
+            "parse": lambda: stages.parse_reports(warehouse, reports, day + timedelta(1)),
+            "filter": lambda: stages.filter_features(warehouse, reports, day, own_id, resume=True),
+            "pack": lambda: stages.pack_features(warehouse, day, own_id, bounds),
+            "score": lambda: stages.score_visitors(warehouse, network, [day]),
+            "tidy up": stages.RunFolders(warehouse, day, own_id).remove,
+        }
+        for name, step in steps.items():
+            progress.once(name, step)
 
 
 def catch_up(
@@ -40,7 +50,6 @@ def catch_up(
     reports: TableSource,
     weights: DataFrame,
     days: DayRange,
-    run_id: str,
     bounds: Bounds = BOUNDS,
     days_per_step: int = 7,
 ) -> None:
@@ -49,32 +58,8 @@ def catch_up(
     A client keeps the prediction of its latest day. A restart goes on with the unfinished days.
     """
     network = Network.load(weights)
-    job = f"catch up from {days.first} to"
-    with _prepared(job, warehouse, reports, days.last, run_id, bounds) as progress:
-        pending = [day for day in days if not progress.is_done(str(day))]
-        for some_days in batched(pending, days_per_step):
+    window = stored_schedule(warehouse, days.last + timedelta(1)).feature_window
+    with Progress(warehouse, f"catching up from {days.first} to {days.last}") as progress:
+        progress.once("prepare", lambda: stages.prepare_scoring(warehouse, reports, window, bounds))
+        for some_days in progress.pending_days(days, days_per_step):
             stages.score_visitors(warehouse, network, some_days, keep_newer=True)
-            progress.mark(*map(str, some_days))
-
-
-@contextmanager
-def _prepared(
-    job: str, warehouse: Warehouse, reports: TableSource, day: date, run_id: str, bounds: Bounds
-) -> Iterator[Progress]:
-    """Rebuild the work tables up to the inference table, and tidy up if the block succeeds."""
-    folders = stages.RunFolders(warehouse, day, run_id)
-
-    def start() -> None:
-        # From here on the folders can only be this run's own, to resume in and to remove.
-        folders.require_absent()
-        warehouse.clear(WORK_TABLES)
-
-    with Progress(warehouse, f"{job} {day} as {run_id}") as progress:
-        progress.once("start", start)
-        progress.once("parse", lambda: stages.parse_reports(warehouse, reports, day + timedelta(1)))
-        progress.once(
-            "filter", lambda: stages.filter_features(warehouse, reports, day, run_id, resume=True)
-        )
-        progress.once("pack", lambda: stages.pack_features(warehouse, day, run_id, bounds))
-        yield progress
-        folders.remove()

@@ -1,6 +1,10 @@
 """Remembering which steps of a job are done, so that a restart skips them."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from datetime import date
+from itertools import batched
+from typing import Self
 
 from cartcast.sources.files import VersionedNote
 from cartcast.sources.warehouse import Warehouse
@@ -14,29 +18,35 @@ class Progress:
     """
 
     def __init__(self, warehouse: Warehouse, run: str) -> None:
-        self._note = VersionedNote(warehouse.folder / "progress")
+        self._note = VersionedNote(warehouse.folder / "progress", run=None)
         self._run = run
-        self._version, last = self._note.latest()
-        self._done: list[str] = last["done"] if last.get("run") == run else []
 
-    def __enter__(self) -> "Progress":
-        self.mark()
+    def __enter__(self) -> Self:
+        if self._note.refresh()["run"] != self._run:
+            self._note.publish(run=self._run, token=uuid.uuid4().hex[:12], done=[])
         return self
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
         if error_type is None:
-            self._note.publish(self._version + 1, {})
+            self._note.publish(run=None)
 
-    def is_done(self, step: str) -> bool:
-        return step in self._done
-
-    def mark(self, *steps: str) -> None:
-        self._done = [*self._done, *steps]
-        self._version += 1
-        self._note.publish(self._version, {"run": self._run, "done": self._done})
+    @property
+    def token(self) -> str:
+        """A random name that this run keeps when it resumes, and that no other run has."""
+        return self._note["token"]
 
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Do a step unless it is done. It must be safe to repeat if it was stopped halfway."""
-        if not self.is_done(step):
+        if step not in self._note["done"]:
             action()
-            self.mark(step)
+            self._mark([step])
+
+    def pending_days(self, days: Iterable[date], at_once: int) -> Iterator[tuple[date, ...]]:
+        """The unfinished days, a few at a time. They are done when the loop asks for the next."""
+        pending = [day for day in days if str(day) not in self._note["done"]]
+        for some_days in batched(pending, at_once):
+            yield some_days
+            self._mark(map(str, some_days))
+
+    def _mark(self, steps: Iterable[str]) -> None:
+        self._note.publish(done=[*self._note["done"], *steps])

@@ -13,10 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.days import DayRange
 from cartcast.functions.scaling import Bounds
 from cartcast.functions.stages import stage_name
 from cartcast.model.network import Network
-from cartcast.model.scoring import last_sessions, score_sessions, scoring_order
+from cartcast.model.scoring import encode_packed, score_clients, scoring_order
 from cartcast.names import CLIENT, DAY, STAGES
 from cartcast.operators import completeness, packing, parsing, serving, vectors
 from cartcast.operators.completeness import Features
@@ -54,14 +55,18 @@ class RunFolders:
     )
 
     def __init__(self, warehouse: Warehouse, prediction_day: date, run_id: str) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", run_id):
-            raise ValueError(f"A run id consists of letters, digits, '_' and '-', unlike {run_id!r}")
+        self.check_id(run_id)
         self._spark = warehouse.spark
         self._folders = {
             spec: warehouse.folder / "runs" / f"{prediction_day:%Y-%m-%d}_{run_id}_{spec.name}"
             for spec in self.TABLES
         }
 
+    @staticmethod
+    def check_id(run_id: str) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", run_id):
+            raise ValueError(f"A run id is made of letters, digits, '_' and '-', unlike {run_id!r}")
+
     def is_finished(self, spec: TableSpec) -> bool:
         return (self._folders[spec] / "_SUCCESS").exists()
 
@@ -108,13 +113,13 @@ def parse_reports(
     """
     days = stored_schedule(warehouse, run_day).feature_window
     quarantine = warehouse.table(RECORD_QUARANTINE)
+
+    def check(entity: parsing.Entity) -> DataFrame:
+        records = parsing.check_records(reports.read(entity.report.table, days), entity)
+        return parsing.explained(records, entity)
+
     with ExitStack() as caches:
-        checked = {
-            entity: caches.enter_context(
-                cached(parsing.check_records(reports.read(entity.report.table, days), entity))
-            )
-            for entity in parsing.ENTITIES
-        }
+        checked = {e: caches.enter_context(cached(check(e))) for e in parsing.ENTITIES}
         quarantine.overwrite(union_all(parsing.rejected(checked[e], e) for e in checked))
         if strict and (count := quarantine.read().count()):
             raise RejectedRecordsError(f"{count} rejected records are in {RECORD_QUARANTINE.name}")
@@ -160,12 +165,26 @@ def pack_features(
     labelled = sessions.drop("shopping_stage").join(stages, list(catalog.FILTERED_STAGES.key))
     inputs = ModelInputs(
         vectors.user_vectors(vectors.client_sales(users, sessions), bounds=bounds),
-        packing.session_inputs(labelled, hits, bounds),
+        packing.session_inputs(labelled, packing.hit_sequences(hits, bounds), bounds),
     )
     packed = packing.pack_histories(inputs, vectors.history_order(sessions))
     warehouse.table(catalog.INFERENCE_DATA).overwrite(packed)
 
 
+def prepare_scoring(
+    warehouse: Warehouse, reports: TableSource, days: DayRange, bounds: Bounds = BOUNDS
+) -> None:
+    """The first three stages in one go, writing only the two tables that scoring reads."""
+    features = Features.parsed(reports, days)
+    inputs, ordering, _ = together(
+        warehouse.spark,
+        lambda: ModelInputs.with_hit_lists(features, bounds),
+        lambda: vectors.history_order(features.window_indexes),
+        lambda: warehouse.table(catalog.USER_FEATURES).overwrite(features.users),
+    )
+    warehouse.table(catalog.INFERENCE_DATA).overwrite(packing.pack_histories(inputs, ordering))
+
+
 def score_visitors(
     warehouse: Warehouse, network: Network, days: Collection[date], keep_newer: bool = False
 ) -> DataFrame:
@@ -175,16 +194,14 @@ def score_visitors(
     of each, and is stored with the latest. With ``keep_newer``, a stored prediction of a still
     later day stays. Returns the scores, one row per day and client.
     """
-    visits = visits_on(warehouse, days)
-    packed = completeness.keep_clients(warehouse.read(catalog.INFERENCE_DATA), visits)
-    sessions = packing.unpack_histories(packed)
-    ordering = scoring_order(packing.stored_positions(packed), order=["stored_position"])
-    current = last_sessions(score_sessions(sessions, network, ordering)).select(CLIENT, *STAGES)
+    visits, histories = visits_on(warehouse, days), warehouse.read(catalog.INFERENCE_DATA)
+    sessions = packing.unpack_histories(completeness.keep_clients(histories, visits))
+    ordering = scoring_order(packing.stored_positions(histories), order=["stored_position"])
+    current = score_clients(encode_packed(sessions, [network]), network, ordering)
     scores = materialize(visits.join(current, CLIENT))
 
-    statistics = fill_grid(
-        serving.prediction_statistics(scores), {"prediction_date": days}, ["total_predictions", *STAGES]
-    )
+    counts = serving.prediction_statistics(scores)
+    statistics = fill_grid(counts, {"prediction_date": days}, ["total_predictions", *STAGES])
     predictions = warehouse.table(PREDICTIONS_BY_LATEST_DAY if keep_newer else catalog.PREDICTIONS)
     together(
         warehouse.spark,
@@ -198,3 +215,9 @@ def visits_on(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     """Each client with each of the days on which it has user features, as ``prediction_date``."""
     users = warehouse.read(catalog.USER_FEATURES).where(F.col(DAY).isin(list(days)))
     return users.select(CLIENT, F.col(DAY).alias("prediction_date"))
+
+
+def scored_clients(warehouse: Warehouse, day: date) -> DataFrame:
+    """The clients that the score stage predicts for a day, given the current work tables."""
+    histories = warehouse.read(catalog.INFERENCE_DATA).where("first_position = 1")
+    return completeness.keep_clients(histories.select(CLIENT), visits_on(warehouse, [day]))

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -63,28 +63,35 @@ class Folder:
 
 
 class VersionedNote:
-    """A small JSON document that changes atomically: version n is the new file ``n.json``."""
+    """A small JSON document that changes atomically: version n is the new file ``n.json``.
 
-    def __init__(self, folder: Folder) -> None:
+    Version 0 is the content that the note is created with.
+    """
+
+    def __init__(self, folder: Folder, **content: Any) -> None:
+        self.version = 0
         self._folder = folder
-        self._version = 0
-        self._content: dict[str, Any] = {}
+        self._content = content
+
+    def __getitem__(self, name: str) -> Any:
+        return self._content[name]
 
-    def latest(self) -> tuple[int, dict[str, Any]]:
-        """The newest version and its content; 0 and an empty document before the first."""
-        version, stride = self._version, 1
+    def refresh(self) -> Self:
+        """Move on to the newest version."""
+        version, stride = self.version, 1
         # Versions have no gaps, so doubling and halving finds the last without a listing.
         while stride:
             if (self._folder / f"{version + stride}.json").exists():
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        if version != self._version:
+        if version != self.version:
             self._content = json.loads(self._folder.read_text(f"{version}.json"))
-            self._version = version
-        return version, self._content
-
-    def publish(self, version: int, content: dict[str, Any]) -> None:
-        """Publish the version after the one last read; fails if another writer was faster."""
-        self._folder.publish_text(f"{version}.json", json.dumps(content))
-        self._content, self._version = content, version
+            self.version = version
+        return self
+
+    def publish(self, **changes: Any) -> None:
+        """Publish the next version; fails if another writer has done so since the last refresh."""
+        content = self._content | changes
+        self._folder.publish_text(f"{self.version + 1}.json", json.dumps(content))
+        self._content, self.version = content, self.version + 1

@@ -1,17 +1,17 @@
 """Reading data that other systems deliver. Every read declares its schema."""
 
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.days import ALL_DAYS, DayRange
+from cartcast.names import DAY
+from cartcast.runtime import scratch_folder
 from cartcast.sources.catalog import REPORT_PAGES, TableSpec
 from cartcast.sources.files import Folder
 
-# A backlog is worked off in batches of this size, so that a stop loses little work.
-MAX_BATCH_BYTES = 64 * 1024**3
-# Spark would write only milliseconds, but fetch times decide which record is the last.
-_LANDED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+MAX_BATCH_BYTES = 256 * 1024**3
 
 
 class TableSource(Protocol):
@@ -24,38 +24,61 @@ class TableSource(Protocol):
 
 
 class InputFolder:
-    """A read-only folder with one Parquet file or folder, ``<table>.parquet``, per table."""
+    """A folder with one Parquet file or folder, ``<table>.parquet``, per table."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
 
+    def path(self, spec: TableSpec) -> str:
+        return f"{self._folder.path}/{spec.name}.parquet"
+
     def read(self, spec: TableSpec, days: DayRange = ALL_DAYS) -> DataFrame:
-        rows = self.spark.read.schema(spec.schema).parquet(self._location(spec).path)
+        rows = self.spark.read.schema(spec.schema).parquet(self.path(spec))
         return rows if days == ALL_DAYS else rows.where(days.covers())
 
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Deliver more rows of a table, as new files for its readers and streams to find."""
+        rows.selectExpr(*spec.columns).write.parquet(self.path(spec), mode="append")
+
     def stream(self, spec: TableSpec, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """A table as a stream of the files that it has now and that land in it later."""
-        location = self._location(spec)
-        # A file stream wants a folder or a pattern; a pattern can name a single file.
-        path = f"{self._folder.path}/{{{spec.name}.parquet}}" if location.is_file() else location.path
+        path = self.path(spec)
+        if Folder(self.spark, path).is_file():
+            # A file stream wants a folder or a pattern; a pattern can name a single file.
+            path = f"{self._folder.path}/{{{spec.name}.parquet}}"
         reader = self.spark.readStream.schema(spec.schema)
         return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
-    def _location(self, spec: TableSpec) -> Folder:
-        return self._folder / f"{spec.name}.parquet"
-
 
-def land_pages(pages: DataFrame, path: str) -> None:
-    """Add pages to a landing folder, as JSON lines that hold the fetch details and the body."""
-    pages.write.mode("append").json(path, timestampFormat=_LANDED_TIME_FORMAT)
+class LandingFolder:
+    """Where fetched report pages land: a folder per capture day, and a line of JSON per page.
 
+    A page's body may be broken in any way. A broken line around it is a fault of the fetcher and
+    fails the read, because such a page could not even be asked for again.
+    """
 
-def read_landed_pages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The pages in a landing folder of JSON lines, as a table or as a stream.
+    # Spark would write only milliseconds, but fetch times decide which record is the last.
+    TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-    A body may be broken in any way. A broken line around it is a fault of the fetcher, and fails
-    the read, because such a page could not even be asked for again.
-    """
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(REPORT_PAGES.schema).json(path, mode="FAILFAST")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    @classmethod
+    def holding(cls, pages: DataFrame) -> Self:
+        """A new landing folder, inside the cluster's shared folder, with these pages in it."""
+        landing = cls(pages.sparkSession, scratch_folder(pages.sparkSession))
+        landing.add(pages)
+        return landing
+
+    def add(self, pages: DataFrame) -> None:
+        writer = pages.write.mode("append").partitionBy(DAY)
+        writer.json(self._path, timestampFormat=self.TIME_FORMAT)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(REPORT_PAGES.schema).json(self._path, mode="FAILFAST")
+
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        reader = self._spark.readStream.schema(REPORT_PAGES.schema)
+        return reader.option("maxBytesPerTrigger", max_batch_bytes).json(self._path, mode="FAILFAST")

@@ -1,8 +1,7 @@
 """Keyed Parquet tables whose every change takes effect whole or not at all.
 
-Overwriting Parquet in place loses data when a job stops halfway. So each write goes to a new
-folder, and then a small manifest is published that names the folders which now make up the
-table::
+Overwriting Parquet in place loses data when a job stops halfway. So Spark writes each change to
+a new folder, and then a small manifest is published that says which writes hold which day::
 
     <table>/data/write=0000000007-1f3a9c2e/day_of_data_capture=2025-05-01/part-*.parquet
     <table>/manifest/7.json
@@ -14,25 +13,29 @@ it was read, and days that a write does not touch cost nothing. A table has one
 import uuid
 from collections.abc import Container, Iterable
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.days import ALL_DAYS
-from cartcast.operators.frames import empty_frame, latest_by_key
+from cartcast.operators.frames import distinct_days, empty_frame, latest_by_key, union_all
 from cartcast.runtime import for_each, scratch_folder
 from cartcast.sources.catalog import TableSpec
 from cartcast.sources.files import Folder, VersionedNote
-from cartcast.sources.inputs import TableSource
+from cartcast.sources.inputs import InputFolder
 
-# How many micro-batches may lie on top of a partition before they are merged into it.
-MAX_STREAM_LAYERS = 16
+# How many micro-batches may pile up on one day before they are merged into it.
+MAX_PENDING_BATCHES = 16
 
 _WRITE = "write"
+# Stands for the day in a table that is not partitioned.
 _WHOLE_TABLE = "*"
+# Stands for the table that this one began as a copy of. It sorts before every real write.
+_ORIGINAL = ""
 
-# The folders of each partition, oldest first. Later ones override earlier ones key by key.
-Layers = dict[str, list[str]]
+# The writes that hold each day, oldest first. Later ones override earlier ones key by key.
+Writes = dict[str, list[str]]
 
 
 def file_order(spec: TableSpec) -> list[Column]:
@@ -47,88 +50,89 @@ class Table:
         self.spec = spec
         self._spark = folder.spark
         self._data = folder / "data"
-        self._manifest = VersionedNote(folder / "manifest")
+        self._manifest = VersionedNote(folder / "manifest", writes={}, batches={}, original=None)
 
     def read(self, days: Container[date] = ALL_DAYS, matching: DataFrame | None = None) -> DataFrame:
         """The current rows of the given days. A table that was never written is empty.
 
-        ``matching`` lists wanted values of some key columns; only those rows are merged.
+        ``matching`` lists wanted values of some key columns; only those rows are read.
         """
 
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(folders)
+        def scan(writes: Writes) -> DataFrame:
+            rows = self._scan(writes)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        _, layers, _ = self._current()
-        if self.spec.day:
-            layers = {day: layers[day] for day in layers if date.fromisoformat(day) in days}
-        settled = [folders[0] for folders in layers.values() if len(folders) == 1]
-        layered = [folder for folders in layers.values() if len(folders) > 1 for folder in folders]
-        rows = scan(settled).selectExpr(*self.spec.columns)
-        return rows.unionByName(self._merge(scan(layered))) if layered else rows
+        wanted = self._on(self._current(), days)
+        pending = {day: names for day, names in wanted.items() if len(names) > 1}
+        settled = {day: names for day, names in wanted.items() if len(names) == 1}
+        parts = [self._merge(scan(pending))] if pending else []
+        if settled or not pending:
+            parts.append(scan(settled))
+        return union_all(parts).selectExpr(*self.spec.columns)
 
     def days(self) -> list[date]:
         """The days on which a table that is partitioned by day has rows."""
-        return sorted(date.fromisoformat(day) for day in self._current()[1])
+        return self._dates(self._current())
+
+    def start_from(self, source: InputFolder) -> None:
+        """Become a copy of the table in ``source``, whose files must then stay as they are.
+
+        Nothing is moved yet: a day is read from the original until it is first changed here.
+        """
+        self._current()
+        days = [_WHOLE_TABLE]
+        if self.spec.day:
+            days = distinct_days(source.read(self.spec), self.spec.day)
+        writes = {str(day): [_ORIGINAL] for day in days}
+        self._manifest.publish(writes=writes, original=source.path(self.spec))
 
     def overwrite(self, rows: DataFrame, days: Container[date] = ALL_DAYS) -> None:
         """Replace the whole table, or only the given days, even those left without rows."""
-        version, layers, batches = self._current()
-        written = self._write(rows, version)
-        self._publish(version, self._without(layers, days) | written, batches)
+        self._manifest.publish(writes=self._apart_from(days) | self._write(rows))
 
-    def clear(self, days: Container[date] = ALL_DAYS) -> None:
-        """Empty the whole table or the given days, and create the table if it is absent."""
-        version, layers, batches = self._current()
-        self._publish(version, self._without(layers, days), batches)
+    def clear(self) -> None:
+        """Empty the table, and create it if it is absent."""
+        self._manifest.publish(writes=self._apart_from(ALL_DAYS))
 
-    def upsert(self, rows: DataFrame) -> list[date]:
-        """Insert rows or replace those with the same key; returns the days that were touched."""
-        return self._add_layer(rows, max_layers=1, new_batches={})
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows, or replace the stored ones with the same key."""
+        current = self._current()
+        self._manifest.publish(writes=current | self._write_on_top(rows, current, max_writes=1))
 
     def upsert_batch(self, rows: DataFrame, stream: str, batch_id: int) -> list[date]:
-        """Upsert a micro-batch exactly once, however often its stream replays it.
+        """Upsert a micro-batch exactly once, however often it is replayed; returns its days.
 
-        Only the batch is written. Merging it with the stored rows is left to readers until a
-        partition has gathered enough layers to be worth rewriting.
+        Only the batch is written. Merging it with the stored rows is left to readers until a day
+        has gathered enough batches to be worth rewriting.
         """
-        applied = self._current()[2].get(stream)
-        if applied and applied["id"] == batch_id:
+        current = self._current()
+        batches = self._manifest["batches"]
+        last = batches.get(stream, {"id": -1})
+        if last["id"] > batch_id:
+            raise RuntimeError(f"{self.spec.name} is ahead of the checkpoint of stream {stream}")
+        if last["id"] == batch_id:
             # Spark saves a batch's state only as its rows are consumed, so consume them anyway.
             rows.write.format("noop").mode("append").save()
-            return [date.fromisoformat(day) for day in applied["days"]]
-        if applied and applied["id"] > batch_id:
-            raise RuntimeError(f"{self.spec.name} is ahead of the checkpoint of stream {stream}")
-        return self._add_layer(rows, MAX_STREAM_LAYERS, {stream: batch_id})
+            return self._dates(last["days"])
+        touched = self._write_on_top(rows, current, MAX_PENDING_BATCHES)
+        applied = {stream: {"id": batch_id, "days": list(touched)}}
+        self._manifest.publish(writes=current | touched, batches=batches | applied)
+        return self._dates(touched)
 
     def unused_folders(self) -> list[str]:
         """The writes that the table no longer draws on, for a retention policy to expire."""
-        _, layers, _ = self._current()
-        used = {folder.partition("/")[0] for folders in layers.values() for folder in folders}
+        used = {f"{_WRITE}={name}" for names in self._current().values() for name in names}
         return sorted((self._data / name).path for name in set(self._data.names()) - used)
 
-    def _add_layer(
-        self, rows: DataFrame, max_layers: int, new_batches: dict[str, int]
-    ) -> list[date]:
-        version, layers, batches = self._current()
-        touched = {
-            partition: layers.get(partition, []) + folders
-            for partition, folders in self._write(rows, version).items()
-        }
-        crowded = [
-            folder for folders in touched.values() if len(folders) > max_layers for folder in folders
-        ]
-        if crowded:
-            touched |= self._write(self._merge(self._scan(crowded)), version)
-        days = sorted(touched) if self.spec.day else []
-        applied = {stream: {"id": number, "days": days} for stream, number in new_batches.items()}
-        self._publish(version, layers | touched, batches | applied)
-        return [date.fromisoformat(day) for day in days]
-
-    def _write(self, rows: DataFrame, version: int) -> Layers:
+    def _write_on_top(self, rows: DataFrame, current: Writes, max_writes: int) -> Writes:
+        touched = {day: current.get(day, []) + new for day, new in self._write(rows).items()}
+        crowded = {day: names for day, names in touched.items() if len(names) > max_writes}
+        return touched | self._write(self._merge(self._scan(crowded))) if crowded else touched
+
+    def _write(self, rows: DataFrame) -> Writes:
         spec = self.spec
-        name = f"{_WRITE}={version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        folder = self._data / name
+        name = f"{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        folder = self._folder(name, _WHOLE_TABLE)
         rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in spec.columns.items()))
         if not spec.day:
             ordered = rows.sortWithinPartitions(file_order(spec)) if spec.order else rows
@@ -138,33 +142,48 @@ class Table:
         ordered = rows.hint("rebalance", spec.day).sortWithinPartitions(spec.day, *file_order(spec))
         ordered.write.partitionBy(spec.day).parquet(folder.path)
         days = (entry for entry in folder.names() if entry.startswith(f"{spec.day}="))
-        return {entry.partition("=")[2]: [f"{name}/{entry}"] for entry in days}
+        return {entry.partition("=")[2]: [name] for entry in days}
+
+    def _scan(self, writes: Writes) -> DataFrame:
+        """The rows of these days and writes, each with the name of its write."""
+        spec, parts = self.spec, []
+        own = [self._folder(n, day).path for day in writes for n in writes[day] if n != _ORIGINAL]
+        if own:
+            reader = self._spark.read.schema(f"{spec.schema}, {_WRITE} STRING")
+            parts.append(reader.option("basePath", self._data.path).parquet(*own))
+        if borrowed := [day for day, names in writes.items() if _ORIGINAL in names]:
+            rows = self._spark.read.schema(spec.schema).parquet(self._manifest["original"])
+            if spec.day:
+                rows = rows.where(f"{spec.day} IN ({', '.join(f'DATE {d!r}' for d in borrowed)})")
+            parts.append(rows.withColumn(_WRITE, F.lit(_ORIGINAL)))
+        return union_all(parts) if parts else empty_frame(self._spark, spec.columns)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        spec = self.spec
+        return latest_by_key(rows, spec.key, (*spec.precedence, _WRITE), spec.additive)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self._spark, self.spec.columns)
-        reader = self._spark.read.schema(f"{self.spec.schema}, {_WRITE} STRING")
-        paths = [(self._data / folder).path for folder in folders]
-        return reader.option("basePath", self._data.path).parquet(*paths)
+    def _folder(self, write: str, day: str) -> Folder:
+        folder = self._data / f"{_WRITE}={write}"
+        return folder if day == _WHOLE_TABLE else folder / f"{self.spec.day}={day}"
 
-    def _merge(self, layers: DataFrame) -> DataFrame:
-        spec = self.spec
-        merged = latest_by_key(layers, spec.key, (*spec.precedence, _WRITE), spec.additive)
-        return merged.selectExpr(*spec.columns)
+    def _current(self) -> Writes:
+        return self._manifest.refresh()["writes"]
 
-    def _without(self, layers: Layers, days: Container[date]) -> Layers:
+    def _on(self, writes: Writes, days: Container[date]) -> Writes:
         if days == ALL_DAYS:
-            return {}
+            return writes
         if not self.spec.day:
             raise ValueError(f"{self.spec.name} is not partitioned by day")
-        return {day: layers[day] for day in layers if date.fromisoformat(day) not in days}
+        return {day: names for day, names in writes.items() if date.fromisoformat(day) in days}
 
-    def _current(self) -> tuple[int, Layers, dict[str, dict]]:
-        version, manifest = self._manifest.latest()
-        return version, manifest.get("layers", {}), manifest.get("batches", {})
+    def _apart_from(self, days: Container[date]) -> Writes:
+        current = self._current()
+        dropped = self._on(current, days)
+        return {day: names for day, names in current.items() if day not in dropped}
 
-    def _publish(self, version: int, layers: Layers, batches: dict[str, dict]) -> None:
-        self._manifest.publish(version + 1, {"layers": layers, "batches": batches})
+    @staticmethod
+    def _dates(days: Iterable[str]) -> list[date]:
+        return sorted(date.fromisoformat(day) for day in days if day != _WHOLE_TABLE)
 
 
 class Warehouse:
@@ -176,7 +195,7 @@ class Warehouse:
         self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark))
 
@@ -188,9 +207,8 @@ class Warehouse:
 
     def clear(self, specs: Iterable[TableSpec]) -> None:
         """Empty tables, and create those that are absent."""
-        for spec in specs:
-            self.table(spec).clear()
+        for_each(self.spark, specs, lambda spec: self.table(spec).clear())
 
-    def copy_from(self, source: TableSource, specs: Iterable[TableSpec]) -> None:
-        """Replace tables with copies of those in ``source``, which stays as it is."""
-        for_each(self.spark, specs, lambda spec: self.table(spec).overwrite(source.read(spec)))
+    def copy_from(self, source: InputFolder, specs: Iterable[TableSpec]) -> None:
+        """Start tables as copies of those in ``source``, which later changes do not reach."""
+        for_each(self.spark, specs, lambda spec: self.table(spec).start_from(source))

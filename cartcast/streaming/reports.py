@@ -14,10 +14,11 @@ from cartcast.operators import parsing
 from cartcast.operators.completeness import stage_labels, user_totals
 from cartcast.operators.frames import union_all
 from cartcast.operators.hit_log import HIT_ORDER, VISIT_KEY, HitLog, with_session_id
-from cartcast.operators.routing import ARRIVAL_ORDER, address_entries, table_rows
+from cartcast.operators.routing import ARRIVAL_ORDER, storable_entries, table_rows
 from cartcast.plans.ingestion import PAGE_QUARANTINE, quarantined
 from cartcast.plans.stages import RECORD_QUARANTINE
 from cartcast.runtime import cached, together
+from cartcast.sources import catalog
 from cartcast.sources.catalog import CLIENT_COLUMN, SESSION_COLUMNS, keyed, typed
 from cartcast.sources.report_types import REPORT_TYPES, ReportType
 from cartcast.sources.warehouse import Warehouse
@@ -48,6 +49,13 @@ SESSION_LABELS = keyed("live_session_labels", SESSION_COLUMNS, {"stage_name": "S
 STAGE_COUNTS = keyed(
     "live_stage_counts", {DAY: "DATE", "stage_name": "STRING"}, {"sessions": "BIGINT"}
 )
+# What a session needs to be ready, in the order in which ``start_ready_sessions`` takes it.
+SESSION_PARTS = (
+    catalog.SESSION_REPORTS,
+    catalog.HIT_REPORTS,
+    catalog.SESSION_INDEXES,
+    catalog.STAGE_REPORTS,
+)
 READY_SESSIONS = keyed(
     "live_ready_sessions",
     SESSION_COLUMNS,
@@ -86,7 +94,7 @@ def start_page_ingestion(
         def quarantine() -> None:
             warehouse.table(PAGE_QUARANTINE).upsert_batch(quarantined(entries), name, batch_id)
 
-        with cached(address_entries(batch)) as entries:
+        with cached(storable_entries(batch)) as entries:
             together(warehouse.spark, quarantine, *(partial(store, r) for r in REPORT_TYPES))
 
     return [start_stream(pages, warehouse, name, on_batch, every)]
@@ -102,9 +110,10 @@ def start_user_totals(
         .groupBy(CLIENT)
         .agg(F.count("*").alias("days"), F.max(DAY).alias("last_day"), *user_totals())
     )
+    rejects = parsing.rejected(parsing.explained(checked, parsing.USERS), parsing.USERS)
     return [
         start_upserts(totals, warehouse, USER_TOTALS, every),
-        start_upserts(parsing.rejected(checked, parsing.USERS), warehouse, USER_QUARANTINE, every),
+        start_upserts(rejects, warehouse, USER_QUARANTINE, every),
     ]
 
 

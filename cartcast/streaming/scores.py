@@ -1,26 +1,39 @@
 """Keeping predictions current as completed sessions arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.model.network import Network
-from cartcast.model.scoring import last_sessions, score_sessions, scoring_order
-from cartcast.names import CLIENT, DAY, SESSION
-from cartcast.sources.catalog import CLIENT_COLUMN, PROBABILITY_COLUMNS, SESSION_COLUMNS, keyed, typed
+from cartcast.model.scoring import encode_packed, score_sessions, scoring_order
+from cartcast.names import CLIENT, DAY, SESSION, SESSION_ORDER
+from cartcast.operators.frames import union_all
+from cartcast.operators.recurrence import START
+from cartcast.runtime import materialize
+from cartcast.sources import catalog
+from cartcast.sources.catalog import keyed, typed
 from cartcast.sources.warehouse import Warehouse
 from cartcast.streaming.runner import start_stream
 
+_VECTORS = typed("ARRAY<DOUBLE>", "session_features", "stage_vector")
+
+# What the stream reads.
+COMPLETED_SESSIONS = keyed(
+    "completed_sessions", catalog.SESSION_COLUMNS, _VECTORS | {"hits": "ARRAY<ARRAY<DOUBLE>>"}
+)
 SESSION_HISTORY = keyed(
     "live_session_history",
-    SESSION_COLUMNS,
-    typed("ARRAY<DOUBLE>", "session_features", "stage_vector") | {"hits": "ARRAY<ARRAY<DOUBLE>>"},
+    catalog.SESSION_COLUMNS,
+    _VECTORS | {"encoding": "ARRAY<DOUBLE>"},
     day=DAY,
     order=(CLIENT,),
 )
 LIVE_PREDICTIONS = keyed(
     "live_predictions",
-    CLIENT_COLUMN,
-    {"sessions": "BIGINT", "last_session_id": "STRING"} | PROBABILITY_COLUMNS,
+    catalog.CLIENT_COLUMN,
+    {"sessions": "BIGINT", "last_session_id": "STRING"}
+    | catalog.PROBABILITY_COLUMNS
+    | {"last_day": "DATE", "state": "ARRAY<DOUBLE>"},
     order=(CLIENT,),
 )
 
@@ -32,22 +45,49 @@ def start_client_scores(
     network: Network,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Score a client again whenever one of its sessions arrives.
+    """Update a client's prediction whenever one of its ``COMPLETED_SESSIONS`` arrives.
 
-    ``sessions`` is a stream of ``session_inputs``; the user vectors and the network stay fixed.
-    A session may belong anywhere in its client's history, so histories are kept in a table
-    instead of a per-client state, and those of each batch's clients are replayed.
+    The user vectors and the network stay fixed. A prediction is stored with the network's state,
+    so sessions that come in order simply go on from there. Only a client with a session that
+    belongs earlier has its history read back and scored again.
     """
     name = LIVE_PREDICTIONS.name
     history, predictions = warehouse.table(SESSION_HISTORY), warehouse.table(LIVE_PREDICTIONS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        history.upsert_batch(batch.dropDuplicates(SESSION_HISTORY.key), name, batch_id)
-        affected = history.read(matching=batch.select(CLIENT).distinct())
-        scores = score_sessions(affected.join(users, CLIENT), network, scoring_order(affected))
-        current = last_sessions(scores).withColumnsRenamed(
-            {"history_length": "sessions", SESSION: "last_session_id"}
+        arrived = materialize(encode_packed(batch.dropDuplicates(SESSION_HISTORY.key), [network]))
+        history.upsert_batch(arrived, name, batch_id)
+        firsts = arrived.groupBy(CLIENT).agg(F.min(F.struct(*SESSION_ORDER)).alias("first_new"))
+        stored = predictions.read(matching=firsts.select(CLIENT))
+        clients = materialize(_starting_points(firsts.join(users, CLIENT), stored))
+
+        pending = arrived.join(clients.where("in_order"), CLIENT)
+        if not (late := clients.where("NOT in_order")).isEmpty():
+            pending = materialize(union_all([pending, history.read().join(late, CLIENT)]))
+        keep = [*SESSION_ORDER, "sessions_before"]
+        scores = score_sessions(pending, network, scoring_order(pending), keep, last_only=True)
+        current = scores.selectExpr(
+            "*",
+            "sessions_before + step AS sessions",
+            f"{SESSION} AS last_session_id",
+            f"{DAY} AS last_day",
         )
         predictions.upsert_batch(current, name, batch_id)
 
     return [start_stream(sessions, warehouse, name, on_batch, every)]
+
+
+def _starting_points(clients: DataFrame, stored: DataFrame) -> DataFrame:
+    """Whether each client's new sessions all follow its stored prediction, and where that ended."""
+    last = f"struct(last_session_id AS {SESSION}, last_day AS {DAY})"
+    return (
+        clients.join(stored, CLIENT, "left")
+        .selectExpr("*", f"state IS NULL OR first_new > {last} AS in_order")
+        .selectExpr(
+            CLIENT,
+            "user_features",
+            "in_order",
+            f"if(in_order, state, NULL) AS {START}",
+            "if(in_order, coalesce(sessions, 0), 0) AS sessions_before",
+        )
+    )
