@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
 from cartcast.functions.json_text import HEADER_TYPE, header_names, parse_json, record_values
-from cartcast.names import CLIENT, DAY, SESSION_KEY
+from cartcast.names import CLIENT, DAY, MINUTE, SESSION_KEY
 from cartcast.operators import parsing
-from cartcast.operators.frames import evaluate_once, union_all
+from cartcast.operators.frames import day_span, evaluate_once, fill_grid, union_all
+from cartcast.operators.pages import audit_pulls
 from cartcast.operators.routing import RECORD_KEY, address_entries, last_records, record_key
 from cartcast.runtime import materialize
 from cartcast.sources import catalog
 from cartcast.sources.inputs import TableSource
-from cartcast.sources.report_types import JSON_REPORT_TYPES
+from cartcast.sources.report_types import JSON_REPORT_TYPES, REPORT_TYPES
 
 REVENUE_TOLERANCE = 0.01
 
@@ -31,19 +32,19 @@ _STRING = (
 def json_structure(source: TableSource) -> DataFrame:
     """Every path and kind of value in the JSON columns, with the number of rows that have it.
 
-    Emptying all string values leaves a handful of distinct skeletons. Spark counts these, and
-    only they are walked in Python.
+    Headers repeat anyway, and emptying all string values leaves a handful of distinct records.
+    Spark counts these skeletons, and only they are walked in Python.
     """
     texts = union_all(
         source.read(report.table)
-        .unpivot([], list(catalog.JSON_COLUMNS), "column_name", "text")
+        .withColumn("json_data", F.regexp_replace("json_data", _STRING, "$1$2$3"))
+        .unpivot([], list(catalog.JSON_COLUMNS), "column_name", "skeleton")
         .withColumn("table_name", F.lit(report.table.name))
         for report in JSON_REPORT_TYPES
     )
-    skeleton = F.regexp_replace("text", _STRING, "$1$2$3").alias("skeleton")
     paths = F.udf(_distinct_paths, "ARRAY<STRUCT<path: STRING, kind: STRING>>", useArrow=True)
     return (
-        texts.groupBy("table_name", "column_name", skeleton)
+        texts.groupBy("table_name", "column_name", "skeleton")
         .count()
         .select("table_name", "column_name", "count", F.inline(paths("skeleton")))
         .groupBy("table_name", "column_name", "path", "kind")
@@ -115,7 +116,7 @@ def restatements(pages: DataFrame, source: TableSource) -> DataFrame:
         "new_names": F.concat("dimension_names", "metric_names"),
         "new_texts": F.concat("dimensions", "metric_values"),
     })
-    pulled_days = DayRange(*json_pages.agg(F.min(DAY), F.max(DAY)).first())
+    pulled_days = day_span(json_pages)
     stored = union_all(
         source.read(report.table, pulled_days).selectExpr(*record_key(report), *catalog.JSON_COLUMNS)
         for report in JSON_REPORT_TYPES
@@ -138,6 +139,36 @@ def restatements(pages: DataFrame, source: TableSource) -> DataFrame:
     )
 
 
+def missing_pulls(pages: DataFrame) -> DataFrame:
+    """The reports and days, from the first landed day to the last, that no pull delivered whole."""
+    tried = audit_pulls(pages).groupBy("report_type", DAY)
+    outcomes = tried.agg(
+        F.count("*").alias("attempts"),
+        F.max("records").alias("most_records"),
+        F.expr("count_if(status IN ('complete', 'empty')) AS whole"),
+    )
+    landed = day_span(pages)
+    due = {"report_type": [r.name for r in REPORT_TYPES], DAY: landed if landed.first else []}
+    grid = fill_grid(outcomes, due, zeros=["attempts", "most_records", "whole"])
+    return grid.where("whole = 0").drop("whole")
+
+
+def product_losses(products: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per day, the product rows and sales that reach a hit minute, and those that do not."""
+    outcome = f"""CASE WHEN {MINUTE} IS NULL THEN 'no_minute'
+                       WHEN time_on_page IS NULL THEN 'no_hit'
+                       ELSE 'matched' END AS outcome"""
+    return (
+        products.join(hits, [*SESSION_KEY, MINUTE], "left")
+        .groupBy(DAY, F.expr(outcome))
+        .agg(
+            F.count("*").alias("product_rows"),
+            F.sum("item_quantity").alias("units"),
+            F.sum("item_revenue").alias("revenue"),
+        )
+    )
+
+
 def session_losses(source: TableSource, days: DayRange) -> DataFrame:
     """Per day, how many sessions reach the model and what the others lack first."""
 

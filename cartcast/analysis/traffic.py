@@ -33,7 +33,8 @@ def late_hits(log: HitLog, pull_delay_hours: int = PULL_DELAY_HOURS) -> DataFram
     """Per day, the hits, sessions and revenue that arrived only after the day was pulled."""
     pulled_at = F.timestamp_seconds(midnight_seconds(DAY) + pull_delay_hours * SECONDS_PER_HOUR)
     sessions = (
-        log.hits.withColumn("late", F.col("received_at") > pulled_at)
+        log.hits("received_at", "revenue_cents")
+        .withColumn("late", F.col("received_at") > pulled_at)
         .groupBy(*VISIT_KEY)
         .agg(
             F.count("*").alias("hits"),

@@ -17,6 +17,7 @@ from cartcast.days import DayRange
 from cartcast.functions.stages import stage_bit, stage_label, stage_name
 from cartcast.names import CLIENT, DAY, MINUTE, NOT_SET, SESSION_KEY
 from cartcast.operators import parsing
+from cartcast.operators.frames import day_span
 from cartcast.operators.parsing import Entity
 from cartcast.sources import catalog
 from cartcast.sources.inputs import TableSource
@@ -38,7 +39,7 @@ class Features:
     @classmethod
     def written(cls, tables: TableSource, source: TableSource) -> Self:
         """Features read from the ``tables`` that the parse stage wrote for ``source``."""
-        days = DayRange(*tables.read(catalog.SESSION_FEATURES).agg(F.min(DAY), F.max(DAY)).first())
+        days = day_span(tables.read(catalog.SESSION_FEATURES))
         return cls(source, days, lambda entity: tables.read(entity.features))
 
     @cached_property

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.days import DayRange
 from cartcast.names import DAY
 
 
@@ -47,6 +48,11 @@ def distinct_days(rows: DataFrame, column: str = DAY) -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def day_span(rows: DataFrame) -> DayRange:
+    """The range from the first to the last capture day; without rows both ends are open."""
+    return DayRange(*rows.agg(F.min(DAY), F.max(DAY)).first())
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The shop's own log of raw hits: cleaning it, and finding sessions in it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,10 @@ HIT_ORDER = ("hit_time", "hit_id")
 SESSION_TIMEOUT_SECONDS = 30 * 60
 
 # Money is added up in whole cents, so that sums do not depend on the order of rows.
-_REVENUE_CENTS = """
-    if(shop_action = 'purchase' AND products IS NOT NULL,
-       aggregate(products, 0D, (cents, p) -> cents + coalesce(double(p.quantity) * p.price_cents, 0)),
-       0D)
-"""
+_REVENUE_CENTS = """if(
+    shop_action = 'purchase' AND products IS NOT NULL,
+    aggregate(products, 0D, (cents, p) -> cents + coalesce(double(p.quantity) * p.price_cents, 0)),
+    0D)"""
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class HitLog:
     has_repeats: bool = True
 
     @classmethod
-    def clean(cls, raw_hits: DataFrame, days: DayRange = ALL_DAYS) -> "HitLog":
+    def clean(cls, raw_hits: DataFrame, days: DayRange = ALL_DAYS) -> Self:
         """Clean a table or a stream of raw hits, keeping those of the given UTC days."""
         readable = in_segment() & F.col("session_tag").isNotNull() & days.covers_time("hit_time")
         delivered = raw_hits.where(readable).withColumns({
@@ -47,18 +47,22 @@ class HitLog:
         })
         return cls(delivered)
 
-    @property
-    def hits(self) -> DataFrame:
-        """Each hit once. Only the columns that are used later go through the shuffle."""
-        return self.delivered.dropDuplicates(["hit_id"]) if self.has_repeats else self.delivered
+    def hits(self, *columns: str) -> DataFrame:
+        """Each hit once, with its id, its ``VISIT_KEY`` and the given columns or SQL expressions.
 
-    def where(self, condition: str | Column) -> "HitLog":
+        Copies agree in all columns, so they can be found by hashing, without the sort that
+        choosing one of them would need.
+        """
+        rows = self.delivered.selectExpr(*dict.fromkeys(["hit_id", *VISIT_KEY, *columns]))
+        return rows.distinct() if self.has_repeats else rows
+
+    def where(self, condition: str | Column) -> Self:
         """The hits that meet a condition, chosen before repeats are looked for."""
-        return HitLog(self.delivered.where(condition), self.has_repeats)
+        return replace(self, delivered=self.delivered.where(condition))
 
-    def stored(self) -> "HitLog":
+    def stored(self) -> Self:
         """Drop repeats once for many reports, each of which then reads only its own columns."""
-        return HitLog(materialize_columns(self.hits), has_repeats=False)
+        return type(self)(materialize_columns(self.delivered.distinct()), has_repeats=False)
 
     def hit_order(self) -> Ordering:
         """The order of hits within a session. A robot may keep one tag for a whole day."""
@@ -76,7 +80,7 @@ def sessions_by_inactivity(raw_hits: DataFrame) -> DataFrame:
     No session can end inside a half hour of the clock, so hits are first counted per half hour.
     The window then sees at most 48 rows per client and day, however many hits there are.
     """
-    hits = raw_hits.where(F.col(CLIENT).isNotNull()).dropDuplicates(["hit_id"])
+    hits = raw_hits.where(F.isnotnull(CLIENT)).select(CLIENT, "session_tag", *HIT_ORDER).distinct()
     half_hour = time_slot("hit_time", SESSION_TIMEOUT_SECONDS).alias("half_hour")
     tagged = materialize(
         hits.groupBy(CLIENT, half_hour, "session_tag").agg(

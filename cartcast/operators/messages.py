@@ -6,7 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, seconds_between, time_slot
+from cartcast.functions.times import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_HOUR,
+    seconds_between,
+    time_slot,
+    utc_day,
+)
 from cartcast.names import CLIENT
 from cartcast.operators.frames import union_all
 from cartcast.operators.ordering import Ordering, following
@@ -21,12 +27,13 @@ CROWDED_MINUTE = 1_000
 
 def message_timeline(calls: DataFrame, raw_hits: DataFrame) -> DataFrame:
     """Page calls and purchases as one list of events, each with its request id or hit id."""
-    return union_all([
-        calls.selectExpr(CLIENT, "tstamp", "false AS is_purchase", "request_id AS event_id", "message"),
-        raw_hits.where(f"shop_action = 'purchase' AND {CLIENT} IS NOT NULL").selectExpr(
-            CLIENT, "hit_time AS tstamp", "true AS is_purchase", "hit_id AS event_id"
-        ),
-    ])
+    shown = calls.selectExpr(
+        CLIENT, "tstamp", "false AS is_purchase", "request_id AS event_id", "message"
+    )
+    bought = raw_hits.where(f"shop_action = 'purchase' AND {CLIENT} IS NOT NULL").selectExpr(
+        CLIENT, "hit_time AS tstamp", "true AS is_purchase", "hit_id AS event_id"
+    )
+    return union_all([shown, bought.distinct()])
 
 
 def link_purchases(timeline: DataFrame) -> DataFrame:
@@ -50,6 +57,21 @@ def link_purchases(timeline: DataFrame) -> DataFrame:
     )
 
 
+def conversion_rates(linked: DataFrame) -> DataFrame:
+    """Calls, clients and converted clients per day and message. A robot counts as one client."""
+    return (
+        linked.groupBy(utc_day("tstamp").alias("request_day"), "message", CLIENT)
+        .agg(F.count("*").alias("calls"), F.expr("count(purchase_hit_id) > 0 AS converted"))
+        .groupBy("request_day", "message")
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.count("*").alias("clients"),
+            F.count_if("converted").alias("converted_clients"),
+            F.expr("count_if(converted) / count(*) AS conversion_rate"),
+        )
+    )
+
+
 def find_holds(calls: DataFrame, crowded_minute: int = CROWDED_MINUTE) -> DataFrame:
     """One row per hold: a call opens one, and the client's calls reuse it until it runs out.
 
@@ -75,23 +97,24 @@ def find_holds(calls: DataFrame, crowded_minute: int = CROWDED_MINUTE) -> DataFr
         .drop("instants")
     )
     instants = instants.withColumn("until", F.col("tstamp"))
-    while True:
-        folded = materialize(folded)
+    while not (folded := materialize(folded)).isEmpty():
         holds = materialize(_walk(union_all([instants.join(folded, minute, "left_anti"), folded])))
-        unsure = holds.where("opener IS NULL")
+        unsure = holds.where("request_id IS NULL")
         if unsure.isEmpty():
-            return holds.select("opener.request_id", CLIENT, "opened_at", "opener.decision", "calls")
+            return holds.drop("minute")
         folded = folded.join(unsure, minute, "left_anti")
+    return _walk(instants).drop("minute")
 
 
 def _walk(spans: DataFrame) -> DataFrame:
     in_order = spans.repartition(CLIENT).sortWithinPartitions(CLIENT, "tstamp")
     walked = in_order.mapInArrow(_add_hold_starts, f"{spans.schema.toDDL()}, opened BIGINT")
-    return walked.groupBy(CLIENT, F.timestamp_micros("opened").alias("opened_at")).agg(
+    holds = walked.groupBy(CLIENT, F.timestamp_micros("opened").alias("opened_at")).agg(
         F.min_by("opener", "tstamp").alias("opener"),
         F.min("minute").alias("minute"),
         F.sum("calls").alias("calls"),
     )
+    return holds.select("opener.*", CLIENT, "opened_at", "calls", "minute")
 
 
 def _add_hold_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +122,7 @@ def _add_hold_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     hold = HOLD_SECONDS * MICROS_PER_SECOND
     holder, opened = None, 0
     for rows in batches:
-        firsts, lasts = (rows[name].cast(pa.int64()).to_numpy().tolist() for name in ("tstamp", "until"))
+        firsts, lasts = (rows[n].cast(pa.int64()).to_numpy().tolist() for n in ("tstamp", "until"))
         starts = []
         for client, first, last in zip(rows[CLIENT].to_pylist(), firsts, lasts, strict=True):
             if client != holder:

@@ -23,6 +23,8 @@ from cartcast.runtime import materialize
 # Session setting: a group is cut once it holds about twice this many rows.
 SLICE_ROWS_SETTING = "spark.cartcast.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
+# In a smaller table not even a third of the rows would be worth cutting.
+MIN_SLICES = 6
 # These two bound the sample and the broadcast summary, whatever the size of the data.
 MAX_SLICES = 10_000
 SAMPLES_PER_SLICE = 16
@@ -118,7 +120,7 @@ class Ordering:
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         row_count = rows.count()
         slices = min(row_count * row_cost // slice_rows, MAX_SLICES)
-        if slices < 2:
+        if slices < MIN_SLICES:
             return cls(group, order)
 
         group_hash = f"xxhash64({', '.join(group)})"

@@ -66,13 +66,14 @@ def scan(
     if START not in rows.columns:
         rows = rows.selectExpr("*", f"CAST(NULL AS ARRAY<DOUBLE>) AS {START}")
     kept = list(dict.fromkeys([*ordering.partition, *keep]))
-    arranged = ordering.arrange(rows).selectExpr(*kept, *recurrence.inputs, START)
+    needed = dict.fromkeys([*kept, *recurrence.inputs, START])
+    arranged = ordering.arrange(rows).selectExpr(*needed)
     walk = partial(_walk, recurrence=recurrence, key=ordering.partition, kept=kept)
     if not ordering.has_hot_groups:
         return walk(arranged, last_only)
 
     arranged = materialize(arranged)
-    ordinary = walk(arranged.where(F.isnull(SLICE)), last_only)
+    ordinary = walk(arranged.where(F.isnull(SLICE)), last_only, key=list(ordering.group))
     hot = _walk_slices(arranged.where(F.isnotnull(SLICE)), ordering, walk, last_only)
     return ordinary.unionByName(hot).drop(SLICE)
 

@@ -15,7 +15,7 @@ from cartcast.functions.scaling import percentage
 from cartcast.functions.stages import VISIT
 from cartcast.functions.times import minute_stamp, seconds_between, time_slot
 from cartcast.names import CLIENT, DAY, MINUTE, NOT_SET, SESSION, WITH_SEARCH, WITHOUT_SEARCH
-from cartcast.operators.hit_log import HIT_ORDER, VISIT_KEY, HitLog, with_session_id
+from cartcast.operators.hit_log import VISIT_KEY, HitLog, with_session_id
 from cartcast.operators.ordering import Ordering, position, previous
 from cartcast.runtime import materialize
 
@@ -29,6 +29,7 @@ METRICS = {
     "transactions": "count_if(is_purchase)",
     "revenue": "sum(revenue_cents) / 100",
 }
+METRIC_INPUTS = ("is_pageview", "shop_action", "is_purchase", "revenue_cents")
 
 # The shopping stage that each shop action reaches.
 ACTION_STAGES = {
@@ -63,7 +64,8 @@ class CustomReport:
     def run(self, raw_hits: DataFrame) -> DataFrame:
         for condition in self.dimension_filters:
             raw_hits = raw_hits.where(condition)
-        rows = summarize(HitLog.clean(raw_hits, self.days).hits, self.dimensions, self.metrics)
+        hits = HitLog.clean(raw_hits, self.days).hits(*self.dimensions, *METRIC_INPUTS)
+        rows = summarize(hits, self.dimensions, self.metrics)
         for condition in self.metric_filters:
             rows = rows.where(condition)
         return rows
@@ -76,9 +78,14 @@ def summarize(hits: DataFrame, dimensions: Sequence[str], metrics: Sequence[str]
 
 
 def user_report(log: HitLog) -> DataFrame:
-    """Revenue, transactions and sessions per client, day, device and place."""
+    """Revenue, transactions and sessions per client, day, device and place.
+
+    Only purchases need telling apart, so a session's other hits shrink to one before the shuffle.
+    """
     dimensions = (CLIENT, DAY, "device_category", "browser", "city", "country")
-    rows = summarize(log.hits, dimensions, ("revenue", "transactions", "sessions"))
+    purchase = ("is_purchase", "revenue_cents", "if(is_purchase, hit_id, NULL) AS purchase_id")
+    facts = log.delivered.selectExpr(*dimensions, "session_tag", *purchase).distinct()
+    rows = summarize(facts, dimensions, ("revenue", "transactions", "sessions"))
     return rows.withColumnsRenamed(
         {"revenue": "revenue_per_user", "transactions": "transactions_per_user"}
     )
@@ -93,45 +100,42 @@ def brand_report(log: HitLog) -> DataFrame:
 def session_figures(log: HitLog) -> DataFrame:
     """Duration, distinct pages and purchases of each session.
 
-    Pages and bought products are both listed as items, item 0 being the hit itself. One grouping
-    then finds the distinct values of both, where two distinct counts would triple the rows.
+    Each hit lists its items: a page and, for a purchase, its own id and the products. One grouping
+    then finds the distinct items of all three kinds, which also disposes of repeated hits.
     """
-    bought = "coalesce(if(is_purchase, products.name, NULL), array())"
-    items = log.hits.selectExpr(
+    bought = "if(is_purchase, array(string(hit_id)) || coalesce(products.name, array()), array())"
+    items = log.delivered.selectExpr(
         "*", f"posexplode(array(if(is_pageview, page_path, NULL)) || {bought}) AS (place, item)"
     )
-    distinct_items = items.groupBy(*VISIT_KEY, F.expr("place > 0 AS is_product"), "item").agg(
+    page, purchase, product = range(3)
+    distinct_items = items.groupBy(*VISIT_KEY, F.expr(f"least(place, {product}) AS kind"), "item").agg(
         F.min("hit_time").alias("first_seen"),
         F.max("hit_time").alias("last_seen"),
-        F.expr("count_if(place = 0 AND is_purchase) AS transactions"),
-        F.expr("sum(if(place = 0, revenue_cents, 0)) AS revenue_cents"),
+        F.max("revenue_cents").alias("cents"),
     )
     sessions = distinct_items.groupBy(*VISIT_KEY).agg(
         seconds_between(F.min("first_seen"), F.max("last_seen")).alias("session_duration"),
-        F.expr("count_if(item IS NOT NULL AND NOT is_product) AS unique_page_views"),
-        F.expr("sum(transactions) AS transactions"),
-        F.expr("sum(revenue_cents) / 100 AS transaction_revenue"),
-        F.expr("count_if(item IS NOT NULL AND is_product) AS unique_purchases"),
+        F.expr(f"count_if(kind = {page} AND item IS NOT NULL) AS unique_page_views"),
+        F.expr(f"count_if(kind = {purchase}) AS transactions"),
+        F.expr(f"sum(if(kind = {purchase}, cents, 0)) / 100 AS transaction_revenue"),
+        F.expr(f"count_if(kind = {product} AND item IS NOT NULL) AS unique_purchases"),
     )
     return with_session_id(sessions)
 
 
 def site_search(log: HitLog) -> DataFrame:
     """How each session used the site search. A search is a page view with a keyword."""
-    hits = log.hits.selectExpr(
-        *VISIT_KEY, *HIT_ORDER, "is_pageview", "if(is_pageview, search_keyword, NULL) AS keyword"
-    )
+    hits = log.hits("hit_time", "is_pageview", "if(is_pageview, search_keyword, NULL) AS keyword")
+    after_search = "is_pageview AND keyword IS NULL AND last_keyword IS NOT NULL"
     sessions = (
         log.hit_order()
         .annotate(hits, last_keyword=previous("keyword"))
         .groupBy(*VISIT_KEY)
         .agg(
-            F.when(F.count("keyword") > 0, WITH_SEARCH).otherwise(WITHOUT_SEARCH).alias("search_used"),
+            F.expr(f"if(count(keyword) > 0, '{WITH_SEARCH}', '{WITHOUT_SEARCH}') AS search_used"),
             F.expr("count(keyword) AS search_result_views"),
             F.expr("count(DISTINCT keyword) AS search_uniques"),
-            F.expr(
-                "count_if(is_pageview AND keyword IS NULL AND last_keyword IS NOT NULL)"
-            ).alias("search_depth"),
+            F.expr(f"count_if({after_search}) AS search_depth"),
             F.expr("count_if(keyword != last_keyword) AS search_refinements"),
         )
     )
@@ -144,7 +148,8 @@ def stage_report(log: HitLog) -> DataFrame:
         F.expr(f"if(bool_or(shop_action = '{action}'), '{stage}', NULL)")
         for action, stage in ACTION_STAGES.items()
     )
-    sessions = log.hits.groupBy(*VISIT_KEY).agg(
+    hits = log.hits("shop_action", "is_pageview")
+    sessions = hits.groupBy(*VISIT_KEY).agg(
         F.array(F.lit(VISIT), *reached).alias("stages"),
         F.count_if("is_pageview").alias("pageviews"),
     )
@@ -161,7 +166,8 @@ def hit_report(log: HitLog) -> DataFrame:
     """
     minutes = (
         log.where("is_pageview")
-        .hits.groupBy(*VISIT_KEY, time_slot("hit_time", 60).alias("minute"))
+        .hits("hit_time")
+        .groupBy(*VISIT_KEY, time_slot("hit_time", 60).alias("minute"))
         .agg(
             F.min("hit_time").alias("first_view"),
             F.max("hit_time").alias("last_view"),
@@ -182,7 +188,8 @@ def product_report(log: HitLog) -> DataFrame:
     """Views, cart additions, checkouts and purchases per session, minute and product."""
     entries = (
         log.where(F.col("shop_action").isin(*ACTION_STAGES))
-        .hits.select(*VISIT_KEY, minute_stamp("hit_time").alias(MINUTE), "shop_action", "products")
+        .hits("hit_time", "shop_action", "products")
+        .withColumn(MINUTE, minute_stamp("hit_time"))
         .selectExpr("*", "inline(products) AS (product_name, quantity, price_cents)")
         .where("product_name IS NOT NULL")
     )
@@ -204,7 +211,8 @@ def product_report(log: HitLog) -> DataFrame:
 
 def session_index_report(log: HitLog) -> DataFrame:
     """Each session's number in its client's life, and the days since the one before."""
-    counted = log.hits.groupBy(*VISIT_KEY).agg(
+    hits = log.hits("hit_time")
+    counted = hits.groupBy(*VISIT_KEY).agg(
         F.min("hit_time").alias("started_at"), F.count("*").alias("hits")
     )
     sessions = with_session_id(materialize(counted))

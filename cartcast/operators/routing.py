@@ -11,7 +11,6 @@ from cartcast.functions.stages import REPORTED_STAGES
 from cartcast.names import CLIENT, DAY, SESSION
 from cartcast.operators.frames import latest_by_key
 from cartcast.operators.pages import page_entries
-from cartcast.sources.catalog import JSON_COLUMNS
 from cartcast.sources.report_types import REPORT_TYPES, SESSION_INDEX, SHOPPING_STAGES, ReportType
 
 # One key for all seven tables. A part that a table's own key lacks is ''.
@@ -47,37 +46,39 @@ def address_entries(pages: DataFrame) -> DataFrame:
     })
 
 
+def last_records(entries: DataFrame, *payload: str) -> DataFrame:
+    """The last sound record on each key."""
+    records = entries.where("reason IS NULL").selectExpr(*RECORD_KEY, *ARRIVAL_ORDER, *payload)
+    return latest_by_key(records, RECORD_KEY, ARRIVAL_ORDER)
+
+
 def storable_entries(pages: DataFrame) -> DataFrame:
-    """The addressed entries with header and record as the JSON texts that tables store."""
-    return address_entries(pages).select(
+    """All there is to store, as JSON: the last record on each key, and every rejected entry.
+
+    ``versions`` counts the records that fell on the key.
+    """
+    entries = address_entries(pages).select(
         *RECORD_KEY,
+        F.expr("if(reason IS NULL, NULL, struct(page_id, row_position)) AS rejected_entry"),
         *ARRIVAL_ORDER,
         "attribute",
         "reason",
         header_json(F.col("dimension_names"), F.col("metric_names")).alias("json_meta"),
         F.coalesce("unreadable_body", F.to_json("record")).alias("json_data"),
+        F.lit(1).alias("versions"),
     )
-
-
-def last_records(entries: DataFrame, *payload: str) -> DataFrame:
-    """The last sound record on each key, and in ``versions`` how many fell on that key."""
-    records = entries.where("reason IS NULL").selectExpr(
-        *RECORD_KEY, *ARRIVAL_ORDER, "attribute", *payload, "1 AS versions"
-    )
-    return latest_by_key(records, RECORD_KEY, ARRIVAL_ORDER, additive=["versions"])
+    latest = latest_by_key(entries, (*RECORD_KEY, "rejected_entry"), ARRIVAL_ORDER, ["versions"])
+    return latest.drop("rejected_entry")
 
 
 def table_rows(entries: DataFrame, report: ReportType) -> DataFrame:
-    """The last of one report's ``storable_entries``, with its table's columns among others."""
-    own = entries.where(F.col("report_type") == report.name)
-    payload = [column for column in JSON_COLUMNS if column in report.table.columns]
-    names = {"detail": report.detail, "attribute": report.attribute}
-    own_columns = (
-        f"CAST({general} AS {report.table.columns[name]}) AS {name}"
-        for general, name in names.items()
-        if name
+    """The ``storable_entries`` that belong in one report's table, laid out like it."""
+    sources = {report.detail: "detail", report.attribute: "attribute"}
+    columns = (
+        f"CAST({sources.get(name, name)} AS {data_type}) AS {name}"
+        for name, data_type in report.table.columns.items()
     )
-    return last_records(own, *payload).selectExpr("*", *own_columns)
+    return entries.where(f"report_type = '{report.name}' AND reason IS NULL").selectExpr(*columns)
 
 
 def record_key(report: ReportType) -> list[str]:

@@ -72,6 +72,12 @@ STAGE_WIDTH = len(STAGE_SLOTS)
 NO_TRANSACTIONS = 1e-5
 
 
+def bounds_from(refitted: DataFrame) -> Bounds:
+    """``BOUNDS``, with the range from a table of refitted bounds for each measure that has one."""
+    rows = refitted.where(F.col("feature").isin(*BOUNDS)).where("value_count > 0").collect()
+    return {**BOUNDS, **{row.feature: (row.low, row.high) for row in rows}}
+
+
 def client_sales(users: DataFrame, sessions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The profiles of the clients that have sessions, with what those sessions sold."""
     key = [*scope, CLIENT]

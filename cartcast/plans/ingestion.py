@@ -18,7 +18,7 @@ from cartcast.operators.routing import storable_entries, table_rows
 from cartcast.plans.progress import Progress
 from cartcast.runtime import for_each, materialize, together
 from cartcast.sources import report_types
-from cartcast.sources.catalog import WORK_TABLES, keyed, typed
+from cartcast.sources.catalog import WORK_TABLES, TableSpec, keyed, typed
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import REPORT_TABLES, REPORT_TYPES, ReportType
 from cartcast.sources.settings import store_intervals
@@ -40,22 +40,21 @@ def quarantined(entries: DataFrame, content: str = "json_data") -> DataFrame:
     return entries.where("reason IS NOT NULL").withColumnRenamed(content, "content")
 
 
+def destinations(entries: DataFrame) -> dict[TableSpec, DataFrame]:
+    """The ``storable_entries`` that go to each of the seven tables, and to the quarantine."""
+    records = {report.table: table_rows(entries, report) for report in REPORT_TYPES}
+    return records | {PAGE_QUARANTINE: quarantined(entries)}
+
+
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, days: Iterable[date]) -> DataFrame:
     """Upsert the records that were captured on the given days into the seven report tables.
 
     Other days are neither read nor written. The same pages always give the same rows, so the
-    remedy for any failure is to run this again. Returns the pages' entries.
+    remedy for any failure is to run this again. Returns the entries that were stored.
     """
     entries = materialize(storable_entries(pages.where(F.col(DAY).isin(list(days)))))
-
-    def store(report: ReportType) -> None:
-        warehouse.table(report.table).upsert(table_rows(entries, report))
-
-    together(
-        warehouse.spark,
-        lambda: warehouse.table(PAGE_QUARANTINE).upsert(quarantined(entries)),
-        *(partial(store, report) for report in REPORT_TYPES),
-    )
+    rows = destinations(entries)
+    for_each(warehouse.spark, rows, lambda spec: warehouse.table(spec).upsert(rows[spec]))
     return entries
 
 
@@ -71,16 +70,17 @@ def merged_copy(
     own_pages = pages.where(F.col("report_type") == report.name)
     is_touched = F.col(DAY).isin(distinct_days(own_pages))
     stored = source.read(spec).selectExpr("*", "false AS is_new", "1L AS sides")
-    incoming = table_rows(storable_entries(own_pages), report).selectExpr(
-        *spec.columns, "true AS is_new", "1L AS sides"
+    incoming = table_rows(storable_entries(own_pages), report)
+    contested = stored.where(is_touched).unionByName(
+        incoming.selectExpr("*", "true AS is_new", "1L AS sides")
     )
-    contested = stored.where(is_touched).unionByName(incoming)
     winners = latest_by_key(contested, spec.key, ["is_new"], additive=["sides"])
     origin = "CASE WHEN sides = 2 THEN 'replaced' WHEN is_new THEN 'inserted' ELSE 'stored' END"
 
     columns = spec.columns | {"origin": "STRING"}
     copy = warehouse.table(replace(spec, name=f"merged_{spec.name}", columns=columns, day=None))
-    copy.overwrite(union_all([stored.where(~is_touched), winners]).withColumn("origin", F.expr(origin)))
+    merged = union_all([stored.where(~is_touched), winners])
+    copy.overwrite(merged.withColumn("origin", F.expr(origin)))
     return copy.read()
 
 
@@ -120,9 +120,8 @@ def rebuild_reports(
     )
 
     def session_report() -> DataFrame:
-        parts = (reports.site_search(log), indexes)
-        search, index = (part.drop(SESSION) for part in parts)
-        return reports.session_figures(log).join(search, list(VISIT_KEY)).join(index, list(VISIT_KEY))
+        key = [*VISIT_KEY, SESSION]
+        return reports.session_figures(log).join(reports.site_search(log), key).join(indexes, key)
 
     builders = {
         report_types.USERS: partial(reports.user_report, log),

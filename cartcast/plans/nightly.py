@@ -5,9 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from cartcast.days import DayRange
-from cartcast.functions.scaling import Bounds
 from cartcast.model.network import Network
-from cartcast.operators.vectors import BOUNDS
 from cartcast.plans import stages
 from cartcast.plans.progress import Progress
 from cartcast.sources.catalog import WORK_TABLES
@@ -17,12 +15,7 @@ from cartcast.sources.warehouse import Warehouse
 
 
 def run_night(
-    warehouse: Warehouse,
-    reports: TableSource,
-    weights: DataFrame,
-    day: date,
-    run_id: str,
-    bounds: Bounds = BOUNDS,
+    warehouse: Warehouse, reports: TableSource, weights: DataFrame, day: date, run_id: str
 ) -> None:
     """Predict the stage of every client seen on the prediction ``day``, on the day after.
 
@@ -37,7 +30,7 @@ def run_night(
             "empty": lambda: warehouse.clear(WORK_TABLES),
             "parse": lambda: stages.parse_reports(warehouse, reports, day + timedelta(1)),
             "filter": lambda: stages.filter_features(warehouse, reports, day, own_id, resume=True),
-            "pack": lambda: stages.pack_features(warehouse, day, own_id, bounds),
+            "pack": lambda: stages.pack_features(warehouse, day, own_id),
             "score": lambda: stages.score_visitors(warehouse, network, [day]),
             "tidy up": stages.RunFolders(warehouse, day, own_id).remove,
         }
@@ -50,7 +43,6 @@ def catch_up(
     reports: TableSource,
     weights: DataFrame,
     days: DayRange,
-    bounds: Bounds = BOUNDS,
     days_per_step: int = 7,
 ) -> None:
     """Score the visitors of several missed days, all from the features of the last one.
@@ -60,6 +52,6 @@ def catch_up(
     network = Network.load(weights)
     window = stored_schedule(warehouse, days.last + timedelta(1)).feature_window
     with Progress(warehouse, f"catching up from {days.first} to {days.last}") as progress:
-        progress.once("prepare", lambda: stages.prepare_scoring(warehouse, reports, window, bounds))
+        progress.once("prepare", lambda: stages.prepare_scoring(warehouse, reports, window))
         for some_days in progress.pending_days(days, days_per_step):
             stages.score_visitors(warehouse, network, some_days, keep_newer=True)

@@ -6,7 +6,6 @@ Each reads what the one before has written, so each can also be run, and rerun,
 import re
 from collections.abc import Collection
 from contextlib import ExitStack
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
-from cartcast.functions.scaling import Bounds
 from cartcast.functions.stages import stage_name
 from cartcast.model.network import Network
 from cartcast.model.scoring import encode_packed, score_clients, scoring_order
@@ -23,7 +21,6 @@ from cartcast.operators import completeness, packing, parsing, serving, vectors
 from cartcast.operators.completeness import Features
 from cartcast.operators.frames import fill_grid, latest_by_key, union_all
 from cartcast.operators.packing import ModelInputs
-from cartcast.operators.vectors import BOUNDS
 from cartcast.runtime import cached, for_each, materialize, together
 from cartcast.sources import catalog
 from cartcast.sources.catalog import TableSpec, keyed, typed
@@ -36,8 +33,6 @@ RECORD_QUARANTINE = keyed(
     {"entity": "STRING"} | catalog.SESSION_COLUMNS | {"detail": "STRING"},
     typed("STRING", "reason", "field_name") | catalog.JSON_COLUMNS,
 )
-# The predictions table, for writers that must not replace a prediction with an older one.
-PREDICTIONS_BY_LATEST_DAY = replace(catalog.PREDICTIONS, precedence=("prediction_date",))
 
 
 class RejectedRecordsError(ValueError):
@@ -89,10 +84,9 @@ class RunFolders:
     def fill(self, features: Features) -> None:
         """Write the complete sessions, and then the users, hits and stages that belong to them."""
         sessions = self.write(catalog.FILTERED_SESSIONS, completeness.complete_sessions(features))
-        hits = completeness.hits_with_products(features.hits, features.products)
         outputs = {
             catalog.FILTERED_USERS: completeness.complete_users(features, sessions),
-            catalog.FILTERED_HITS: completeness.keep_sessions(hits, sessions),
+            catalog.FILTERED_HITS: completeness.keep_sessions(features.product_hits, sessions),
             catalog.FILTERED_STAGES: sessions.withColumn("stage_name", stage_name()),
         }
         for_each(self._spark, outputs, lambda spec: self.write(spec, outputs[spec]))
@@ -156,10 +150,9 @@ def filter_features(
     for_each(warehouse.spark, RunFolders.TABLES, upsert)
 
 
-def pack_features(
-    warehouse: Warehouse, prediction_day: date, run_id: str, bounds: Bounds = BOUNDS
-) -> None:
+def pack_features(warehouse: Warehouse, prediction_day: date, run_id: str) -> None:
     """Replace the inference table with the scaled and packed content of the run's folders."""
+    bounds = vectors.bounds_from(warehouse.read(catalog.SCALING_BOUNDS))
     folders = RunFolders(warehouse, prediction_day, run_id)
     users, sessions, hits, stages = map(folders.read, RunFolders.TABLES)
     labelled = sessions.drop("shopping_stage").join(stages, list(catalog.FILTERED_STAGES.key))
@@ -171,10 +164,9 @@ def pack_features(
     warehouse.table(catalog.INFERENCE_DATA).overwrite(packed)
 
 
-def prepare_scoring(
-    warehouse: Warehouse, reports: TableSource, days: DayRange, bounds: Bounds = BOUNDS
-) -> None:
+def prepare_scoring(warehouse: Warehouse, reports: TableSource, days: DayRange) -> None:
     """The first three stages in one go, writing only the two tables that scoring reads."""
+    bounds = vectors.bounds_from(warehouse.read(catalog.SCALING_BOUNDS))
     features = Features.parsed(reports, days)
     inputs, ordering, _ = together(
         warehouse.spark,
@@ -202,10 +194,15 @@ def score_visitors(
 
     counts = serving.prediction_statistics(scores)
     statistics = fill_grid(counts, {"prediction_date": days}, ["total_predictions", *STAGES])
-    predictions = warehouse.table(PREDICTIONS_BY_LATEST_DAY if keep_newer else catalog.PREDICTIONS)
+    predictions = warehouse.table(catalog.PREDICTIONS)
+    latest = latest_by_key(scores, [CLIENT], ["prediction_date"])
+    if keep_newer:
+        stored = predictions.read().select(CLIENT, F.col("prediction_date").alias("stored_date"))
+        recent = stored.where(F.col("stored_date") > min(days))
+        latest = latest.join(recent, CLIENT, "left").where("nvl(prediction_date >= stored_date, true)")
     together(
         warehouse.spark,
-        partial(predictions.upsert, latest_by_key(scores, [CLIENT], ["prediction_date"])),
+        partial(predictions.upsert, latest),
         partial(warehouse.table(catalog.PREDICTION_STATISTICS).upsert, statistics),
     )
     return scores
@@ -217,7 +214,12 @@ def visits_on(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     return users.select(CLIENT, F.col(DAY).alias("prediction_date"))
 
 
+def packed_users(warehouse: Warehouse) -> DataFrame:
+    """Each client of the inference table once, with its ``user_features``."""
+    first_rows = warehouse.read(catalog.INFERENCE_DATA).where("first_position = 1")
+    return first_rows.select(CLIENT, "user_features")
+
+
 def scored_clients(warehouse: Warehouse, day: date) -> DataFrame:
     """The clients that the score stage predicts for a day, given the current work tables."""
-    histories = warehouse.read(catalog.INFERENCE_DATA).where("first_position = 1")
-    return completeness.keep_clients(histories.select(CLIENT), visits_on(warehouse, [day]))
+    return packed_users(warehouse).join(visits_on(warehouse, [day]), CLIENT).select(CLIENT)

@@ -9,7 +9,6 @@ from cartcast.functions.stages import PURCHASE
 from cartcast.names import CLIENT, DAY, MINUTE, SESSION, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.frames import union_all
-from cartcast.operators.routing import RECORD_KEY
 from cartcast.plans.stages import RECORD_QUARANTINE, RunFolders
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import REPORT_TYPES, ReportType
@@ -49,9 +48,8 @@ def ingested_days(before: TableSource, entries: DataFrame, after: TableSource) -
 
     An upsert removes no key, so the three follow from row counts and no keys have to be matched.
     """
-    incoming = entries.where("reason IS NULL").selectExpr(*RECORD_KEY).distinct()
     rows = union_all([
-        incoming.selectExpr("report_type", DAY, "1 AS incoming"),
+        entries.where("reason IS NULL").selectExpr("report_type", DAY, "1 AS incoming"),
         union_all(_of_report(r, before.read(r.table), "1 AS earlier") for r in REPORT_TYPES),
         union_all(_of_report(r, after.read(r.table), CLIENT, "1 AS stored") for r in REPORT_TYPES),
     ])

@@ -77,8 +77,15 @@ def hits_with_products(
     spark: SparkSession, data_dir: str, *, days: DayRange = FEATURE_DAYS
 ) -> DataFrame:
     """Each hit minute with each of its products, or with zeros if it has none."""
+    return Features.parsed(InputFolder(spark, data_dir), days).product_hits
+
+
+def unmatched_product_sales(
+    spark: SparkSession, data_dir: str, *, days: DayRange = FEATURE_DAYS
+) -> DataFrame:
+    """Day by day, the sales that the network never sees because no hit minute matches them."""
     features = Features.parsed(InputFolder(spark, data_dir), days)
-    return completeness.hits_with_products(features.hits, features.products)
+    return report_quality.product_losses(features.products, features.hits)
 
 
 def session_stage_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cartcast.days import ALL_DAYS, DayRange
 from cartcast.functions.times import minute_stamp
 from cartcast.names import MINUTE, SESSION_KEY
 from cartcast.operators import hit_log, reports
-from cartcast.operators.hit_log import HIT_ORDER, VISIT_KEY, HitLog
+from cartcast.operators.hit_log import VISIT_KEY, HitLog
 from cartcast.operators.reports import CustomReport
 from cartcast.operators.vectors import numbered
 from cartcast.plans import ingestion, summaries
@@ -29,7 +29,7 @@ MOBILE_PRODUCT_PAGES = CustomReport(
 def clean_tracker_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reportable hit once, with its day, session, minute, place in the session and revenue."""
     log = _log(spark, data_dir)
-    hits = log.hits.select(*VISIT_KEY, *HIT_ORDER, "is_pageview", "revenue_cents")
+    hits = log.hits("hit_time", "is_pageview", "revenue_cents")
     return hit_log.with_session_id(numbered(hits, log.hit_order(), "hit_position")).select(
         "hit_id",
         *SESSION_KEY,

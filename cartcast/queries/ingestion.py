@@ -43,7 +43,7 @@ def read_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every table key that landed records fall on, the record that arrived last."""
     entries = routing.address_entries(InputFolder(spark, data_dir).read(REPORT_PAGES))
-    winners = routing.last_records(entries)
+    winners = routing.last_records(entries, "attribute")
     return winners.select(*routing.RECORD_KEY, "page_id", "row_position", "attribute")
 
 
@@ -52,6 +52,11 @@ def audit_report_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.audit_pulls(InputFolder(spark, data_dir).read(REPORT_PAGES))
 
 
+def pulls_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports and days to ask for again, because no pull or retry has delivered them whole."""
+    return report_quality.missing_pulls(InputFolder(spark, data_dir).read(REPORT_PAGES))
+
+
 def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures that the landed pages would overwrite, field by field."""
     source = InputFolder(spark, data_dir)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.analysis import traffic
 from cartcast.names import CLIENT
-from cartcast.operators import serving
+from cartcast.operators import messages, serving
 from cartcast.plans import requests
+from cartcast.runtime import materialize
 from cartcast.sources import catalog
 from cartcast.sources.catalog import PREDICTION_REQUESTS, PREDICTIONS
 from cartcast.sources.inputs import InputFolder
@@ -32,6 +33,14 @@ def decide_page_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("request_id", CLIENT, "top_stage", "decision", "message")
 
 
+def message_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and message, the share of the clients who saw it that bought within half an hour."""
+    source = InputFolder(spark, data_dir)
+    calls = serving.page_decisions(_answers(source))
+    timeline = materialize(messages.message_timeline(calls, source.read(catalog.TRACKER_HITS)))
+    return messages.conversion_rates(messages.link_purchases(timeline))
+
+
 def client_stage_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision for every stored prediction, from which to build campaign audiences."""
     decided = serving.decide(InputFolder(spark, data_dir).read(PREDICTIONS))

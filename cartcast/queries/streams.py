@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.days import DayRange
 from cartcast.model.network import Network
 from cartcast.operators.completeness import Features
-from cartcast.operators.frames import union_all
 from cartcast.operators.packing import ModelInputs
-from cartcast.operators.routing import record_key
 from cartcast.plans.requests import REQUEST_DAY
 from cartcast.queries.defaults import FEATURE_DAYS
 from cartcast.runtime import materialize, scratch_folder, together
@@ -24,11 +22,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     landing = LandingFolder.holding(InputFolder(spark, data_dir).read(catalog.REPORT_PAGES))
     wait_for(reports.start_page_ingestion(warehouse, landing.stream()))
-    lineage = ("page_id", "row_position", "attribute", "versions")
-    return union_all(
-        warehouse.read(spec).selectExpr(*record_key(report), *lineage)
-        for report, spec in reports.STREAMED_REPORTS.items()
-    )
+    return warehouse.read(reports.RECORD_LEDGER).drop("fetched_at")
 
 
 def stream_user_totals(

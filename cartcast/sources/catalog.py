@@ -12,10 +12,8 @@ class TableSpec:
     Attributes:
         columns: SQL types by column name, in order.
         key: the columns that identify a row.
-        day: a never-null date column, fixed for each key, that partitions the table.
-        order: the order of rows within a file; a leading '-' means descending.
-        precedence: the columns whose highest values win an upsert. The later write breaks ties.
-        additive: counters that an upsert adds up instead of replacing.
+        day: a never-null date column, fixed for each key. Days are read and replaced separately.
+        order: the order of a day's rows within a file; a leading '-' means descending.
     """
 
     name: str
@@ -23,8 +21,6 @@ class TableSpec:
     key: tuple[str, ...]
     day: str | None = None
     order: tuple[str, ...] = ()
-    precedence: tuple[str, ...] = ()
-    additive: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -76,7 +72,7 @@ def keyed(name: str, key: dict[str, str], payload: dict[str, str], **layout) ->
 
 
 def _report_table(name: str, key: dict[str, str], payload: dict[str, str]) -> TableSpec:
-    """Reports are partitioned by day and clustered by client, newest day first."""
+    """Reports are kept by day. Across days their order is by client, newest day first."""
     order = tuple(f"-{DAY}" if column == DAY else column for column in key)
     return keyed(name, key, payload, day=DAY, order=order)
 

@@ -28,10 +28,13 @@ class InputFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self.root = path.rstrip("/")
 
     def path(self, spec: TableSpec) -> str:
-        return f"{self._folder.path}/{spec.name}.parquet"
+        return f"{self.root}/{spec.name}.parquet"
+
+    def has(self, spec: TableSpec) -> bool:
+        return Folder(self.spark, self.path(spec)).exists()
 
     def read(self, spec: TableSpec, days: DayRange = ALL_DAYS) -> DataFrame:
         rows = self.spark.read.schema(spec.schema).parquet(self.path(spec))
@@ -46,7 +49,7 @@ class InputFolder:
         path = self.path(spec)
         if Folder(self.spark, path).is_file():
             # A file stream wants a folder or a pattern; a pattern can name a single file.
-            path = f"{self._folder.path}/{{{spec.name}.parquet}}"
+            path = f"{self.root}/{{{spec.name}.parquet}}"
         reader = self.spark.readStream.schema(spec.schema)
         return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 

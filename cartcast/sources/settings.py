@@ -1,13 +1,12 @@
-"""What a shop has chosen or fitted for its jobs: the two intervals, and scaling bounds."""
+"""What a shop has chosen for its jobs: the lengths of the training and the prediction window."""
 
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from cartcast.days import Schedule
-from cartcast.functions.scaling import Bounds
 from cartcast.operators.frames import literal_frame
-from cartcast.sources.catalog import SCALING_BOUNDS, SETTINGS
+from cartcast.sources.catalog import SETTINGS
 from cartcast.sources.warehouse import Warehouse
 
 COMPONENT = "shopping_stage"
@@ -24,10 +23,3 @@ def stored_schedule(warehouse: Warehouse, run_day: date) -> Schedule:
     ours = (F.col("component") == COMPONENT) & F.col("parameter").isin(*PARAMETERS)
     stored = warehouse.read(SETTINGS).where(ours).collect()
     return Schedule(run_day, **{row.parameter: int(row.value) for row in stored})
-
-
-def stored_bounds(warehouse: Warehouse, defaults: Bounds) -> Bounds:
-    """``defaults``, with the refitted bounds of every feature that has some."""
-    usable = F.col("feature").isin(*defaults) & (F.col("value_count") > 0)
-    stored = warehouse.read(SCALING_BOUNDS).where(usable).collect()
-    return {**defaults, **{row.feature: (row.low, row.high) for row in stored}}

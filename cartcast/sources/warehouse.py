@@ -3,11 +3,15 @@
 Overwriting Parquet in place loses data when a job stops halfway. So Spark writes each change to
 a new folder, and then a small manifest is published that says which writes hold which day::
 
-    <table>/data/write=0000000007-1f3a9c2e/day_of_data_capture=2025-05-01/part-*.parquet
+    <table>/data/write=0000000007-1f3a9c2e/part-*.parquet
     <table>/manifest/7.json
 
 Files are never changed or removed. A DataFrame therefore keeps showing the table as it was when
-it was read, and days that a write does not touch cost nothing. A table has one writer at a time.
+it was read. A write costs nothing for the days that it does not touch, and a read opens only the
+writes that hold its days. Rows lie newest day first, so Parquet's statistics skip the other days of
+a write; a folder per day would turn each batch of late rows into hundreds of tiny files.
+
+A table has one writer at a time. Of two, the slower one fails and changes nothing.
 """
 
 import uuid
@@ -29,7 +33,7 @@ from cartcast.sources.inputs import InputFolder
 MAX_PENDING_BATCHES = 16
 
 _WRITE = "write"
-# Stands for the day in a table that is not partitioned.
+# Stands for the day in a table that has none.
 _WHOLE_TABLE = "*"
 # Stands for the table that this one began as a copy of. It sorts before every real write.
 _ORIGINAL = ""
@@ -71,7 +75,7 @@ class Table:
         return union_all(parts).selectExpr(*self.spec.columns)
 
     def days(self) -> list[date]:
-        """The days on which a table that is partitioned by day has rows."""
+        """The days on which a table that is kept by day has rows."""
         return self._dates(self._current())
 
     def start_from(self, source: InputFolder) -> None:
@@ -79,12 +83,9 @@ class Table:
 
         Nothing is moved yet: a day is read from the original until it is first changed here.
         """
-        self._current()
-        days = [_WHOLE_TABLE]
-        if self.spec.day:
-            days = distinct_days(source.read(self.spec), self.spec.day)
-        writes = {str(day): [_ORIGINAL] for day in days}
-        self._manifest.publish(writes=writes, original=source.path(self.spec))
+        path = source.path(self.spec)
+        writes = {day: [_ORIGINAL] for day in self._days_in(path)}
+        self._manifest.refresh().publish(writes=writes, original=path)
 
     def overwrite(self, rows: DataFrame, days: Container[date] = ALL_DAYS) -> None:
         """Replace the whole table, or only the given days, even those left without rows."""
@@ -126,45 +127,54 @@ class Table:
 
     def _write_on_top(self, rows: DataFrame, current: Writes, max_writes: int) -> Writes:
         touched = {day: current.get(day, []) + new for day, new in self._write(rows).items()}
-        crowded = {day: names for day, names in touched.items() if len(names) > max_writes}
-        return touched | self._write(self._merge(self._scan(crowded))) if crowded else touched
+        if crowded := {day: names for day, names in touched.items() if len(names) > max_writes}:
+            merged = self._write_files(self._merge(self._scan(crowded)))
+            touched |= {day: [merged] for day in crowded}
+        return touched
 
     def _write(self, rows: DataFrame) -> Writes:
-        spec = self.spec
-        name = f"{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        folder = self._folder(name, _WHOLE_TABLE)
+        name = self._write_files(rows)
+        return {day: [name] for day in self._days_in(self._path(name))}
+
+    def _write_files(self, rows: DataFrame) -> str:
+        spec, name = self.spec, f"{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in spec.columns.items()))
-        if not spec.day:
-            ordered = rows.sortWithinPartitions(file_order(spec)) if spec.order else rows
-            ordered.write.parquet(folder.path)
-            return {_WHOLE_TABLE: [name]}
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        ordered = rows.hint("rebalance", spec.day).sortWithinPartitions(spec.day, *file_order(spec))
-        ordered.write.partitionBy(spec.day).parquet(folder.path)
-        days = (entry for entry in folder.names() if entry.startswith(f"{spec.day}="))
-        return {entry.partition("=")[2]: [name] for entry in days}
+        order = [F.desc(spec.day), *file_order(spec)] if spec.day else file_order(spec)
+        (rows.sortWithinPartitions(order) if order else rows).write.parquet(self._path(name))
+        return name
+
+    def _days_in(self, path: str) -> list[str]:
+        if not self.spec.day:
+            return [_WHOLE_TABLE]
+        rows = self._spark.read.schema(self.spec.schema).parquet(path)
+        return [str(day) for day in distinct_days(rows, self.spec.day)]
 
     def _scan(self, writes: Writes) -> DataFrame:
         """The rows of these days and writes, each with the name of its write."""
         spec, parts = self.spec, []
-        own = [self._folder(n, day).path for day in writes for n in writes[day] if n != _ORIGINAL]
-        if own:
+        pairs = sorted((day, name) for day, names in writes.items() for name in names)
+        names = {name for _, name in pairs}
+        if own := sorted(names - {_ORIGINAL}):
             reader = self._spark.read.schema(f"{spec.schema}, {_WRITE} STRING")
-            parts.append(reader.option("basePath", self._data.path).parquet(*own))
-        if borrowed := [day for day, names in writes.items() if _ORIGINAL in names]:
-            rows = self._spark.read.schema(spec.schema).parquet(self._manifest["original"])
-            if spec.day:
-                rows = rows.where(f"{spec.day} IN ({', '.join(f'DATE {d!r}' for d in borrowed)})")
-            parts.append(rows.withColumn(_WRITE, F.lit(_ORIGINAL)))
-        return union_all(parts) if parts else empty_frame(self._spark, spec.columns)
+            parts.append(reader.option("basePath", self._data.path).parquet(*map(self._path, own)))
+        if _ORIGINAL in names:
+            original = self._spark.read.schema(spec.schema).parquet(self._manifest["original"])
+            parts.append(original.withColumn(_WRITE, F.lit(_ORIGINAL)))
+        if not parts:
+            return empty_frame(self._spark, spec.columns)
+        if not spec.day:
+            return union_all(parts)
+        listed = ", ".join(f"(DATE '{day}', '{name}')" for day, name in pairs)
+        return union_all(parts).where(
+            f"{spec.day} BETWEEN DATE '{pairs[0][0]}' AND DATE '{pairs[-1][0]}'"
+            f" AND ({spec.day}, {_WRITE}) IN ({listed})"
+        )
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        spec = self.spec
-        return latest_by_key(rows, spec.key, (*spec.precedence, _WRITE), spec.additive)
+        return latest_by_key(rows, self.spec.key, [_WRITE])
 
-    def _folder(self, write: str, day: str) -> Folder:
-        folder = self._data / f"{_WRITE}={write}"
-        return folder if day == _WHOLE_TABLE else folder / f"{self.spec.day}={day}"
+    def _path(self, write: str) -> str:
+        return f"{self._data.path}/{_WRITE}={write}"
 
     def _current(self) -> Writes:
         return self._manifest.refresh()["writes"]
@@ -173,7 +183,7 @@ class Table:
         if days == ALL_DAYS:
             return writes
         if not self.spec.day:
-            raise ValueError(f"{self.spec.name} is not partitioned by day")
+            raise ValueError(f"{self.spec.name} is not kept by day")
         return {day: names for day, names in writes.items() if date.fromisoformat(day) in days}
 
     def _apart_from(self, days: Container[date]) -> Writes:

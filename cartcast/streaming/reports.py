@@ -1,7 +1,6 @@
 """Streams over landed pages, stored reports and raw hits."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,31 +11,30 @@ from cartcast.functions.stages import stage_bit, stage_label
 from cartcast.names import CLIENT, DAY, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.completeness import stage_labels, user_totals
-from cartcast.operators.frames import union_all
+from cartcast.operators.frames import distinct_days, union_all
 from cartcast.operators.hit_log import HIT_ORDER, VISIT_KEY, HitLog, with_session_id
-from cartcast.operators.routing import ARRIVAL_ORDER, storable_entries, table_rows
-from cartcast.plans.ingestion import PAGE_QUARANTINE, quarantined
+from cartcast.operators.routing import ARRIVAL_ORDER, RECORD_KEY, storable_entries
+from cartcast.plans.ingestion import destinations
 from cartcast.plans.stages import RECORD_QUARANTINE
-from cartcast.runtime import cached, together
+from cartcast.runtime import for_each, materialize
 from cartcast.sources import catalog
-from cartcast.sources.catalog import CLIENT_COLUMN, SESSION_COLUMNS, keyed, typed
-from cartcast.sources.report_types import REPORT_TYPES, ReportType
+from cartcast.sources.catalog import CLIENT_COLUMN, SESSION_COLUMNS, TableSpec, keyed, typed
 from cartcast.sources.warehouse import Warehouse
 from cartcast.streaming.runner import start_stream, start_upserts
 
-# The report tables as the page stream writes them. Each row also says which record it came from,
-# so that an older page cannot replace it. Batch jobs read these tables like any other.
-STREAMED_REPORTS = {
-    report: replace(
-        report.table,
-        columns=report.table.columns
-        | {"fetched_at": "TIMESTAMP", "page_id": "BIGINT", "row_position": "INT"}
-        | {"attribute": "STRING", "versions": "BIGINT"},
-        precedence=ARRIVAL_ORDER,
-        additive=("versions",),
-    )
-    for report in REPORT_TYPES
-}
+# Which record each key of the report tables holds, and how many have fallen on it.
+RECORD_LEDGER = keyed(
+    "record_ledger",
+    {"report_type": "STRING"} | SESSION_COLUMNS | {"detail": "STRING"},
+    {
+        "fetched_at": "TIMESTAMP",
+        "page_id": "BIGINT",
+        "row_position": "INT",
+        "attribute": "STRING",
+        "versions": "BIGINT",
+    },
+    day=DAY,
+)
 USER_TOTALS = keyed(
     "live_user_totals",
     CLIENT_COLUMN,
@@ -82,20 +80,30 @@ def start_page_ingestion(
 ) -> list[StreamingQuery]:
     """Upsert the records of landing pages into the report tables, and quarantine the rest.
 
-    The tables themselves are the state, so records are not stored a second time.
+    The ledger keeps a page that lands late from replacing a newer record. It is a table, because
+    as stream state it would hold every key of every day in the executors for good.
     """
-    name = "page_ingestion"
+    name, ledger = "page_ingestion", warehouse.table(RECORD_LEDGER)
+    origin = f"struct({', '.join(ARRIVAL_ORDER)}, attribute)"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        def store(report: ReportType) -> None:
-            table = warehouse.table(STREAMED_REPORTS[report])
-            table.upsert_batch(table_rows(entries, report), name, batch_id)
-
-        def quarantine() -> None:
-            warehouse.table(PAGE_QUARANTINE).upsert_batch(quarantined(entries), name, batch_id)
-
-        with cached(storable_entries(batch)) as entries:
-            together(warehouse.spark, quarantine, *(partial(store, r) for r in REPORT_TYPES))
+        known = ledger.read(distinct_days(batch)).selectExpr(
+            *RECORD_KEY, f"{origin} AS stored", "versions AS stored_versions"
+        )
+        entries = materialize(storable_entries(batch).join(known, list(RECORD_KEY), "left"))
+        rows = destinations(entries.where(f"reason IS NOT NULL OR nvl({origin} > stored, true)"))
+
+        def store(spec: TableSpec) -> None:
+            warehouse.table(spec).upsert_batch(rows[spec], name, batch_id)
+
+        for_each(warehouse.spark, rows, store)
+        # The ledger goes last, so that a replayed batch is judged against the same one.
+        latest = entries.where("reason IS NULL").selectExpr(
+            *RECORD_KEY,
+            f"greatest({origin}, stored) AS latest",
+            "versions + nvl(stored_versions, 0) AS versions",
+        )
+        ledger.upsert_batch(latest.select("*", "latest.*"), name, batch_id)
 
     return [start_stream(pages, warehouse, name, on_batch, every)]
 
@@ -179,7 +187,8 @@ def start_session_metrics(
     last_view = F.when(F.col("is_pageview"), F.struct(*HIT_ORDER))
     sessions = (
         HitLog.clean(raw_hits)
-        .hits.groupBy(*VISIT_KEY)
+        .delivered.dropDuplicates(["hit_id"])
+        .groupBy(*VISIT_KEY)
         .agg(
             F.min("hit_time").alias("started_at"),
             F.max("hit_time").alias("ended_at"),

@@ -29,10 +29,7 @@ def _by_day(name: str, key: dict[str, str], payload: dict[str, str]) -> TableSpe
 _HEALTH_COUNTS = ("requests", *serving.STATUSES, "clients")
 
 REQUEST_HEALTH = keyed(
-    "live_request_health",
-    {"hour_start": "TIMESTAMP"},
-    typed("BIGINT", *_HEALTH_COUNTS),
-    additive=_HEALTH_COUNTS,
+    "live_request_health", {"hour_start": "TIMESTAMP"}, typed("BIGINT", *_HEALTH_COUNTS)
 )
 HOURLY_CLIENTS = _by_day("live_hourly_clients", {"hour_start": "TIMESTAMP"} | CLIENT_COLUMN, {})
 TIMELINE = _by_day(
@@ -78,15 +75,18 @@ def start_request_health(
                 .select("hour_start", F.col("requested_id").alias(CLIENT))
                 .distinct()
                 .join(seen.read(days), list(HOURLY_CLIENTS.key), "left_anti")
+                .withColumn(REQUEST_DAY, utc_day("hour_start"))
             )
-            counts = union_all([answers.select("hour_start", "status"), newcomers]).groupBy("hour_start").agg(
-                F.count("status").alias("requests"),
-                *(F.count_if(F.col("status") == status).alias(status) for status in serving.STATUSES),
-                F.count(CLIENT).alias("clients"),
-            )
+            outcomes = (f"int(status = '{status}') AS {status}" for status in serving.STATUSES)
+            counts = union_all([
+                health.read(),
+                answers.selectExpr("hour_start", "1 AS requests", *outcomes),
+                newcomers.selectExpr("hour_start", "1 AS clients"),
+            ])
+            sums = (F.expr(f"nvl(sum({count}), 0) AS {count}") for count in _HEALTH_COUNTS)
             # Counts go first: once the newcomers are stored, a replay would not see them as new.
-            health.upsert_batch(counts, name, batch_id)
-            seen.upsert_batch(newcomers.withColumn(REQUEST_DAY, utc_day("hour_start")), name, batch_id)
+            health.upsert_batch(counts.groupBy("hour_start").agg(*sums), name, batch_id)
+            seen.upsert_batch(newcomers, name, batch_id)
 
     return [start_stream(serving.distinct_requests(requests), warehouse, name, on_batch, every)]
 
@@ -108,7 +108,7 @@ def start_message_conversions(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         answers = serving.answer_requests(batch.where("request_id IS NOT NULL"), predictions)
-        arrived = messages.message_timeline(serving.page_decisions(answers), batch).distinct()
+        arrived = messages.message_timeline(serving.page_decisions(answers), batch)
         slot = time_slot("tstamp", messages.CONVERSION_SECONDS)
         with cached(arrived.withColumns({"slot": slot, REQUEST_DAY: utc_day("tstamp")})) as events:
             days = timeline.upsert_batch(events, name, batch_id)

@@ -22,13 +22,20 @@ def start_stream(
     Without ``every`` the stream ends when it has caught up. With an interval, such as
     '1 minute', it keeps running.
     """
+
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stateful stream. The jobs within a batch are
+        # ordinary ones, and need it to split the joins of a hot client.
+        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            on_batch(batch, batch_id)
+
     writer = (
-        rows.writeStream.foreachBatch(on_batch)
+        rows.writeStream.foreachBatch(adaptively)
         .outputMode("update")
         .option("checkpointLocation", (warehouse.folder / "streams" / name).path)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(rows.sparkSession):
+    with _settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.start()
 
 
@@ -55,9 +62,8 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves open. A query takes a copy of the settings as it starts.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Values for what the session leaves open. A query copies the settings as it starts.
 
     State is never expired, so it belongs on disk instead of the heap, and only its changes should
     be uploaded. Adaptive execution cannot coalesce state partitions, so there is one per core.
@@ -70,11 +76,20 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

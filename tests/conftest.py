@@ -11,43 +11,62 @@ from pyspark.sql import SparkSession
 from cartcast.operators.ordering import SLICE_ROWS_SETTING
 from cartcast.runtime import build_session
 from cartcast.sources.catalog import MODEL_WEIGHTS
+from cartcast.sources.inputs import InputFolder
 from cartcast.sources.warehouse import Warehouse
 from tests.support.awkward import AwkwardTables, model_weights, write_table
 from tests.support.compare import Row
 from tests.support.shop import INPUT_TABLES, Query, Shop
 
+# For a few rows, compiling code and planning anew after every stage cost more than they save.
+QUICK = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.shuffle.partitions": "1",
+}
+# Treats tiny tables as huge ones, far from UTC: groups are cut into slices and span batches.
+STRAINED = {
+    SLICE_ROWS_SETTING: "20",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.shuffle.partitions": "2",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tests are over long before the optimising compiler would pay for itself.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)
 
 
-@pytest.fixture(scope="session")
-def strained_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats tiny tables as huge ones, and that lives far from UTC."""
+def another_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, "20")
-    session.conf.set("spark.sql.shuffle.partitions", "3")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 
+@pytest.fixture(scope="session")
+def quick_spark(spark: SparkSession) -> SparkSession:
+    return another_session(spark, QUICK)
+
+
+@pytest.fixture(scope="session")
+def strained_spark(spark: SparkSession) -> SparkSession:
+    return another_session(spark, QUICK | STRAINED)
+
+
 @pytest.fixture
-def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def warehouse(quick_spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(quick_spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture(scope="session")
@@ -58,13 +77,21 @@ def sample(spark: SparkSession) -> Iterator[Shop]:
 
 
 @pytest.fixture(scope="session")
-def awkward(strained_spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Shop]:
+def awkward(
+    strained_spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[Shop]:
     shop = Shop(strained_spark, tmp_path_factory.mktemp("awkward"))
     AwkwardTables(1).write(shop.path)
     yield shop
     shop.close()
 
 
+@pytest.fixture(scope="session")
+def source(quick_spark: SparkSession, awkward: Shop) -> InputFolder:
+    """The awkward tables, for the tests of jobs."""
+    return InputFolder(quick_spark, str(awkward.path))
+
+
 @pytest.fixture(scope="session")
 def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Shop]:
     shop = Shop(spark, tmp_path_factory.mktemp("empty"))
