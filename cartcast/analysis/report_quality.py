@@ -116,26 +116,27 @@ def restatements(pages: DataFrame, source: TableSource) -> DataFrame:
         "new_names": F.concat("dimension_names", "metric_names"),
         "new_texts": F.concat("dimensions", "metric_values"),
     })
-    pulled_days = day_span(json_pages)
+    days = day_span(json_pages)
     stored = union_all(
-        source.read(report.table, pulled_days).selectExpr(*record_key(report), *catalog.JSON_COLUMNS)
+        source.read(report.table, days).selectExpr(*record_key(report), *catalog.JSON_COLUMNS)
         for report in JSON_REPORT_TYPES
     )
-    matched = last_records(entries, "new_names", "new_texts").join(stored, list(RECORD_KEY))
-
-    def last_value(side: str) -> str:
-        place = f"array_size({side}_paired) - array_position(reverse({side}_paired), field_name)"
-        return f"get({side}_texts, int({place})) AS {side}_value"
-
-    paired = evaluate_once(
-        matched.withColumn("old_texts", record_values("json_data")),
-        old_paired=F.slice(header_names("json_meta"), 1, F.array_size("old_texts")),
-        new_paired=F.slice("new_names", 1, F.array_size("new_texts")),
+    matched = evaluate_once(
+        last_records(entries, "new_names", "new_texts").join(stored, list(RECORD_KEY)),
+        old_names=header_names("json_meta"),
+        old_texts=record_values("json_data"),
+    )
+    sides = ("old", "new")
+    paired = (
+        f"filter({side}_texts, (text, place) -> get({side}_names, place) = field_name) AS {side}"
+        for side in sides
     )
     return (
-        paired.withColumn("field_name", F.explode(F.array_intersect("old_paired", "new_paired")))
-        .selectExpr(*RECORD_KEY, "field_name", last_value("old"), last_value("new"))
-        .where("old_value IS DISTINCT FROM new_value")
+        matched.withColumn("field_name", F.explode(F.array_intersect("old_names", "new_names")))
+        .selectExpr(*RECORD_KEY, "field_name", *paired)
+        .selectExpr("*", *(f"try_element_at({side}, -1) AS {side}_value" for side in sides))
+        .where("old_value IS DISTINCT FROM new_value AND array_size(old) * array_size(new) > 0")
+        .drop(*sides)
     )
 
 

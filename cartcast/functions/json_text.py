@@ -1,5 +1,9 @@
 """Strict reading of the JSON texts and number texts that reports are made of."""
 
+import json
+import re
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +11,9 @@ HEADER_TYPE = "STRUCT<dimensions: ARRAY<STRING>, metrics: ARRAY<STRING>>"
 RECORD_TYPE = "STRUCT<dimensions: ARRAY<STRING>, metrics: ARRAY<STRUCT<values: ARRAY<STRING>>>>"
 
 # An optional minus, digits, an optional fraction and an optional exponent.
-NUMBER = r"^-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = r"^-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+# The content of a JSON string that has no escapes.
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 
 
 def parse_json(column: str, data_type: str, pick: str = "doc") -> Column:
@@ -18,35 +24,19 @@ def parse_json(column: str, data_type: str, pick: str = "doc") -> Column:
     it is sound. Valid JSON that does not fit ``data_type`` is read again as a variant, which
     nulls just the parts that do not fit.
 
-    ``pick`` is the SQL expression to return, in terms of the parsed value ``doc``. The one-step
-    ``aggregate`` gives that value its name, so it is parsed once however often it is mentioned.
+    ``pick`` is the SQL expression to return, in terms of the parsed value ``doc``.
     """
-    return F.expr(f"""
-        aggregate(
-          array(from_json(
-            concat('{{"doc":', {column}, ',"whole":true}}'),
-            'doc {data_type}, whole BOOLEAN, misfit STRING',
-            map('columnNameOfCorruptRecord', 'misfit',
-                'allowSingleQuotes', 'false',
-                'allowNonNumericNumbers', 'false'))),
-          CAST(NULL AS {data_type}),
-          (unreadable, parsed) -> CASE
-            WHEN parsed.whole IS NULL THEN unreadable
-            WHEN parsed.misfit IS NULL THEN parsed.doc
-            ELSE try_variant_get(try_parse_json(parsed.misfit), '$.doc', '{data_type}')
-          END,
-          doc -> {pick})
-    """)
+    return F.expr(_parsed(column, data_type, pick))
 
 
 def header_names(column: str) -> Column:
     """The names in a stored header, dimensions before metrics; null unless it has both lists."""
-    return parse_json(column, HEADER_TYPE, "concat(doc.dimensions, doc.metrics)")
+    return F.expr(_names(column))
 
 
 def record_values(column: str) -> Column:
     """A record's dimensions, then its first date range's values; null unless it has both lists."""
-    return parse_json(column, RECORD_TYPE, "concat(doc.dimensions, get(doc.metrics, 0).values)")
+    return F.expr(_values(column))
 
 
 def metric_values(column: str) -> Column:
@@ -54,6 +44,32 @@ def metric_values(column: str) -> Column:
     return parse_json(column, RECORD_TYPE, "get(doc.metrics, 0).values")
 
 
+def values_by_name(
+    header: str, record: str, wanted: Sequence[str], usual: Mapping[str, list[str]]
+) -> Column:
+    """For each wanted name, the list of values that it pairs with; null if a text is unreadable.
+
+    Most rows have the ``usual`` header and a record of just as many plain strings. One pattern
+    proves that, and splitting at the quotes then takes half the time of parsing the record.
+    """
+    usual_texts = _sql_texts([json.dumps(usual), json.dumps(usual, separators=(",", ":"))])
+    names = usual["dimensions"] + usual["metrics"]
+    model = {"dimensions": usual["dimensions"], "metrics": [{"values": usual["metrics"]}]}
+    pieces = json.dumps(model).split('"')
+    pattern = '"'.join(_PLAIN_TEXT if p in names else re.escape(p).replace(" ", " ?") for p in pieces)
+    picked = ", ".join(f"array(pieces[{pieces.index(name)}])" for name in wanted)
+    by_position = _let("pieces", f"""split({record}, '"')""", f"array({picked})")
+    by_name = _let(
+        "lists",
+        f"struct({_names(header)} AS names, {_values(record)} AS texts)",
+        f"""if(lists.names IS NULL OR lists.texts IS NULL, NULL, transform(
+              array({_sql_texts(wanted)}),
+              name -> filter(lists.texts, (text, place) -> get(lists.names, place) = name)))""",
+    )
+    is_usual = rf"{header} IN ({usual_texts}) AND {record} RLIKE r'^{pattern}\z'"
+    return F.expr(f"if({is_usual}, {by_position}, {by_name})")
+
+
 def header_json(dimension_names: Column, metric_names: Column) -> Column:
     """The stored form of a header. Null lists are left out, so no header at all gives {}."""
     return F.to_json(F.struct(dimension_names.alias("dimensions"), metric_names.alias("metrics")))
@@ -70,4 +86,37 @@ def feature_number(text: str) -> Column:
 
     Any other text gives null, and a number that is too large for 32 bits gives an infinity.
     """
-    return F.expr(f"if({text} RLIKE r'{NUMBER}', double(float(try_cast({text} AS DOUBLE))), NULL)")
+    return F.expr(f"if({text} RLIKE r'{_NUMBER}', double(float(try_cast({text} AS DOUBLE))), NULL)")
+
+
+def _parsed(column: str, data_type: str, pick: str) -> str:
+    wrapped = f"""from_json(
+        concat('{{"doc":', {column}, ',"whole":true}}'),
+        'doc {data_type}, whole BOOLEAN, misfit STRING',
+        map('columnNameOfCorruptRecord', 'misfit',
+            'allowSingleQuotes', 'false',
+            'allowNonNumericNumbers', 'false'))"""
+    doc = f"""CASE
+        WHEN parsed.whole AND parsed.misfit IS NULL THEN parsed.doc
+        WHEN parsed.misfit IS NOT NULL
+            AND try_variant_get(try_parse_json(parsed.misfit), '$.whole', 'BOOLEAN')
+        THEN try_variant_get(try_parse_json(parsed.misfit), '$.doc', '{data_type}')
+    END"""
+    return _let("doc", _let("parsed", wrapped, doc), pick)
+
+
+def _names(column: str) -> str:
+    return _parsed(column, HEADER_TYPE, "concat(doc.dimensions, doc.metrics)")
+
+
+def _values(column: str) -> str:
+    return _parsed(column, RECORD_TYPE, "concat(doc.dimensions, get(doc.metrics, 0).values)")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _sql_texts(texts: Iterable[str]) -> str:
+    return ", ".join(f"'{text}'" for text in texts)

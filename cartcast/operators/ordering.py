@@ -13,12 +13,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
+from operator import itemgetter
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.runtime import materialize
+from cartcast.runtime import cached, materialize
 
 # Session setting: a group is cut once it holds about twice this many rows.
 SLICE_ROWS_SETTING = "spark.cartcast.sliceRows"
@@ -118,31 +119,22 @@ class Ordering:
         ``row_cost`` is the work per row compared with a window function; it shortens the slices.
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        row_count = rows.count()
-        slices = min(row_count * row_cost // slice_rows, MAX_SLICES)
-        if slices < MIN_SLICES:
-            return cls(group, order)
-
         group_hash = f"xxhash64({', '.join(group)})"
-        key = F.struct(F.expr(group_hash).alias(_GROUP_HASH), *order)
-        keys = rows.select(key.alias("key"))
-        fraction = min(1.0, slices * SAMPLES_PER_SLICE / row_count)
-        in_order = F.to_json(F.sort_array(F.collect_list("key")))
-        sample = json.loads(keys.sample(fraction, seed=0).agg(in_order).first()[0])
+        key = f"struct({group_hash} AS {_GROUP_HASH}, {', '.join(order)})"
+        sample, per_slice = _sample_keys(rows, key, max(slice_rows // row_cost, 1))
 
-        stride = max(1, int(fraction * row_count / slices))
         cuts = []
-        for _, members in groupby(sample, key=lambda sampled: sampled[_GROUP_HASH]):
-            sampled = list(members)
-            if len(sampled) >= 2 * stride:
-                cuts += sampled[stride::stride]
+        for _, members in groupby(sample, key=itemgetter(_GROUP_HASH)):
+            if len(sampled := list(members)) >= 2 * per_slice:
+                cuts += sampled[per_slice::per_slice]
         if not cuts:
             return cls(group, order)
 
         hot_hashes = ", ".join(sorted({str(cut[_GROUP_HASH]) for cut in cuts}))
-        is_hot = F.expr(f"{group_hash} IN ({hot_hashes})")
-        sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), f"ARRAY<{keys.dtypes[0][1]}>")
-        return cls(group, order, F.when(is_hot, _count_at_most(sorted_cuts, len(cuts), key)))
+        [(_, key_type)] = rows.selectExpr(key).dtypes
+        sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), f"ARRAY<{key_type}>")
+        cuts_passed = _count_at_most(sorted_cuts, len(cuts), F.expr(key))
+        return cls(group, order, F.when(F.expr(f"{group_hash} IN ({hot_hashes})"), cuts_passed))
 
     @property
     def has_hot_groups(self) -> bool:
@@ -203,6 +195,23 @@ class Ordering:
         )
 
 
+def _sample_keys(rows: DataFrame, key: str, slice_rows: int) -> tuple[list[dict], int]:
+    """A sorted sample of keys, and how many of them stand for one slice.
+
+    ``rows`` is read once. If it has more than ``MAX_SLICES`` slices, the sample is thinned out
+    before it is collected, which makes the slices longer.
+    """
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.sample(per_slice / slice_rows, seed=0).selectExpr(f"{key} AS key")
+    with cached(sample):
+        slices = sample.count() / per_slice
+        if slices < MIN_SLICES:
+            return [], per_slice
+        bounded = sample.sample(min(1.0, MAX_SLICES / slices), seed=1)
+        in_order = bounded.agg(F.to_json(F.sort_array(F.collect_list("key"))))
+        return json.loads(in_order.first()[0]), per_slice
+
+
 def _windowed(
     measures: dict[str, Measure], partition: Sequence[str], order: Sequence[str]
 ) -> list[str]:

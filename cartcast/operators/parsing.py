@@ -1,6 +1,5 @@
 """Turning stored JSON reports into typed features, and telling why a record cannot be used."""
 
-import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
-from cartcast.functions.json_text import feature_number, header_names, record_values
+from cartcast.functions.json_text import feature_number, values_by_name
 from cartcast.operators.frames import evaluate_once
 from cartcast.operators.routing import record_key
 from cartcast.sources import catalog, report_types
@@ -48,17 +47,20 @@ def check_records(reports: DataFrame, entity: Entity) -> DataFrame:
     Names pair with values by position. A name without a value is ignored, and a repeated name
     takes its last value. The result is meant for ``accepted`` and ``rejected``.
     """
-    texts = {field: f"get(texts, places[{n}])" for n, field in enumerate(entity.fields)}
+    wanted = [field_name(field) for field in entity.fields]
+    found = values_by_name("json_meta", "json_data", wanted, entity.report.header)
+    texts = {field: f"try_element_at(found[{n}], -1)" for n, field in enumerate(entity.fields)}
     fields = {
         field: feature_number(text) if field in entity.measures else F.expr(text)
         for field, text in texts.items()
     }
     reason = F.expr(f"""CASE
-        WHEN texts IS NULL OR places IS NULL THEN 'bad_json'
-        WHEN array_max(places) >= array_size(texts) THEN 'missing_field'
+        WHEN found IS NULL THEN 'bad_json'
+        WHEN array_contains(found, array()) THEN 'missing_field'
         WHEN {_is_unusable(entity.measures)} THEN 'bad_number'
     END""")
-    return evaluate_once(_locate_fields(reports, entity).withColumns(fields), reason=reason)
+    typed = reports.withColumn("found", found).withColumns(fields)
+    return evaluate_once(typed, reason=reason)
 
 
 def accepted(checked: DataFrame, entity: Entity) -> DataFrame:
@@ -71,7 +73,7 @@ def explained(checked: DataFrame, entity: Entity) -> DataFrame:
 
     Only rejected rows keep their JSON, which leaves the result small enough to cache.
     """
-    missing = {f: f"places[{n}] >= array_size(texts)" for n, f in enumerate(entity.fields)}
+    missing = {field: f"array_size(found[{n}]) = 0" for n, field in enumerate(entity.fields)}
     unusable = {measure: _is_unusable([measure]) for measure in entity.measures}
     at_fault = f"""CASE reason
         WHEN 'missing_field' THEN {_smallest_name(missing)}
@@ -100,34 +102,6 @@ def parse_rejects(source: TableSource, entity: Entity, days: DayRange) -> DataFr
     return rejected(explained(checked, entity), entity)
 
 
-def _locate_fields(reports: DataFrame, entity: Entity) -> DataFrame:
-    """Add the record's ``texts`` and the ``places`` of the entity's fields among them.
-
-    A missing field gets a place beyond the end. Most rows carry the header that was requested;
-    it is recognised by its text, and only the others have to be parsed.
-    """
-    header = entity.report.header
-    wanted = [field_name(field) for field in entity.fields]
-    usual_texts = (json.dumps(header), json.dumps(header, separators=(",", ":")))
-    usual_places = [(header["dimensions"] + header["metrics"]).index(name) for name in wanted]
-
-    is_usual = f"json_meta IN ({_sql_list(usual_texts)})"
-    paired_names = F.slice(header_names("json_meta"), 1, F.array_size("texts"))
-    places = f"""CASE
-        WHEN {is_usual} THEN array({_sql_list(usual_places)})
-        WHEN last_first IS NOT NULL THEN transform(
-            array({_sql_list(wanted)}),
-            name -> if(array_contains(last_first, name),
-                       array_size(last_first) - int(array_position(last_first, name)),
-                       array_size(texts)))
-    END AS places"""
-    return (
-        reports.withColumn("texts", record_values("json_data"))
-        .withColumn("last_first", F.when(F.expr(f"NOT {is_usual}"), F.reverse(paired_names)))
-        .selectExpr("*", places)
-    )
-
-
 def _is_unusable(measures: Iterable[str]) -> str:
     """Whether any of the measures is null or infinite, which carries over to a sum."""
     return f"({' + '.join(f'abs({name})' for name in measures)} < double('inf')) IS NOT TRUE"
@@ -135,9 +109,6 @@ def _is_unusable(measures: Iterable[str]) -> str:
 
 def _smallest_name(conditions: dict[str, str]) -> str:
     """The smallest report name among the columns whose condition holds."""
-    cases = (f"WHEN {conditions[c]} THEN '{field_name(c)}'" for c in sorted(conditions, key=field_name))
+    in_order = sorted(conditions, key=field_name)
+    cases = (f"WHEN {conditions[column]} THEN '{field_name(column)}'" for column in in_order)
     return f"CASE {' '.join(cases)} END"
-
-
-def _sql_list(constants: Iterable[str | int]) -> str:
-    return ", ".join(map(repr, constants))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.operators.arrays import to_matrix, to_vectors
+from cartcast.operators.arrays import to_vectors
 from cartcast.operators.ordering import SLICE, Ordering
 from cartcast.runtime import materialize
 
@@ -63,10 +63,8 @@ def scan(
     The result has the group's columns, those in ``keep``, the row's ``step`` from 1 and its
     ``output``. The last row of a group also has the end ``state``, which is null in the others.
     """
-    if START not in rows.columns:
-        rows = rows.selectExpr("*", f"CAST(NULL AS ARRAY<DOUBLE>) AS {START}")
     kept = list(dict.fromkeys([*ordering.partition, *keep]))
-    needed = dict.fromkeys([*kept, *recurrence.inputs, START])
+    needed = dict.fromkeys([*kept, *recurrence.inputs, *{START}.intersection(rows.columns)])
     arranged = ordering.arrange(rows).selectExpr(*needed)
     walk = partial(_walk, recurrence=recurrence, key=ordering.partition, kept=kept)
     if not ordering.has_hot_groups:
@@ -88,6 +86,7 @@ def _walk_slices(
     """
     key = ordering.partition
     in_order = Window.partitionBy(*ordering.group).orderBy(SLICE)
+    own_start = F.col(START) if START in arranged.columns else F.lit(None)
     has_moved = F.expr(f"""array_contains(
         zip_with(state, assumed, (a, b) -> a != b AND abs(a - b) > {STATE_TOLERANCE}), true)""")
 
@@ -95,7 +94,7 @@ def _walk_slices(
     while True:
         handed_on = ends.select(*key, F.lag("state").over(in_order).alias("handed_on"))
         started = arranged.join(F.broadcast(handed_on), key, "left")
-        started = started.withColumn(START, F.coalesce("handed_on", START)).drop("handed_on")
+        started = started.withColumn(START, F.coalesce("handed_on", own_start)).drop("handed_on")
         walked = materialize(walk(started, last_only))
         assumed = ends.selectExpr(*key, "state AS assumed")
         ends = walked.where("state IS NOT NULL")
@@ -133,7 +132,7 @@ def _walk(
             first_rows = np.cumsum(lengths) - lengths
             place = np.arange(len(rows)) - first_rows[run]
             steps = place + 1 + np.where(run == 0, open_steps, 0)
-            starts = _states(rows[START].take(first_rows), recurrence.state_size)
+            starts = _start_states(rows, first_rows, recurrence.state_size)
             if open_steps:
                 starts[0] = open_state
             if tail:
@@ -151,6 +150,9 @@ def _walk(
             )
             yield results.filter(closes) if last_only else results
 
+    if START in arranged.columns:
+        # Spark needs quadratic time to convert a batch of null lists, but not of empty ones.
+        arranged = arranged.withColumn(START, F.coalesce(START, F.array()))
     added = "step BIGINT, output ARRAY<DOUBLE>, state ARRAY<DOUBLE>"
     schema = f"{arranged.selectExpr(*kept).schema.toDDL()}, {added}"
     return arranged.mapInArrow(walk_partition, schema)
@@ -169,8 +171,9 @@ def _with_run_ends(
         yield rows, closes
 
 
-def _states(given: pa.Array, size: int) -> np.ndarray:
-    states = np.zeros((len(given), size))
-    if given.null_count < len(given):
-        states[np.flatnonzero(given.is_valid())] = to_matrix(given.drop_null())
+def _start_states(rows: pa.RecordBatch, first_rows: np.ndarray, size: int) -> np.ndarray:
+    states = np.zeros((len(first_rows), size))
+    if START in rows.column_names:
+        given = rows[START].take(first_rows)
+        states[given.value_lengths().to_numpy() > 0] = given.flatten().to_numpy().reshape(-1, size)
     return states

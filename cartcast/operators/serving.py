@@ -7,6 +7,7 @@ from cartcast.functions import decisions
 from cartcast.functions.decisions import THRESHOLD
 from cartcast.functions.identifiers import client_from_cookie, is_servable
 from cartcast.names import CLIENT, STAGES
+from cartcast.operators.frames import join_by_client
 
 STATUSES = ("ok", "not_found", "invalid_id", "unauthorized")
 # The requests that reach the store of predictions.
@@ -37,7 +38,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
         F.coalesce(CLIENT, client_from_cookie("cookie")).alias("requested_id"),
         F.isnull(CLIENT).alias("from_page"),
     )
-    return named.where("requested_id IS NOT NULL").dropDuplicates(["request_id"])
+    return named.where("requested_id IS NOT NULL").distinct()
 
 
 def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -50,10 +51,11 @@ def answer_distinct(asked: DataFrame, predictions: DataFrame) -> DataFrame:
     status = (
         F.when(F.expr("authorized IS NOT TRUE"), "unauthorized")
         .when(~is_servable("requested_id"), "invalid_id")
-        .when(F.isnull(CLIENT), "not_found")
+        .when(F.isnull("is_stored"), "not_found")
         .otherwise("ok")
     )
-    found = asked.join(predictions, F.col("requested_id") == F.col(CLIENT), "left")
+    stored = predictions.withColumn("is_stored", F.lit(True))
+    found = join_by_client(asked.withColumn(CLIENT, F.col("requested_id")), stored, "left")
     return found.withColumn("status", status).selectExpr(
         "request_id",
         "tstamp",

@@ -41,11 +41,12 @@ def window_table(spec: TableSpec, window_name: str) -> TableSpec:
 
 
 def split_reports(warehouse: Warehouse, source: TableSource, schedule: Schedule) -> None:
-    """Copy each report's training rows and prediction rows to separate tables, without a shuffle."""
+    """Copy each report's training and prediction rows to separate tables, without a shuffle."""
 
     def copy(part: tuple[TableSpec, str]) -> None:
         spec, name = part
-        warehouse.table(window_table(spec, name)).overwrite(source.read(spec, schedule.windows[name]))
+        rows = source.read(spec, schedule.windows[name])
+        warehouse.table(window_table(spec, name)).overwrite(rows)
 
     for_each(warehouse.spark, product(REPORT_TABLES, schedule.windows), copy)
 
@@ -70,20 +71,24 @@ def slide_window(
     _store_window(warehouse, source, added=DayRange(new_day, new_day), kept=kept)
 
 
-def _store_window(warehouse: Warehouse, source: TableSource, added: DayRange, kept: DayRange) -> None:
+def _store_window(
+    warehouse: Warehouse, source: TableSource, added: DayRange, kept: DayRange
+) -> None:
     features = Features.parsed(source, added)
     rows = {WINDOW_SESSIONS: completeness.ready_sessions(features), WINDOW_VISITORS: features.users}
 
     def store(spec: TableSpec) -> None:
         table = warehouse.table(spec)
-        table.overwrite(rows[spec], {day for day in table.days() if day in added or day not in kept})
+        replaced = {day for day in table.days() if day in added or day not in kept}
+        table.overwrite(rows[spec], replaced)
 
     for_each(warehouse.spark, rows, store)
 
 
 def window_sessions(warehouse: Warehouse) -> DataFrame:
     """The complete sessions of the stored window."""
-    return warehouse.read(WINDOW_SESSIONS).join(warehouse.read(WINDOW_VISITORS), CLIENT, "left_semi")
+    sessions, visitors = warehouse.read(WINDOW_SESSIONS), warehouse.read(WINDOW_VISITORS)
+    return completeness.keep_clients(sessions, visitors)
 
 
 def window_changes(before: DataFrame, after: DataFrame) -> DataFrame:

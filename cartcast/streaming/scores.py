@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartcast.model.network import Network
 from cartcast.model.scoring import encode_packed, score_sessions, scoring_order
 from cartcast.names import CLIENT, DAY, SESSION, SESSION_ORDER
-from cartcast.operators.frames import union_all
+from cartcast.operators.frames import join_by_client, union_all
 from cartcast.operators.recurrence import START
 from cartcast.runtime import materialize
 from cartcast.sources import catalog
@@ -61,11 +61,15 @@ def start_client_scores(
         stored = predictions.read(matching=firsts.select(CLIENT))
         clients = materialize(_starting_points(firsts.join(users, CLIENT), stored))
 
-        pending = arrived.join(clients.where("in_order"), CLIENT)
-        if not (late := clients.where("NOT in_order")).isEmpty():
-            pending = materialize(union_all([pending, history.read().join(late, CLIENT)]))
+        pending = join_by_client(arrived, clients.where("in_order"))
+        late = clients.where("NOT in_order")
+        if late.isEmpty():
+            ordering = scoring_order(arrived)
+        else:
+            pending = materialize(union_all([pending, join_by_client(history.read(), late)]))
+            ordering = scoring_order(pending)
         keep = [*SESSION_ORDER, "sessions_before"]
-        scores = score_sessions(pending, network, scoring_order(pending), keep, last_only=True)
+        scores = score_sessions(pending, network, ordering, keep, last_only=True)
         current = scores.selectExpr(
             "*",
             "sessions_before + step AS sessions",
