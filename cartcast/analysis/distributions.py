@@ -29,10 +29,8 @@ QUANTILE_ACCURACY = 2_000
 
 def exact_bounds(source: TableSource, days: DayRange) -> DataFrame:
     """Count, lowest, highest and exact 99th percentile of each session, hit and product measure."""
-    values = union_all(
-        parsing.parse_features(source, entity, days).unpivot([], entity.measures, "feature", "value")
-        for entity in SCALED_ENTITIES
-    )
+    parsed = {entity: parsing.parse_features(source, entity, days) for entity in SCALED_ENTITIES}
+    values = union_all(parsed[e].unpivot([], e.measures, "feature", "value") for e in parsed)
     counts = materialize(values.groupBy("feature", "value").agg(F.count("*").alias("times")))
     ranked = Ordering.fit(counts, ["feature"], ["value"]).annotate(
         counts, smaller=sum_before("times"), all_times=total("times")
@@ -49,12 +47,12 @@ def exact_bounds(source: TableSource, days: DayRange) -> DataFrame:
 
 def estimated_quantiles(source: TableSource, days: DayRange, percents: Sequence[int]) -> DataFrame:
     """Quantiles of each session, hit and product measure, from one pass and mergeable summaries."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
+    fractions = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
 
     def summaries(entity: parsing.Entity) -> DataFrame:
         each = ", ".join(
             f"""struct('{measure}' AS feature, count({measure}) AS value_count,
-                percentile_approx({measure}, array({fractions}), {QUANTILE_ACCURACY}) AS estimates)"""
+                percentile_approx({measure}, {fractions}, {QUANTILE_ACCURACY}) AS estimates)"""
             for measure in entity.measures
         )
         summary = parsing.parse_features(source, entity, days).agg(F.expr(f"array({each}) AS each"))
@@ -72,7 +70,10 @@ def feature_drift(sessions: DataFrame, training: DayRange, prediction: DayRange)
     counts = materialize(
         sessions.unpivot([DAY], list(SESSION_MEASURES), "feature", "value")
         .groupBy("feature", "value")
-        .agg(F.count_if(training.covers()).alias("old"), F.count_if(prediction.covers()).alias("new"))
+        .agg(
+            F.count_if(training.covers()).alias("old"),
+            F.count_if(prediction.covers()).alias("new"),
+        )
     )
     ranked = Ordering.fit(counts, ["feature"], ["value"]).annotate(
         counts,
@@ -101,11 +102,11 @@ def clipping_rates(features: Features, bounds: Bounds = BOUNDS) -> DataFrame:
     ready = completeness.labelled_sessions(features).join(session_hits, list(SESSION_KEY))
     sessions = materialize(completeness.keep_clients(ready, features.users))
     users = vectors.user_measures(vectors.client_sales(features.profiles, sessions))
-    hit_sums = (F.expr(f"nvl(sum({c}), 0) AS {c}") for c in session_hits.columns[len(SESSION_KEY) :])
+    hit_tallies = session_hits.drop(*SESSION_KEY).columns
     totals = {
         "user": users.agg(*_tallies("user", bounds)),
         "session": sessions.agg(*_tallies("session", bounds)),
-        "hit": sessions.agg(*hit_sums),
+        "hit": sessions.agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in hit_tallies)),
     }
 
     def per_slot(level: str) -> DataFrame:
@@ -129,12 +130,16 @@ def _tallies(level: str, bounds: Bounds) -> Iterator[Column]:
 def length_profile(features: Features) -> DataFrame:
     """Real and padded hits of the clients that the network scores, by length of history."""
     hit_counts = features.product_hits.groupBy(*SESSION_KEY).agg(F.count("*").alias("hits"))
-    with_browser = features.users.groupBy(CLIENT).agg(*completeness.user_totals()).dropna(subset="browser")
+    first_seen = features.users.groupBy(CLIENT).agg(F.min_by("browser", DAY).alias("browser"))
     clients = (
         completeness.keep_sessions(hit_counts, completeness.labelled_sessions(features))
         .groupBy(CLIENT)
-        .agg(F.count("*").alias("sessions"), F.sum("hits").alias("hits"), F.max("hits").alias("longest"))
-        .join(with_browser, CLIENT)
+        .agg(
+            F.count("*").alias("sessions"),
+            F.sum("hits").alias("hits"),
+            F.max("hits").alias("longest"),
+        )
+        .join(first_seen.where("browser IS NOT NULL"), CLIENT)
     )
     size_class = F.expr("shiftleft(1, length(bin(sessions)) - 1) AS size_class")
     classes = clients.groupBy(size_class).agg(

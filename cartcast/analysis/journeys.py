@@ -51,7 +51,9 @@ def transitions(labels: DataFrame, ordering: Ordering) -> DataFrame:
         F.avg(F.datediff("next_day", DAY)).alias("mean_gap_days"),
     )
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_stage"))
-    return pairs.select("from_stage", "to_stage", "transitions", share.alias("share"), "mean_gap_days")
+    return pairs.select(
+        "from_stage", "to_stage", "transitions", share.alias("share"), "mean_gap_days"
+    )
 
 
 def absorption_odds(stage_transitions: DataFrame) -> DataFrame:

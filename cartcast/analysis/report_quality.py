@@ -208,11 +208,11 @@ def session_losses(source: TableSource, days: DayRange) -> DataFrame:
 
 def revenue_mismatches(users: DataFrame, sessions: DataFrame) -> DataFrame:
     """The client days on which user features and summed session features disagree about money."""
-    claimed = users.selectExpr(
-        CLIENT, DAY, "revenue_per_user AS user_revenue", "transactions_per_user AS user_transactions"
+    claimed = users.withColumnsRenamed(
+        {"revenue_per_user": "user_revenue", "transactions_per_user": "user_transactions"}
     )
-    itemised = sessions.selectExpr(
-        CLIENT, DAY, "transaction_revenue AS session_revenue", "transactions AS session_transactions"
+    itemised = sessions.withColumnsRenamed(
+        {"transaction_revenue": "session_revenue", "transactions": "session_transactions"}
     )
     figures = ("user_revenue", "session_revenue", "user_transactions", "session_transactions")
     issue = f"""CASE

@@ -91,10 +91,9 @@ def _merged_estimate(sketches: str) -> Column:
 
 def client_sketches(raw_hits: DataFrame) -> DataFrame:
     """A mergeable summary of the clients seen on each day with each browser and each brand."""
-    labelled = raw_hits.where(F.col(CLIENT).isNotNull()).select(
-        CLIENT,
-        utc_day("hit_time").alias(DAY),
-        F.expr("stack(2, 'browser', browser, 'brand', mobile_device_branding) AS (dimension, label)"),
+    labels = "stack(2, 'browser', browser, 'brand', mobile_device_branding) AS (dimension, label)"
+    labelled = raw_hits.where(F.isnotnull(CLIENT)).select(
+        CLIENT, utc_day("hit_time").alias(DAY), F.expr(labels)
     )
     groups = labelled.fillna({"label": NOT_SET}).groupBy(*CLIENT_SKETCHES.key)
     return groups.agg(_sketch(CLIENT).alias("sketch"))

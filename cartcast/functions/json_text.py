@@ -56,7 +56,9 @@ def values_by_name(
     names = usual["dimensions"] + usual["metrics"]
     model = {"dimensions": usual["dimensions"], "metrics": [{"values": usual["metrics"]}]}
     pieces = json.dumps(model).split('"')
-    pattern = '"'.join(_PLAIN_TEXT if p in names else re.escape(p).replace(" ", " ?") for p in pieces)
+    pattern = '"'.join(
+        _PLAIN_TEXT if piece in names else re.escape(piece).replace(" ", " ?") for piece in pieces
+    )
     picked = ", ".join(f"array(pieces[{pieces.index(name)}])" for name in wanted)
     by_position = _let("pieces", f"""split({record}, '"')""", f"array({picked})")
     by_name = _let(

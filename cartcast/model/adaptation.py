@@ -72,7 +72,7 @@ def fit_calibration(outcomes: DataFrame) -> dict[str, IsotonicRegressionModel]:
 
 
 def calibrate(scores: DataFrame, models: dict[str, IsotonicRegressionModel]) -> DataFrame:
-    """Add ``calibrated`` to rows of ``stage_name`` and ``score``; null for a stage without model."""
+    """Add ``calibrated`` to rows of ``stage_name`` and ``score``; null without a model."""
     stage, finite = F.col("stage_name"), scores.selectExpr("*", _FINITE_SCORE)
     mapped = [model.transform(finite.where(stage == name)) for name, model in models.items()]
     others = scores.where(~stage.isin(list(models))).selectExpr("*", "double(NULL) AS calibrated")

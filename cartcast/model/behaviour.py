@@ -1,4 +1,4 @@
-"""Small models of client behaviour: segments, and the chance that the next visit reaches the cart."""
+"""Small models of client behaviour: segments, and whether the next visit reaches the cart."""
 
 from datetime import date
 
@@ -50,9 +50,8 @@ def segment_clients(
     if points.isEmpty():
         segmented = points.withColumn("segment", F.lit(0))
     else:
-        model = KMeans(
-            featuresCol="point", predictionCol="segment", k=segments, maxIter=200, tol=1e-3, seed=seed
-        ).fit(points)
+        k_means = KMeans(k=segments, maxIter=200, tol=1e-3, seed=seed)
+        model = k_means.setFeaturesCol("point").setPredictionCol("segment").fit(points)
         segmented, centres = model.transform(points), np.array(model.clusterCenters()).tolist()
     table = literal_frame(profiles.sparkSession, enumerate(centres), SEGMENT_CENTRES.columns)
     return segmented.drop("point"), table

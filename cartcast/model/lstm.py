@@ -77,7 +77,8 @@ def run(
 
     outputs, cells = np.empty((2, len(inputs), size))
     outputs[rows], cells[rows] = np.concatenate(step_outputs), np.concatenate(step_cells)
-    return Trace(outputs, cells, np.hstack([outputs[ends - 1], cells[ends - 1]]), rows, steps, gates)
+    end_states = np.hstack([outputs[ends - 1], cells[ends - 1]])
+    return Trace(outputs, cells, end_states, rows, steps, gates)
 
 
 def backpropagate(

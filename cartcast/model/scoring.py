@@ -30,7 +30,9 @@ HITS_PER_PORTION = 20_000
 Readout = Callable[[Network, np.ndarray, np.ndarray], np.ndarray]
 
 
-def encode_hits(features: Features, networks: Sequence[Network], bounds: Bounds = BOUNDS) -> DataFrame:
+def encode_hits(
+    features: Features, networks: Sequence[Network], bounds: Bounds = BOUNDS
+) -> DataFrame:
     """Each session that has hits, with its ``hit_count`` and its ``encoding``."""
 
     def advance(

@@ -51,11 +51,19 @@ class Design:
 
 @dataclass(frozen=True)
 class Regimen:
-    """How to train. A small shard is gone through repeatedly until it has made ``min_steps``."""
+    """How to train.
+
+    Attributes:
+        min_steps: a small shard is gone through repeatedly until it has made this many.
+        max_steps: a large shard takes larger batches instead of more steps, so that the shards
+            never drift too far apart to be averaged.
+        decay: what the learning rate is multiplied by after each epoch.
+    """
 
     epochs: int = 4
     min_steps: int = 24
-    batch_sessions: int = 96
+    max_steps: int = 100
+    min_batch_sessions: int = 96
     learning_rate: float = 0.02
     decay: float = 0.7
     seed: int = 0
@@ -72,7 +80,9 @@ def train(
     if not counts.sum():
         return networks
 
-    repeats = math.ceil(regimen.min_steps * regimen.batch_sessions * shard_count / counts.sum())
+    shard_sessions = counts.sum() / shard_count
+    batch_sessions = max(regimen.min_batch_sessions, int(shard_sessions / regimen.max_steps))
+    repeats = math.ceil(regimen.min_steps * batch_sessions / shard_sessions)
     ends = np.cumsum([network.weights.size for network in networks])
     for epoch in range(regimen.epochs):
         rate = regimen.learning_rate * regimen.decay**epoch
@@ -80,7 +90,7 @@ def train(
             _Learner(network, design, rate)
             for network, design in zip(networks, designs, strict=True)
         ]
-        learn = partial(_train_shard, learners, piece_length, regimen.batch_sessions, repeats)
+        learn = partial(_train_shard, learners, piece_length, batch_sessions, repeats)
         averaged = sum_over_partitions(shards, learn, ends[-1]) / counts.sum()
         networks = [
             Network(weights, design.hidden_size)
@@ -90,7 +100,10 @@ def train(
 
 
 def compare_designs(
-    training: ModelInputs, test: ModelInputs, designs: Sequence[Design], regimen: Regimen = Regimen()
+    training: ModelInputs,
+    test: ModelInputs,
+    designs: Sequence[Design],
+    regimen: Regimen = Regimen(),
 ) -> DataFrame:
     """Train all designs and give one row for each, with its mean binary log loss on ``test``.
 
@@ -150,7 +163,7 @@ def _with_targets(sessions: DataFrame, ordering: Ordering, designs: Sequence[Des
 def _deal_out(
     inputs: ModelInputs, designs: Sequence[Design], piece_length: int
 ) -> tuple[DataFrame, int]:
-    """Cut histories into pieces and shuffle these over the shards, a hot client's like any other."""
+    """Cut histories into pieces and deal these to the shards, a hot client's like any other."""
     session_count = inputs.sessions.count()
     cores = inputs.sessions.sparkSession.sparkContext.defaultParallelism
     shard_count = max(
@@ -202,6 +215,7 @@ class _Learner:
 
     def __init__(self, network: Network, design: Design, rate: float) -> None:
         self.network, self.design, self.rate = network, design, rate
+        self._trainable = _trainable(design)
         self._steps, self._mean, self._square = 0, 0.0, 0.0
 
     def learn(self, rows: pa.RecordBatch, piece_length: int) -> None:
@@ -216,7 +230,7 @@ class _Learner:
             to_matrix(rows["user_features"]),
             np.where(stages < 0, np.nan, stages == np.arange(len(STAGES))),
         )
-        gradient = self.network.gradient(examples) * _trainable(design)
+        gradient = self.network.gradient(examples) * self._trainable
 
         self._steps += 1
         self._mean += (1 - self.MEAN_DECAY) * (gradient - self._mean)

@@ -198,16 +198,15 @@ class Ordering:
 def _sample_keys(rows: DataFrame, key: str, slice_rows: int) -> tuple[list[dict], int]:
     """A sorted sample of keys, and how many of them stand for one slice.
 
-    ``rows`` is read once. If it has more than ``MAX_SLICES`` slices, the sample is thinned out
-    before it is collected, which makes the slices longer.
+    If there are more than ``MAX_SLICES`` slices, the sample is thinned out before it is collected,
+    which makes the slices longer.
     """
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(per_slice / slice_rows, seed=0).selectExpr(f"{key} AS key")
-    with cached(sample):
-        slices = sample.count() / per_slice
-        if slices < MIN_SLICES:
-            return [], per_slice
-        bounded = sample.sample(min(1.0, MAX_SLICES / slices), seed=1)
+    sampled = rows.sample(per_slice / slice_rows, seed=0)
+    if len(sampled.select().take(MIN_SLICES * per_slice)) < MIN_SLICES * per_slice:
+        return [], per_slice
+    with cached(sampled.selectExpr(f"{key} AS key")) as keys:
+        bounded = keys.sample(min(1.0, MAX_SLICES * per_slice / (keys.count() or 1)), seed=1)
         in_order = bounded.agg(F.to_json(F.sort_array(F.collect_list("key"))))
         return json.loads(in_order.first()[0]), per_slice
 

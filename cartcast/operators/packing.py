@@ -64,7 +64,9 @@ def hit_sequences(hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
     return vectors.hit_vectors(hits, bounds).groupBy(*SESSION_KEY).agg(in_order.alias("hits"))
 
 
-def session_inputs(sessions: DataFrame, session_hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+def session_inputs(
+    sessions: DataFrame, session_hits: DataFrame, bounds: Bounds = BOUNDS
+) -> DataFrame:
     """Each labelled session that has hits, with its label, its sales and all its vectors."""
     kept = ("shopping_stage", "transactions", "transaction_revenue")
     described = vectors.session_vectors(sessions, *kept, bounds=bounds)
@@ -125,16 +127,19 @@ def padded_histories(packed: DataFrame) -> DataFrame:
     of the client's longest. Such a row is as large as the history; no job here depends on it.
     """
     lists = ("sessions_features", "hits_features", "sessions_hits_count", "shopping_stages")
-    rows = F.sort_array(F.collect_list(F.struct("first_position", "user_features", *lists)))
-    whole = (
-        packed.groupBy(CLIENT)
-        .agg(rows.alias("parts"))
+    is_whole = F.expr(f"first_position = 1 AND size(sessions_hits_count) < {SESSIONS_PER_ROW}")
+    parts = F.sort_array(F.collect_list(F.struct("first_position", "user_features", *lists)))
+    rejoined = (
+        packed.where(~is_whole)
+        .groupBy(CLIENT)
+        .agg(parts.alias("parts"))
         .selectExpr(
             CLIENT,
             "parts[0].user_features AS user_features",
             *(f"flatten(parts.{name}) AS {name}" for name in lists),
         )
     )
+    whole = packed.where(is_whole).drop("first_position").unionByName(rejoined)
     padding = f"array_repeat(array_repeat(0D, {HIT_WIDTH}), longest - size(hits))"
     return (
         evaluate_once(whole, longest=F.array_max("sessions_hits_count"))

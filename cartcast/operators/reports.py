@@ -6,6 +6,7 @@ type lists, together with the capture day and, where it applies, the session id.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,17 +20,24 @@ from cartcast.operators.hit_log import VISIT_KEY, HitLog, with_session_id
 from cartcast.operators.ordering import Ordering, position, previous
 from cartcast.runtime import materialize
 
+
+class Metric(NamedTuple):
+    """An aggregate over cleaned hits, and the columns beyond ``VISIT_KEY`` that it reads."""
+
+    aggregate: str
+    reads: Sequence[str] = ()
+
+
 # The metrics that a custom report can ask for.
 METRICS = {
-    "hits": "count(*)",
-    "sessions": f"count(DISTINCT {', '.join(VISIT_KEY)})",
-    "clients": f"count(DISTINCT {CLIENT})",
-    "pageviews": "count_if(is_pageview)",
-    "cart_hits": "count_if(shop_action = 'add')",
-    "transactions": "count_if(is_purchase)",
-    "revenue": "sum(revenue_cents) / 100",
+    "hits": Metric("count(*)"),
+    "sessions": Metric(f"count(DISTINCT {', '.join(VISIT_KEY)})"),
+    "clients": Metric(f"count(DISTINCT {CLIENT})"),
+    "pageviews": Metric("count_if(is_pageview)", ["is_pageview"]),
+    "cart_hits": Metric("count_if(shop_action = 'add')", ["shop_action"]),
+    "transactions": Metric("count_if(is_purchase)", ["is_purchase"]),
+    "revenue": Metric("sum(revenue_cents) / 100", ["revenue_cents"]),
 }
-METRIC_INPUTS = ("is_pageview", "shop_action", "is_purchase", "revenue_cents")
 
 # The shopping stage that each shop action reaches.
 ACTION_STAGES = {
@@ -64,7 +72,8 @@ class CustomReport:
     def run(self, raw_hits: DataFrame) -> DataFrame:
         for condition in self.dimension_filters:
             raw_hits = raw_hits.where(condition)
-        hits = HitLog.clean(raw_hits, self.days).hits(*self.dimensions, *METRIC_INPUTS)
+        measured = (column for name in self.metrics for column in METRICS[name].reads)
+        hits = HitLog.clean(raw_hits, self.days).hits(*self.dimensions, *measured)
         rows = summarize(hits, self.dimensions, self.metrics)
         for condition in self.metric_filters:
             rows = rows.where(condition)
@@ -73,7 +82,7 @@ class CustomReport:
 
 def summarize(hits: DataFrame, dimensions: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Metrics of cleaned hits per combination of dimensions. Null text reads '(not set)'."""
-    aggregates = (F.expr(METRICS[name]).alias(name) for name in metrics)
+    aggregates = (F.expr(METRICS[name].aggregate).alias(name) for name in metrics)
     return hits.fillna(NOT_SET, list(dimensions)).groupBy(*dimensions).agg(*aggregates)
 
 
@@ -108,7 +117,8 @@ def session_figures(log: HitLog) -> DataFrame:
         "*", f"posexplode(array(if(is_pageview, page_path, NULL)) || {bought}) AS (place, item)"
     )
     page, purchase, product = range(3)
-    distinct_items = items.groupBy(*VISIT_KEY, F.expr(f"least(place, {product}) AS kind"), "item").agg(
+    kind = F.least("place", F.lit(product)).alias("kind")
+    distinct_items = items.groupBy(*VISIT_KEY, kind, "item").agg(
         F.min("hit_time").alias("first_seen"),
         F.max("hit_time").alias("last_seen"),
         F.max("revenue_cents").alias("cents"),

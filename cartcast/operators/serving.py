@@ -37,8 +37,9 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
         "authorized",
         F.coalesce(CLIENT, client_from_cookie("cookie")).alias("requested_id"),
         F.isnull(CLIENT).alias("from_page"),
-    )
-    return named.where("requested_id IS NOT NULL").distinct()
+    ).where("requested_id IS NOT NULL")
+    # Copies agree in all columns. Hashing them all spares a batch a sort; a stream keeps only ids.
+    return named.dropDuplicates(["request_id"]) if named.isStreaming else named.distinct()
 
 
 def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -199,7 +199,8 @@ def score_visitors(
     if keep_newer:
         stored = predictions.read().select(CLIENT, F.col("prediction_date").alias("stored_date"))
         recent = stored.where(F.col("stored_date") > min(days))
-        latest = latest.join(recent, CLIENT, "left").where("nvl(prediction_date >= stored_date, true)")
+        is_current = "stored_date IS NULL OR stored_date <= prediction_date"
+        latest = latest.join(recent, CLIENT, "left").where(is_current)
     together(
         warehouse.spark,
         partial(predictions.upsert, latest),

@@ -162,6 +162,5 @@ def previous_session_inputs(
     features = Features.parsed(InputFolder(spark, data_dir), days)
     sessions = vectors.session_vectors(completeness.complete_sessions(features))
     ordering = vectors.history_order(features.window_indexes)
-    return vectors.with_previous_session(sessions, ordering, SESSION).select(
-        *SESSION_KEY, "session_position", "previous_session_id", "previous_stage", "previous_features"
-    )
+    shifted = vectors.with_previous_session(sessions, ordering, SESSION)
+    return shifted.drop("session_features", "stage_vector")

@@ -123,5 +123,6 @@ def split_history_windows(
         F.min(DAY).alias("first_day"),
         F.max(DAY).alias("last_day"),
     )
-    axes = {"table_name": [spec.name for spec in REPORT_TABLES], "window_name": Schedule.WINDOW_NAMES}
+    table_names = [spec.name for spec in REPORT_TABLES]
+    axes = {"table_name": table_names, "window_name": Schedule.WINDOW_NAMES}
     return fill_grid(sizes, axes, zeros=["row_count", "clients"])

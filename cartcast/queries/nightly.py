@@ -24,7 +24,9 @@ def parse_raw_features(spark: SparkSession, data_dir: str, *, night: Schedule =
     return summaries.parsed_days(warehouse)
 
 
-def filter_complete_data(spark: SparkSession, data_dir: str, *, night: Schedule = NIGHT) -> DataFrame:
+def filter_complete_data(
+    spark: SparkSession, data_dir: str, *, night: Schedule = NIGHT
+) -> DataFrame:
     """Run the parse and filter stages; gives what the four outputs hold for each client."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     stages.parse_reports(warehouse, source, night.run_day)
@@ -32,7 +34,9 @@ def filter_complete_data(spark: SparkSession, data_dir: str, *, night: Schedule
     return summaries.filtered_clients(stages.RunFolders(warehouse, night.prediction_day, RUN_ID))
 
 
-def build_inference_data(spark: SparkSession, data_dir: str, *, night: Schedule = NIGHT) -> DataFrame:
+def build_inference_data(
+    spark: SparkSession, data_dir: str, *, night: Schedule = NIGHT
+) -> DataFrame:
     """Run the pack stage; gives each client's whole history as padded, nested arrays."""
     warehouse = Warehouse.scratch(spark)
     features = Features.parsed(InputFolder(spark, data_dir), night.feature_window)
@@ -49,7 +53,9 @@ def score_day_clients(spark: SparkSession, data_dir: str, *, night: Schedule = N
     return stages.score_visitors(warehouse, network, [night.prediction_day])
 
 
-def daily_prediction_run(spark: SparkSession, data_dir: str, *, night: Schedule = NIGHT) -> DataFrame:
+def daily_prediction_run(
+    spark: SparkSession, data_dir: str, *, night: Schedule = NIGHT
+) -> DataFrame:
     """Run the whole night against a copy of the serving store; gives that store afterwards."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     warehouse.copy_from(source, [catalog.PREDICTIONS])
@@ -72,7 +78,9 @@ def catch_up_predictions(
     return warehouse.read(catalog.PREDICTION_STATISTICS)
 
 
-def slide_client_window(spark: SparkSession, data_dir: str, *, night: Schedule = NIGHT) -> DataFrame:
+def slide_client_window(
+    spark: SparkSession, data_dir: str, *, night: Schedule = NIGHT
+) -> DataFrame:
     """Store the window of the night before and slide it by a day; gives each client's change."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     day, interval = night.prediction_day, night.prediction_interval

@@ -2,7 +2,8 @@ WITH checked AS (
     SELECT *, coalesce(json_array_length(report, '$.data.rows'), 0) AS entries,
            (report ->> 'nextPageToken') <> '' AND NOT EXISTS (
                SELECT 1 FROM report_pages AS other
-               WHERE other.pull_id = page.pull_id AND other.page_token = (report ->> 'nextPageToken')
+               WHERE other.pull_id = page.pull_id
+                 AND other.page_token = (report ->> 'nextPageToken')
            ) AS dangling
     FROM opened_pages AS page
 )

@@ -1,6 +1,7 @@
 SELECT client_id, day_of_data_capture, session_id,
        row_number() OVER (
-           PARTITION BY client_id ORDER BY session_id, day_of_data_capture)::INT AS session_position,
+           PARTITION BY client_id ORDER BY session_id, day_of_data_capture
+       )::INT AS session_position,
        scaled || [search_used IS NOT DISTINCT FROM 'Visits With Site Search',
                   search_used IS NOT DISTINCT FROM 'Visits Without Site Search',
                   session_index = 1, session_index > 1]::DOUBLE[] AS session_features,

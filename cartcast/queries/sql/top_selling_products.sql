@@ -7,7 +7,8 @@ WITH weeks AS (
 )
 SELECT week_start,
        row_number() OVER (
-           PARTITION BY week_start ORDER BY units DESC, views DESC, product_name)::INT AS sales_rank,
+           PARTITION BY week_start ORDER BY units DESC, views DESC, product_name
+       )::INT AS sales_rank,
        product_name, units, revenue, views, adds,
        coalesce(100 * adds / nullif(views, 0), 0) AS cart_to_detail_rate
 FROM weeks

@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 
 # No result depends on these settings; they only make jobs faster or tidier.
 SESSION_SETTINGS = {
@@ -43,15 +44,24 @@ def build_session(
     builder = SparkSession.builder.appName("cartcast").config(map=SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
-    if master and _is_single_machine(master):
+    if master and is_single_machine(master):
         builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, shuffle_width(spark))
+    return spark
 
 
-def _is_single_machine(master: str) -> bool:
+def is_single_machine(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """A number of partitions that fills all cores, even of a cluster that has yet to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark.sparkContext.master) else max(4 * cores, 1_000)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -60,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not _is_single_machine(context.master):
+        if not is_single_machine(context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cartcast-")
     if context.getCheckpointDir() is None:

@@ -83,5 +83,5 @@ class LandingFolder:
         return self._spark.read.schema(REPORT_PAGES.schema).json(self._path, mode="FAILFAST")
 
     def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        reader = self._spark.readStream.schema(REPORT_PAGES.schema)
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).json(self._path, mode="FAILFAST")
+        reader = self._spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.schema(REPORT_PAGES.schema).json(self._path, mode="FAILFAST")

@@ -56,7 +56,9 @@ class Table:
         self._data = folder / "data"
         self._manifest = VersionedNote(folder / "manifest", writes={}, batches={}, original=None)
 
-    def read(self, days: Container[date] = ALL_DAYS, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, days: Container[date] = ALL_DAYS, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows of the given days. A table that was never written is empty.
 
         ``matching`` lists wanted values of some key columns; only those rows are read.

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartcast.runtime import SHUFFLE_WIDTH_SETTING, shuffle_width
 from cartcast.sources.catalog import TableSpec
 from cartcast.sources.warehouse import Warehouse
 
@@ -66,7 +67,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Values for what the session leaves open. A query copies the settings as it starts.
 
     State is never expired, so it belongs on disk instead of the heap, and only its changes should
-    be uploaded. Adaptive execution cannot coalesce state partitions, so there is one per core.
+    be uploaded. Its number of partitions is fixed for good by the first batch.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
@@ -74,7 +75,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        SHUFFLE_WIDTH_SETTING: str(shuffle_width(spark)),
     }
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 

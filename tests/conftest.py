@@ -15,7 +15,7 @@ from cartcast.sources.inputs import InputFolder
 from cartcast.sources.warehouse import Warehouse
 from tests.support.awkward import AwkwardTables, model_weights, write_table
 from tests.support.compare import Row
-from tests.support.shop import INPUT_TABLES, Query, Shop
+from tests.support.shop import INPUT_TABLES, Query, Shop, another_session
 
 # For a few rows, compiling code and planning anew after every stage cost more than they save.
 QUICK = {
@@ -47,13 +47,6 @@ def spark() -> SparkSession:
     return build_session("local[*]", settings)
 
 
-def another_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 @pytest.fixture(scope="session")
 def quick_spark(spark: SparkSession) -> SparkSession:
     return another_session(spark, QUICK)

@@ -10,6 +10,7 @@ import math
 import random
 from collections.abc import Iterator
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -35,11 +36,12 @@ DAYS = [
         2025-03-02 2025-03-31 2025-04-01 2025-04-24 2025-04-25 2025-04-27 2025-04-29 2025-04-30
         2025-04-30 2025-05-02""".split()
 ]
+PULLED_DAYS = [date(2025, 4, 30)] * 4 + [date(2025, 5, 2), date(2025, 5, 3), date(2025, 4, 27)]
 TAGS = ["a", "b", "B", "10", "9", "(not set)", "", "�", "\U0001f6d2"]
 MINUTES = ["202504301200", "202504301201", "202504301159", "202504302359", "(other)", ""]
 PRODUCTS = ["Mug", "mug", "Mug ", "", '12" \\ Pan', "(not set)", "Tèa", "x" * 800]
 FOREIGN_STAGES = ["NO_TRANSACTION", "product_view", "", "ALL_VISITS|PRODUCT_VIEW", "CHECKOUT "]
-NUMBERS = ["0", "0", "0", "1", "1", "2", "0.5", "8", "-3.25", "-0", "1.5E3", "1e-60", "007", "99999"]
+NUMBERS = ["0"] * 3 + ["1", "1", "2", "0.5", "8", "-3.25", "-0", "1.5E3", "1e-60", "007", "99999"]
 NOT_NUMBERS = [None, "", "n/a", "NaN", "1,299.00", "1.", ".5", "+1", " 1", "1\n", "1d", "١", "1e39"]
 PROBABILITIES = [0.1, 0.3, 0.5, 0.50003, 0.50005, 0.59375, 0.62345, 0.8, 0.8, 1.0, 0.0, None]
 TEXTS = {
@@ -109,7 +111,8 @@ class AwkwardTables(random.Random):
             if self.chance(0.95):
                 yield catalog.SESSION_REPORTS, (*session, *self.stored_json(report_types.SESSIONS))
             if self.chance(0.95):
-                yield catalog.SESSION_INDEXES, (*session, self.choice([1, 1, 2, 3, 40, 0, -1, 7000]))
+                index = self.choice([1, 1, 2, 3, 40, 0, -1, 7000])
+                yield catalog.SESSION_INDEXES, (*session, index)
             for stage in self.stages():
                 yield catalog.STAGE_REPORTS, (*session, stage)
             many = [f"2025043013{minute:02d}" for minute in range(60)] if number % 50 == 0 else []
@@ -160,8 +163,8 @@ class AwkwardTables(random.Random):
             f" {json.dumps(dict(reversed(document.items())), indent=1)}\n",
         ])
         cut = whole[: self.randrange(len(whole) - 2)]
-        broken = [None, "", "{}", "null", "[]", cut, whole + "}", whole * 2, whole.replace('"', "'")]
-        return self.choice([*broken, f"[{whole}]"]) if self.chance(0.04) else whole
+        spoilt = [cut, whole + "}", whole * 2, whole.replace('"', "'"), f"[{whole}]"]
+        return self.choice([None, "", "{}", "null", "[]", *spoilt]) if self.chance(0.04) else whole
 
     def stored_json(self, report: ReportType) -> list[str | None]:
         return [self.text(document) for document in self.header_and_record(report)]
@@ -170,9 +173,9 @@ class AwkwardTables(random.Random):
         page_ids = iter(self.sample(range(1000), 1000))
         for pull_id in range(70):
             report = REPORT_TYPES[pull_id % len(REPORT_TYPES)]
-            day = self.choice([date(2025, 4, 30)] * 4 + [date(2025, 5, d) for d in (2, 3)] + DAYS[12:13])
+            day = self.choice(PULLED_DAYS)
             tokens = [None, "16", "32"][: self.randint(1, 3)]
-            for token, next_token in zip(tokens, [*tokens[1:], self.choice([None, ""])], strict=True):
+            for token, next_token in pairwise([*tokens, self.choice([None, ""])]):
                 name = report.name if self.chance(0.95) else "event_info"
                 fetched_at = datetime(2025, 5, 4, microsecond=self.randint(0, 2), tzinfo=UTC)
                 if self.chance(0.9):
@@ -194,7 +197,8 @@ class AwkwardTables(random.Random):
         if self.chance(0.15):
             del first[self.choice(["columnHeader", "data"])]
         errors = [{"error": {"code": 429}}, {"reports": []}, {"reports": [None, first]}]
-        return self.choice(errors if self.chance(0.05) else [{"reports": [first] * n} for n in (1, 2)])
+        answers = [{"reports": [first]}, {"reports": [first, first]}]
+        return self.choice(errors if self.chance(0.05) else answers)
 
     def instant(self) -> datetime:
         """Mostly on the half hour or a microsecond beside it, around the ends of a date range."""
@@ -204,9 +208,12 @@ class AwkwardTables(random.Random):
 
     def hit(self, hit_id: int) -> tuple:
         def product() -> dict | None:
-            quantity, price = self.choice([1, 2, -1, 0, None]), self.choice([199, 10, 5 << 31, None])
-            name = self.choice([*PRODUCTS[:4], None])
-            return {"name": name, "quantity": quantity, "price_cents": price} if self.chance(0.9) else None
+            entry = {
+                "quantity": self.choice([1, 2, -1, 0, None]),
+                "price_cents": self.choice([199, 10, 5 << 31, None]),
+                "name": self.choice([*PRODUCTS[:4], None]),
+            }
+            return entry if self.chance(0.9) else None
 
         happened = self.instant()
         return (
@@ -233,4 +240,5 @@ class AwkwardTables(random.Random):
 
     def prediction(self, client: str) -> tuple:
         choices = PROBABILITIES * 3 + [math.nan, math.nan, math.inf, -math.inf]
-        return client, self.choice([*DAYS[5:9], date(2025, 5, 9), None]), *self.choices(choices, k=6)
+        made_on = self.choice([*DAYS[5:9], date(2025, 5, 9), None])
+        return client, made_on, *self.choices(choices, k=6)

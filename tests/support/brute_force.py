@@ -49,10 +49,11 @@ class PlainScorer:
     def __init__(self, weights: list[Row], defined: Callable[[str], list[Row]]) -> None:
         self.tensors = {w["tensor_name"]: np.reshape(w["weights"], w["shape"]) for w in weights}
         self.users = {row[CLIENT]: row["user_features"] for row in defined("user_vectors")}
-        self.stages = {session_of(row): row["stage_name"] for row in defined("session_stage_labels")}
+        self.stages = {session_of(r): r["stage_name"] for r in defined("session_stage_labels")}
         self.visits = {(row[CLIENT], row[DAY]) for row in defined("parse_user_features")}
         self.hits = sorted(defined("hit_vectors"), key=itemgetter("hit_position"))
-        self.sessions = sorted(defined("previous_session_inputs"), key=itemgetter("session_position"))
+        self.sessions = defined("previous_session_inputs")
+        self.sessions.sort(key=itemgetter("session_position"))
 
     def step(self, layer: str, x: Iterable[float], state: tuple | None) -> tuple:
         h, c = state or np.zeros((2, 30))

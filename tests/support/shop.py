@@ -33,6 +33,13 @@ QUERIES_AT_ONCE = 5
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def another_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def of(*queries: Query) -> pytest.MarkDecorator:
     """Run a test on the ``result`` or the ``rows`` of each query."""
     return pytest.mark.parametrize("query", queries, ids=[query.__name__ for query in queries])
@@ -49,8 +56,9 @@ class Shop:
     def connect(self, report_filter: str = "true") -> duckdb.DuckDBPyConnection:
         database = duckdb.connect()
         for spec in INPUT_TABLES:
-            rows = database.read_parquet(self.source.path(spec))
-            rows.filter(report_filter if spec in REPORT_TABLES else "true").create_view(spec.name)
+            condition = report_filter if spec in REPORT_TABLES else "true"
+            rows = f"FROM '{self.source.path(spec)}' WHERE {condition}"
+            database.execute(f"CREATE VIEW {spec.name} AS {rows}")
         return database
 
     def sql(self, statement: str) -> list[Row]:

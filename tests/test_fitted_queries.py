@@ -127,7 +127,8 @@ def test_daily_clients_are_close(shop, rows):
                    unnest(['browser', 'brand']) AS dimension,
                    coalesce(unnest([browser, mobile_device_branding]), '(not set)') AS label
             FROM tracker_hits WHERE client_id IS NOT NULL)
-        SELECT dimension, label, coalesce(day, 'all') AS period, count(DISTINCT client_id) AS clients
+        SELECT dimension, label, coalesce(day, 'all') AS period,
+               count(DISTINCT client_id) AS clients
         FROM labelled GROUP BY dimension, label, ROLLUP (day)
     """)
     assert_estimates(rows, exact, "clients")

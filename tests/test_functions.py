@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartcast.functions import decisions, identifiers, json_text, scaling, stages, times
-from cartcast.names import CLIENT, DAY, SESSION
+from cartcast.names import SESSION
 from cartcast.operators.completeness import stage_labels
 from cartcast.operators.frames import literal_frame
 from cartcast.sources.catalog import STAGE_REPORTS
@@ -104,8 +104,9 @@ def test_times_are_in_utc_whatever_the_session_says(evaluate):
 def test_every_set_of_stages_gets_the_label_of_its_joined_text(quick_spark):
     texts = [*stages.REPORTED_STAGES, "X_TRANSACTION", "", "ALL_VISITS|PRODUCT_VIEW", "A|B"]
     sets = [chosen for size in range(1, 7) for chosen in combinations(texts, size)]
-    rows = [("c", date(2025, 1, 1), str(n), text) for n, chosen in enumerate(sets) for text in chosen]
-    labelled = stage_labels(literal_frame(quick_spark, rows, STAGE_REPORTS.columns)).drop(CLIENT, DAY)
+    day = date(2025, 1, 1)
+    rows = [("GA1.1", day, str(n), text) for n, chosen in enumerate(sets) for text in chosen]
+    labelled = stage_labels(literal_frame(quick_spark, rows, STAGE_REPORTS.columns))
 
     def label(chosen):
         joined = "|".join(sorted(chosen))

@@ -12,7 +12,7 @@ from cartcast.operators import messages
 from cartcast.operators.frames import literal_frame
 from cartcast.operators.ordering import Ordering, following, position, previous, sum_before, total
 from cartcast.operators.recurrence import START, Recurrence, scan
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 
 IN_ORDER = "PARTITION BY who ORDER BY tag, n"
 
@@ -20,7 +20,7 @@ IN_ORDER = "PARTITION BY who ORDER BY tag, n"
 def skewed_rows(spark, count):
     """Half of the rows are in one group and a quarter in another; long stretches are null."""
     return spark.range(count, numPartitions=2).selectExpr(
-        "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 4 = 1 THEN 'warm' ELSE string(id % 31) END AS who",
+        "if(id % 2 = 0, 'hot', if(id % 4 = 1, 'warm', string(id % 31))) AS who",
         "string(id % 7) AS tag",
         "id AS n",
         "if(id % 7 IN (0, 2, 3) OR id % 5 = 0, NULL, id % 11) AS x",
@@ -32,7 +32,7 @@ def running_sum() -> Recurrence:
 
     def advance(rows, lengths, starts):
         values = np.split(rows["n"].to_numpy(), np.cumsum(lengths)[:-1])
-        sums = [start + np.cumsum(part)[:, None] for start, part in zip(starts, values, strict=True)]
+        sums = [starts[group] + np.cumsum(part)[:, None] for group, part in enumerate(values)]
         return np.vstack(sums), np.array([part[-1] for part in sums])
 
     return Recurrence(["n"], 1, advance)
@@ -103,7 +103,8 @@ def test_holds_are_the_same_whether_or_not_minutes_are_folded(strained_spark, cr
         hold["calls"] += 1
 
     columns = {CLIENT: "STRING", "second": "INT", "request_id": "BIGINT"}
-    frame = literal_frame(strained_spark, calls, columns).selectExpr(
-        "*", f"timestamp_seconds({midnight.timestamp():.0f} + second) AS tstamp", "'n/a' AS decision"
-    )
-    assert_same_rows(rows_of(messages.find_holds(frame, crowded_minute).drop("decision")), expected)
+    frame = literal_frame(strained_spark, calls, columns).withColumns({
+        "tstamp": F.timestamp_seconds(F.col("second") + int(midnight.timestamp())),
+        "decision": F.lit("n/a"),
+    })
+    assert_same_rows(messages.find_holds(frame, crowded_minute).drop("decision"), expected)

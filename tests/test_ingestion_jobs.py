@@ -110,7 +110,8 @@ def test_reports_rebuilt_from_hits_parse_back_to_their_figures(warehouse, source
         return [row for row in awkward.expected(name) if row[DAY] in days]
 
     rebuilt = DayRange(days.first)
-    assert union_all(parsing.parse_rejects(warehouse, e, rebuilt) for e in parsing.ENTITIES).isEmpty()
+    rejects = (parsing.parse_rejects(warehouse, entity, rebuilt) for entity in parsing.ENTITIES)
+    assert union_all(rejects).isEmpty()
     assert_same_rows(all_reports(warehouse, earlier), all_reports(source, earlier))
     sessions = rows_of(parsing.parse_features(warehouse, parsing.SESSIONS, rebuilt))
     for name in ("report_sessions", "report_site_search", "report_session_index"):

@@ -78,7 +78,7 @@ def test_weights_survive_a_round_trip_through_a_table(warehouse):
         (lambda t: t.union(t), "Expected the tensors"),
         (lambda t: t.withColumn("shape", F.reverse("shape")), "must have shape"),
         (lambda t: t.withColumn("weights", F.slice("weights", 1, 100)), "must have shape"),
-        (lambda t: t.withColumn("weights", F.expr("transform(weights, w -> float(NULL))")), "finite"),
+        (lambda t: t.withColumn("weights", F.expr("transform(weights, w -> w + NULL)")), "finite"),
     ],
 )
 def test_unsound_weights_are_refused(quick_spark, spoil, complaint):

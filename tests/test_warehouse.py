@@ -97,9 +97,9 @@ def test_a_copy_changes_while_its_original_does_not(warehouse, stock, tmp_path):
 def test_a_replayed_batch_is_not_applied_again(warehouse, stock, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_BATCHES", 2)
     table = warehouse.table(STOCK)
-    for batch_id, units, expected in [(0, 1, 1), (1, 2, 2), (1, 9, 2), (2, 3, 3), (2, 9, 3), (3, 4, 4)]:
+    for batch_id, units in [(0, 0), (1, 1), (1, 99), (2, 2), (2, 99), (3, 3)]:
         assert table.upsert_batch(stock((MON, "mug", units)), "sales", batch_id) == [MON]
-        assert content(table.read()) == [(MON, "mug", expected)]
+        assert content(table.read()) == [(MON, "mug", batch_id)]
     assert len(table.read().inputFiles()) == 2, "the first three batches have been merged"
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
         table.upsert_batch(stock(), "sales", 0)
