@@ -17,7 +17,7 @@ from cartcast.operators.completeness import Features
 from cartcast.operators.frames import fill_grid, union_all
 from cartcast.operators.ordering import Ordering, sum_before, total
 from cartcast.operators.vectors import BOUNDS, HIT_INPUTS, SESSION_INPUTS, USER_INPUTS
-from cartcast.runtime import materialize
+from cartcast.runtime import materialize, shuffle_width
 from cartcast.sources.catalog import SESSION_MEASURES
 from cartcast.sources.inputs import TableSource
 
@@ -55,8 +55,9 @@ def estimated_quantiles(source: TableSource, days: DayRange, percents: Sequence[
                 percentile_approx({measure}, {fractions}, {QUANTILE_ACCURACY}) AS estimates)"""
             for measure in entity.measures
         )
-        summary = parsing.parse_features(source, entity, days).agg(F.expr(f"array({each}) AS each"))
-        return summary.select(F.inline("each"))
+        # A single task merges the summaries of all others, so their number is kept in bounds.
+        rows = parsing.parse_features(source, entity, days).coalesce(shuffle_width(source.spark))
+        return rows.agg(F.expr(f"array({each}) AS each")).select(F.inline("each"))
 
     estimates = union_all(map(summaries, SCALED_ENTITIES)).select(
         "*", F.posexplode("estimates").alias("place", "estimate")

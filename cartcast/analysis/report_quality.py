@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
-from cartcast.functions.json_text import HEADER_TYPE, header_names, parse_json, record_values
+from cartcast.functions.json_text import (
+    HEADER_TYPE,
+    header_names,
+    parse_json,
+    record_skeleton,
+    record_values,
+)
 from cartcast.names import CLIENT, DAY, MINUTE, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.frames import day_span, evaluate_once, fill_grid, union_all
@@ -21,13 +27,6 @@ from cartcast.sources.report_types import JSON_REPORT_TYPES, REPORT_TYPES
 
 REVENUE_TOLERANCE = 0.01
 
-# Matches every JSON string. Of a sound value it captures the quotes; of a key, or of a string
-# with a bad escape, everything. Keeping only the captures cannot change whether a text is valid.
-_STRING = (
-    r'(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+(")(?!\s*+:)'
-    r'|("(?:[^"\\]++|\\[\s\S])*+"?)'
-)
-
 
 def json_structure(source: TableSource) -> DataFrame:
     """Every path and kind of value in the JSON columns, with the number of rows that have it.
@@ -37,7 +36,7 @@ def json_structure(source: TableSource) -> DataFrame:
     """
     texts = union_all(
         source.read(report.table)
-        .withColumn("json_data", F.regexp_replace("json_data", _STRING, "$1$2$3"))
+        .withColumn("json_data", record_skeleton("json_data"))
         .unpivot([], list(catalog.JSON_COLUMNS), "column_name", "skeleton")
         .withColumn("table_name", F.lit(report.table.name))
         for report in JSON_REPORT_TYPES

@@ -8,6 +8,7 @@ from cartcast.functions.times import SECONDS_PER_HOUR, midnight_seconds, utc_day
 from cartcast.names import CLIENT, DAY, NOT_SET, SESSION_KEY
 from cartcast.operators.hit_log import VISIT_KEY, HitLog
 from cartcast.operators.serving import LOOKED_UP
+from cartcast.runtime import shuffle_width
 from cartcast.sources.catalog import keyed
 
 # A day's reports are pulled at 01:00 on the next day.
@@ -140,9 +141,8 @@ def heavy_clients(raw_hits: DataFrame, share: float) -> DataFrame:
     client. Only they are counted one by one, so nothing is shuffled per ordinary client.
     """
     ids = raw_hits.select(CLIENT).where(F.col(CLIENT).isNotNull())
-    # The summaries of all tasks are merged by a single one, so there should be one per core.
-    per_core = ids.coalesce(ids.sparkSession.sparkContext.defaultParallelism)
-    summary = per_core.freqItems([CLIENT], share / 2)
+    # A single task merges the summaries of all others, so their number is kept in bounds.
+    summary = ids.coalesce(shuffle_width(ids.sparkSession)).freqItems([CLIENT], share / 2)
     suspects = summary.select(F.explode(summary.columns[0]).alias("suspect"))
     counts = (
         ids.join(F.broadcast(suspects), F.col(CLIENT) == F.col("suspect"), "left")

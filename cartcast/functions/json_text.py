@@ -14,6 +14,12 @@ RECORD_TYPE = "STRUCT<dimensions: ARRAY<STRING>, metrics: ARRAY<STRUCT<values: A
 _NUMBER = r"^-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 # The content of a JSON string that has no escapes.
 _PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+# Matches every JSON string. Of a sound value it captures the quotes; of a key, or of a string
+# with a bad escape, everything. Keeping only the captures cannot change whether a text is valid.
+_ANY_STRING = (
+    r'(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+(")(?!\s*+:)'
+    r'|("(?:[^"\\]++|\\[\s\S])*+"?)'
+)
 
 
 def parse_json(column: str, data_type: str, pick: str = "doc") -> Column:
@@ -56,9 +62,7 @@ def values_by_name(
     names = usual["dimensions"] + usual["metrics"]
     model = {"dimensions": usual["dimensions"], "metrics": [{"values": usual["metrics"]}]}
     pieces = json.dumps(model).split('"')
-    pattern = '"'.join(
-        _PLAIN_TEXT if piece in names else re.escape(piece).replace(" ", " ?") for piece in pieces
-    )
+    pattern = '"'.join(_PLAIN_TEXT if p in names else _spaces_optional(p) for p in pieces)
     picked = ", ".join(f"array(pieces[{pieces.index(name)}])" for name in wanted)
     by_position = _let("pieces", f"""split({record}, '"')""", f"array({picked})")
     by_name = _let(
@@ -72,6 +76,15 @@ def values_by_name(
     return F.expr(f"if({is_usual}, {by_position}, {by_name})")
 
 
+def record_skeleton(column: str) -> Column:
+    """A text with the same structure as a record, valid or not, whose string values are empty."""
+    skeleton = '{"dimensions": [""], "metrics": [{"values": [""]}]}'
+    plain_list = f'"{_PLAIN_TEXT}"(?:, ?"{_PLAIN_TEXT}")*+'
+    pattern = _spaces_optional(skeleton).replace('""', plain_list)
+    is_plain = F.col(column).rlike(rf"^{pattern}\z")
+    return F.when(is_plain, skeleton).otherwise(F.regexp_replace(column, _ANY_STRING, "$1$2$3"))
+
+
 def header_json(dimension_names: Column, metric_names: Column) -> Column:
     """The stored form of a header. Null lists are left out, so no header at all gives {}."""
     return F.to_json(F.struct(dimension_names.alias("dimensions"), metric_names.alias("metrics")))
@@ -120,5 +133,9 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _spaces_optional(text: str) -> str:
+    return re.escape(text).replace(" ", " ?")
+
+
 def _sql_texts(texts: Iterable[str]) -> str:
     return ", ".join(f"'{text}'" for text in texts)

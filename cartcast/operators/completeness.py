@@ -1,7 +1,7 @@
 """Keeping the sessions and clients that every report knows.
 
 Sessions are matched on the whole session key, which spreads even the busiest client evenly.
-Tables are either reduced to one row per client first, or meet in ``join_by_client``.
+Tables are either reduced to one row per client first, or meet in ``splittable_join``.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +16,7 @@ from cartcast.days import DayRange
 from cartcast.functions.stages import stage_bit, stage_label, stage_name
 from cartcast.names import CLIENT, DAY, MINUTE, NOT_SET, SESSION_KEY
 from cartcast.operators import parsing
-from cartcast.operators.frames import day_span, join_by_client
+from cartcast.operators.frames import day_span, splittable_join
 from cartcast.operators.parsing import Entity
 from cartcast.sources import catalog
 from cartcast.sources.inputs import TableSource
@@ -115,7 +115,7 @@ def keep_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def keep_clients(rows: DataFrame, clients: DataFrame) -> DataFrame:
     """The rows whose client occurs in ``clients``, which should hold each at most once a day."""
-    return join_by_client(rows, clients.select(CLIENT), "left_semi")
+    return splittable_join(rows, clients.select(CLIENT), [CLIENT], "left_semi")
 
 
 def labelled_sessions(features: Features) -> DataFrame:

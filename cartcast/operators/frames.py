@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
-from cartcast.names import CLIENT, DAY
+from cartcast.names import DAY
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,14 +32,16 @@ def latest_by_key(
     return rows.groupBy(*key).agg(last, *sums).selectExpr(*key, "_last.*", *additive)
 
 
-def join_by_client(rows: DataFrame, clients: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on the client, such that adaptive execution can spread a hot one over many tasks.
+def splittable_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join such that adaptive execution can spread a hot key of ``rows`` over many tasks.
 
     Spark only splits a join whose sides it has shuffled just for it, and only if no later step
-    counts on that layout. Joining on the id's hash as well ensures both, wherever the join stands.
+    counts on that layout. Joining on the key's hash as well ensures both, wherever the join stands.
     """
-    left, right = (side.selectExpr("*", f"hash({CLIENT}) AS _hash") for side in (rows, clients))
-    return left.join(right, ["_hash", CLIENT], how).drop("_hash")
+    left, right = (side.withColumn("_hash", F.hash(*key)) for side in (rows, lookup))
+    return left.join(right, ["_hash", *key], how).drop("_hash")
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

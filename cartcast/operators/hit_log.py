@@ -1,6 +1,6 @@
 """The shop's own log of raw hits: cleaning it, and finding sessions in it."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from cartcast.functions.identifiers import in_segment, session_id
 from cartcast.functions.times import seconds_between, time_slot, utc_day
 from cartcast.names import CLIENT, DAY, SESSION
 from cartcast.operators.ordering import Ordering
-from cartcast.runtime import materialize, materialize_columns
+from cartcast.runtime import materialize
 
 # A session of the log. It says the same as the session id, in fewer bytes to shuffle.
 VISIT_KEY = (CLIENT, DAY, "session_tag")
@@ -33,7 +33,6 @@ class HitLog:
     """
 
     delivered: DataFrame
-    has_repeats: bool = True
 
     @classmethod
     def clean(cls, raw_hits: DataFrame, days: DayRange = ALL_DAYS) -> Self:
@@ -53,20 +52,20 @@ class HitLog:
         Copies agree in all columns, so they can be found by hashing, without the sort that
         choosing one of them would need.
         """
-        rows = self.delivered.selectExpr(*dict.fromkeys(["hit_id", *VISIT_KEY, *columns]))
-        return rows.distinct() if self.has_repeats else rows
+        wanted = dict.fromkeys(["hit_id", *VISIT_KEY, *columns])
+        return self.delivered.selectExpr(*wanted).distinct()
 
     def where(self, condition: str | Column) -> Self:
         """The hits that meet a condition, chosen before repeats are looked for."""
-        return replace(self, delivered=self.delivered.where(condition))
+        return type(self)(self.delivered.where(condition))
 
-    def stored(self) -> Self:
-        """Drop repeats once for many reports, each of which then reads only its own columns."""
-        return type(self)(materialize_columns(self.delivered.distinct()), has_repeats=False)
+    def numbered(self, *columns: str) -> DataFrame:
+        """Like ``hits``, with each one's time and ``hit_position`` in its session.
 
-    def hit_order(self) -> Ordering:
-        """The order of hits within a session. A robot may keep one tag for a whole day."""
-        return Ordering.fit(self.delivered, VISIT_KEY, HIT_ORDER)
+        Even a session can be hot here, because a robot may keep one tag for a whole day.
+        """
+        ordering = Ordering.fit(self.delivered, VISIT_KEY, HIT_ORDER)
+        return ordering.number(self.hits("hit_time", *columns), "hit_position")
 
 
 def with_session_id(rows: DataFrame) -> DataFrame:

@@ -174,6 +174,10 @@ class Ordering:
             .selectExpr(*rows.columns, *results)
         )
 
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add an integer column that counts each group's rows from 1."""
+        return self.annotate(rows, **{name: position()}).withColumn(name, F.col(name).cast("int"))
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SLICE, self.slice_number) if self.has_hot_groups else rows
 

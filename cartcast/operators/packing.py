@@ -17,7 +17,7 @@ from cartcast.runtime import materialize
 from cartcast.sources.catalog import INFERENCE_DATA
 
 # A longer history is stored as several rows, so that no row and no task grows with a client.
-SESSIONS_PER_ROW = 256
+SESSIONS_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def pack_histories(inputs: ModelInputs, ordering: Ordering) -> DataFrame:
     """
     lists = ("session_features", "stage_vector", "hits")
     sessions = inputs.sessions.selectExpr(*SESSION_KEY, *lists)
-    numbered = vectors.numbered(sessions, ordering, "position")
+    numbered = ordering.number(sessions, "position")
     first_position = F.expr(f"position - (position - 1) % {SESSIONS_PER_ROW}")
     session = F.struct("position", *lists)
     return (

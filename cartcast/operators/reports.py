@@ -16,7 +16,8 @@ from cartcast.functions.scaling import percentage
 from cartcast.functions.stages import VISIT
 from cartcast.functions.times import minute_stamp, seconds_between, time_slot
 from cartcast.names import CLIENT, DAY, MINUTE, NOT_SET, SESSION, WITH_SEARCH, WITHOUT_SEARCH
-from cartcast.operators.hit_log import VISIT_KEY, HitLog, with_session_id
+from cartcast.operators.frames import splittable_join
+from cartcast.operators.hit_log import HIT_ORDER, VISIT_KEY, HitLog, with_session_id
 from cartcast.operators.ordering import Ordering, position, previous
 from cartcast.runtime import materialize
 
@@ -134,19 +135,34 @@ def session_figures(log: HitLog) -> DataFrame:
 
 
 def site_search(log: HitLog) -> DataFrame:
-    """How each session used the site search. A search is a page view with a keyword."""
-    hits = log.hits("hit_time", "is_pageview", "if(is_pageview, search_keyword, NULL) AS keyword")
-    after_search = "is_pageview AND keyword IS NULL AND last_keyword IS NOT NULL"
+    """How each session used the site search. A search is a page view with a keyword.
+
+    Only the searches, which are few, are put in order. All other hits are merely compared with
+    their session's first search.
+    """
+    searches = log.where("is_pageview AND search_keyword IS NOT NULL")
+    moment = f"struct({', '.join(HIT_ORDER)})"
+    searched = (
+        Ordering.fit(searches.delivered, VISIT_KEY, HIT_ORDER)
+        .annotate(searches.hits("hit_time", "search_keyword"), before=previous("search_keyword"))
+        .groupBy(*VISIT_KEY)
+        .agg(
+            F.expr(f"min({moment}) AS first_search"),
+            F.expr("count(*) AS searches"),
+            F.expr("count(DISTINCT search_keyword) AS keywords"),
+            F.expr("count_if(search_keyword != before) AS changes"),
+        )
+    )
+    goes_deeper = f"is_pageview AND search_keyword IS NULL AND {moment} > first_search"
     sessions = (
-        log.hit_order()
-        .annotate(hits, last_keyword=previous("keyword"))
+        splittable_join(log.delivered, searched, VISIT_KEY, "left")
         .groupBy(*VISIT_KEY)
         .agg(
-            F.expr(f"if(count(keyword) > 0, '{WITH_SEARCH}', '{WITHOUT_SEARCH}') AS search_used"),
-            F.expr("count(keyword) AS search_result_views"),
-            F.expr("count(DISTINCT keyword) AS search_uniques"),
-            F.expr(f"count_if({after_search}) AS search_depth"),
-            F.expr("count_if(keyword != last_keyword) AS search_refinements"),
+            F.expr(f"nvl2(max(searches), '{WITH_SEARCH}', '{WITHOUT_SEARCH}') AS search_used"),
+            F.expr("nvl(max(searches), 0) AS search_result_views"),
+            F.expr("nvl(max(keywords), 0) AS search_uniques"),
+            F.expr(f"count(DISTINCT if({goes_deeper}, hit_id, NULL)) AS search_depth"),
+            F.expr("nvl(max(changes), 0) AS search_refinements"),
         )
     )
     return with_session_id(sessions)

@@ -7,7 +7,7 @@ from cartcast.functions import decisions
 from cartcast.functions.decisions import THRESHOLD
 from cartcast.functions.identifiers import client_from_cookie, is_servable
 from cartcast.names import CLIENT, STAGES
-from cartcast.operators.frames import join_by_client
+from cartcast.operators.frames import splittable_join
 
 STATUSES = ("ok", "not_found", "invalid_id", "unauthorized")
 # The requests that reach the store of predictions.
@@ -56,7 +56,8 @@ def answer_distinct(asked: DataFrame, predictions: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     stored = predictions.withColumn("is_stored", F.lit(True))
-    found = join_by_client(asked.withColumn(CLIENT, F.col("requested_id")), stored, "left")
+    named = asked.withColumn(CLIENT, F.col("requested_id"))
+    found = splittable_join(named, stored, [CLIENT], "left")
     return found.withColumn("status", status).selectExpr(
         "request_id",
         "tstamp",

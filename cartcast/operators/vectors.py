@@ -163,12 +163,6 @@ def history_order(sessions: DataFrame) -> Ordering:
     return Ordering.fit(sessions, [CLIENT], SESSION_ORDER)
 
 
-def numbered(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
-    """Add a column that counts each group's rows from 1."""
-    counted = ordering.annotate(rows, **{name: position()})
-    return counted.withColumn(name, F.col(name).cast("int"))
-
-
 def with_previous_session(vectors: DataFrame, ordering: Ordering, *carried: str) -> DataFrame:
     """Add the predecessor's stage and features to each session; a first session gets zeros.
 

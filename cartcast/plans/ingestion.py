@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from cartcast.operators.frames import distinct_days, latest_by_key, union_all
 from cartcast.operators.hit_log import VISIT_KEY, HitLog
 from cartcast.operators.routing import storable_entries, table_rows
 from cartcast.plans.progress import Progress
-from cartcast.runtime import for_each, materialize, together
+from cartcast.runtime import for_each, materialize
 from cartcast.sources import report_types
 from cartcast.sources.catalog import WORK_TABLES, TableSpec, keyed, typed
 from cartcast.sources.inputs import TableSource
@@ -61,7 +60,7 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame, days: Iterable[date]) -
 def merged_copy(
     warehouse: Warehouse, source: TableSource, pages: DataFrame, report: ReportType
 ) -> DataFrame:
-    """Write ``merged_<table>``: what one report's table would become, for review beforehand.
+    """Write ``merged_<table>``: what one report's table would become if pages were ingested.
 
     Its ``origin`` column says whether each row was 'stored', 'inserted' or 'replaced'. Only the
     days that the pages touch are shuffled.
@@ -110,31 +109,25 @@ def rebuild_reports(
 
     Returns each report as computed, before rows that share a table key are reduced to one.
     """
-    spark = warehouse.spark
+    log = HitLog.clean(raw_hits, days)
     # Sessions are numbered over a client's whole life, so this one report reads earlier days too.
     lifetime = HitLog.clean(raw_hits, DayRange(last=days.last))
-    log, indexes = together(
-        spark,
-        HitLog.clean(raw_hits, days).stored,
-        lambda: materialize(reports.session_index_report(lifetime).where(days.covers())),
-    )
-
-    def session_report() -> DataFrame:
-        key = [*VISIT_KEY, SESSION]
-        return reports.session_figures(log).join(reports.site_search(log), key).join(indexes, key)
-
-    builders = {
-        report_types.USERS: partial(reports.user_report, log),
-        report_types.BRANDS: partial(reports.brand_report, log),
-        report_types.SESSIONS: session_report,
-        report_types.SHOPPING_STAGES: partial(reports.stage_report, log),
-        report_types.HITS: partial(reports.hit_report, log),
-        report_types.PRODUCTS: partial(reports.product_report, log),
-        report_types.SESSION_INDEX: lambda: indexes,
+    indexes = materialize(reports.session_index_report(lifetime).where(days.covers()))
+    sessions = indexes
+    for part in (reports.session_figures(log), reports.site_search(log)):
+        sessions = sessions.join(part.drop(SESSION), list(VISIT_KEY))
+    computed = {
+        report_types.USERS: reports.user_report(log),
+        report_types.BRANDS: reports.brand_report(log),
+        report_types.SESSIONS: sessions,
+        report_types.SHOPPING_STAGES: reports.stage_report(log),
+        report_types.HITS: reports.hit_report(log),
+        report_types.PRODUCTS: reports.product_report(log),
+        report_types.SESSION_INDEX: indexes,
     }
 
     def store(report: ReportType) -> DataFrame:
-        table, rows = warehouse.table(report.table), builders[report]()
+        table, rows = warehouse.table(report.table), computed[report]
         if report not in FINER_THAN_KEY:
             table.overwrite(_with_json(rows, report), days)
             return table.read(days)
@@ -143,7 +136,7 @@ def rebuild_reports(
         table.overwrite(_with_json(last_rows, report), days)
         return rows
 
-    return dict(zip(builders, for_each(spark, builders, store), strict=True))
+    return dict(zip(computed, for_each(warehouse.spark, computed, store), strict=True))
 
 
 def _with_json(rows: DataFrame, report: ReportType) -> DataFrame:

@@ -140,7 +140,7 @@ def session_vectors(
     features = Features.parsed(InputFolder(spark, data_dir), days)
     sessions = vectors.session_vectors(completeness.complete_sessions(features))
     ordering = vectors.history_order(features.window_indexes)
-    return vectors.numbered(sessions, ordering, "session_position").select(
+    return ordering.number(sessions, "session_position").select(
         *SESSION_KEY, "session_position", "session_features", "stage_vector"
     )
 
@@ -151,7 +151,7 @@ def hit_vectors(
     """The eight inputs of each hit of a complete session, numbered per session."""
     features = Features.parsed(InputFolder(spark, data_dir), days)
     hits = vectors.hit_vectors(completeness.of_complete_sessions(features.product_hits, features))
-    numbered = vectors.numbered(hits, vectors.hit_order(features), "hit_position")
+    numbered = vectors.hit_order(features).number(hits, "hit_position")
     return numbered.select(*SESSION_KEY, "hit_position", MINUTE, "hit_features")
 
 

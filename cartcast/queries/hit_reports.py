@@ -11,7 +11,6 @@ from cartcast.names import MINUTE, SESSION_KEY
 from cartcast.operators import hit_log, reports
 from cartcast.operators.hit_log import VISIT_KEY, HitLog
 from cartcast.operators.reports import CustomReport
-from cartcast.operators.vectors import numbered
 from cartcast.plans import ingestion, summaries
 from cartcast.sources.catalog import TRACKER_HITS
 from cartcast.sources.inputs import InputFolder
@@ -28,9 +27,8 @@ MOBILE_PRODUCT_PAGES = CustomReport(
 
 def clean_tracker_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reportable hit once, with its day, session, minute, place in the session and revenue."""
-    log = _log(spark, data_dir)
-    hits = log.hits("hit_time", "is_pageview", "revenue_cents")
-    return hit_log.with_session_id(numbered(hits, log.hit_order(), "hit_position")).select(
+    hits = _log(spark, data_dir).numbered("is_pageview", "revenue_cents")
+    return hit_log.with_session_id(hits).select(
         "hit_id",
         *SESSION_KEY,
         minute_stamp("hit_time").alias(MINUTE),

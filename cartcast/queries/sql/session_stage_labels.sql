@@ -1,6 +1,6 @@
 WITH reached AS (
     SELECT client_id, day_of_data_capture, session_id,
-           string_agg(shopping_stage, '|' ORDER BY shopping_stage) AS stages
+           string_agg(DISTINCT shopping_stage, '|' ORDER BY shopping_stage) AS stages
     FROM stage_reports
     GROUP BY ALL
 ), labels (stages, label, name) AS (

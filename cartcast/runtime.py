@@ -58,8 +58,11 @@ def is_single_machine(master: str) -> bool:
 
 def shuffle_width(spark: SparkSession) -> int:
     """A number of partitions that fills all cores, even of a cluster that has yet to grow."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_single_machine(spark.sparkContext.master) else max(4 * cores, 1_000)
+    context = spark.sparkContext
+    if is_single_machine(context.master):
+        return context.defaultParallelism
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(3 * context.defaultParallelism, 1_000 if may_grow else 16)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,13 +92,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: dearer to write, and cheaper to read in parts."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the cache for the actions of one ``with`` block."""

@@ -14,7 +14,7 @@ from cartcast.days import DayRange
 from cartcast.functions.times import seconds_between, time_slot, utc_day, utc_hour
 from cartcast.names import CLIENT
 from cartcast.operators import messages, serving
-from cartcast.operators.frames import join_by_client, union_all
+from cartcast.operators.frames import splittable_join, union_all
 from cartcast.plans.requests import ACCESS_LOG, REQUEST_DAY, access_log_rows
 from cartcast.runtime import cached, materialize
 from cartcast.sources.catalog import CLIENT_COLUMN, TableSpec, keyed, typed
@@ -148,7 +148,7 @@ def start_decision_holds(
             days = DayRange(touched[0] - timedelta(1))
             stored = holds.read(days)
             restarts = _restart_points(arrived, stored)
-            reopened = join_by_client(calls.read(days), restarts)
+            reopened = splittable_join(calls.read(days), restarts, [CLIENT])
             found = messages.find_holds(reopened.where("tstamp >= restart"))
             kept = stored.join(restarts, CLIENT, "left").where("nvl(opened_at < restart, true)")
             current = union_all([kept, found]).withColumn(REQUEST_DAY, utc_day("opened_at"))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartcast.model.network import Network
 from cartcast.model.scoring import encode_packed, score_sessions, scoring_order
 from cartcast.names import CLIENT, DAY, SESSION, SESSION_ORDER
-from cartcast.operators.frames import join_by_client, union_all
+from cartcast.operators.frames import splittable_join, union_all
 from cartcast.operators.recurrence import START
 from cartcast.runtime import materialize
 from cartcast.sources import catalog
@@ -61,12 +61,13 @@ def start_client_scores(
         stored = predictions.read(matching=firsts.select(CLIENT))
         clients = materialize(_starting_points(firsts.join(users, CLIENT), stored))
 
-        pending = join_by_client(arrived, clients.where("in_order"))
+        pending = splittable_join(arrived, clients.where("in_order"), [CLIENT])
         late = clients.where("NOT in_order")
         if late.isEmpty():
             ordering = scoring_order(arrived)
         else:
-            pending = materialize(union_all([pending, join_by_client(history.read(), late)]))
+            replayed = splittable_join(history.read(), late, [CLIENT])
+            pending = materialize(union_all([pending, replayed]))
             ordering = scoring_order(pending)
         keep = [*SESSION_ORDER, "sessions_before"]
         scores = score_sessions(pending, network, ordering, keep, last_only=True)

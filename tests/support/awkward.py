@@ -85,6 +85,7 @@ class AwkwardTables(random.Random):
             catalog.PREDICTIONS: [self.prediction(client) for client in CLIENTS[:5] + CLIENTS[7:]],
             catalog.MODEL_WEIGHTS: model_weights(),
         }
+        tables[catalog.STAGE_REPORTS] += tables[catalog.STAGE_REPORTS][::9]
         for spec, rows in tables.items():
             write_table(folder, spec, self.sample(rows, len(rows)))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartcast.names import CLIENT
-from cartcast.operators.frames import join_by_client
+from cartcast.operators.frames import splittable_join
 from cartcast.queries import features, hit_reports, ingestion, serving, shoppers
 from tests.support.shop import another_session
 
@@ -73,7 +73,7 @@ def test_best_sellers_are_cut_down_before_a_week_is_gathered(plan_of):
 def test_a_hot_client_is_split_even_between_two_aggregates(at_scale, capsys):
     ids = f"string(if(id % 2 = 0, 0, id % 500)) AS {CLIENT}"
     rows = at_scale.range(40_000, numPartitions=8).selectExpr(ids, "xxhash64(id) AS x")
-    joined = join_by_client(rows, rows.groupBy(CLIENT).agg(F.max("x").alias("top")))
+    joined = splittable_join(rows, rows.groupBy(CLIENT).agg(F.max("x").alias("top")), [CLIENT])
     tops = joined.groupBy(CLIENT).agg(F.expr("count_if(x = top) AS tops"))
     assert {row.tops for row in tops.collect()} == {1}
     tops.explain()
