@@ -1,26 +1,15 @@
-"""Checks on stored reports: their structure, their consistency, and what a new pull changes."""
-
-import json
-from collections.abc import Iterator
-from typing import Any
+"""Checks on reports: what is missing, what does not add up, and what a new pull would change."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
-from cartcast.functions.json_text import (
-    HEADER_TYPE,
-    header_names,
-    parse_json,
-    record_skeleton,
-    record_values,
-)
+from cartcast.functions.json_text import header_names, record_values
 from cartcast.names import CLIENT, DAY, MINUTE, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.frames import day_span, evaluate_once, fill_grid, union_all
 from cartcast.operators.pages import audit_pulls
 from cartcast.operators.routing import RECORD_KEY, address_entries, last_records, record_key
-from cartcast.runtime import materialize
 from cartcast.sources import catalog
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import JSON_REPORT_TYPES, REPORT_TYPES
@@ -28,86 +17,6 @@ from cartcast.sources.report_types import JSON_REPORT_TYPES, REPORT_TYPES
 REVENUE_TOLERANCE = 0.01
 
 
-def json_structure(source: TableSource) -> DataFrame:
-    """Every path and kind of value in the JSON columns, with the number of rows that have it.
-
-    Headers repeat anyway, and emptying all string values leaves a handful of distinct records.
-    Spark counts these skeletons, and only they are walked in Python.
-    """
-    texts = union_all(
-        source.read(report.table)
-        .withColumn("json_data", record_skeleton("json_data"))
-        .unpivot([], list(catalog.JSON_COLUMNS), "column_name", "skeleton")
-        .withColumn("table_name", F.lit(report.table.name))
-        for report in JSON_REPORT_TYPES
-    )
-    paths = F.udf(_distinct_paths, "ARRAY<STRUCT<path: STRING, kind: STRING>>", useArrow=True)
-    return (
-        texts.groupBy("table_name", "column_name", "skeleton")
-        .count()
-        .select("table_name", "column_name", "count", F.inline(paths("skeleton")))
-        .groupBy("table_name", "column_name", "path", "kind")
-        .agg(F.sum("count").alias("records"))
-    )
-
-
-def _distinct_paths(text: str | None) -> list[tuple[str, str]]:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    if text is None:
-        return [("$", "missing")]
-    try:
-        value = json.loads(text, object_pairs_hook=tuple, parse_int=float, parse_constant=refuse)
-        return sorted(set(_paths(value, "$")))
-    except (ValueError, RecursionError):
-        return [("$", "invalid")]
-
-
-def _paths(value: Any, path: str) -> Iterator[tuple[str, str]]:
-    kinds = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-    yield path, kinds.get(type(value), "null")
-    if isinstance(value, tuple):
-        for key, member in value:
-            yield from _paths(member, f"{path}.{key}")
-    elif isinstance(value, list):
-        for element in value:
-            yield from _paths(element, f"{path}[]")
-
-
-def header_layouts(source: TableSource) -> DataFrame:
-    """Every order of fields that each JSON report uses, when, and whether it is the usual one."""
-    span = (
-        F.sum("records").alias("records"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
-    headers = union_all(
-        source.read(report.table).selectExpr(
-            f"'{report.table.name}' AS table_name",
-            "json_meta",
-            "1 AS records",
-            f"{DAY} AS first_day",
-            f"{DAY} AS last_day",
-        )
-        for report in JSON_REPORT_TYPES
-    )
-    distinct_texts = headers.groupBy("table_name", "json_meta").agg(*span)
-    layouts = materialize(
-        evaluate_once(distinct_texts, header=parse_json("json_meta", HEADER_TYPE))
-        .groupBy(
-            "table_name",
-            F.concat_ws(",", "header.dimensions").alias("dimension_names"),
-            F.concat_ws(",", "header.metrics").alias("metric_names"),
-        )
-        .agg(*span)
-    )
-    standing = F.expr("struct(-records AS rarity, dimension_names, metric_names)")
-    usual = layouts.groupBy("table_name").agg(F.min(standing).alias("usual"))
-    marked = layouts.join(usual, "table_name").withColumn("is_usual", standing == F.col("usual"))
-    return marked.drop("usual")
-
-
 def restatements(pages: DataFrame, source: TableSource) -> DataFrame:
     """The fields of stored records that ingesting these pages would give another text."""
     json_pages = pages.where(F.col("report_type").isin([r.name for r in JSON_REPORT_TYPES]))

@@ -44,7 +44,7 @@ OPTIONS = {
     "refit_bounds": FLAG | {"help": "refit the scaling bounds as well"},
     "client": {"help": "a client id"},
     "every": {"help": "keep running with this interval, such as '1 minute'"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see list-queries"},
     "output": {"help": "a new folder to write the result to, instead of showing its first rows"},
 }
 # The options that name a folder, and what each is opened as.
@@ -198,6 +198,13 @@ def stream_scores(warehouse: Warehouse, inputs: InputFolder, every: str | None =
     wait_for(score_streams.start_client_scores(warehouse, sessions, users, network, every))
 
 
+@command
+def list_queries() -> None:
+    """Show the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name:28} {function.__doc__.splitlines()[0]}")
+
+
 @command
 def query(name: str, inputs: InputFolder, output: str | None = None) -> None:
     """Run a ready-made query on a folder of tables."""
@@ -225,6 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     function, master = COMMANDS[options.pop("command")], options.pop("master")
-    spark = spark or build_session(master)
-    opened = {name: FOLDERS[name](spark, options[name]) for name in options.keys() & FOLDERS}
-    function(**options | opened)
+    for name in options.keys() & FOLDERS:
+        spark = spark or build_session(master)
+        options[name] = FOLDERS[name](spark, options[name])
+    function(**options)

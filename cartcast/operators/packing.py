@@ -11,9 +11,9 @@ from cartcast.names import CLIENT, MINUTE, SESSION_KEY
 from cartcast.operators import completeness, vectors
 from cartcast.operators.completeness import Features
 from cartcast.operators.frames import evaluate_once
-from cartcast.operators.ordering import Ordering
+from cartcast.operators.ordering import Ordering, position
 from cartcast.operators.vectors import BOUNDS, HIT_WIDTH
-from cartcast.runtime import materialize
+from cartcast.runtime import for_each, materialize
 from cartcast.sources.catalog import INFERENCE_DATA
 
 # A longer history is stored as several rows, so that no row and no task grows with a client.
@@ -37,8 +37,9 @@ class ModelInputs:
         ``session_hits`` has one row per session with hits, and holds them as a list or encoded.
         """
         labelled = completeness.labelled_sessions(features)
-        sessions = materialize(session_inputs(labelled, session_hits, bounds))
-        sales = vectors.client_sales(features.profiles, sessions)
+        parts = (session_inputs(labelled, session_hits, bounds), features.profiles)
+        sessions, profiles = for_each(features.source.spark, parts, materialize)
+        sales = vectors.client_sales(profiles, sessions)
         return cls(vectors.user_vectors(sales, bounds=bounds), sessions)
 
     @classmethod
@@ -80,7 +81,7 @@ def pack_histories(inputs: ModelInputs, ordering: Ordering) -> DataFrame:
     """
     lists = ("session_features", "stage_vector", "hits")
     sessions = inputs.sessions.selectExpr(*SESSION_KEY, *lists)
-    numbered = ordering.number(sessions, "position")
+    numbered = ordering.annotate(sessions, position=position())
     first_position = F.expr(f"position - (position - 1) % {SESSIONS_PER_ROW}")
     session = F.struct("position", *lists)
     return (

@@ -170,9 +170,9 @@ def with_previous_session(vectors: DataFrame, ordering: Ordering, *carried: str)
     ``previous_<column>``.
     """
     predecessor = previous(f"struct({', '.join(('stage_vector', 'session_features', *carried))})")
-    return ordering.annotate(vectors, number=position(), before=predecessor).selectExpr(
+    return ordering.annotate(vectors, session_position=position(), before=predecessor).selectExpr(
         *vectors.columns,
-        "int(number) AS session_position",
+        "session_position",
         *(f"before.{column} AS previous_{column}" for column in carried),
         f"nvl(before.stage_vector, array_repeat(0D, {STAGE_WIDTH})) AS previous_stage",
         f"nvl(before.session_features, array_repeat(0D, {SESSION_WIDTH})) AS previous_features",

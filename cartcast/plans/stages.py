@@ -34,6 +34,8 @@ RECORD_QUARANTINE = keyed(
     typed("STRING", "reason", "field_name") | catalog.JSON_COLUMNS,
 )
 
+_SUCCESS_MARK_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class RejectedRecordsError(ValueError):
     """Strict parsing met records that it cannot use. They are in the record quarantine."""
@@ -73,7 +75,8 @@ class RunFolders:
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Write a folder unless it is finished, and read it. A half-written one is begun again."""
         if not self.is_finished(spec):
-            rows.selectExpr(*spec.columns).write.parquet(self._folders[spec].path, mode="overwrite")
+            writer = rows.selectExpr(*spec.columns).write.option(_SUCCESS_MARK_SETTING, True)
+            writer.parquet(self._folders[spec].path, mode="overwrite")
         return self.read(spec)
 
     def read(self, spec: TableSpec) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartcast.functions.stages import PURCHASE
 from cartcast.names import CLIENT, DAY, MINUTE, SESSION, SESSION_KEY
 from cartcast.operators import parsing
-from cartcast.operators.frames import union_all
+from cartcast.operators.frames import day_span, union_all
+from cartcast.operators.routing import RECORD_KEY, record_key
 from cartcast.plans.stages import RECORD_QUARANTINE, RunFolders
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import REPORT_TYPES, ReportType
@@ -46,18 +47,22 @@ def stored_days(tables: TableSource) -> DataFrame:
 def ingested_days(before: TableSource, entries: DataFrame, after: TableSource) -> DataFrame:
     """Per report and day, the keys that an ingestion inserted, replaced and left alone.
 
-    An upsert removes no key, so the three follow from row counts and no keys have to be matched.
+    Keys are matched only on the ingested days; on all others it is enough to count rows.
     """
+    days = day_span(entries)
+    earlier = union_all(before.read(r.table, days).selectExpr(*record_key(r)) for r in REPORT_TYPES)
+    incoming = entries.where("reason IS NULL").selectExpr(*RECORD_KEY)
+    matched = incoming.join(earlier, list(RECORD_KEY), "left_semi")
     rows = union_all([
-        entries.where("reason IS NULL").selectExpr("report_type", DAY, "1 AS incoming"),
-        union_all(_of_report(r, before.read(r.table), "1 AS earlier") for r in REPORT_TYPES),
-        union_all(_of_report(r, after.read(r.table), CLIENT, "1 AS stored") for r in REPORT_TYPES),
+        incoming.selectExpr("report_type", DAY, "1 AS incoming"),
+        matched.selectExpr("report_type", DAY, "1 AS matched"),
+        union_all(_of_report(r, after.read(r.table), CLIENT) for r in REPORT_TYPES),
     ])
     return rows.groupBy("report_type", DAY).agg(
-        F.expr("count(stored) - count(earlier) AS inserted"),
-        F.expr("count(earlier) + count(incoming) - count(stored) AS replaced"),
-        F.expr("count(stored) - count(incoming) AS untouched"),
-        F.count_distinct(CLIENT).alias("clients"),
+        F.expr("count(incoming) - count(matched) AS inserted"),
+        F.expr("count(matched) AS replaced"),
+        F.expr(f"count({CLIENT}) - count(incoming) AS untouched"),
+        F.expr(f"count(DISTINCT {CLIENT}) AS clients"),
     )
 
 

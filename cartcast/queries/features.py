@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.analysis import report_quality
+from cartcast.analysis import json_shapes, report_quality
 from cartcast.days import DayRange
 from cartcast.names import MINUTE, SESSION, SESSION_KEY
 from cartcast.operators import completeness, parsing, vectors
@@ -57,12 +57,17 @@ def rejected_report_records(
 
 def infer_record_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and kind of value that occurs in the stored JSON, and in how many rows."""
-    return report_quality.json_structure(InputFolder(spark, data_dir))
+    return json_shapes.value_paths(InputFolder(spark, data_dir))
+
+
+def check_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Spark type that fits each stored JSON column, and whether it is the declared one."""
+    return json_shapes.inferred_types(InputFolder(spark, data_dir))
 
 
 def report_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order of fields that the stored reports use, and on which days."""
-    return report_quality.header_layouts(InputFolder(spark, data_dir))
+    return json_shapes.header_layouts(InputFolder(spark, data_dir))
 
 
 def reconcile_user_revenue(
@@ -163,4 +168,10 @@ def previous_session_inputs(
     sessions = vectors.session_vectors(completeness.complete_sessions(features))
     ordering = vectors.history_order(features.window_indexes)
     shifted = vectors.with_previous_session(sessions, ordering, SESSION)
-    return shifted.drop("session_features", "stage_vector")
+    return shifted.selectExpr(
+        *SESSION_KEY,
+        "int(session_position) AS session_position",
+        "previous_session_id",
+        "previous_stage",
+        "previous_features",
+    )

@@ -1,4 +1,4 @@
-WITH stored (report_type, client_id, day_of_data_capture, session_id, detail) AS (
+WITH stored_rows (report_type, client_id, day_of_data_capture, session_id, detail) AS (
     SELECT 'users', client_id, day_of_data_capture, '', '' FROM user_reports
     UNION ALL
     SELECT 'users_mobile_brand', client_id, day_of_data_capture, '', '' FROM brand_reports
@@ -14,6 +14,14 @@ WITH stored (report_type, client_id, day_of_data_capture, session_id, detail) AS
     FROM product_reports
     UNION ALL
     SELECT 'session_index', client_id, day_of_data_capture, session_id, '' FROM session_indexes
+), stored AS (
+    -- Should a table repeat a row, a day that is rewritten keeps it only once.
+    SELECT *
+    FROM stored_rows
+    QUALIFY (report_type, day_of_data_capture)
+                NOT IN (SELECT (report_type, day_of_data_capture) FROM route_report_records)
+        OR row_number() OVER (
+            PARTITION BY report_type, client_id, day_of_data_capture, session_id, detail) = 1
 )
 SELECT report_type, day_of_data_capture,
        count(*) FILTER (stored.detail IS NULL) AS inserted,

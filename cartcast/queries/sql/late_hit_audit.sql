@@ -8,7 +8,7 @@ SELECT day_of_data_capture,
        count(*) FILTER (late) AS late_hits,
        count(DISTINCT (client_id, session_id)) FILTER (missed) AS missed_sessions,
        count(DISTINCT (client_id, session_id)) FILTER (late AND NOT missed) AS partial_sessions,
-       sum(if(late, revenue, 0)) AS late_revenue,
+       sum(if(late, cents, 0)) / 100 AS late_revenue,
        max(received_at) AS last_arrival
 FROM marked
 GROUP BY ALL

@@ -10,7 +10,7 @@ SELECT client_id, day_of_data_capture, session_id, date_hour_minute, name AS pro
        count(*) FILTER (shop_action = 'checkout') AS product_checkouts,
        coalesce(sum(quantity) FILTER (shop_action = 'add'), 0)::BIGINT AS quantity_added_to_cart,
        coalesce(sum(quantity) FILTER (shop_action = 'purchase'), 0)::BIGINT AS item_quantity,
-       coalesce(sum(quantity::DOUBLE * price_cents / 100) FILTER (shop_action = 'purchase'), 0)
+       coalesce(sum(quantity::HUGEINT * price_cents) FILTER (shop_action = 'purchase'), 0) / 100
            AS item_revenue,
        coalesce(100 * product_adds_to_cart / nullif(product_detail_views, 0), 0)
            AS cart_to_detail_rate

@@ -3,7 +3,7 @@ SELECT client_id, day_of_data_capture,
        coalesce(browser, '(not set)') AS browser,
        coalesce(city, '(not set)') AS city,
        coalesce(country, '(not set)') AS country,
-       sum(revenue) AS revenue_per_user,
+       sum(cents) / 100 AS revenue_per_user,
        count(*) FILTER (is_purchase) AS transactions_per_user,
        count(DISTINCT session_id) AS sessions
 FROM reportable_hits

@@ -8,7 +8,7 @@ SELECT *,
        hit_type IS NOT DISTINCT FROM 'pageview' AS is_pageview,
        shop_action IS NOT DISTINCT FROM 'purchase' AS is_purchase,
        if(is_purchase,
-          coalesce(list_sum([p.quantity::DOUBLE * p.price_cents / 100 FOR p IN products]), 0),
-          0) AS revenue
+          coalesce(list_sum([p.quantity::HUGEINT * p.price_cents FOR p IN products]), 0),
+          0) AS cents
 FROM distinct_hits
 WHERE regexp_matches(client_id, '^GA[1-9]') AND session_tag IS NOT NULL

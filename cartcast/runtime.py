@@ -26,9 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.explainMode": "simple",
 }
-# Hadoop starts a process for each file that it makes on a local disk; these make fewer files.
+# On a local disk Hadoop starts a process for each file that a stream makes or renames.
 SINGLE_MACHINE_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"

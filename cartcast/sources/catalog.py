@@ -161,7 +161,7 @@ FILTERED_STAGES = keyed(
 )
 INFERENCE_DATA = keyed(
     "inference_data",
-    CLIENT_COLUMN | {"first_position": "INT"},
+    CLIENT_COLUMN | {"first_position": "BIGINT"},
     {
         "user_features": "ARRAY<DOUBLE>",
         "sessions_features": "ARRAY<ARRAY<DOUBLE>>",

@@ -3,6 +3,7 @@
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.days import ALL_DAYS, DayRange
 from cartcast.names import DAY
@@ -76,12 +77,16 @@ class LandingFolder:
         return landing
 
     def add(self, pages: DataFrame) -> None:
-        writer = pages.write.mode("append").partitionBy(DAY)
+        writer = pages.withColumn("day", F.col(DAY)).write.mode("append").partitionBy("day")
         writer.json(self._path, timestampFormat=self.TIME_FORMAT)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(REPORT_PAGES.schema).json(self._path, mode="FAILFAST")
+        """All pages. The capture day is taken from the folder, so a filter on it skips folders."""
+        reader = self._spark.read.schema(f"{REPORT_PAGES.schema}, day DATE")
+        return reader.json(self._path, mode="FAILFAST").withColumn(DAY, F.col("day")).drop("day")
 
     def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        reader = self._spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.schema(REPORT_PAGES.schema).json(self._path, mode="FAILFAST")
+        """Pages as they land. Folder names are ignored, so it may start before the first day's."""
+        reader = self._spark.readStream.schema(REPORT_PAGES.schema)
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.json(self._path, mode="FAILFAST", recursiveFileLookup=True)

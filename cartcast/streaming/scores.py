@@ -1,5 +1,7 @@
 """Keeping predictions current as completed sessions arrive."""
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from cartcast.operators.recurrence import START
 from cartcast.runtime import materialize
 from cartcast.sources import catalog
 from cartcast.sources.catalog import keyed, typed
+from cartcast.sources.files import VersionedNote
 from cartcast.sources.warehouse import Warehouse
 from cartcast.streaming.runner import start_stream
 
@@ -52,6 +55,7 @@ def start_client_scores(
     belongs earlier has its history read back and scored again.
     """
     name = LIVE_PREDICTIONS.name
+    _require_same_network(warehouse, network)
     history, predictions = warehouse.table(SESSION_HISTORY), warehouse.table(LIVE_PREDICTIONS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -82,6 +86,16 @@ def start_client_scores(
     return [start_stream(sessions, warehouse, name, on_batch, every)]
 
 
+def _require_same_network(warehouse: Warehouse, network: Network) -> None:
+    """Stored encodings and states mean nothing to any network but the one that made them."""
+    checksum = zlib.crc32(network.weights.tobytes())
+    note = VersionedNote(warehouse.folder / "streams" / "network", checksum=None).refresh()
+    if note["checksum"] is None:
+        note.publish(checksum=checksum)
+    elif note["checksum"] != checksum:
+        raise ValueError("This stream was begun with other weights; give it a new warehouse")
+
+
 def _starting_points(clients: DataFrame, stored: DataFrame) -> DataFrame:
     """Whether each client's new sessions all follow its stored prediction, and where that ended."""
     last = f"struct(last_session_id AS {SESSION}, last_day AS {DAY})"

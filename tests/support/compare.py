@@ -28,7 +28,7 @@ def assert_same_rows(
     )
     for found_row, wanted_row in zip(found, wanted, strict=False):
         if not _is_close(found_row, wanted_row, tolerance):
-            assert found_row == wanted_row
+            assert found_row == wanted_row, f"found {found_row}, but expected {wanted_row}"
     assert len(found) == len(wanted)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from cartcast import cli
 from cartcast.names import CLIENT
+from cartcast.queries.registry import all_queries
 from cartcast.sources import catalog
 from tests.support.awkward import HOT_CLIENT
 from tests.support.compare import assert_same_rows, values_of
@@ -48,3 +49,10 @@ def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit):
         cli.main([name, "--help"])
     assert cli.COMMANDS[name].__doc__.split()[0] in capsys.readouterr().out
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    cli.main(["list-queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(all_queries())
+    assert all(line.endswith(".") for line in lines)

@@ -1,13 +1,16 @@
 """Properties of physical plans that results cannot show, but that decide how a query scales."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.names import CLIENT
+from cartcast.names import CLIENT, DAY
 from cartcast.operators.frames import splittable_join
 from cartcast.queries import features, hit_reports, ingestion, serving, shoppers
+from cartcast.sources.catalog import REPORT_PAGES
+from cartcast.sources.inputs import LandingFolder
 from tests.support.shop import another_session
 
 
@@ -78,3 +81,9 @@ def test_a_hot_client_is_split_even_between_two_aggregates(at_scale, capsys):
     assert {row.tops for row in tops.collect()} == {1}
     tops.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_ingesting_a_day_opens_only_its_landing_folder(sample, capsys):
+    landing = LandingFolder.holding(sample.source.read(REPORT_PAGES))
+    landing.read().where(F.col(DAY).isin([date(2025, 5, 1)])).explain()
+    assert re.search(r"PartitionFilters: [^\]]*2025-05-01", capsys.readouterr().out)

@@ -25,7 +25,7 @@ from cartcast.queries.defaults import FEATURE_DAYS
 from cartcast.runtime import materialize
 from cartcast.sources import catalog
 from cartcast.sources.catalog import PREDICTION_REQUESTS, TRACKER_HITS, TableSpec
-from cartcast.sources.inputs import InputFolder
+from cartcast.sources.inputs import InputFolder, LandingFolder
 from cartcast.sources.report_types import REPORT_TABLES
 from cartcast.sources.warehouse import Warehouse
 from cartcast.streaming import reports, requests, scores
@@ -132,3 +132,22 @@ def test_late_and_repeated_sessions_correct_the_score(played, awkward):
     named = (r | {"sessions": r["session_position"], "last_session_id": r[SESSION]} for r in last)
     stored = played(scores.start_client_scores).read(scores.LIVE_PREDICTIONS)
     assert_same_rows(stored.select(*columns), pick(named, *columns))
+
+
+def test_stored_states_are_not_handed_to_another_network(played, source):
+    other = Network.load(source.read(catalog.MODEL_WEIGHTS)).changed({"fc1.bias": np.zeros(30)})
+    with pytest.raises(ValueError, match="other weights"):
+        scores.start_client_scores(played(scores.start_client_scores), None, None, other)
+
+
+def test_a_running_stream_picks_up_the_first_pages_that_land(warehouse, source, awkward, tmp_path):
+    (tmp_path / "landing").mkdir()
+    landing = LandingFolder(source.spark, str(tmp_path / "landing"))
+    [running] = reports.start_page_ingestion(warehouse, landing.stream(), every="1 second")
+    try:
+        landing.add(source.read(catalog.REPORT_PAGES))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    ledger = warehouse.read(reports.RECORD_LEDGER).drop("fetched_at")
+    assert_same_rows(ledger, awkward.expected("stream_ingest_pages"))
