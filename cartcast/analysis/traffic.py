@@ -17,7 +17,10 @@ PULL_DELAY_HOURS = 25
 SKETCH_BITS = 14
 
 CLIENT_SKETCHES = keyed(
-    "client_sketches", {"dimension": "STRING", "label": "STRING", DAY: "DATE"}, {"sketch": "BINARY"}
+    "client_sketches",
+    {"dimension": "STRING", "label": "STRING", DAY: "DATE"},
+    {"sketch": "BINARY"},
+    day=DAY,
 )
 
 

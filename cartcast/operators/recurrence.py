@@ -64,8 +64,8 @@ def scan(
     ``output``. The last row of a group also has the end ``state``, which is null in the others.
     """
     kept = list(dict.fromkeys([*ordering.partition, *keep]))
-    needed = dict.fromkeys([*kept, *recurrence.inputs, *{START}.intersection(rows.columns)])
-    arranged = ordering.arrange(rows).selectExpr(*needed)
+    needed = {*kept, *recurrence.inputs, START}
+    arranged = ordering.arrange(rows).drop(*(name for name in rows.columns if name not in needed))
     walk = partial(_walk, recurrence=recurrence, key=ordering.partition, kept=kept)
     if not ordering.has_hot_groups:
         return walk(arranged, last_only)

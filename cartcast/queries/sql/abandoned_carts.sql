@@ -6,7 +6,7 @@ WITH additions AS (
     GROUP BY client_id, product_name, last_added
     QUALIFY last_added = max(last_added) OVER (PARTITION BY client_id, product_name)
 )
-SELECT additions.*, nullif(transaction, 'NaN') AS transaction_probability
+SELECT additions.*, if(isnan(transaction), NULL, transaction) AS transaction_probability
 FROM additions LEFT JOIN stored_predictions USING (client_id)
 WHERE NOT EXISTS (
     SELECT 1 FROM parse_product_features AS sale

@@ -8,7 +8,7 @@ WITH brands AS (
 SELECT client_id, device_category, browser,
        coalesce(brand, '(not set)') AS mobile_device_branding,
        session_count, revenue_per_user, transactions_per_user
-FROM stream_user_totals
+FROM user_totals
 JOIN counts USING (client_id)
 LEFT JOIN brands USING (client_id)
 SEMI JOIN complete_sessions USING (client_id)

@@ -21,5 +21,5 @@ SELECT day_of_data_capture,
             ELSE 'kept' END AS outcome,
        count(*) AS sessions,
        count(DISTINCT client_id) AS clients
-FROM seen LEFT JOIN stream_user_totals USING (client_id)
+FROM seen LEFT JOIN user_totals USING (client_id)
 GROUP BY ALL

@@ -1 +1 @@
-SELECT * EXCLUDE (versions) FROM stream_ingest_pages
+SELECT * EXCLUDE (versions) FROM last_records

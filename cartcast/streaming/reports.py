@@ -11,7 +11,7 @@ from cartcast.functions.stages import stage_bit, stage_label
 from cartcast.names import CLIENT, DAY, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.completeness import stage_labels, user_totals
-from cartcast.operators.frames import distinct_days, union_all
+from cartcast.operators.frames import distinct_days, splittable_join, union_all
 from cartcast.operators.hit_log import HIT_ORDER, VISIT_KEY, HitLog, with_session_id
 from cartcast.operators.routing import ARRIVAL_ORDER, RECORD_KEY, storable_entries
 from cartcast.plans.ingestion import destinations
@@ -80,8 +80,8 @@ def start_page_ingestion(
 ) -> list[StreamingQuery]:
     """Upsert the records of landing pages into the report tables, and quarantine the rest.
 
-    The ledger keeps a page that lands late from replacing a newer record. It is a table, because
-    as stream state it would hold every key of every day in the executors for good.
+    The ledger keeps a page that lands late from replacing a newer record. Being a table and not
+    stream state, it costs a batch only the days that the batch touches.
     """
     name, ledger = "page_ingestion", warehouse.table(RECORD_LEDGER)
     origin = f"struct({', '.join(ARRIVAL_ORDER)}, attribute)"
@@ -90,7 +90,7 @@ def start_page_ingestion(
         known = ledger.read(distinct_days(batch)).selectExpr(
             *RECORD_KEY, f"{origin} AS stored", "versions AS stored_versions"
         )
-        entries = materialize(storable_entries(batch).join(known, list(RECORD_KEY), "left"))
+        entries = materialize(splittable_join(storable_entries(batch), known, RECORD_KEY, "left"))
         rows = destinations(entries.where(f"reason IS NOT NULL OR nvl({origin} > stored, true)"))
 
         def store(spec: TableSpec) -> None:

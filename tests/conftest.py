@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Executor, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,52 +64,62 @@ def warehouse(quick_spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def sample(spark: SparkSession) -> Iterator[Shop]:
-    shop = Shop(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-    yield shop
-    shop.close()
+def pool() -> Iterator[Executor]:
+    """Small queries spend their time planning on one thread, so several fit side by side."""
+    threads = ThreadPoolExecutor(4)
+    yield threads
+    threads.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
-def awkward(
-    strained_spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
-) -> Iterator[Shop]:
-    shop = Shop(strained_spark, tmp_path_factory.mktemp("awkward"))
-    AwkwardTables(1).write(shop.path)
-    yield shop
-    shop.close()
+def sample(spark: SparkSession, pool: Executor) -> Shop:
+    return Shop(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", pool)
 
 
 @pytest.fixture(scope="session")
-def source(quick_spark: SparkSession, awkward: Shop) -> InputFolder:
-    """The awkward tables, for the tests of jobs."""
-    return InputFolder(quick_spark, str(awkward.path))
+def awkward(strained_spark: SparkSession, pool: Executor, tmp_path_factory) -> Shop:
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables(1).write(folder)
+    return Shop(strained_spark, folder, pool)
 
 
 @pytest.fixture(scope="session")
-def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Shop]:
-    shop = Shop(spark, tmp_path_factory.mktemp("empty"))
+def empty(spark: SparkSession, pool: Executor, tmp_path_factory) -> Shop:
+    folder = tmp_path_factory.mktemp("empty")
     for spec in INPUT_TABLES:
-        write_table(shop.path, spec, model_weights() if spec is MODEL_WEIGHTS else [])
-    yield shop
-    shop.close()
+        write_table(folder, spec, model_weights() if spec is MODEL_WEIGHTS else [])
+    return Shop(spark, folder, pool)
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="session")
+def source(quick_spark: SparkSession, awkward: Shop) -> InputFolder:
+    """The awkward tables, for the tests of jobs."""
+    return InputFolder(quick_spark, str(awkward.path))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
 def shop(request: pytest.FixtureRequest) -> Shop:
-    """Each shop in turn, already working on all queries that the module's tests will ask for."""
-    chosen = request.getfixturevalue(request.param)
-    tests = (test for test in request.session.items if test.module is request.module)
-    calls = (test.callspec.params for test in tests if hasattr(test, "callspec"))
-    chosen.start(c["query"] for c in calls if "query" in c and c.get("shop") == request.param)
-    return chosen
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
 def result(shop: Shop, query: Query) -> pa.Table:
-    return shop.result(query)
+    return shop.start(query).result()
 
 
 @pytest.fixture
 def rows(result: pa.Table) -> list[Row]:
     return result.to_pylist()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request: pytest.FixtureRequest) -> None:
+    """Start all queries that the chosen tests will ask for, to run behind the other tests."""
+    for test in request.session.items:
+        if "result" in test.fixturenames:
+            chosen = test.callspec.params
+            request.getfixturevalue(chosen["shop"]).start(chosen["query"])
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda test: "result" in test.fixturenames)

@@ -15,10 +15,13 @@ class PowerCut(Exception):
 class FragileWarehouse(Warehouse):
     """Fails once for each table in ``fragile``: after a write to it, before the job hears of it."""
 
-    def __init__(self, warehouse: Warehouse, fragile: Iterable[TableSpec] = ()) -> None:
+    def __init__(
+        self, warehouse: Warehouse, fragile: Iterable[TableSpec] = (), spared_writes: int = 0
+    ) -> None:
         super().__init__(warehouse.spark, warehouse.folder.path)
         self.fragile = {spec.name for spec in fragile}
         self.written: list[str] = []
+        self._spared_writes = spared_writes
 
     def table(self, spec: TableSpec) -> Table:
         # Opening the table anew each time leaves the job nothing but the files, as after a restart.
@@ -31,7 +34,7 @@ class FragileWarehouse(Warehouse):
         def failing(*arguments: object) -> object:
             result = write(*arguments)
             self.written.append(name)
-            if name in self.fragile:
+            if name in self.fragile and self.written.count(name) > self._spared_writes:
                 self.fragile.remove(name)
                 raise PowerCut(f"power cut after writing {name}")
             return result

@@ -1,7 +1,7 @@
 """One folder of input tables, seen through Spark and through DuckDB."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Executor, Future
 from datetime import date
 from functools import cached_property
 from pathlib import Path
@@ -27,8 +27,6 @@ INPUT_TABLES = (
     catalog.PREDICTIONS,
     catalog.MODEL_WEIGHTS,
 )
-# Small queries spend their time planning on one thread, so several fit side by side.
-QUERIES_AT_ONCE = 5
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -46,11 +44,11 @@ def of(*queries: Query) -> pytest.MarkDecorator:
 
 
 class Shop:
-    def __init__(self, spark: SparkSession, path: Path) -> None:
+    def __init__(self, spark: SparkSession, path: Path, pool: Executor) -> None:
         self.spark = spark
         self.path = path
         self.source = InputFolder(spark, str(path))
-        self._pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+        self._pool = pool
         self._results: dict[Query, Future] = {}
 
     def connect(self, report_filter: str = "true") -> duckdb.DuckDBPyConnection:
@@ -83,17 +81,11 @@ class Shop:
     def scorer(self) -> PlainScorer:
         return PlainScorer(self.sql("FROM model_weights"), self.expected)
 
-    def start(self, queries: Iterable[Query]) -> None:
-        for query in queries:
-            if query not in self._results:
-                self._results[query] = self._pool.submit(self._run, query)
-
-    def result(self, query: Query) -> pa.Table:
-        self.start([query])
-        return self._results[query].result()
-
-    def close(self) -> None:
-        self._pool.shutdown(cancel_futures=True)
+    def start(self, query: Query) -> Future:
+        """The future result of a query, which runs only once."""
+        if query not in self._results:
+            self._results[query] = self._pool.submit(self._run, query)
+        return self._results[query]
 
     def _run(self, query: Query) -> pa.Table:
         return query(self.spark, str(self.path)).toArrow()

@@ -2,9 +2,9 @@
 
 import json
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
-import pytest
 
 from cartcast.days import ALL_DAYS, DayRange
 from cartcast.names import CLIENT, DAY, MINUTE, SESSION, SESSION_KEY
@@ -54,7 +54,10 @@ def test_a_stopped_ingestion_of_one_day_ends_with_exactly_its_records(warehouse,
 
     records = {(r["page_id"], r["row_position"]): r for r in awkward.expected("read_report_pages")}
     routed = by_key(r for r in awkward.expected("stream_ingest_pages") if r[DAY] == SALE_DAY)
-    before, after = by_key(all_reports(source)), all_reports(warehouse)
+    for other_days in (DayRange(last=date(2025, 4, 29)), DayRange(date(2025, 5, 1))):
+        assert_same_rows(all_reports(warehouse, other_days), all_reports(source, other_days))
+    day = DayRange(SALE_DAY, SALE_DAY)
+    before, after = by_key(all_reports(source, day)), all_reports(warehouse, day)
     assert len(after) == len(before | routed)
     for key, row in by_key(after).items():
         if key not in routed:
@@ -79,23 +82,14 @@ def test_a_stopped_ingestion_of_one_day_ends_with_exactly_its_records(warehouse,
 
 def test_a_reload_empties_the_tables_once_and_resumes_unfinished_days(warehouse, source, awkward):
     warehouse.copy_from(source, REPORT_TABLES)
-    pages, steps = source.read(catalog.REPORT_PAGES), []
-    ingest_pages = ingestion.ingest_pages
-
-    def fail_second_step(warehouse, pages, days):
-        steps.append(days)
-        if len(steps) == 2:
-            raise ConnectionError
-        ingest_pages(warehouse, pages, days)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ingestion, "ingest_pages", fail_second_step)
-        with pytest.raises(ConnectionError):
-            ingestion.load_history(warehouse, pages, FIRST_LOAD, days_per_step=3)
-        ingestion.load_history(warehouse, pages, FIRST_LOAD, days_per_step=3)
-
-    days = tuple(FIRST_LOAD.prediction_window)
-    assert steps == [days[:3], days[3:], days[3:]]
+    pages = source.read(catalog.REPORT_PAGES)
+    fragile = FragileWarehouse(warehouse, [catalog.HIT_REPORTS], spared_writes=1)
+    load = partial(ingestion.load_history, fragile, pages, FIRST_LOAD, days_per_step=3)
+
+    assert run_until_done(load) == 1
+
+    assert fragile.written.count("hit_reports") == 3, "only the second of two steps is repeated"
+    days = FIRST_LOAD.prediction_window
     expected = (row for row in awkward.expected("route_report_records") if row[DAY] in days)
     assert_same_rows(pick(all_reports(warehouse), *RECORD_KEY), pick(expected, *RECORD_KEY))
     assert stored_schedule(warehouse, FIRST_LOAD.run_day) == FIRST_LOAD

@@ -16,6 +16,7 @@ from cartcast.plans.progress import Progress
 from cartcast.queries.defaults import FEATURE_DAYS, LAST_WEEK, NIGHT
 from cartcast.sources import catalog
 from cartcast.sources.catalog import MODEL_WEIGHTS, PREDICTION_STATISTICS, PREDICTIONS
+from cartcast.sources.inputs import InputFolder
 from cartcast.sources.settings import store_intervals
 from tests.support.brute_force import pick
 from tests.support.compare import assert_same_rows, values_of
@@ -78,14 +79,14 @@ def test_stages_follow_the_stored_interval_and_guard_their_folders(warehouse, so
         stages.filter_features(warehouse, source, TONIGHT, "once")
 
 
-def test_a_history_that_fills_several_rows_is_scored_whole(warehouse, source, awkward, monkeypatch):
-    monkeypatch.setattr(packing, "SESSIONS_PER_ROW", 3)
+def test_a_history_that_fills_several_rows_is_scored_whole(warehouse, sample):
+    source = InputFolder(warehouse.spark, str(sample.path))
     stages.prepare_scoring(warehouse, source, FEATURE_DAYS)
     packed = warehouse.read(catalog.INFERENCE_DATA)
-    assert not packed.where("first_position > 9").isEmpty()
-    assert_same_rows(packing.padded_histories(packed), awkward.expected("build_inference_data"))
+    assert not packed.where("first_position > 1").isEmpty()
+    assert_same_rows(packing.padded_histories(packed), sample.expected("build_inference_data"))
     scores = stages.score_visitors(warehouse, Network.load(source.read(MODEL_WEIGHTS)), [TONIGHT])
-    assert_same_rows(scores, awkward.scorer.predictions(TONIGHT))
+    assert_same_rows(scores, sample.scorer.predictions(TONIGHT))
 
 
 def test_catching_up_resumes_and_leaves_each_client_its_latest_day(warehouse, source, awkward):
