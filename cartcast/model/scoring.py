@@ -1,76 +1,70 @@
 """Running the stage network: one recurrence over each session's hits, one over a client's sessions.
 
-Every function takes several networks or builds on one that does. They all share one shuffle of
-the data, and their results lie side by side in one array.
+Several networks can run at once. They then share each shuffle of the data, and their results lie
+side by side in one array.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartcast.functions.scaling import Bounds
 from cartcast.model import lstm
 from cartcast.model.network import OUTCOME_WIDTH, Network
-from cartcast.names import CLIENT, SESSION_KEY, SESSION_ORDER, STAGES
+from cartcast.names import CLIENT, MINUTE, SESSION_KEY, SESSION_ORDER, STAGES
 from cartcast.operators import vectors
-from cartcast.operators.arrays import to_matrix, to_sequences, to_vectors
+from cartcast.operators.arrays import to_matrix, to_sequences
 from cartcast.operators.completeness import Features
 from cartcast.operators.ordering import Ordering
-from cartcast.operators.packing import ModelInputs
+from cartcast.operators.packing import PIECE, ModelInputs
 from cartcast.operators.recurrence import STEP_COST, Recurrence, scan
 from cartcast.operators.vectors import BOUNDS
 
-# Packed sessions are encoded in portions of about this many hits, which bounds a task's memory.
-HITS_PER_PORTION = 20_000
+# Encoding takes about 30 times the memory of the hits, so only this much is encoded at once.
+MAX_HIT_BYTES = 4 * 1024**2
 
 Readout = Callable[[Network, np.ndarray, np.ndarray], np.ndarray]
 
 
-def encode_hits(
-    features: Features, networks: Sequence[Network], bounds: Bounds = BOUNDS
-) -> DataFrame:
-    """Each session that has hits, with its ``hit_count`` and its ``encoding``."""
+def encode_pieces(pieces: DataFrame, networks: Sequence[Network], ordering: Ordering) -> DataFrame:
+    """One row per session, with the ``encoding`` of the ``hits`` in all of its pieces.
+
+    ``piece_count`` counts these. Other columns must be the same in all of them, and are kept.
+    """
 
     def advance(
         rows: pa.RecordBatch, lengths: np.ndarray, starts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        hits = to_matrix(rows["hit_features"])
+        hits, piece_lengths = to_sequences(rows["hits"])
+        session_lengths = np.add.reduceat(piece_lengths, np.cumsum(lengths) - lengths)
         outputs, ends = [], []
         for network, start in zip(networks, _per_network(starts, networks, 2), strict=True):
-            trace = lstm.run(network.layer("lstm1"), hits, lengths, start)
-            outputs.append(trace.outputs)
+            trace = lstm.run(network.layer("lstm1"), hits, session_lengths, start)
+            outputs.append(trace.outputs[np.cumsum(piece_lengths) - 1])
             ends.append(trace.end_states)
         return np.hstack(outputs), np.hstack(ends)
 
-    encoded = scan(
-        vectors.hit_vectors(features.product_hits, bounds),
-        vectors.hit_order(features, STEP_COST),
-        Recurrence(["hit_features"], _state_size(networks), advance),
-        last_only=True,
-    )
-    return encoded.selectExpr(*SESSION_KEY, "int(step) AS hit_count", "output AS encoding")
-
-
-def encode_packed(sessions: DataFrame, networks: Sequence[Network]) -> DataFrame:
-    """Replace each session's list of ``hits`` with its ``encoding``, without a shuffle."""
+    recurrence = Recurrence(["hits"], _state_size(networks), advance, MAX_HIT_BYTES)
+    kept = pieces.drop("hits", *ordering.order).columns
+    encoded = scan(pieces, ordering, recurrence, kept, last_only=True)
+    return encoded.selectExpr(*kept, "step AS piece_count", "output AS encoding")
 
-    def encode_portion(portion: pa.Array) -> np.ndarray:
-        hits, counts = to_sequences(portion)
-        last_hits = np.cumsum(counts) - 1
-        layers = (network.layer("lstm1") for network in networks)
-        return np.hstack([lstm.run(layer, hits, counts).outputs[last_hits] for layer in layers])
 
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def encode(hits: pa.Array) -> pa.Array:
-        portions = np.cumsum(hits.value_lengths()) // HITS_PER_PORTION
-        edges = [*np.unique(portions, return_index=True)[1], len(hits)]
-        return to_vectors(np.vstack([encode_portion(hits[a:b]) for a, b in pairwise(edges)]))
+def encode_hits(
+    features: Features, networks: Sequence[Network], bounds: Bounds = BOUNDS
+) -> DataFrame:
+    """Each session that has hits, with its ``hit_count`` and its ``encoding``.
 
-    return sessions.withColumn("encoding", encode("hits")).drop("hits")
+    Nothing has to be packed for this: every hit is a piece of its own.
+    """
+    hits = vectors.hit_vectors(features.product_hits, bounds)
+    ordering = vectors.hit_order(features.hit_keys, STEP_COST)
+    pieces = hits.selectExpr("* EXCEPT (hit_features)", "array(hit_features) AS hits")
+    encoded = encode_pieces(pieces, networks, replace(ordering, order=[MINUTE, "hits"]))
+    return encoded.withColumnRenamed("piece_count", "hit_count")
 
 
 def encoded_inputs(
@@ -80,6 +74,11 @@ def encoded_inputs(
     return ModelInputs.build(features, encode_hits(features, networks, bounds), bounds)
 
 
+def piece_order(pieces: DataFrame, session: Sequence[str] = SESSION_KEY) -> Ordering:
+    """The order of each session's pieces, with slices that suit the network."""
+    return Ordering.fit(pieces, session, [PIECE], STEP_COST)
+
+
 def scoring_order(
     sessions: DataFrame, group: Sequence[str] = (CLIENT,), order: Sequence[str] = SESSION_ORDER
 ) -> Ordering:

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.stages import stage_number
 from cartcast.model.network import HIDDEN_SIZE, Examples, Network, tensor_shapes
-from cartcast.model.scoring import encode_packed, run_networks, scoring_order
+from cartcast.model.scoring import encoded_inputs, run_networks, scoring_order
 from cartcast.names import CLIENT, STAGES
 from cartcast.operators.arrays import sum_over_partitions, to_matrix, to_sequences
+from cartcast.operators.completeness import Features
 from cartcast.operators.ordering import Ordering, following
-from cartcast.operators.packing import ModelInputs
+from cartcast.operators.packing import PIECE, ModelInputs
 from cartcast.operators.vectors import STAGE_WIDTH, history_order, with_previous_session
 from cartcast.runtime import materialize
 
@@ -40,7 +41,7 @@ class Design:
     Attributes:
         use_previous_stage: whether the previous session's stage is an input.
         lookahead: 0 predicts the stage of the session itself, n that of the nth session after it.
-        history_length: longer histories are trained on in consecutive pieces of this length.
+        history_length: longer histories are trained on in consecutive stretches of this length.
     """
 
     hidden_size: int = HIDDEN_SIZE
@@ -72,9 +73,9 @@ class Regimen:
 def train(
     inputs: ModelInputs, designs: Sequence[Design], regimen: Regimen = Regimen()
 ) -> list[Network]:
-    """Train a fresh network for each design. All of them share every pass over the data."""
-    piece_length = max(design.history_length for design in designs)
-    shards, shard_count = _deal_out(inputs, designs, piece_length)
+    """Train a fresh network for each design on ``ModelInputs.in_pieces``, in shared passes."""
+    stretch_length = max(design.history_length for design in designs)
+    shards, shard_count = _deal_out(inputs, designs, stretch_length)
     counts = _stage_counts(shards)
     networks = [_fresh_network(design, counts, regimen.seed) for design in designs]
     if not counts.sum():
@@ -90,7 +91,7 @@ def train(
             _Learner(network, design, rate)
             for network, design in zip(networks, designs, strict=True)
         ]
-        learn = partial(_train_shard, learners, piece_length, batch_sessions, repeats)
+        learn = partial(_train_shard, learners, stretch_length, batch_sessions, repeats)
         averaged = sum_over_partitions(shards, learn, ends[-1]) / counts.sum()
         networks = [
             Network(weights, design.hidden_size)
@@ -101,7 +102,7 @@ def train(
 
 def compare_designs(
     training: ModelInputs,
-    test: ModelInputs,
+    test: Features,
     designs: Sequence[Design],
     regimen: Regimen = Regimen(),
 ) -> DataFrame:
@@ -111,10 +112,10 @@ def compare_designs(
     different lookaheads solve different tasks, so ``loss_rank`` compares within a lookahead.
     """
     networks = train(training, designs, regimen)
-    ordering = scoring_order(test.sessions)
-    sessions = _with_targets(test.joined(), ordering, designs)
+    ordering = scoring_order(test.window_indexes)
+    sessions = _with_targets(encoded_inputs(test, networks).joined(), ordering, designs)
     targets = sorted({_target(design.lookahead) for design in designs})
-    scored = run_networks(encode_packed(sessions, networks), networks, ordering, keep=targets)
+    scored = run_networks(sessions, networks, ordering, keep=targets)
 
     width = len(STAGES)
     trials = (
@@ -161,22 +162,27 @@ def _with_targets(sessions: DataFrame, ordering: Ordering, designs: Sequence[Des
 
 
 def _deal_out(
-    inputs: ModelInputs, designs: Sequence[Design], piece_length: int
+    inputs: ModelInputs, designs: Sequence[Design], stretch_length: int
 ) -> tuple[DataFrame, int]:
-    """Cut histories into pieces and deal these to the shards, a hot client's like any other."""
+    """Cut histories into stretches and deal these to the shards, a hot client's like any other.
+
+    The rare session with several pieces is learned from piece by piece. Its later pieces are
+    shown no previous outcome, which would be the very answer.
+    """
     session_count = inputs.sessions.count()
     cores = inputs.sessions.sparkSession.sparkContext.defaultParallelism
     shard_count = max(
         min(cores, session_count // MIN_SHARD_SESSIONS), session_count // MAX_SHARD_SESSIONS, 2
     )
-    ordering = history_order(inputs.sessions)
+    ordering = history_order(inputs.sessions).then_by(PIECE)
     sessions = with_previous_session(_with_targets(inputs.joined(), ordering, designs), ordering)
-    piece = F.expr(f"xxhash64({CLIENT}, (session_position - 1) DIV {piece_length})")
+    stretch = F.expr(f"xxhash64({CLIENT}, (session_position - 1) DIV {stretch_length})")
     targets = {_target(0), *(_target(design.lookahead) for design in designs)}
+    outcome = f"transform(previous_stage || previous_features, x -> if({PIECE} = 0, x, 0D))"
     shards = (
-        sessions.repartition(shard_count, piece)
-        .sortWithinPartitions(piece, "session_position")
-        .withColumn("previous_outcome", F.concat("previous_stage", "previous_features"))
+        sessions.repartition(shard_count, stretch)
+        .sortWithinPartitions(stretch, "session_position")
+        .withColumn("previous_outcome", F.expr(outcome))
         .select("session_position", "hits", "previous_outcome", "user_features", *sorted(targets))
     )
     return materialize(shards), shard_count
@@ -218,10 +224,10 @@ class _Learner:
         self._trainable = _trainable(design)
         self._steps, self._mean, self._square = 0, 0.0, 0.0
 
-    def learn(self, rows: pa.RecordBatch, piece_length: int) -> None:
+    def learn(self, rows: pa.RecordBatch, stretch_length: int) -> None:
         design = self.design
-        place_in_piece = (rows["session_position"].to_numpy() - 1) % piece_length
-        later_starts = np.flatnonzero(place_in_piece[1:] % design.history_length == 0) + 1
+        place_in_stretch = (rows["session_position"].to_numpy() - 1) % stretch_length
+        later_starts = np.flatnonzero(place_in_stretch[1:] % design.history_length == 0) + 1
         stages = rows[_target(design.lookahead)].fill_null(-1).to_numpy()[:, None]
         examples = Examples(
             np.diff(later_starts, prepend=0, append=len(rows)),
@@ -243,7 +249,7 @@ class _Learner:
 
 def _train_shard(
     learners: list[_Learner],
-    piece_length: int,
+    stretch_length: int,
     batch_sessions: int,
     repeats: int,
     batches: Iterator[pa.RecordBatch],
@@ -255,5 +261,5 @@ def _train_shard(
         edges = np.linspace(0, len(rows), math.ceil(len(rows) / batch_sessions) + 1, dtype=int)
         for start, end in list(pairwise(edges)) * repeats:
             for learner in learners:
-                learner.learn(rows.slice(start, end - start), piece_length)
+                learner.learn(rows.slice(start, end - start), stretch_length)
     return np.concatenate([learner.network.weights for learner in learners]) * sessions

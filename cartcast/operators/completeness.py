@@ -57,6 +57,11 @@ class Features:
     def products(self) -> DataFrame:
         return self.of_entity(parsing.PRODUCTS)
 
+    @cached_property
+    def hit_keys(self) -> DataFrame:
+        """The keys of all hits, sound or not, which can be read without parsing."""
+        return self.source.read(catalog.HIT_REPORTS, self.days).drop(*catalog.JSON_COLUMNS)
+
     @cached_property
     def stages(self) -> DataFrame:
         return self.source.read(catalog.STAGE_REPORTS, self.days)

@@ -16,7 +16,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.runtime import cached, materialize
@@ -34,6 +34,10 @@ SLICE = "_slice"
 _GROUP_HASH = "_group_hash"
 
 
+def slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function that can be put together from the slices of a group, as SQL templates.
@@ -118,10 +122,10 @@ class Ordering:
 
         ``row_cost`` is the work per row compared with a window function; it shortens the slices.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_length = max(slice_rows(rows.sparkSession) // row_cost, 1)
         group_hash = f"xxhash64({', '.join(group)})"
         key = f"struct({group_hash} AS {_GROUP_HASH}, {', '.join(order)})"
-        sample, per_slice = _sample_keys(rows, key, max(slice_rows // row_cost, 1))
+        sample, per_slice = _sample_keys(rows, key, slice_length)
 
         cuts = []
         for _, members in groupby(sample, key=itemgetter(_GROUP_HASH)):
@@ -136,6 +140,10 @@ class Ordering:
         cuts_passed = _count_at_most(sorted_cuts, len(cuts), F.expr(key))
         return cls(group, order, F.when(F.expr(f"{group_hash} IN ({hot_hashes})"), cuts_passed))
 
+    def then_by(self, column: str) -> Self:
+        """The same cuts, with one more column to break the ties of the order."""
+        return replace(self, order=[*self.order, column])
+
     @property
     def has_hot_groups(self) -> bool:
         return self.slice_number is not None
@@ -199,14 +207,14 @@ class Ordering:
         )
 
 
-def _sample_keys(rows: DataFrame, key: str, slice_rows: int) -> tuple[list[dict], int]:
+def _sample_keys(rows: DataFrame, key: str, slice_length: int) -> tuple[list[dict], int]:
     """A sorted sample of keys, and how many of them stand for one slice.
 
     If there are more than ``MAX_SLICES`` slices, the sample is thinned out before it is collected,
     which makes the slices longer.
     """
-    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    sampled = rows.sample(per_slice / slice_rows, seed=0)
+    per_slice = min(SAMPLES_PER_SLICE, slice_length)
+    sampled = rows.sample(per_slice / slice_length, seed=0)
     if len(sampled.select().take(MIN_SLICES * per_slice)) < MIN_SLICES * per_slice:
         return [], per_slice
     with cached(sampled.selectExpr(f"{key} AS key")) as keys:

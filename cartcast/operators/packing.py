@@ -1,4 +1,9 @@
-"""Packing vectors into sequences: hits into sessions, and sessions into client histories."""
+"""Packing vectors into sequences: hits into sessions, and sessions into client histories.
+
+No list may grow with a session or a client. So a session's hits are packed in pieces, and a
+client's pieces in rows, both of limited length. Nearly all sessions are a single piece, and nearly
+all clients a single row.
+"""
 
 from dataclasses import dataclass, replace
 from typing import Self
@@ -7,22 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.scaling import Bounds
-from cartcast.names import CLIENT, MINUTE, SESSION_KEY
+from cartcast.names import CLIENT, SESSION_KEY
 from cartcast.operators import completeness, vectors
 from cartcast.operators.completeness import Features
 from cartcast.operators.frames import evaluate_once
-from cartcast.operators.ordering import Ordering, position
+from cartcast.operators.ordering import Ordering, position, slice_rows
 from cartcast.operators.vectors import BOUNDS, HIT_WIDTH
 from cartcast.runtime import for_each, materialize
 from cartcast.sources.catalog import INFERENCE_DATA
 
-# A longer history is stored as several rows, so that no row and no task grows with a client.
-SESSIONS_PER_ROW = 32
+# The column that numbers a session's pieces from 0.
+PIECE = "piece"
+# More than a day has minutes.
+HITS_PER_PIECE = 2_000
+PIECES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """All that the network reads: ``user_vectors`` per client and ``session_inputs`` per session.
+    """All that the network reads: ``user_vectors`` per client, and ``session_inputs``.
 
     Only sessions whose client has a user vector count.
     """
@@ -34,116 +42,120 @@ class ModelInputs:
     def build(cls, features: Features, session_hits: DataFrame, bounds: Bounds = BOUNDS) -> Self:
         """Go from features to model inputs, reading each table of features once.
 
-        ``session_hits`` has one row per session with hits, and holds them as a list or encoded.
+        ``session_hits`` holds the hits of each session, either encoded or as ``hit_pieces``.
         """
         labelled = completeness.labelled_sessions(features)
         parts = (session_inputs(labelled, session_hits, bounds), features.profiles)
         sessions, profiles = for_each(features.source.spark, parts, materialize)
-        sales = vectors.client_sales(profiles, sessions)
+        once_each = sessions.where(F.col(PIECE) == 0) if PIECE in sessions.columns else sessions
+        sales = vectors.client_sales(profiles, once_each)
         return cls(vectors.user_vectors(sales, bounds=bounds), sessions)
 
     @classmethod
-    def with_hit_lists(cls, features: Features, bounds: Bounds = BOUNDS) -> Self:
-        return cls.build(features, hit_sequences(features.product_hits, bounds), bounds)
+    def in_pieces(cls, features: Features, bounds: Bounds = BOUNDS) -> Self:
+        """Inputs that suit any network: each session comes with its hits, in one or more pieces."""
+        pieces = hit_pieces(features.product_hits, vectors.hit_order(features.hit_keys), bounds)
+        return cls.build(features, pieces, bounds)
 
     def of_clients(self, clients: DataFrame) -> Self:
         """The inputs of some clients. Their brand and browser rates remain those of all."""
         return replace(self, users=completeness.keep_clients(self.users, clients))
 
     def joined(self) -> DataFrame:
-        """One row per session, with its client's ``user_features``."""
+        """The rows of ``sessions``, each with its client's ``user_features``."""
         return self.sessions.join(self.users, CLIENT)
 
 
-def hit_sequences(hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
-    """One row per session with ``hits``, the list of its hit vectors in order.
-
-    The keys of the reports bound this list, however much traffic a session has: it ends with its
-    day, so it has at most 1,440 minutes, and each product of the shop adds at most one row.
-    """
-    in_order = F.expr(f"sort_array(collect_list(struct({MINUTE}, hit_features))).hit_features")
-    return vectors.hit_vectors(hits, bounds).groupBy(*SESSION_KEY).agg(in_order.alias("hits"))
+def hit_pieces(hits: DataFrame, ordering: Ordering, bounds: Bounds = BOUNDS) -> DataFrame:
+    """One row per session and piece, with ``hits``: its share of the hit vectors, in order."""
+    length = min(HITS_PER_PIECE, slice_rows(hits.sparkSession))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "hit_features")))
+    return (
+        ordering.annotate(vectors.hit_vectors(hits, bounds), position=position())
+        .groupBy(*SESSION_KEY, F.expr(f"int((position - 1) DIV {length}) AS {PIECE}"))
+        .agg(in_order["hit_features"].alias("hits"))
+    )
 
 
 def session_inputs(
     sessions: DataFrame, session_hits: DataFrame, bounds: Bounds = BOUNDS
 ) -> DataFrame:
-    """Each labelled session that has hits, with its label, its sales and all its vectors."""
+    """The ``session_hits`` of labelled sessions, with each session's label, sales and vectors."""
     kept = ("shopping_stage", "transactions", "transaction_revenue")
     described = vectors.session_vectors(sessions, *kept, bounds=bounds)
     return described.join(session_hits, list(SESSION_KEY))
 
 
 def pack_histories(inputs: ModelInputs, ordering: Ordering) -> DataFrame:
-    """The rows of the inference table: each client's sessions as aligned lists, without padding.
+    """The rows of the inference table: each client's pieces as aligned lists, without padding.
 
-    ``first_position`` is the position of a row's first session, so nearly always 1.
+    ``first_position`` is the position of a row's first piece in the history, so nearly always 1.
     """
-    lists = ("session_features", "stage_vector", "hits")
-    sessions = inputs.sessions.selectExpr(*SESSION_KEY, *lists)
-    numbered = ordering.annotate(sessions, position=position())
-    first_position = F.expr(f"position - (position - 1) % {SESSIONS_PER_ROW}")
-    session = F.struct("position", *lists)
-    return (
-        numbered.groupBy(CLIENT, first_position.alias("first_position"))
-        .agg(F.sort_array(F.collect_list(session)).alias("sessions"))
-        .join(inputs.users, CLIENT)
-        .selectExpr(
-            *INFERENCE_DATA.key,
-            "user_features",
-            "sessions.session_features AS sessions_features",
-            "sessions.hits AS hits_features",
-            "transform(sessions, session -> size(session.hits)) AS sessions_hits_count",
-            "sessions.stage_vector AS shopping_stages",
-        )
-    )
+    pieces = inputs.sessions.select(*SESSION_KEY, PIECE, "session_features", "stage_vector", "hits")
+    numbered = ordering.then_by(PIECE).annotate(pieces, position=position())
+    first_position = f"position - (position - 1) % {PIECES_PER_ROW} AS first_position"
+    rows = _aligned_lists(numbered.selectExpr("*", first_position), *INFERENCE_DATA.key)
+    return rows.join(inputs.users, CLIENT)
 
 
 def unpack_histories(packed: DataFrame) -> DataFrame:
-    """From rows of the inference table back to one row per session and ``stored_position``."""
-    lists = "arrays_zip(sessions_features, shopping_stages, hits_features)"
-    sessions = packed.selectExpr(
-        *INFERENCE_DATA.key, "user_features", f"posexplode({lists}) AS (place, session)"
+    """From the inference table back to pieces. Those of one session share their ``position``."""
+    lists = "arrays_zip(pieces, sessions_features, shopping_stages, hits_features)"
+    entries = packed.selectExpr(
+        *INFERENCE_DATA.key, "user_features", f"posexplode({lists}) AS (place, entry)"
     )
-    return sessions.selectExpr(
+    return entries.selectExpr(
         CLIENT,
-        "first_position + place AS stored_position",
+        "first_position + place - entry.pieces AS position",
+        f"entry.pieces AS {PIECE}",
         "user_features",
-        "session.sessions_features AS session_features",
-        "session.shopping_stages AS stage_vector",
-        "session.hits_features AS hits",
+        "entry.sessions_features AS session_features",
+        "entry.shopping_stages AS stage_vector",
+        "entry.hits_features AS hits",
     )
 
 
-def stored_positions(packed: DataFrame) -> DataFrame:
+def unpack_keys(packed: DataFrame) -> DataFrame:
     """The keys of ``unpack_histories`` alone, which spares reading the vectors."""
-    positions = "sequence(first_position, first_position + size(sessions_hits_count) - 1)"
-    return packed.selectExpr(CLIENT, f"explode({positions}) AS stored_position")
+    entries = packed.selectExpr(*INFERENCE_DATA.key, f"posexplode(pieces) AS (place, {PIECE})")
+    return entries.selectExpr(CLIENT, f"first_position + place - {PIECE} AS position", PIECE)
 
 
 def padded_histories(packed: DataFrame) -> DataFrame:
     """The inference table for tools that want one rectangular tensor per client.
 
-    A client's rows are joined into one, and each session is padded with zero hits to the length
+    Pieces and rows are joined up again, and each session is padded with zero hits to the length
     of the client's longest. Such a row is as large as the history; no job here depends on it.
     """
-    lists = ("sessions_features", "hits_features", "sessions_hits_count", "shopping_stages")
-    is_whole = F.expr(f"first_position = 1 AND size(sessions_hits_count) < {SESSIONS_PER_ROW}")
-    parts = F.sort_array(F.collect_list(F.struct("first_position", "user_features", *lists)))
-    rejoined = (
-        packed.where(~is_whole)
-        .groupBy(CLIENT)
-        .agg(parts.alias("parts"))
-        .selectExpr(
-            CLIENT,
-            "parts[0].user_features AS user_features",
-            *(f"flatten(parts.{name}) AS {name}" for name in lists),
-        )
+    is_whole = f"first_position = 1 AND size(pieces) < {PIECES_PER_ROW} AND array_max(pieces) = 0"
+    all_hits = f"flatten(sort_array(collect_list(struct({PIECE}, hits))).hits) AS hits"
+    sessions = (
+        unpack_histories(packed.where(f"NOT ({is_whole})"))
+        .groupBy(CLIENT, "position", "user_features", "session_features", "stage_vector")
+        .agg(F.expr(all_hits), F.min(PIECE).alias(PIECE))
     )
-    whole = packed.where(is_whole).drop("first_position").unionByName(rejoined)
+    rejoined = _aligned_lists(sessions, CLIENT, "user_features").drop("pieces")
+    whole = rejoined.unionByName(packed.where(is_whole).drop("first_position", "pieces"))
     padding = f"array_repeat(array_repeat(0D, {HIT_WIDTH}), longest - size(hits))"
     return (
         evaluate_once(whole, longest=F.array_max("sessions_hits_count"))
         .withColumn("hits_features", F.expr(f"transform(hits_features, hits -> hits || {padding})"))
         .drop("longest")
     )
+
+
+def _aligned_lists(pieces: DataFrame, *key: str) -> DataFrame:
+    """For each key, lists with one entry per piece, all in the order of ``position``."""
+    entry = F.struct("position", PIECE, "session_features", "stage_vector", "hits")
+    return (
+        pieces.groupBy(*key)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr(
+            *key,
+            "entries.session_features AS sessions_features",
+            "entries.hits AS hits_features",
+            "transform(entries, entry -> size(entry.hits)) AS sessions_hits_count",
+            "entries.stage_vector AS shopping_stages",
+            f"entries.{PIECE} AS pieces",
+        )
+    )

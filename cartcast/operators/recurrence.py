@@ -44,11 +44,13 @@ class Recurrence:
         state_size: how many numbers are carried from row to row.
         advance: takes rows that hold several groups end to end, the length of each and the state
             that each begins in. Returns an output vector per row and an end state per group.
+        max_bytes: how much ``advance`` is given at once, unless a single row is larger.
     """
 
     inputs: Sequence[str]
     state_size: int
     advance: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    max_bytes: int = 128 * 1024**2
 
 
 def scan(
@@ -126,7 +128,7 @@ def _walk(
 
     def walk_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_state, open_steps = None, 0
-        for rows, closes in _with_run_ends(batches, key):
+        for rows, closes in _with_run_ends(_portions(batches, recurrence.max_bytes), key):
             run = np.cumsum(closes) - closes
             lengths = np.bincount(run)
             first_rows = np.cumsum(lengths) - lengths
@@ -158,6 +160,14 @@ def _walk(
     return arranged.mapInArrow(walk_partition, schema)
 
 
+def _portions(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        if rows.nbytes > max_bytes and (half := len(rows) // 2):
+            yield from _portions([rows[:half], rows[half:]], max_bytes)
+        else:
+            yield rows
+
+
 def _with_run_ends(
     batches: Iterable[pa.RecordBatch], key: list[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

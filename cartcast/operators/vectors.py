@@ -1,7 +1,6 @@
 """Scaling and encoding users, sessions and hits into the vectors that the network takes."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from cartcast.functions.scaling import Bounds, flag, min_max, one_hot
 from cartcast.functions.stages import STAGE_LABELS
 from cartcast.names import CLIENT, MINUTE, SESSION_KEY, SESSION_ORDER, WITH_SEARCH, WITHOUT_SEARCH
-from cartcast.operators.completeness import Features
 from cartcast.operators.ordering import Ordering, position, previous
 from cartcast.runtime import materialize
-from cartcast.sources.catalog import HIT_MEASURES, HIT_REPORTS, PRODUCT_MEASURES, SESSION_MEASURES
+from cartcast.sources.catalog import HIT_MEASURES, PRODUCT_MEASURES, SESSION_MEASURES
 
 # The lowest and highest value of each input in the data that the network was trained on.
 BOUNDS: Bounds = {
@@ -148,14 +146,12 @@ def hit_vectors(hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
     return hits.select(*SESSION_KEY, MINUTE, vector.alias("hit_features"))
 
 
-def hit_order(features: Features, row_cost: int = 1) -> Ordering:
+def hit_order(hits: DataFrame, row_cost: int = 1) -> Ordering:
     """The order of a session's hit vectors: by minute, and within one by the vectors themselves.
 
-    Cuts fall between minutes, so they can be chosen from the report's keys without parsing it.
+    Cuts fall between minutes, so they can be chosen from any table with the keys of hits.
     """
-    minutes = features.source.read(HIT_REPORTS, features.days)
-    by_minute = Ordering.fit(minutes, SESSION_KEY, [MINUTE], row_cost)
-    return replace(by_minute, order=[MINUTE, "hit_features"])
+    return Ordering.fit(hits, SESSION_KEY, [MINUTE], row_cost).then_by("hit_features")
 
 
 def history_order(sessions: DataFrame) -> Ordering:

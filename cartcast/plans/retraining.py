@@ -26,7 +26,7 @@ def retrain(
     bounds = warehouse.read(SCALING_BOUNDS)
     if refit_bounds:
         bounds = materialize(exact_bounds(reports, days))
-    inputs = ModelInputs.with_hit_lists(Features.parsed(reports, days), bounds_from(bounds))
+    inputs = ModelInputs.in_pieces(Features.parsed(reports, days), bounds_from(bounds))
     if inputs.users.isEmpty():
         raise ValueError(f"There are no complete sessions from {days.first} to {days.last}")
     [network] = train(inputs, [Design()])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
 from cartcast.functions.stages import stage_name
+from cartcast.model import scoring
 from cartcast.model.network import Network
-from cartcast.model.scoring import encode_packed, score_clients, scoring_order
 from cartcast.names import CLIENT, DAY, STAGES
 from cartcast.operators import completeness, packing, parsing, serving, vectors
 from cartcast.operators.completeness import Features
@@ -159,9 +159,10 @@ def pack_features(warehouse: Warehouse, prediction_day: date, run_id: str) -> No
     folders = RunFolders(warehouse, prediction_day, run_id)
     users, sessions, hits, stages = map(folders.read, RunFolders.TABLES)
     labelled = sessions.drop("shopping_stage").join(stages, list(catalog.FILTERED_STAGES.key))
+    pieces = packing.hit_pieces(hits, vectors.hit_order(hits), bounds)
     inputs = ModelInputs(
         vectors.user_vectors(vectors.client_sales(users, sessions), bounds=bounds),
-        packing.session_inputs(labelled, packing.hit_sequences(hits, bounds), bounds),
+        packing.session_inputs(labelled, pieces, bounds),
     )
     packed = packing.pack_histories(inputs, vectors.history_order(sessions))
     warehouse.table(catalog.INFERENCE_DATA).overwrite(packed)
@@ -173,7 +174,7 @@ def prepare_scoring(warehouse: Warehouse, reports: TableSource, days: DayRange)
     features = Features.parsed(reports, days)
     inputs, ordering, _ = together(
         warehouse.spark,
-        lambda: ModelInputs.with_hit_lists(features, bounds),
+        lambda: ModelInputs.in_pieces(features, bounds),
         lambda: vectors.history_order(features.window_indexes),
         lambda: warehouse.table(catalog.USER_FEATURES).overwrite(features.users),
     )
@@ -190,9 +191,12 @@ def score_visitors(
     later day stays. Returns the scores, one row per day and client.
     """
     visits, histories = visits_on(warehouse, days), warehouse.read(catalog.INFERENCE_DATA)
-    sessions = packing.unpack_histories(completeness.keep_clients(histories, visits))
-    ordering = scoring_order(packing.stored_positions(histories), order=["stored_position"])
-    current = score_clients(encode_packed(sessions, [network]), network, ordering)
+    pieces = packing.unpack_histories(completeness.keep_clients(histories, visits))
+    keys = packing.unpack_keys(histories)
+    within_sessions = scoring.piece_order(keys, session=[CLIENT, "position"])
+    within_clients = scoring.scoring_order(keys, order=["position"])
+    sessions = scoring.encode_pieces(pieces, [network], within_sessions)
+    current = scoring.score_clients(sessions, network, within_clients)
     scores = materialize(visits.join(current, CLIENT))
 
     counts = serving.prediction_statistics(scores)

@@ -156,7 +156,7 @@ def hit_vectors(
     """The eight inputs of each hit of a complete session, numbered per session."""
     features = Features.parsed(InputFolder(spark, data_dir), days)
     hits = vectors.hit_vectors(completeness.of_complete_sessions(features.product_hits, features))
-    numbered = vectors.hit_order(features).number(hits, "hit_position")
+    numbered = vectors.hit_order(features.hit_keys).number(hits, "hit_position")
     return numbered.select(*SESSION_KEY, "hit_position", MINUTE, "hit_features")
 
 

@@ -16,7 +16,7 @@ from cartcast.operators import completeness, vectors
 from cartcast.operators.completeness import Features
 from cartcast.operators.packing import ModelInputs
 from cartcast.queries.defaults import FEATURE_DAYS, NIGHT
-from cartcast.runtime import for_each, materialize
+from cartcast.runtime import materialize
 from cartcast.sources.catalog import MODEL_WEIGHTS, PREDICTIONS, STAGE_REPORTS
 from cartcast.sources.inputs import InputFolder
 from cartcast.sources.warehouse import Warehouse
@@ -40,8 +40,8 @@ def train_stage_model(
     past, present = _both_windows(spark, data_dir, schedule)
     [network] = training.train(past, [Design()])
     Warehouse.scratch(spark).table(MODEL_WEIGHTS).overwrite(network.to_table(spark))
-    sessions = scoring.encode_packed(present.joined(), [network])
-    ordering = scoring.scoring_order(present.sessions)
+    sessions = scoring.encoded_inputs(present, [network]).joined()
+    ordering = scoring.scoring_order(present.window_indexes)
     scores = scoring.score_sessions(sessions, network, ordering, [*SESSION_KEY, "shopping_stage"])
     return scores.select(*SESSION_KEY, stage_name().alias("stage_name"), *STAGES)
 
@@ -103,8 +103,10 @@ def cluster_clients(
     return segmented
 
 
-def _both_windows(spark: SparkSession, data_dir: str, schedule: Schedule) -> list[ModelInputs]:
-    """The model inputs of the training window and of the prediction window."""
+def _both_windows(
+    spark: SparkSession, data_dir: str, schedule: Schedule
+) -> tuple[ModelInputs, Features]:
+    """The inputs of the training window, and the features of the prediction window."""
     source = InputFolder(spark, data_dir)
-    windows = [Features.parsed(source, days) for days in schedule.windows.values()]
-    return for_each(spark, windows, ModelInputs.with_hit_lists)
+    past = ModelInputs.in_pieces(Features.parsed(source, schedule.training_window))
+    return past, Features.parsed(source, schedule.prediction_window)

@@ -19,7 +19,7 @@ def encode_sessions(
     """What the network's first layer makes of the hits of each complete session."""
     features, network = _features_and_network(spark, data_dir, days)
     encoded = completeness.of_complete_sessions(scoring.encode_hits(features, [network]), features)
-    return encoded.withColumnRenamed("hit_count", "hits")
+    return encoded.selectExpr(*SESSION_KEY, "int(hit_count) AS hits", "encoding")
 
 
 def score_all_sessions(

@@ -64,7 +64,7 @@ def stream_client_scores(
     """Publish the window's completed sessions, and keep each client's prediction current."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     network = Network.load(source.read(catalog.MODEL_WEIGHTS))
-    inputs = ModelInputs.with_hit_lists(Features.parsed(source, days))
+    inputs = ModelInputs.in_pieces(Features.parsed(source, days))
     feed = InputFolder(spark, scratch_folder(spark))
     users, _ = together(
         spark,

@@ -168,6 +168,7 @@ INFERENCE_DATA = keyed(
         "hits_features": "ARRAY<ARRAY<ARRAY<DOUBLE>>>",
         "sessions_hits_count": "ARRAY<INT>",
         "shopping_stages": "ARRAY<ARRAY<DOUBLE>>",
+        "pieces": "ARRAY<INT>",
     },
 )
 WORK_TABLES = (

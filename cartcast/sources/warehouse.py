@@ -23,7 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.days import ALL_DAYS
-from cartcast.operators.frames import distinct_days, empty_frame, latest_by_key, union_all
+from cartcast.operators.frames import (
+    distinct_days,
+    empty_frame,
+    latest_by_key,
+    splittable_join,
+    union_all,
+)
 from cartcast.runtime import for_each, scratch_folder
 from cartcast.sources.catalog import TableSpec
 from cartcast.sources.files import Folder, VersionedNote
@@ -65,8 +71,9 @@ class Table:
         """
 
         def scan(writes: Writes) -> DataFrame:
-            rows = self._scan(writes)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            if matching is None:
+                return self._scan(writes)
+            return splittable_join(self._scan(writes), matching, matching.columns, "left_semi")
 
         wanted = self._on(self._current(), days)
         pending = {day: names for day, names in wanted.items() if len(names) > 1}

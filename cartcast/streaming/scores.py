@@ -1,15 +1,17 @@
 """Keeping predictions current as completed sessions arrive."""
 
 import zlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartcast.model import scoring
 from cartcast.model.network import Network
-from cartcast.model.scoring import encode_packed, score_sessions, scoring_order
 from cartcast.names import CLIENT, DAY, SESSION, SESSION_ORDER
-from cartcast.operators.frames import splittable_join, union_all
+from cartcast.operators.frames import splittable_join
+from cartcast.operators.packing import PIECE
 from cartcast.operators.recurrence import START
 from cartcast.runtime import materialize
 from cartcast.sources import catalog
@@ -18,19 +20,13 @@ from cartcast.sources.files import VersionedNote
 from cartcast.sources.warehouse import Warehouse
 from cartcast.streaming.runner import start_stream
 
-_VECTORS = typed("ARRAY<DOUBLE>", "session_features", "stage_vector")
-
-# What the stream reads.
+# What the stream reads: the sessions of ``ModelInputs.in_pieces``.
 COMPLETED_SESSIONS = keyed(
-    "completed_sessions", catalog.SESSION_COLUMNS, _VECTORS | {"hits": "ARRAY<ARRAY<DOUBLE>>"}
-)
-SESSION_HISTORY = keyed(
-    "live_session_history",
-    catalog.SESSION_COLUMNS,
-    _VECTORS | {"encoding": "ARRAY<DOUBLE>"},
-    day=DAY,
-    order=(CLIENT,),
+    "completed_sessions",
+    catalog.SESSION_COLUMNS | {PIECE: "INT"},
+    typed("ARRAY<DOUBLE>", "session_features", "stage_vector") | {"hits": "ARRAY<ARRAY<DOUBLE>>"},
 )
+SESSION_HISTORY = replace(COMPLETED_SESSIONS, name="live_session_history", day=DAY, order=(CLIENT,))
 LIVE_PREDICTIONS = keyed(
     "live_predictions",
     catalog.CLIENT_COLUMN,
@@ -59,35 +55,22 @@ def start_client_scores(
     history, predictions = warehouse.table(SESSION_HISTORY), warehouse.table(LIVE_PREDICTIONS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(encode_packed(batch.dropDuplicates(SESSION_HISTORY.key), [network]))
-        history.upsert_batch(arrived, name, batch_id)
-        firsts = arrived.groupBy(CLIENT).agg(F.min(F.struct(*SESSION_ORDER)).alias("first_new"))
+        pending = materialize(batch.dropDuplicates(SESSION_HISTORY.key))
+        history.upsert_batch(pending, name, batch_id)
+        firsts = pending.groupBy(CLIENT).agg(F.min(F.struct(*SESSION_ORDER)).alias("first_new"))
         stored = predictions.read(matching=firsts.select(CLIENT))
         clients = materialize(_starting_points(firsts.join(users, CLIENT), stored))
-
-        pending = splittable_join(arrived, clients.where("in_order"), [CLIENT])
-        late = clients.where("NOT in_order")
-        if late.isEmpty():
-            ordering = scoring_order(arrived)
-        else:
-            replayed = splittable_join(history.read(), late, [CLIENT])
-            pending = materialize(union_all([pending, replayed]))
-            ordering = scoring_order(pending)
-        keep = [*SESSION_ORDER, "sessions_before"]
-        scores = score_sessions(pending, network, ordering, keep, last_only=True)
-        current = scores.selectExpr(
-            "*",
-            "sessions_before + step AS sessions",
-            f"{SESSION} AS last_session_id",
-            f"{DAY} AS last_day",
-        )
-        predictions.upsert_batch(current, name, batch_id)
+        late = clients.where("NOT in_order").select(CLIENT)
+        if not late.isEmpty():
+            in_order = splittable_join(pending, late, [CLIENT], "left_anti")
+            pending = materialize(in_order.unionByName(history.read(matching=late)))
+        predictions.upsert_batch(_go_on(clients, pending, network), name, batch_id)
 
     return [start_stream(sessions, warehouse, name, on_batch, every)]
 
 
 def _require_same_network(warehouse: Warehouse, network: Network) -> None:
-    """Stored encodings and states mean nothing to any network but the one that made them."""
+    """Stored states mean nothing to any network but the one that made them."""
     checksum = zlib.crc32(network.weights.tobytes())
     note = VersionedNote(warehouse.folder / "streams" / "network", checksum=None).refresh()
     if note["checksum"] is None:
@@ -110,3 +93,21 @@ def _starting_points(clients: DataFrame, stored: DataFrame) -> DataFrame:
             "if(in_order, coalesce(sessions, 0), 0) AS sessions_before",
         )
     )
+
+
+def _go_on(clients: DataFrame, pieces: DataFrame, network: Network) -> DataFrame:
+    """Each client's row of ``LIVE_PREDICTIONS`` after these sessions, from its starting point."""
+    encoded = scoring.encode_pieces(pieces, [network], scoring.piece_order(pieces))
+    scores = scoring.score_sessions(
+        splittable_join(encoded, clients, [CLIENT]),
+        network,
+        scoring.scoring_order(pieces),
+        keep=[*SESSION_ORDER, "sessions_before"],
+        last_only=True,
+    )
+    return scores.selectExpr(
+        "*",
+        "sessions_before + step AS sessions",
+        f"{SESSION} AS last_session_id",
+        f"{DAY} AS last_day",
+    )

@@ -60,14 +60,16 @@ class Case:
 
 
 @pytest.fixture(scope="module")
-def played(source, tmp_path_factory):
+def played(source, awkward, tmp_path_factory):
     """The warehouse that each stream leaves behind, by its start function."""
 
     def tables(*specs):
         return {spec: pq.read_table(source.path(spec)) for spec in specs}
 
     def scoring_case():
-        inputs = ModelInputs.with_hit_lists(Features.parsed(source, FEATURE_DAYS))
+        # Built with short pieces, so that even the pieces of one session come apart.
+        inputs = ModelInputs.in_pieces(Features.parsed(awkward.source, FEATURE_DAYS))
+        assert not inputs.joined().where("piece > 0").isEmpty()
         fixed = (materialize(inputs.users), Network.load(source.read(catalog.MODEL_WEIGHTS)))
         sessions = inputs.sessions.toArrow()
         repeated = pa.concat_tables([sessions, sessions[:9]])
