@@ -19,7 +19,7 @@ from cartcast.operators import vectors
 from cartcast.operators.arrays import to_matrix, to_sequences
 from cartcast.operators.completeness import Features
 from cartcast.operators.ordering import Ordering
-from cartcast.operators.packing import PIECE, ModelInputs
+from cartcast.operators.packing import HITS_PER_PIECE, PIECE, ModelInputs
 from cartcast.operators.recurrence import STEP_COST, Recurrence, scan
 from cartcast.operators.vectors import BOUNDS
 
@@ -75,8 +75,9 @@ def encoded_inputs(
 
 
 def piece_order(pieces: DataFrame, session: Sequence[str] = SESSION_KEY) -> Ordering:
-    """The order of each session's pieces, with slices that suit the network."""
-    return Ordering.fit(pieces, session, [PIECE], STEP_COST)
+    """The order of each session's pieces. Each later piece stands for a full one's work."""
+    later_pieces = pieces.where(f"{PIECE} > 0")
+    return Ordering.fit(later_pieces, session, [PIECE], STEP_COST * HITS_PER_PIECE)
 
 
 def scoring_order(

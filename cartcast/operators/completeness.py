@@ -142,12 +142,17 @@ def complete_sessions(features: Features) -> DataFrame:
     return keep_clients(ready_sessions(features), features.users)
 
 
-def of_complete_sessions(hit_rows: DataFrame, features: Features) -> DataFrame:
+def of_complete_sessions(
+    hit_rows: DataFrame, features: Features, has_hot_sessions: bool = False
+) -> DataFrame:
     """Those of some rows made from hits that belong to complete sessions.
 
     The rows themselves show that their session has hits, so hits are not read a second time.
     """
-    return keep_sessions(hit_rows, keep_clients(labelled_sessions(features), features.users))
+    sessions = keep_clients(labelled_sessions(features), features.users)
+    if has_hot_sessions:
+        return splittable_join(hit_rows, sessions.selectExpr(*SESSION_KEY), SESSION_KEY)
+    return keep_sessions(hit_rows, sessions)
 
 
 def client_profiles(

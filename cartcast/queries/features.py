@@ -155,8 +155,11 @@ def hit_vectors(
 ) -> DataFrame:
     """The eight inputs of each hit of a complete session, numbered per session."""
     features = Features.parsed(InputFolder(spark, data_dir), days)
-    hits = vectors.hit_vectors(completeness.of_complete_sessions(features.product_hits, features))
-    numbered = vectors.hit_order(features.hit_keys).number(hits, "hit_position")
+    ordering = vectors.hit_order(features.hit_keys)
+    hits = completeness.of_complete_sessions(
+        vectors.hit_vectors(features.product_hits), features, ordering.has_hot_groups
+    )
+    numbered = ordering.number(hits, "hit_position")
     return numbered.select(*SESSION_KEY, "hit_position", MINUTE, "hit_features")
 
 
