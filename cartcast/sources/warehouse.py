@@ -11,7 +11,7 @@ it was read. A write costs nothing for the days that it does not touch, and a re
 writes that hold its days. Rows lie newest day first, so Parquet's statistics skip the other days of
 a write; a folder per day would turn each batch of late rows into hundreds of tiny files.
 
-A table has one writer at a time. Of two, the slower one fails and changes nothing.
+A table must have one writer at a time. One that finds itself overtaken fails and changes nothing.
 """
 
 import uuid

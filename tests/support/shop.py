@@ -68,12 +68,7 @@ class Shop:
 
     def scorable_sessions(self, first: date, last: date) -> list[Row]:
         """The sessions, with their stage, that reach the network if only these days are parsed."""
-        statement = f"""
-            SELECT client_id, day_of_data_capture, session_id, stage_name
-            FROM ({definition("complete_sessions")})
-            NATURAL JOIN ({definition("session_stage_labels")})
-            NATURAL JOIN ({definition("user_vectors")})
-        """
+        statement = definition("scorable_sessions")
         window = f"BETWEEN DATE '{first}' AND DATE '{last}'"
         return self.sql(statement.replace(f">= DATE '{FEATURE_DAYS.first}'", window))
 

@@ -121,29 +121,12 @@ def test_odds_are_the_limits_of_walking_the_chain(shop, rows):
 
 @of(monitoring.approx_daily_clients)
 def test_daily_clients_are_close(shop, rows):
-    exact = shop.sql("""
-        WITH labelled AS (
-            SELECT client_id, make_timestamp(epoch_us(hit_time))::DATE::TEXT AS day,
-                   unnest(['browser', 'brand']) AS dimension,
-                   coalesce(unnest([browser, mobile_device_branding]), '(not set)') AS label
-            FROM tracker_hits WHERE client_id IS NOT NULL)
-        SELECT dimension, label, coalesce(day, 'all') AS period,
-               count(DISTINCT client_id) AS clients
-        FROM labelled GROUP BY dimension, label, ROLLUP (day)
-    """)
-    assert_estimates(rows, exact, "clients")
+    assert_estimates(rows, shop.expected("exact_daily_clients"), "clients")
 
 
 @of(monitoring.approx_window_reach)
 def test_window_reach_is_close(shop, rows):
-    exact = shop.sql(f"""
-        SELECT last_day AS {DAY}, count(*) AS hit_rows, count(DISTINCT client_id) AS clients,
-               count(DISTINCT (client_id, hit.{DAY}, session_id)) AS sessions
-        FROM (SELECT DISTINCT {DAY} AS last_day FROM hit_reports)
-        JOIN hit_reports AS hit ON hit.{DAY} BETWEEN last_day - 59 AND last_day
-        GROUP BY last_day
-    """)
-    assert_estimates(rows, exact, "clients", "sessions")
+    assert_estimates(rows, shop.expected("exact_window_reach"), "clients", "sessions")
 
 
 @of(monitoring.approx_feature_quantiles)
@@ -167,9 +150,4 @@ def test_quantiles_are_close_in_rank(shop, rows):
 
 @of(monitoring.approx_heavy_clients)
 def test_heavy_clients_are_all_found(shop, rows):
-    exact = shop.sql("""
-        SELECT client_id, count(*) AS hits, (sum(hits) OVER ())::BIGINT AS total_hits
-        FROM tracker_hits WHERE client_id IS NOT NULL GROUP BY client_id
-        QUALIFY hits * 1000 > total_hits
-    """)
-    assert_same_rows(rows, exact)
+    assert_same_rows(rows, shop.expected("exact_heavy_clients"))
