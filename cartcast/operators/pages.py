@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.json_text import RECORD_TYPE, parse_json
+from cartcast.functions.json_text import RECORD_TYPE, header_json, parse_json
 from cartcast.names import DAY
 from cartcast.operators.frames import evaluate_once
 
@@ -36,7 +36,9 @@ def page_entries(pages: DataFrame) -> DataFrame:
                 WHEN report IS NULL THEN 'unreadable_body' END AS reason""",
         "if(report IS NULL, array(NULL), report.data.rows) AS records",
     )
-    return opened.selectExpr("*", "posexplode(records) AS (place, record)").selectExpr(
+    header = header_json(F.col("dimension_names"), F.col("metric_names"))
+    headed = opened.withColumn("json_meta", header)
+    return headed.selectExpr("*", "posexplode(records) AS (place, record)").selectExpr(
         "* EXCEPT (records, place)",
         "if(reason IS NULL, place + 1, 0) AS row_position",
         "record.dimensions AS dimensions",

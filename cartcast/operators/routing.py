@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.identifiers import client_id, session_id
-from cartcast.functions.json_text import header_json
 from cartcast.functions.stages import REPORTED_STAGES
 from cartcast.names import CLIENT, DAY, SESSION
 from cartcast.operators.frames import latest_by_key
 from cartcast.operators.pages import page_entries
-from cartcast.sources.report_types import REPORT_TYPES, SESSION_INDEX, SHOPPING_STAGES, ReportType
+from cartcast.sources.report_types import (
+    JSON_REPORT_TYPES,
+    REPORT_TYPES,
+    SESSION_INDEX,
+    SHOPPING_STAGES,
+    ReportType,
+)
 
 # One key for all seven tables. A part that a table's own key lacks is ''.
 RECORD_KEY = ("report_type", CLIENT, DAY, SESSION, "detail")
@@ -57,14 +62,16 @@ def storable_entries(pages: DataFrame) -> DataFrame:
 
     ``versions`` counts the records that fell on the key.
     """
+    keeps_json = F.col("report_type").isin([report.name for report in JSON_REPORT_TYPES])
+    text = F.coalesce("unreadable_body", F.to_json("record"))
     entries = address_entries(pages).select(
         *RECORD_KEY,
         F.expr("if(reason IS NULL, NULL, struct(page_id, row_position)) AS rejected_entry"),
         *ARRIVAL_ORDER,
         "attribute",
         "reason",
-        header_json(F.col("dimension_names"), F.col("metric_names")).alias("json_meta"),
-        F.coalesce("unreadable_body", F.to_json("record")).alias("json_data"),
+        F.when(keeps_json, F.col("json_meta")).alias("json_meta"),
+        F.when(keeps_json | F.isnotnull("reason"), text).alias("json_data"),
         F.lit(1).alias("versions"),
     )
     latest = latest_by_key(entries, (*RECORD_KEY, "rejected_entry"), ARRIVAL_ORDER, ["versions"])

@@ -25,7 +25,7 @@ def read_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Unreadable pages are set aside in the page quarantine.
     """
     landing = LandingFolder.holding(InputFolder(spark, data_dir).read(REPORT_PAGES))
-    entries = materialize(pages.page_entries(landing.read()).drop("record"))
+    entries = materialize(pages.page_entries(landing.read()).drop("record", "json_meta"))
     quarantine = Warehouse.scratch(spark).table(ingestion.PAGE_QUARANTINE)
     quarantine.upsert(ingestion.quarantined(entries, "unreadable_body"))
     return entries.where("reason IS NULL").select(

@@ -29,7 +29,7 @@ class InputFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.root = path.rstrip("/")
+        self.root = str(path).rstrip("/")
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}.parquet"

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.names import DAY
 from cartcast.queries.defaults import FEATURE_DAYS
 from cartcast.queries.definitions import definition
 from cartcast.sources import catalog
@@ -51,16 +52,17 @@ class Shop:
         self._pool = pool
         self._results: dict[Query, Future] = {}
 
-    def connect(self, report_filter: str = "true") -> duckdb.DuckDBPyConnection:
-        database = duckdb.connect()
-        for spec in INPUT_TABLES:
-            condition = report_filter if spec in REPORT_TABLES else "true"
-            rows = f"FROM '{self.source.path(spec)}' WHERE {condition}"
-            database.execute(f"CREATE VIEW {spec.name} AS {rows}")
-        return database
+    def table(self, statement: str, last_day: date = date.max) -> pa.Table:
+        """The result of a DuckDB statement, with reports up to ``last_day`` only."""
+        with duckdb.connect() as database:
+            for spec in INPUT_TABLES:
+                known = f"{DAY} <= DATE '{last_day}'" if spec in REPORT_TABLES else "true"
+                rows = f"FROM '{self.source.path(spec)}' WHERE {known}"
+                database.execute(f"CREATE VIEW {spec.name} AS {rows}")
+            return database.sql(statement).to_arrow_table()
 
     def sql(self, statement: str) -> list[Row]:
-        return self.connect().sql(statement).to_arrow_table().to_pylist()
+        return self.table(statement).to_pylist()
 
     def expected(self, name: str) -> list[Row]:
         """The rows that a SQL definition gives."""

@@ -71,6 +71,12 @@ def test_a_stopped_ingestion_of_one_day_ends_with_exactly_its_records(warehouse,
     dropped = sum(row["row_position"] > 0 for row in quarantined)
     kept = sum(row["versions"] for row in routed.values())
     assert dropped + kept == sum(record[DAY] == SALE_DAY for record in records.values())
+    bodies = {page["page_id"]: page["body"] for page in awkward.sql("FROM report_pages")}
+    for row in quarantined:
+        if row["row_position"] == 0:
+            assert row["content"] == bodies[row["page_id"]]
+        elif sent := records[row["page_id"], row["row_position"]]["dimensions"]:
+            assert json.loads(row["content"])["dimensions"] == sent
     assert {row["reason"] for row in quarantined} >= {
         "unreadable_body",
         "unknown_report_type",

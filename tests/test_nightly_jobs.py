@@ -43,6 +43,12 @@ def test_a_night_that_is_stopped_in_every_stage_ends_like_any_other(warehouse, s
     assert values_of(warehouse.read(catalog.FILTERED_HITS), *key) == sorted(minutes)
     assert list(foreign.parent.iterdir()) == [foreign], "the run removes only its own folders"
 
+    first_results = {spec: warehouse.read(spec) for spec in (PREDICTIONS, PREDICTION_STATISTICS)}
+    nightly.run_night(fragile, source, weights, TONIGHT, "tonight")
+    assert set(Counter(fragile.written).values()) == {3}, "a finished run starts afresh"
+    for spec, rows in first_results.items():
+        assert_same_rows(warehouse.read(spec), rows)
+
 
 def test_unsound_weights_fail_the_night_before_anything_is_written(warehouse, source):
     weights = source.read(MODEL_WEIGHTS).where("tensor_name != 'fc2.bias'")

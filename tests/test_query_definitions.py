@@ -20,7 +20,7 @@ def columns(table: pa.Table) -> list[tuple[str, str]]:
 
 @of(*(query for name, query in all_queries().items() if is_defined(name)))
 def test_query_matches_its_definition(shop, query, result, awkward):
-    expected = shop.connect().sql(definition(query.__name__)).to_arrow_table()
+    expected = shop.table(definition(query.__name__))
     assert len(expected) or shop is not awkward, "the awkward tables must give every query work"
     assert columns(result) == columns(expected)
     assert_same_rows(result.to_pylist(), expected.to_pylist())

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 
-from cartcast.names import CART_STAGES, CLIENT, DAY, SESSION, SESSION_KEY, STAGES
+from cartcast.names import CART_STAGES, CLIENT, SESSION, SESSION_KEY, STAGES
 from cartcast.queries import learning, nightly, scoring, streams
 from cartcast.queries.defaults import FEATURE_DAYS, LAST_WEEK, NIGHT
 from cartcast.queries.definitions import definition
@@ -89,11 +89,9 @@ def test_importance_equals_scoring_again_with_a_zeroed_input(shop, rows):
 @of(scoring.point_in_time_scores)
 def test_backtest_equals_scoring_tables_that_end_on_each_day(shop, rows):
     def predictions_on(day: date) -> list[dict]:
-        known = shop.connect(f"{DAY} <= DATE '{day}'")
-
         def defined(name: str) -> list[dict]:
             moved = definition(name).replace(str(FEATURE_DAYS.first), str(day - timedelta(60)))
-            return known.sql(moved).to_arrow_table().to_pylist()
+            return shop.table(moved, last_day=day).to_pylist()
 
         return PlainScorer(shop.sql("FROM model_weights"), defined).predictions(day)
 
