@@ -8,6 +8,7 @@ from cartcast.days import DayRange
 from cartcast.model.network import Network
 from cartcast.plans import stages
 from cartcast.plans.progress import Progress
+from cartcast.plans.run_folders import OwnRunFolders, check_run_id
 from cartcast.sources.catalog import WORK_TABLES
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.settings import stored_schedule
@@ -22,17 +23,17 @@ def run_night(
     Started again with the same day and run id after a stop, it goes on with the unfinished stage.
     """
     network = Network.load(weights)
-    stages.RunFolders.check_id(run_id)
+    check_run_id(run_id)
     with Progress(warehouse, f"night of {day} as {run_id}") as progress:
-        # With the token in their names, the folders removed below can only be this run's own.
-        own_id = f"{run_id}-{progress.token}"
+        folders = OwnRunFolders(warehouse, day, run_id, progress)
+        own_id = folders.run_id
         steps = {
             "empty": lambda: warehouse.clear(WORK_TABLES),
             "parse": lambda: stages.parse_reports(warehouse, reports, day + timedelta(1)),
             "filter": lambda: stages.filter_features(warehouse, reports, day, own_id, resume=True),
             "pack": lambda: stages.pack_features(warehouse, day, own_id),
             "score": lambda: stages.score_visitors(warehouse, network, [day]),
-            "tidy up": stages.RunFolders(warehouse, day, own_id).remove,
+            "tidy up": folders.remove,
         }
         for name, step in steps.items():
             progress.once(name, step)

@@ -3,7 +3,6 @@
 Each reads what the one before has written, so each can also be run, and rerun, on its own.
 """
 
-import re
 from collections.abc import Collection
 from contextlib import ExitStack
 from datetime import date
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
-from cartcast.functions.stages import stage_name
 from cartcast.model import scoring
 from cartcast.model.network import Network
 from cartcast.names import CLIENT, DAY, STAGES
@@ -21,6 +19,7 @@ from cartcast.operators import completeness, packing, parsing, serving, vectors
 from cartcast.operators.completeness import Features
 from cartcast.operators.frames import fill_grid, latest_by_key, union_all
 from cartcast.operators.packing import ModelInputs
+from cartcast.plans.run_folders import RunFolders
 from cartcast.runtime import cached, for_each, materialize, together
 from cartcast.sources import catalog
 from cartcast.sources.catalog import TableSpec, keyed, typed
@@ -34,72 +33,12 @@ RECORD_QUARANTINE = keyed(
     typed("STRING", "reason", "field_name") | catalog.JSON_COLUMNS,
 )
 
-_SUCCESS_MARK_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class RejectedRecordsError(ValueError):
     """Strict parsing met records that it cannot use. They are in the record quarantine."""
 
 
-class RunFolders:
-    """The four Parquet folders in which one run hands filtered data to the pack stage."""
-
-    TABLES = (
-        catalog.FILTERED_USERS,
-        catalog.FILTERED_SESSIONS,
-        catalog.FILTERED_HITS,
-        catalog.FILTERED_STAGES,
-    )
-
-    def __init__(self, warehouse: Warehouse, prediction_day: date, run_id: str) -> None:
-        self.check_id(run_id)
-        self._spark = warehouse.spark
-        self._folders = {
-            spec: warehouse.folder / "runs" / f"{prediction_day:%Y-%m-%d}_{run_id}_{spec.name}"
-            for spec in self.TABLES
-        }
-
-    @staticmethod
-    def check_id(run_id: str) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", run_id):
-            raise ValueError(f"A run id is made of letters, digits, '_' and '-', unlike {run_id!r}")
-
-    def is_finished(self, spec: TableSpec) -> bool:
-        return (self._folders[spec] / "_SUCCESS").exists()
-
-    def require_absent(self) -> None:
-        for folder in self._folders.values():
-            if folder.exists():
-                raise FileExistsError(f"{folder.path} exists; resume that run or use another id")
-
-    def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Write a folder unless it is finished, and read it. A half-written one is begun again."""
-        if not self.is_finished(spec):
-            writer = rows.selectExpr(*spec.columns).write.option(_SUCCESS_MARK_SETTING, True)
-            writer.parquet(self._folders[spec].path, mode="overwrite")
-        return self.read(spec)
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        if not self.is_finished(spec):
-            raise FileNotFoundError(f"{self._folders[spec].path} has not been finished")
-        return self._spark.read.schema(spec.schema).parquet(self._folders[spec].path)
-
-    def fill(self, features: Features) -> None:
-        """Write the complete sessions, and then the users, hits and stages that belong to them."""
-        sessions = self.write(catalog.FILTERED_SESSIONS, completeness.complete_sessions(features))
-        outputs = {
-            catalog.FILTERED_USERS: completeness.complete_users(features, sessions),
-            catalog.FILTERED_HITS: completeness.keep_sessions(features.product_hits, sessions),
-            catalog.FILTERED_STAGES: sessions.withColumn("stage_name", stage_name()),
-        }
-        for_each(self._spark, outputs, lambda spec: self.write(spec, outputs[spec]))
-
-    def remove(self) -> None:
-        """Remove the four folders. Only the run that filled them may do so."""
-        for folder in self._folders.values():
-            folder.remove()
-
-
 def parse_reports(
     warehouse: Warehouse, reports: TableSource, run_day: date, strict: bool = False
 ) -> None:
@@ -136,12 +75,11 @@ def filter_features(
 ) -> None:
     """Write the complete clients' data to the run's folders, and upsert it into the keyed tables.
 
-    Folders that exist already are an error, unless the run that began them is being resumed. Even
-    then a finished folder is never overwritten.
+    A finished folder is an error, unless its run is being resumed; then it is used as it is.
     """
     folders = RunFolders(warehouse, prediction_day, run_id)
     if not resume:
-        folders.require_absent()
+        folders.require_unfinished()
     folders.fill(Features.written(warehouse, reports))
 
     def upsert(spec: TableSpec) -> None:

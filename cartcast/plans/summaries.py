@@ -10,7 +10,8 @@ from cartcast.names import CLIENT, DAY, MINUTE, SESSION, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.frames import day_span, union_all
 from cartcast.operators.routing import RECORD_KEY, record_key
-from cartcast.plans.stages import RECORD_QUARANTINE, RunFolders
+from cartcast.plans.run_folders import RunFolders
+from cartcast.plans.stages import RECORD_QUARANTINE
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import REPORT_TYPES, ReportType
 from cartcast.sources.warehouse import Warehouse

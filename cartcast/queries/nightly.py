@@ -11,6 +11,7 @@ from cartcast.names import CLIENT
 from cartcast.operators import packing
 from cartcast.operators.completeness import Features
 from cartcast.plans import maintenance, nightly, stages, summaries
+from cartcast.plans.run_folders import RunFolders
 from cartcast.queries.defaults import LAST_WEEK, NIGHT, RUN_ID
 from cartcast.sources import catalog
 from cartcast.sources.inputs import InputFolder
@@ -31,7 +32,7 @@ def filter_complete_data(
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     stages.parse_reports(warehouse, source, night.run_day)
     stages.filter_features(warehouse, source, night.prediction_day, RUN_ID)
-    return summaries.filtered_clients(stages.RunFolders(warehouse, night.prediction_day, RUN_ID))
+    return summaries.filtered_clients(RunFolders(warehouse, night.prediction_day, RUN_ID))
 
 
 def build_inference_data(
@@ -40,7 +41,7 @@ def build_inference_data(
     """Run the pack stage; gives each client's whole history as padded, nested arrays."""
     warehouse = Warehouse.scratch(spark)
     features = Features.parsed(InputFolder(spark, data_dir), night.feature_window)
-    stages.RunFolders(warehouse, night.prediction_day, RUN_ID).fill(features)
+    RunFolders(warehouse, night.prediction_day, RUN_ID).fill(features)
     stages.pack_features(warehouse, night.prediction_day, RUN_ID)
     return packing.padded_histories(warehouse.read(catalog.INFERENCE_DATA))
 

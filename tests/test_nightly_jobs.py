@@ -13,6 +13,7 @@ from cartcast.operators import packing
 from cartcast.operators.frames import day_span, literal_frame
 from cartcast.plans import maintenance, nightly, stages
 from cartcast.plans.progress import Progress
+from cartcast.plans.run_folders import RunFolders
 from cartcast.queries.defaults import FEATURE_DAYS, LAST_WEEK, NIGHT
 from cartcast.sources import catalog
 from cartcast.sources.catalog import MODEL_WEIGHTS, PREDICTION_STATISTICS, PREDICTIONS
@@ -60,7 +61,7 @@ def test_unsound_weights_fail_the_night_before_anything_is_written(warehouse, so
 @pytest.mark.parametrize("run_id", ["", "../tables", "a/b", "*"])
 def test_a_run_id_cannot_name_another_place(warehouse, run_id):
     with pytest.raises(ValueError, match="run id"):
-        stages.RunFolders(warehouse, TONIGHT, run_id)
+        RunFolders(warehouse, TONIGHT, run_id)
 
 
 def test_strict_parsing_quarantines_but_writes_no_features(warehouse, source, awkward):
@@ -78,9 +79,14 @@ def test_stages_follow_the_stored_interval_and_guard_their_folders(warehouse, so
     store_intervals(warehouse, Schedule(NIGHT.run_day, prediction_interval=5))
     stages.parse_reports(warehouse, source, NIGHT.run_day)
     assert day_span(warehouse.read(catalog.SESSION_FEATURES)).first == date(2025, 4, 25)
+    unfinished = Path(warehouse.folder.path, "runs", f"{TONIGHT}_once_filtered_users", "attempt-1")
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-0.parquet").write_text("cut off")
     with pytest.raises(FileNotFoundError, match="not been finished"):
         stages.pack_features(warehouse, TONIGHT, "once")
     stages.filter_features(warehouse, source, TONIGHT, "once")
+    assert not warehouse.read(catalog.FILTERED_USERS).isEmpty()
+    assert (unfinished / "part-0.parquet").exists()
     with pytest.raises(FileExistsError):
         stages.filter_features(warehouse, source, TONIGHT, "once")
 
