@@ -6,6 +6,10 @@
 3. Each block is joined through a prefix tree (``prefix_tree``). A large block is cut into tiles,
    and each pair of tiles is joined on its own.
 4. Tasks report counts and a spanning forest instead of pairs, which ``components`` closes.
+
+A group of different near copies has quadratically many links, and counting them takes every pair
+of its tiles. Classes alone need less: all tiles meet the first, and then only the sets that this
+leaves outside the block's largest class meet the others.
 """
 
 import numpy as np
@@ -29,7 +33,11 @@ BROADCAST_TEXTS = 250_000
 
 
 def jaccard_classes(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_tokens: int = TILE_TOKENS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    tile_tokens: int = TILE_TOKENS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Group ``docs`` (doc_id, text) that are connected by links of similarity.
 
@@ -42,8 +50,8 @@ def jaccard_classes(
         n_shingles: the size of its set. A null or blank text has none, and links with nothing.
         component_id: the smallest ``doc_id`` that it can reach, its own included. A row with a
             null id links like any other, but never names a class.
-        n_links: how many other rows it links with.
-        class_key: tells classes apart even where ids are null or repeated; null without words.
+        n_links: how many other rows it links with; only with ``count_links``.
+        class_key: tells classes apart even where ids are null or repeated; null without links.
     """
     rows = docs.select("doc_id", _digest().alias("digest"), or_empty("text").alias("text"))
     members = materialize(rows.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
@@ -54,18 +62,15 @@ def jaccard_classes(
     )
     texts = materialize(sets.select("digest", "set_id", "size").join(copies, "digest"))
 
-    def join_tiles(tiles: pa.Table) -> pa.Table:
-        return _join_tiles(tiles, percent)
-
-    found = materialize(
-        _tile_pairs(sets, texts, tile_tokens)
-        .groupBy("block", "low_tile", "high_tile")
-        .applyInArrow(join_tiles, "node BIGINT, neighbour BIGINT, links BIGINT")
-    )
-    roots = connected_components(found).withColumn("links", F.lit(0))
+    placed = _blocks(sets, texts)
+    if count_links:
+        found = _links(_tiled(placed, F.lit(True), tile_tokens), sets, percent)
+        roots = connected_components(found)
+    else:
+        found, roots = _spanning_links(placed, sets, percent, tile_tokens)
     linked = (
         found.selectExpr("node", "node AS root", "links")
-        .unionByName(roots)
+        .unionByName(roots.withColumn("links", F.lit(0)))
         .groupBy(F.col("node").alias("set_id"))
         .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
     )
@@ -77,8 +82,8 @@ def jaccard_classes(
         "digest",
         "size AS n_shingles",
         "IF(size > 0, component_id, doc_id) AS component_id",
-        "IF(size > 0, coalesce(links, 0) + copies - 1, 0) AS n_links",
-        "IF(size > 0, root, NULL) AS class_key",
+        *(["IF(size > 0, coalesce(links, 0) + copies - 1, 0) AS n_links"] if count_links else []),
+        "IF(size > 0 AND (links IS NOT NULL OR copies > 1), root, NULL) AS class_key",
     )
 
 
@@ -93,7 +98,8 @@ def drop_near_duplicates(
     The row with the smallest ``doc_id`` stays, once even if it is repeated; a null id comes last.
     Rows without words are in no class, and all stay.
     """
-    linked = materialize(jaccard_classes(docs, shingle_words, percent).where("n_links > 0"))
+    classes = jaccard_classes(docs, shingle_words, percent, count_links=False)
+    linked = materialize(classes.where("class_key IS NOT NULL"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     texts = linked.select("digest", "class_key").distinct()
     keepers = linked.groupBy("class_key").agg(first)
@@ -111,8 +117,8 @@ def _digest() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
 
 
-def _tile_pairs(sets: DataFrame, texts: DataFrame, tile_tokens: int) -> DataFrame:
-    """Each set that may have a partner, once for every pair of tiles that it takes part in."""
+def _blocks(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each set that may have a partner, once for every ``block`` of its ``blocks``."""
     prefixes = sets.select("set_id", F.explode("prefix").alias("token"))
     meetings = (
         prefixes.groupBy("token")
@@ -125,42 +131,84 @@ def _tile_pairs(sets: DataFrame, texts: DataFrame, tile_tokens: int) -> DataFram
         .agg(F.collect_set("block").alias("blocks"))
         .join(texts.select("set_id", "size", "copies"), "set_id")
     )
-    weight = F.sum(F.col("size") + _SET_OVERHEAD_TOKENS)
-    placed = candidates.withColumn("block", F.explode("blocks"))
-    tile_counts = placed.groupBy("block").agg(
-        F.least(F.ceil(weight / tile_tokens), F.count("*")).alias("tiles")
+    return candidates.withColumn("block", F.explode("blocks"))
+
+
+def _tiled(placed: DataFrame, is_open: Column, tile_tokens: int) -> DataFrame:
+    """Deal each block's sets to ``tiles``, the open ones to the first ``open_tiles`` of them."""
+
+    def tiles_for(chosen: Column) -> Column:
+        weight = F.sum(F.when(chosen, F.col("size") + _SET_OVERHEAD_TOKENS))
+        return F.least(F.ceil(weight / tile_tokens), F.count_if(chosen))
+
+    counts = placed.groupBy("block").agg(
+        tiles_for(is_open).alias("open_tiles"),
+        (tiles_for(is_open) + tiles_for(~is_open)).alias("tiles"),
     )
-    return (
-        splittable_join(placed, tile_counts, ["block"])
-        .join(sets.where("size(prefix) > 0").select("set_id", "tokens"), "set_id")
-        .withColumn("tile", F.expr("pmod(xxhash64(set_id), tiles)"))
-        .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
+    closed_tile = F.expr("open_tiles + pmod(xxhash64(set_id), tiles - open_tiles)")
+    tile = F.when(is_open, F.expr("pmod(xxhash64(set_id), open_tiles)")).otherwise(closed_tile)
+    counted = splittable_join(placed, counts.where("open_tiles > 0"), ["block"])
+    return counted.withColumn("tile", tile)
+
+
+def _links(tiled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``_join_tiles`` for each pair of a block's tiles that has an open one."""
+
+    def join_tiles(tiles: pa.Table) -> pa.Table:
+        return _join_tiles(tiles, percent)
+
+    partners = "explode(sequence(0, if(tile < open_tiles, tiles, open_tiles) - 1))"
+    return materialize(
+        tiled.join(sets.where("size(prefix) > 0").select("set_id", "tokens"), "set_id")
+        .withColumn("partner", F.expr(partners))
         .selectExpr(
-            "block",
-            "least(tile, other) AS low_tile",
-            "greatest(tile, other) AS high_tile",
-            "tile",
-            "set_id",
-            "size",
-            "copies",
-            "tokens",
+            *("block", "tile", "set_id", "size", "copies", "tokens"),
+            "least(tile, partner) AS low_tile",
+            "greatest(tile, partner) AS high_tile",
             "filter(blocks, earlier -> earlier < block) AS earlier_blocks",
         )
+        .groupBy("block", "low_tile", "high_tile")
+        .applyInArrow(join_tiles, "node BIGINT, neighbour BIGINT, links BIGINT")
     )
 
 
+def _spanning_links(
+    placed: DataFrame, sets: DataFrame, percent: int, tile_tokens: int
+) -> tuple[DataFrame, DataFrame]:
+    """Enough links to connect all that any link connects, and the components that they form.
+
+    A pair is left uncompared only if both its sets are known to be in one class already.
+    """
+    tiled = materialize(_tiled(placed, F.lit(True), tile_tokens))
+    found = _links(tiled.withColumn("open_tiles", F.lit(1)), sets, percent)
+    roots = connected_components(found)
+    rest = tiled.where("tile > 0").select(placed.columns)
+    if rest.isEmpty():
+        return found, roots
+
+    rest = rest.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    rest = rest.withColumn("root", F.coalesce("root", "set_id"))
+    sizes = rest.groupBy("block", "root").count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "root")).alias("largest"))
+    rest = materialize(splittable_join(rest, largest, ["block"]))
+    more = _links(_tiled(rest, F.expr("root != largest.root"), tile_tokens), sets, percent)
+    return found.union(more), connected_components(more.drop("links").union(roots))
+
+
 def _join_tiles(tiles: pa.Table, percent: int) -> pa.Table:
     """For each linked set of two tiles, the smallest set that it reaches, and its linked rows."""
     ids, sizes, copies, tile = (tiles[c].to_numpy() for c in ("set_id", "size", "copies", "tile"))
-    stored, probes = (np.flatnonzero(tile == tiles[c][0].as_py()) for c in ("low_tile", "high_tile"))
+    stored = np.flatnonzero(tile == tiles["low_tile"].to_numpy())
+    probes = np.flatnonzero(tile == tiles["high_tile"].to_numpy())
     paths = renumber_shared(*unpack(tiles["tokens"], np.uint64))
     blocks = tiles["earlier_blocks"].combine_chunks()
     earlier = bit_matrix(
         renumber_shared(blocks.flatten().to_numpy(), offsets_of(blocks.value_lengths().to_numpy()))
     )
 
-    smallest, links = ids.copy(), np.zeros(len(ids), dtype=np.int64)
+    smallest, links, is_linked = ids.copy(), np.zeros_like(ids), np.zeros(len(ids), dtype=bool)
     for member, partners in similar_sets(paths, sizes, stored, probes, percent):
+        is_linked[member] = is_linked[partners] = True
         # A pair that meets in several blocks counts in the first of them.
         counted = partners[~(earlier[partners] & earlier[member]).any(axis=1)]
         links[counted] += copies[member]
@@ -168,5 +216,4 @@ def _join_tiles(tiles: pa.Table, percent: int) -> pa.Table:
         joined = np.append(smallest[partners], smallest[member])
         if joined.min() < joined.max():
             smallest[np.isin(smallest, joined[joined > joined.min()])] = joined.min()
-    found = pa.table({"node": ids, "neighbour": smallest, "links": links})
-    return found.filter((links > 0) | (smallest < ids))
+    return pa.table({"node": ids, "neighbour": smallest, "links": links}).filter(is_linked)
