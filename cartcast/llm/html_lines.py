@@ -6,11 +6,13 @@ unclosed elements end with their parent, and stray end tags are ignored.
 
 import html
 import re
+import zlib
 from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
 # What the surrounding elements say about a line, as bits.
-CHROME, MAIN, ARTICLE, PARAGRAPH, LINK = 1, 2, 4, 8, 16
+CHROME, MAIN, ARTICLE, PARAGRAPH, HEADLINE, LINK = 1, 2, 4, 8, 16, 32
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -26,6 +28,7 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 # The kinds of elements that HTML defines.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _PARAGRAPHS = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_MEANINGS = dict.fromkeys(_PARAGRAPHS, PARAGRAPH) | {"h1": PARAGRAPH | HEADLINE, "a": LINK}
 _CHROME_BLOCKS = set("aside dialog footer form menu nav".split())
 _CHROME_ELEMENTS = _CHROME_BLOCKS | set("audio button canvas select svg template video".split())
 _CONTAINERS = set(
@@ -33,6 +36,8 @@ _CONTAINERS = set(
     summary table tr ul""".split()
 )
 _BLOCKS = _PARAGRAPHS | _CHROME_BLOCKS | _CONTAINERS
+# The elements that pages are laid out with. Those nested deeper count as part of the one outside.
+_BOXES, _BOX_DEPTH = {"div", "td"}, 32
 _ENDED_BY_THEIR_LIKE = set("a dd dt li td th tr".split())
 # Words by which classes, ids and roles name what is not the article.
 _CHROME_WORDS = set(
@@ -46,8 +51,17 @@ _DESCRIPTIONS = ("category-", "has-", "no-", "tag-", "with-")
 
 
 class Line(NamedTuple):
+    """A line, the bits of its context, and hashes of the boxes' start tags, outermost first."""
+
     text: str
     context: int
+    boxes: Sequence[int]
+
+
+class _Element(NamedTuple):
+    tag: str
+    context: int
+    boxes: tuple[int, ...]
 
 
 def text_lines(page: str) -> list[Line]:
@@ -70,7 +84,7 @@ def text_lines(page: str) -> list[Line]:
 class _Reader:
     def __init__(self) -> None:
         self.lines: list[Line] = []
-        self._elements, self._open = [("", 0)], Counter()
+        self._elements, self._open = [_Element("", 0, ())], Counter()
         self._pieces: list[Line] = []
 
     def open(self, tag: str, attributes: str) -> None:
@@ -78,18 +92,21 @@ class _Reader:
             self.end_line()
         elif tag in _BLOCKS:
             self.close("p")
-        if tag in _ENDED_BY_THEIR_LIKE and self._elements[-1][0] == tag:
+        if tag in _ENDED_BY_THEIR_LIKE and self._elements[-1].tag == tag:
             self.close(tag)
         is_empty = tag in _VOID or (tag in _CHROME_ELEMENTS and attributes.endswith("/"))
         if not is_empty:
-            self._elements.append((tag, _context_within(tag, attributes, self._elements[-1][1])))
+            _, context, boxes = self._elements[-1]
+            if tag in _BOXES and len(boxes) < _BOX_DEPTH:
+                boxes += (zlib.crc32(f"{tag}{attributes}".encode()),)
+            self._elements.append(_Element(tag, _context_within(tag, attributes, context), boxes))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         while self._open.get(tag):
-            closed, _ = self._elements.pop()
+            closed = self._elements.pop().tag
             self._open[closed] -= 1
             if closed == tag:
                 break
@@ -98,7 +115,7 @@ class _Reader:
         if "&" in text:
             # Python refuses to read very long numbers; eight digits are out of range already.
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
-        self._pieces.append(Line(text, self._elements[-1][1]))
+        self._pieces.append(Line(text, *self._elements[-1][1:]))
 
     def end_line(self) -> None:
         if not self._pieces:
@@ -111,7 +128,7 @@ class _Reader:
         # A button or an advert inside a paragraph is cut out of it.
         kept = (piece.text for piece in pieces if not piece.context & ~context & CHROME)
         if text := " ".join("".join(kept).split()):
-            self.lines.append(Line(text, context))
+            self.lines.append(Line(text, context, pieces[0].boxes))
 
 
 def _context_within(tag: str, attributes: str, outer: int) -> int:
@@ -126,7 +143,7 @@ def _context_within(tag: str, attributes: str, outer: int) -> int:
         return outer | CHROME
     if tag == "article" or named.get("itemprop") == "articlebody":
         return outer | ARTICLE
-    return outer | (PARAGRAPH if tag in _PARAGRAPHS else LINK if tag == "a" else 0)
+    return outer | _MEANINGS.get(tag, 0)
 
 
 def _names_chrome(attributes: dict[str, str]) -> bool:

@@ -5,13 +5,15 @@ lines are aligned by a longest common subsequence, and the lines that both have
 and are deleted. That needs no markup, but it has two blind spots, which the markup covers:
 
 - Adverts, comments and rotating menus differ from page to page. They go if an element marks them,
-  or if they lie outside the ``<main>`` or ``<article>`` that the page declares.
+  or if they lie outside the article: the one that the page declares, or else the smallest box that
+  holds its headline and the most of its remaining text.
 - Two articles may share a paragraph. Paragraphs of a declared article are never deleted.
 
 Only the hashes of lines travel to the neighbours. The text is shuffled once, compressed.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 
@@ -25,7 +27,16 @@ from pyspark.sql import functions as F
 from cartcast.llm import urls
 from cartcast.llm.alignment import common_places
 from cartcast.llm.batches import map_texts
-from cartcast.llm.html_lines import ARTICLE, CHROME, LINK, MAIN, PARAGRAPH, Line, text_lines
+from cartcast.llm.html_lines import (
+    ARTICLE,
+    CHROME,
+    HEADLINE,
+    LINK,
+    MAIN,
+    PARAGRAPH,
+    Line,
+    text_lines,
+)
 from cartcast.llm.rows import unwrap, wrap
 from cartcast.operators.frames import splittable_join
 from cartcast.operators.ordering import Ordering, following, previous
@@ -34,6 +45,7 @@ from cartcast.runtime import materialize
 _ADDRESS = ["host", "address"]
 # A page's outline is this many times as large as a row of a few numbers.
 _OUTLINE_COST = 250
+_NEAR_COPY_SHARE = 0.1
 _SLICE_BYTES = 4 << 20
 _PAGES_AT_ONCE = 256
 
@@ -110,21 +122,23 @@ def _difference(pages: pa.Array) -> pa.Array:
 def _template_lines(lines: Sequence[Line], address: str, neighbours: Sequence[dict]) -> set[int]:
     """The places of the lines that the nearest neighbour has too.
 
-    A copy of the page says nothing about the template and is passed over. One that has the page's
-    longest line may be the same article in another guise, so the other neighbour is preferred.
+    A copy of the page says nothing about the template and is passed over. So is a near copy, which
+    shows by leaving hardly any of the text that the other neighbour leaves.
     """
     outline = _outline(lines)
-    others = [other for other in neighbours if other["outline"] != outline]
-    if not lines or not others:
-        return set()
-    longest = _outline([max(lines, key=lambda line: len(line.text))])
+    ours = np.frombuffer(outline, np.int64).tolist()
 
-    def fitness(other: dict) -> tuple[bool, int]:
-        return longest not in other["outline"], len(commonprefix([address, other["address"]]))
+    def shared_with(other: dict) -> set[int]:
+        theirs = np.frombuffer(other["outline"], np.int64).tolist()
+        return {place for place in common_places(ours, theirs) if not _is_prose(lines[place])}
 
-    ours = np.frombuffer(outline, np.int64).tolist()
-    theirs = np.frombuffer(max(others, key=fitness)["outline"], np.int64).tolist()
-    return {place for place in common_places(ours, theirs) if not _is_prose(lines[place])}
+    def left_by(shared: set[int]) -> int:
+        return sum(len(line.text) for place, line in enumerate(lines) if place not in shared)
+
+    by_nearness = sorted(neighbours, key=lambda n: -len(commonprefix([address, n["address"]])))
+    choices = [shared_with(other) for other in by_nearness if other["outline"] != outline]
+    enough = _NEAR_COPY_SHARE * max(map(left_by, choices), default=0)
+    return next((shared for shared in choices if left_by(shared) >= enough), set())
 
 
 def _is_prose(line: Line) -> bool:
@@ -133,6 +147,22 @@ def _is_prose(line: Line) -> bool:
 
 def _main_lines(lines: Sequence[Line]) -> list[Line]:
     kept = [line for line in lines if not line.context & CHROME]
-    for region in (MAIN, ARTICLE):
-        kept = [line for line in kept if line.context & region] or kept
-    return [line for line in kept if line.context & ARTICLE or not line.context & LINK]
+    kept = [line for line in kept if line.context & MAIN] or kept
+    if declared := [line for line in kept if line.context & ARTICLE]:
+        return declared
+    kept = [line for line in kept if line.context & HEADLINE or not line.context & LINK]
+    article = _article_box(kept)
+    return [line for line in kept if line.boxes[: len(article)] == article]
+
+
+def _article_box(lines: Sequence[Line]) -> list[int]:
+    """The smallest box around the headline and the box with most text, or else the page."""
+    headlines, sizes = [], Counter()
+    for line in lines:
+        if line.context & HEADLINE:
+            headlines.append(tuple(line.boxes))
+        else:
+            sizes[tuple(line.boxes)] += len(line.text)
+    if not headlines or not sizes:
+        return []
+    return list(commonprefix([*headlines, max(sizes, key=sizes.get)]))
