@@ -7,7 +7,7 @@ DOCUMENTS = keyed(
     {"doc_id": "BIGINT"},
     typed("STRING", "text", "lang", "source") | {"n_chars": "BIGINT"},
 )
-LABELS = keyed("labels", {"doc_id": "BIGINT"}, {"quality": "INT"})
+LABELS = keyed("labels", {"doc_id": "BIGINT"}, {"quality": "BIGINT"})
 BENCHMARK = keyed("benchmark", {"item_id": "BIGINT"}, {"text": "STRING"})
 PAGES = keyed("pages", {"page_id": "BIGINT"}, typed("STRING", "url", "html"))
 CONVERSATIONS = keyed(
