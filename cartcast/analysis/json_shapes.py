@@ -1,8 +1,8 @@
 """What the stored JSON looks like, found from all rows: its paths, its types and its headers."""
 
 import json
+import re
 from collections.abc import Iterator
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,25 @@ from cartcast.sources.report_types import JSON_REPORT_TYPES
 
 _COLUMN = ("table_name", "column_name")
 
+# The tokens of JSON, each with the white space around it.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_VALUE, _KEY, _COMMA, _CLOSER, _END = (
+    re.compile(rf"[ \t\n\r]*+(?:{token})[ \t\n\r]*+", re.ASCII)
+    for token in (
+        rf"(?P<object>\{{)|(?P<array>\[)|(?P<string>{_STRING})|(?P<boolean>true|false)"
+        r"|(?P<null>null)|(?P<number>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)",
+        rf"({_STRING})[ \t\n\r]*+:",
+        ",",
+        r"[\]}]",
+        r"\Z",
+    )
+)
+_CLOSERS = {"object": "}", "array": "]"}
+
 
 def value_paths(source: TableSource) -> DataFrame:
     """Every path and kind of value in the JSON columns, with the number of rows that have it."""
-    paths = F.udf(_distinct_paths, "ARRAY<STRUCT<path: STRING, kind: STRING>>", useArrow=True)
+    paths = F.udf(distinct_paths, "ARRAY<STRUCT<path: STRING, kind: STRING>>", useArrow=True)
     return (
         _skeletons(source)
         .select(*_COLUMN, "count", F.inline(paths("skeleton")))
@@ -88,25 +103,41 @@ def _skeletons(source: TableSource) -> DataFrame:
     return texts.groupBy(*_COLUMN, "skeleton").count()
 
 
-def _distinct_paths(text: str | None) -> list[tuple[str, str]]:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
+def distinct_paths(text: str | None) -> list[tuple[str, str]]:
+    """The path and kind of every value in a JSON text, however deeply it is nested."""
     if text is None:
         return [("$", "missing")]
     try:
-        value = json.loads(text, object_pairs_hook=tuple, parse_int=float, parse_constant=refuse)
-        return sorted(set(_paths(value, "$")))
-    except (ValueError, RecursionError):
+        return sorted(set(_paths(text)))
+    except ValueError:
         return [("$", "invalid")]
 
 
-def _paths(value: Any, path: str) -> Iterator[tuple[str, str]]:
-    kinds = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-    yield path, kinds.get(type(value), "null")
-    if isinstance(value, tuple):
-        for key, member in value:
-            yield from _paths(member, f"{path}.{key}")
-    elif isinstance(value, list):
-        for element in value:
-            yield from _paths(element, f"{path}[]")
+def _paths(text: str) -> Iterator[tuple[str, str]]:
+    """Walks with a list of the open containers, because ``json.loads`` recurses."""
+    place, containers = 0, []
+
+    def take(pattern: re.Pattern) -> re.Match:
+        nonlocal place
+        if not (match := pattern.match(text, place)):
+            raise ValueError(f"Not JSON at {place}")
+        place = match.end()
+        return match
+
+    path = "$"
+    while True:
+        kind = take(_VALUE).lastgroup
+        yield path, kind
+        if is_first := kind in _CLOSERS:
+            containers.append((_CLOSERS[kind], path))
+        while containers and text.startswith(containers[-1][0], place):
+            take(_CLOSER)
+            containers.pop()
+            is_first = False
+        if not containers:
+            take(_END)
+            return
+        if not is_first:
+            take(_COMMA)
+        closer, parent = containers[-1]
+        path = f"{parent}[]" if closer == "]" else f"{parent}.{json.loads(take(_KEY)[1])}"

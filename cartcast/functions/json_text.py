@@ -26,9 +26,10 @@ def parse_json(column: str, data_type: str, pick: str = "doc") -> Column:
     """Parse a text that is valid JSON as a whole; any other text gives null.
 
     ``from_json`` alone overlooks whatever follows the first value and salvages parts of broken
-    texts. Here the text is wrapped in an object whose last member is only reached if all before
-    it is sound. Valid JSON that does not fit ``data_type`` is read again as a variant, which
-    nulls just the parts that do not fit.
+    texts. Here the text becomes the first of two members of an object. The second is named by the
+    text's hash, which the text cannot hold itself, so finding just these two proves that the text
+    was exactly one value. Valid JSON that does not fit ``data_type`` is read again as a variant,
+    which nulls just the parts that do not fit.
 
     ``pick`` is the SQL expression to return, in terms of the parsed value ``doc``.
     """
@@ -105,19 +106,19 @@ def feature_number(text: str) -> Column:
 
 
 def _parsed(column: str, data_type: str, pick: str) -> str:
+    seal = f"string(xxhash64({column}))"
     wrapped = f"""from_json(
-        concat('{{"doc":', {column}, ',"whole":true}}'),
-        'doc {data_type}, whole BOOLEAN, misfit STRING',
+        concat('{{"members":{{"doc":', {column}, ',"', {seal}, '":null}}}}'),
+        'members MAP<STRING, {data_type}>, misfit STRING',
         map('columnNameOfCorruptRecord', 'misfit',
             'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', 'false'))"""
-    doc = f"""CASE
-        WHEN parsed.whole AND parsed.misfit IS NULL THEN parsed.doc
-        WHEN parsed.misfit IS NOT NULL
-            AND try_variant_get(try_parse_json(parsed.misfit), '$.whole', 'BOOLEAN')
-        THEN try_variant_get(try_parse_json(parsed.misfit), '$.doc', '{data_type}')
-    END"""
-    return _let("doc", _let("parsed", wrapped, doc), pick)
+    members = f"""if(
+        parsed.misfit IS NULL,
+        parsed.members,
+        try_variant_get(try_parse_json(parsed.misfit), '$.members', 'MAP<STRING, {data_type}>'))"""
+    doc = f"if(size(members) = 2 AND map_contains_key(members, {seal}), members['doc'], NULL)"
+    return _let("doc", _let("members", _let("parsed", wrapped, members), doc), pick)
 
 
 def _names(column: str) -> str:

@@ -1,5 +1,6 @@
 """Column expressions on the values at their edges. The broken texts are made up for the tests."""
 
+import json
 import math
 import random
 from datetime import UTC, date, datetime
@@ -7,15 +8,22 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartcast.analysis.json_shapes import distinct_paths
 from cartcast.functions import decisions, identifiers, json_text, scaling, stages, times
 from cartcast.names import SESSION
 from cartcast.operators.completeness import stage_labels
 from cartcast.operators.frames import literal_frame
+from cartcast.operators.pages import PAGE_TYPE
 from cartcast.sources.catalog import STAGE_REPORTS
 
 RECORD = '{"dimensions": ["a"], "metrics": [{"values": ["1"]}]}'
+# Endings that would be sound if the text before them were pasted into a larger one.
+SMUGGLED_TAILS = (',"x":1', ',"x":null', ',"whole":true} junk', ',"x":null}} z', '},"y":{"z":null')
+JSON_SCRAPS = [*'[]{}:, \n"0', '{"\\u00e9":', '"k":', "[1,", '"a"', "-1.5e3", "true", "null]"]
 
 
 @pytest.fixture
@@ -38,6 +46,8 @@ def test_only_whole_json_texts_are_read(evaluate):
         RECORD + " x",
         RECORD + RECORD,
         f"{RECORD},{RECORD}",
+        *(RECORD + tail for tail in SMUGGLED_TAILS),
+        *(RECORD.replace("}]}", "}, 5]}") + tail for tail in SMUGGLED_TAILS),
         RECORD.replace('"', "'"),
         RECORD.replace('"1"', "NaN"),
         RECORD.replace('"1"', '"1",'),
@@ -47,6 +57,39 @@ def test_only_whole_json_texts_are_read(evaluate):
     assert evaluate(json_text.record_values("x"), "STRING", broken) == [None] * len(broken)
 
 
+def test_headers_and_page_bodies_must_be_whole_too(evaluate):
+    header, body = '{"dimensions": ["a"], "metrics": []}', '{"reports": [{"nextPageToken": "a"}]}'
+    tokens = json_text.parse_json("x", PAGE_TYPE, "doc.reports.nextPageToken")
+    for expression, text in ((json_text.header_names("x"), header), (tokens, body)):
+        found = evaluate(expression, "STRING", [text + tail for tail in ("", *SMUGGLED_TAILS)])
+        assert found == [["a"]] + [None] * len(SMUGGLED_TAILS)
+
+
+def test_paths_are_found_at_any_depth():
+    text = '[{"k": ' * 750 + "1" + "}]" * 750
+    paths = distinct_paths(text)
+    assert len(paths) == 1_501 and paths[-1] == ("$" + "[].k" * 750, "number")
+    assert distinct_paths(text[:-1]) == [("$", "invalid")]
+
+
+@settings(max_examples=2_000, deadline=None)
+@given(st.lists(st.sampled_from(JSON_SCRAPS), max_size=7).map("".join))
+def test_paths_are_those_of_the_standard_parser(text):
+    def paths(value, path):
+        kinds = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+        yield path, kinds.get(type(value), "null")
+        for key, member in value if isinstance(value, tuple) else ():
+            yield from paths(member, f"{path}.{key}")
+        for element in value if isinstance(value, list) else ():
+            yield from paths(element, f"{path}[]")
+
+    try:
+        expected = set(paths(json.loads(text, object_pairs_hook=tuple, parse_int=float), "$"))
+    except ValueError:
+        expected = {("$", "invalid")}
+    assert distinct_paths(text) == sorted(expected)
+
+
 def test_a_record_needs_its_two_lists_and_nothing_else(evaluate):
     cases = {
         f" {RECORD}\n": ["a", "1"],
