@@ -13,6 +13,7 @@ PAGE_TYPE = f"""STRUCT<reports: ARRAY<STRUCT<
         metricHeader: STRUCT<metricHeaderEntries: ARRAY<STRUCT<name: STRING>>>>,
     data: STRUCT<rows: ARRAY<{RECORD_TYPE}>>,
     nextPageToken: STRING>>>"""
+_RECORD_TEXTS_TYPE = "STRUCT<reports: ARRAY<STRUCT<data: STRUCT<rows: ARRAY<STRING>>>>>"
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
@@ -20,13 +21,17 @@ def open_pages(pages: DataFrame) -> DataFrame:
     return evaluate_once(pages, report=parse_json("body", PAGE_TYPE, "get(doc.reports, 0)"))
 
 
-def page_entries(pages: DataFrame) -> DataFrame:
-    """One row per ``record``, with the page's field names beside its values.
+def page_entries(pages: DataFrame, with_json: bool = False) -> DataFrame:
+    """One row per record, with the page's field names beside its values.
 
     So that no second pass is needed to find them, unreadable pages give one row each as well. It
     has position 0, the ``unreadable_body`` and a ``reason``; both are null for records.
+
+    ``with_json`` fills ``record_json`` with the whole record, undeclared members included.
     """
     page = ("page_id", "report_type", DAY, "fetched_at")
+    texts = parse_json("body", _RECORD_TEXTS_TYPE, "nvl(get(doc.reports, 0).data.rows, array())")
+    pages = pages.withColumn("texts", texts if with_json else F.array().cast("array<string>"))
     opened = open_pages(pages).selectExpr(
         *page,
         "report.columnHeader.dimensions AS dimension_names",
@@ -35,14 +40,17 @@ def page_entries(pages: DataFrame) -> DataFrame:
         """CASE WHEN body IS NULL THEN 'missing_body'
                 WHEN report IS NULL THEN 'unreadable_body' END AS reason""",
         "if(report IS NULL, array(NULL), report.data.rows) AS records",
+        "texts",
     )
     header = header_json(F.col("dimension_names"), F.col("metric_names"))
     headed = opened.withColumn("json_meta", header)
-    return headed.selectExpr("*", "posexplode(records) AS (place, record)").selectExpr(
-        "* EXCEPT (records, place)",
+    entries = headed.selectExpr("*", "posexplode(arrays_zip(records, texts)) AS (place, entry)")
+    return entries.selectExpr(
+        "* EXCEPT (records, texts, place, entry)",
         "if(reason IS NULL, place + 1, 0) AS row_position",
-        "record.dimensions AS dimensions",
-        "get(record.metrics, 0).values AS metric_values",
+        "entry.records.dimensions AS dimensions",
+        "get(entry.records.metrics, 0).values AS metric_values",
+        "entry.texts AS record_json",
     )
 
 

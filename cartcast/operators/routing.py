@@ -26,12 +26,12 @@ ARRIVAL_ORDER = ("fetched_at", "page_id", "row_position")
 _SESSION_INDEX_TEXT = r"^[0-9]{1,9}\z"
 
 
-def address_entries(pages: DataFrame) -> DataFrame:
+def address_entries(pages: DataFrame, with_json: bool = False) -> DataFrame:
     """The page entries with their ``RECORD_KEY`` and ``attribute``, or with a ``reason`` to go."""
     report_type = F.col("report_type")
     raw_id, tag = F.get("dimensions", 0), F.get("dimensions", 1)
     per_session = report_type.isin([report.name for report in REPORT_TYPES if report.per_session])
-    entries = page_entries(pages).withColumns({
+    entries = page_entries(pages, with_json).withColumns({
         CLIENT: client_id(raw_id),
         "detail": _dimension(lambda report: report.detail, otherwise="''"),
         "attribute": _dimension(lambda report: report.attribute, otherwise="NULL"),
@@ -63,8 +63,8 @@ def storable_entries(pages: DataFrame) -> DataFrame:
     ``versions`` counts the records that fell on the key.
     """
     keeps_json = F.col("report_type").isin([report.name for report in JSON_REPORT_TYPES])
-    text = F.coalesce("unreadable_body", F.to_json("record"))
-    entries = address_entries(pages).select(
+    text = F.coalesce("unreadable_body", "record_json")
+    entries = address_entries(pages, with_json=True).select(
         *RECORD_KEY,
         F.expr("if(reason IS NULL, NULL, struct(page_id, row_position)) AS rejected_entry"),
         *ARRIVAL_ORDER,

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from cartcast.days import ALL_DAYS, DayRange
 from cartcast.names import CLIENT, DAY, MINUTE, SESSION, SESSION_KEY
 from cartcast.operators import parsing
-from cartcast.operators.frames import union_all
+from cartcast.operators.frames import literal_frame, union_all
 from cartcast.operators.routing import RECORD_KEY, record_key
 from cartcast.plans import ingestion, maintenance, requests
 from cartcast.queries.defaults import FIRST_LOAD
@@ -146,3 +146,14 @@ def test_overlapping_request_logs_leave_each_entry_once(warehouse, source, awkwa
         for client in {row[CLIENT] for row in rows}:
             instants = [row["tstamp"] for row in rows if row[CLIENT] == client]
             assert instants == sorted(instants, reverse=True)
+
+
+def test_a_stored_record_keeps_members_that_are_not_declared(warehouse):
+    record = {"dimensions": ["GA1.1"], "metrics": [{"values": ["1"], "unit": "€"}], "new": [None]}
+    body = json.dumps({"reports": [{"data": {"rows": [record, {"lost": True}]}}]})
+    known = {"page_id": 1, "report_type": "users", DAY: SALE_DAY, "body": body}
+    page = dict.fromkeys(catalog.REPORT_PAGES.columns) | known
+    pages = literal_frame(warehouse.spark, [page.values()], catalog.REPORT_PAGES.columns)
+    ingestion.ingest_pages(warehouse, pages, [SALE_DAY])
+    assert json.loads(warehouse.read(catalog.USER_REPORTS).first().json_data) == record
+    assert json.loads(warehouse.read(ingestion.PAGE_QUARANTINE).first().content) == {"lost": True}
