@@ -1,28 +1,18 @@
 """What follows from showing a message: the hold on the decision, and a purchase soon after."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.times import (
-    MICROS_PER_SECOND,
-    SECONDS_PER_HOUR,
-    seconds_between,
-    time_slot,
-    utc_day,
-)
+from cartcast.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, seconds_between, utc_day
 from cartcast.names import CLIENT
-from cartcast.operators.frames import union_all
-from cartcast.operators.ordering import Ordering, following
+from cartcast.operators.frames import splittable_join, union_all
+from cartcast.operators.ordering import Ordering, following, previous, sum_before
 from cartcast.runtime import materialize
 
 # A page keeps its decision for two hours, and a purchase within half an hour counts as its effect.
 HOLD_SECONDS = 2 * SECONDS_PER_HOUR
 CONVERSION_SECONDS = 30 * 60
-# A client's minute with more distinct call times than this is handled as a single row.
-CROWDED_MINUTE = 1_000
+_HOLD_MICROS = HOLD_SECONDS * MICROS_PER_SECOND
 
 
 def message_timeline(calls: DataFrame, raw_hits: DataFrame) -> DataFrame:
@@ -72,62 +62,55 @@ def conversion_rates(linked: DataFrame) -> DataFrame:
     )
 
 
-def find_holds(calls: DataFrame, crowded_minute: int = CROWDED_MINUTE) -> DataFrame:
+def find_holds(calls: DataFrame) -> DataFrame:
     """One row per hold: a call opens one, and the client's calls reuse it until it runs out.
 
-    Each hold starts where the one before ends, so a client's calls must be walked in order. To
-    keep a robot's calls out of that walk, each of its crowded minutes stands in as a single row.
-    Only the minutes in which a hold turns out to open are unfolded, and the walk is repeated
-    until every hold opens on a real call. Without crowded minutes there is just one walk.
+    Each hold starts where the one before ends, but no task walks a client's calls. A call after a
+    pause of a hold's length surely opens one, which settles nearly all clients. In a longer run of
+    calls, each points to the one that would open the next hold if it opened one itself. These
+    pointers are followed from the sure openers, and every round doubles how far they reach.
     """
-    instants = calls.groupBy(CLIENT, "tstamp").agg(
+    key = [CLIENT, "opened_at"]
+    possible = materialize(_possible_holds(calls))
+    steps = possible.where("successor IS NOT NULL").select(*key, "successor", "opens")
+    holds, later = possible.where("opens"), []
+    while not (openers := steps.where("opens")).isEmpty():
+        reached = openers.selectExpr(CLIENT, "successor AS opened_at", "true AS is_reached")
+        later.append(reached)
+        onward = steps.selectExpr(CLIENT, "opened_at AS successor", "successor AS beyond")
+        doubled = splittable_join(steps, onward, [CLIENT, "successor"]).join(reached, key, "left")
+        steps = materialize(
+            doubled.selectExpr(*key, "beyond AS successor", "nvl(is_reached, opens) AS opens")
+        )
+    if later:
+        holds = holds.unionByName(possible.join(union_all(later), key, "left_semi"))
+    return holds.select("opener.*", *key, "calls")
+
+
+def hold_events(calls: DataFrame) -> tuple[DataFrame, Ordering]:
+    """Each instant with calls, and the end of a hold opened then, with the order of them all."""
+    instants = calls.groupBy(CLIENT, F.col("tstamp").alias("opened_at")).agg(
         F.min(F.struct("request_id", "decision")).alias("opener"), F.count("*").alias("calls")
     )
-    minute = [CLIENT, "minute"]
-    instants = materialize(instants.withColumn("minute", time_slot("tstamp", 60)))
-    folded = (
-        instants.groupBy(minute)
-        .agg(
-            F.min("tstamp").alias("tstamp"),
-            F.max("tstamp").alias("until"),
-            F.sum("calls").alias("calls"),
-            F.count("*").alias("instants"),
-        )
-        .where(F.col("instants") > crowded_minute)
-        .drop("instants")
+    start = "unix_micros(opened_at)"
+    both = f"stack(2, {start}, true, {start} + {_HOLD_MICROS}, false) AS (micros, is_call)"
+    events = materialize(instants).selectExpr("*", both)
+    return events, Ordering.fit(events, [CLIENT], ["micros", "is_call"])
+
+
+def _possible_holds(calls: DataFrame) -> DataFrame:
+    """For each instant with calls, the hold that would open then, and whether it surely does."""
+    events, ordering = hold_events(calls)
+    call_time = "if(is_call, micros, NULL)"
+    surrounded = ordering.annotate(
+        events,
+        calls_before=sum_before("if(is_call, calls, 0)"),
+        last_call=previous(call_time),
+        next_call=following(call_time),
     )
-    instants = instants.withColumn("until", F.col("tstamp"))
-    while not (folded := materialize(folded)).isEmpty():
-        holds = materialize(_walk(union_all([instants.join(folded, minute, "left_anti"), folded])))
-        unsure = holds.where("request_id IS NULL")
-        if unsure.isEmpty():
-            return holds.drop("minute")
-        folded = folded.join(unsure, minute, "left_anti")
-    return _walk(instants).drop("minute")
-
-
-def _walk(spans: DataFrame) -> DataFrame:
-    in_order = spans.repartition(CLIENT).sortWithinPartitions(CLIENT, "tstamp")
-    walked = in_order.mapInArrow(_add_hold_starts, f"{spans.schema.toDDL()}, opened BIGINT")
-    holds = walked.groupBy(CLIENT, F.timestamp_micros("opened").alias("opened_at")).agg(
-        F.min_by("opener", "tstamp").alias("opener"),
-        F.min("minute").alias("minute"),
-        F.sum("calls").alias("calls"),
+    goes_on = f"NOT is_call AND next_call - last_call < {_HOLD_MICROS}"
+    return surrounded.groupBy(CLIENT, "opened_at", "opener").agg(
+        F.expr("max(calls_before) - min(calls_before) AS calls"),
+        F.expr(f"bool_or(is_call AND nvl(micros - last_call >= {_HOLD_MICROS}, true)) AS opens"),
+        F.expr(f"timestamp_micros(max(if({goes_on}, next_call, NULL))) AS successor"),
     )
-    return holds.select("opener.*", CLIENT, "opened_at", "calls", "minute")
-
-
-def _add_hold_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add when each span's hold opened. Inside a folded minute, assume the earliest instant."""
-    hold = HOLD_SECONDS * MICROS_PER_SECOND
-    holder, opened = None, 0
-    for rows in batches:
-        firsts, lasts = (rows[n].cast(pa.int64()).to_numpy().tolist() for n in ("tstamp", "until"))
-        starts = []
-        for client, first, last in zip(rows[CLIENT].to_pylist(), firsts, lasts, strict=True):
-            if client != holder:
-                holder, opened = client, first
-            elif last >= opened + hold:
-                opened = max(first, opened + hold)
-            starts.append(opened)
-        yield rows.append_column("opened", pa.array(starts, pa.int64()))

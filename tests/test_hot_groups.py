@@ -10,10 +10,22 @@ from pyspark.sql import functions as F
 from cartcast.names import CLIENT
 from cartcast.operators import messages
 from cartcast.operators.frames import literal_frame
-from cartcast.operators.ordering import Ordering, following, position, previous, sum_before, total
+from cartcast.operators.ordering import (
+    SLICE_ROWS_SETTING,
+    Ordering,
+    following,
+    position,
+    previous,
+    sum_before,
+    total,
+)
 from cartcast.operators.recurrence import START, Recurrence, scan
+from cartcast.runtime import SHUFFLE_WIDTH_SETTING
+from tests.conftest import QUICK
 from tests.support.compare import assert_same_rows
+from tests.support.shop import another_session
 
+MIDNIGHT = datetime(2025, 5, 4, tzinfo=UTC)
 IN_ORDER = "PARTITION BY who ORDER BY tag, n"
 
 
@@ -86,25 +98,40 @@ def test_a_recurrence_that_never_forgets_is_still_exact(strained_spark, last_onl
     assert_same_rows(scanned, expected.where("state IS NOT NULL" if last_only else "true"))
 
 
-@pytest.mark.parametrize("crowded_minute", [20, messages.CROWDED_MINUTE])
-def test_holds_are_the_same_whether_or_not_minutes_are_folded(strained_spark, crowded_minute):
-    numbers, midnight = random.Random(0), datetime(2025, 5, 4, tzinfo=UTC)
-    calls = sorted(
-        (numbers.choice(["robot"] * 60 + ["a", "b"]), numbers.randrange(7 * 3_600), request_id)
-        for request_id in range(12_000)
-    )
-    expected = []
-    for client, second, request_id in calls:
-        instant = midnight + timedelta(seconds=second)
-        hold = expected[-1] if expected else {CLIENT: None}
+def page_calls(calls):
+    return calls.withColumns({
+        "tstamp": F.timestamp_seconds(F.col("second") + MIDNIGHT.timestamp()),
+        "decision": F.lit("n/a"),
+    })
+
+
+def holds_one_by_one(calls):
+    holds = []
+    for client, second, request_id in sorted(calls):
+        instant = MIDNIGHT + timedelta(seconds=second)
+        hold = holds[-1] if holds else {CLIENT: None}
         if hold[CLIENT] != client or instant >= hold["opened_at"] + timedelta(hours=2):
             hold = {CLIENT: client, "opened_at": instant, "request_id": request_id, "calls": 0}
-            expected.append(hold)
+            holds.append(hold)
         hold["calls"] += 1
+    return holds
+
 
+def test_holds_are_those_of_walking_the_calls(strained_spark):
+    numbers, clients = random.Random(0), ["robot"] * 30 + ["regular"] * 3 + ["a", "b"]
+    calls = [(numbers.choice(clients), 600 * numbers.randrange(500), n) for n in range(1_500)]
     columns = {CLIENT: "STRING", "second": "INT", "request_id": "BIGINT"}
-    frame = literal_frame(strained_spark, calls, columns).withColumns({
-        "tstamp": F.timestamp_seconds(F.col("second") + int(midnight.timestamp())),
-        "decision": F.lit("n/a"),
-    })
-    assert_same_rows(messages.find_holds(frame, crowded_minute).drop("decision"), expected)
+    found = messages.find_holds(page_calls(literal_frame(strained_spark, calls, columns)))
+    assert_same_rows(found.drop("decision"), holds_one_by_one(calls))
+
+
+def test_a_robot_that_never_pauses_is_spread_over_tasks(spark):
+    layout = {SLICE_ROWS_SETTING: "5000", SHUFFLE_WIDTH_SETTING: "8"}
+    sliced = another_session(spark, QUICK | layout)
+    robot = (f"'robot' AS {CLIENT}", "id / 16 AS second", "id AS request_id")
+    calls = [("robot", n / 16, n) for n in range(960 * 250)]
+    rows = page_calls(sliced.range(len(calls)).selectExpr(*robot))
+    events, ordering = messages.hold_events(rows)
+    tasks = ordering.arrange(events).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < events.count() / 3
+    assert_same_rows(messages.find_holds(rows).drop("decision"), holds_one_by_one(calls))
