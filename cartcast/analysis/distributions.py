@@ -14,17 +14,17 @@ from cartcast.functions.scaling import Bounds
 from cartcast.names import CLIENT, DAY, SESSION_KEY
 from cartcast.operators import completeness, parsing, vectors
 from cartcast.operators.completeness import Features
-from cartcast.operators.frames import fill_grid, union_all
+from cartcast.operators.frames import fill_grid, in_merge_groups, union_all
 from cartcast.operators.ordering import Ordering, sum_before, total
 from cartcast.operators.vectors import BOUNDS, HIT_INPUTS, SESSION_INPUTS, USER_INPUTS
-from cartcast.runtime import materialize, shuffle_width
+from cartcast.runtime import materialize
 from cartcast.sources.catalog import SESSION_MEASURES
 from cartcast.sources.inputs import TableSource
 
 SCALED_ENTITIES = (parsing.SESSIONS, parsing.HITS, parsing.PRODUCTS)
 INPUTS_BY_LEVEL = {"user": USER_INPUTS, "session": SESSION_INPUTS, "hit": HIT_INPUTS}
-# An estimated quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size stays within 0.04% of the ranks with a confidence of 99%.
+QUANTILE_SKETCH_SIZE = 8_192
 
 
 def exact_bounds(source: TableSource, days: DayRange) -> DataFrame:
@@ -47,20 +47,24 @@ def exact_bounds(source: TableSource, days: DayRange) -> DataFrame:
 
 def estimated_quantiles(source: TableSource, days: DayRange, percents: Sequence[int]) -> DataFrame:
     """Quantiles of each session, hit and product measure, from one pass and mergeable summaries."""
-    fractions = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
 
-    def summaries(entity: parsing.Entity) -> DataFrame:
+    def sketches(entity: parsing.Entity) -> DataFrame:
         each = ", ".join(
             f"""struct('{measure}' AS feature, count({measure}) AS value_count,
-                percentile_approx({measure}, {fractions}, {QUANTILE_ACCURACY}) AS estimates)"""
+                kll_sketch_agg_double({measure}, {QUANTILE_SKETCH_SIZE}) AS sketch)"""
             for measure in entity.measures
         )
-        # A single task merges the summaries of all others, so their number is kept in bounds.
-        rows = parsing.parse_features(source, entity, days).coalesce(shuffle_width(source.spark))
-        return rows.agg(F.expr(f"array({each}) AS each")).select(F.inline("each"))
+        groups = in_merge_groups(parsing.parse_features(source, entity, days))
+        return groups.agg(F.expr(f"array({each}) AS each")).select(F.inline("each"))
 
-    estimates = union_all(map(summaries, SCALED_ENTITIES)).select(
-        "*", F.posexplode("estimates").alias("place", "estimate")
+    fractions = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
+    merged = F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch")
+    quantiles = F.expr(f"kll_sketch_get_quantile_double(sketch, {fractions})")
+    estimates = (
+        union_all(map(sketches, SCALED_ENTITIES))
+        .groupBy("feature")
+        .agg(F.sum("value_count").alias("value_count"), merged)
+        .select("*", F.posexplode(quantiles).alias("place", "estimate"))
     )
     percent = F.lit(list(percents))[F.col("place")]
     return estimates.select("feature", percent.alias("percent"), "value_count", "estimate")

@@ -1,14 +1,16 @@
 """How much traffic there is, who causes it, and how much of it reports and predictions miss."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.identifiers import segment
 from cartcast.functions.times import SECONDS_PER_HOUR, midnight_seconds, utc_day
 from cartcast.names import CLIENT, DAY, NOT_SET, SESSION_KEY
+from cartcast.operators.frames import in_merge_groups
 from cartcast.operators.hit_log import VISIT_KEY, HitLog
 from cartcast.operators.serving import LOOKED_UP
-from cartcast.runtime import shuffle_width
 from cartcast.sources.catalog import keyed
 
 # A day's reports are pulled at 01:00 on the next day.
@@ -144,9 +146,15 @@ def heavy_clients(raw_hits: DataFrame, share: float) -> DataFrame:
     client. Only they are counted one by one, so nothing is shuffled per ordinary client.
     """
     ids = raw_hits.select(CLIENT).where(F.col(CLIENT).isNotNull())
-    # A single task merges the summaries of all others, so their number is kept in bounds.
-    summary = ids.coalesce(shuffle_width(ids.sparkSession)).freqItems([CLIENT], share / 2)
-    suspects = summary.select(F.explode(summary.columns[0]).alias("suspect"))
+    # The summary's counts are off by at most 3.5 / tracked of all rows.
+    named, tracked = math.ceil(2 / share), math.ceil(10 / share)
+    suspects = (
+        in_merge_groups(ids)
+        .agg(F.expr(f"approx_top_k_accumulate({CLIENT}, {tracked}) AS summary"))
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"))
+        .selectExpr(f"explode(approx_top_k_estimate(summary, {named}).item) AS suspect")
+    )
     counts = (
         ids.join(F.broadcast(suspects), F.col(CLIENT) == F.col("suspect"), "left")
         .groupBy("suspect")

@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
@@ -55,6 +55,14 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns({name: F.when(always, column) for name, column in columns.items()})
 
 
+def in_merge_groups(rows: DataFrame, groups: int = 256) -> GroupedData:
+    """Group rows by the task that reads them, for summaries that are merged in two levels.
+
+    The scan stays as wide as the data, and the last merge sees at most ``groups`` summaries.
+    """
+    return rows.withColumn("_group", F.spark_partition_id() % groups).groupBy("_group")
+
+
 def distinct_days(rows: DataFrame, column: str = DAY) -> list[date]:
     """The days that occur in a date column, in order. The calendar keeps this list short."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
