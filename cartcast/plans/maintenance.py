@@ -16,7 +16,7 @@ from cartcast.runtime import for_each
 from cartcast.sources.catalog import CLIENT_DAY_COLUMNS, FILTERED_SESSIONS, TableSpec, keyed
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import REPORT_TABLES
-from cartcast.sources.warehouse import Table, Warehouse, file_order
+from cartcast.sources.warehouse import Table, Warehouse
 
 # The state of the sliding window. Each row depends on its own day only, so that sliding never
 # touches the days in between. Which sessions are complete follows from joining the two.
@@ -31,7 +31,7 @@ def cluster_by_client(warehouse: Warehouse, source: TableSource, spec: TableSpec
     statistics, and a hot client simply spans several.
     """
     target = warehouse.table(replace(spec, name=f"{spec.name}_by_client", day=None))
-    target.overwrite(source.read(spec).repartitionByRange(*file_order(spec)))
+    target.overwrite(source.read(spec))
     return target
 
 

@@ -13,7 +13,9 @@ class TableSpec:
         columns: SQL types by column name, in order.
         key: the columns that identify a row.
         day: a never-null date column, fixed for each key. Days are read and replaced separately.
-        order: the order of a day's rows within a file; a leading '-' means descending.
+        order: the order of a day's or a bucket's rows within a file, or of a table with neither
+            across all its files. A leading '-' means descending.
+        buckets: instead of by day, keep the table in this many parts by the hash of the client.
     """
 
     name: str
@@ -21,6 +23,7 @@ class TableSpec:
     key: tuple[str, ...]
     day: str | None = None
     order: tuple[str, ...] = ()
+    buckets: int | None = None
 
     @property
     def schema(self) -> str:

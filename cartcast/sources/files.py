@@ -1,10 +1,14 @@
-"""Small bookkeeping files, on whichever file system Spark itself uses for a path."""
+"""Bookkeeping files and passing folders, on whichever file system Spark itself uses for a path."""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cartcast.runtime import scratch_folder
 
 
 class Folder:
@@ -62,6 +66,20 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+@contextmanager
+def written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in a new Parquet folder for the actions of one ``with`` block.
+
+    Unlike a checkpoint, this lets each of many readers skip the columns that it does not need.
+    """
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
+    try:
+        rows.write.parquet(folder.path)
+        yield folder.spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 class VersionedNote:
     """A small JSON document that changes atomically: version n is the new file ``n.json``.
 

@@ -1,56 +1,54 @@
 """Keyed Parquet tables whose every change takes effect whole or not at all.
 
 Overwriting Parquet in place loses data when a job stops halfway. So Spark writes each change to
-a new folder, and then a small manifest is published that says which writes hold which day::
+a new folder, and then a small manifest is published that says which folders hold which part of the
+table. A part is a day or a bucket of clients::
 
-    <table>/data/write=0000000007-1f3a9c2e/part-*.parquet
+    <table>/data/write=0000000007-1f3a9c2e/part=2025-04-30/*.parquet
     <table>/manifest/7.json
 
 Files are never changed or removed. A DataFrame therefore keeps showing the table as it was when
-it was read. A write costs nothing for the days that it does not touch, and a read opens only the
-writes that hold its days. Rows lie newest day first, so Parquet's statistics skip the other days of
-a write; a folder per day would turn each batch of late rows into hundreds of tiny files.
+it was read. A write costs nothing for the parts that it does not touch, and a read opens only the
+folders that hold its parts. Micro-batches are not split by part until they are merged, which would
+turn each batch of late rows into hundreds of tiny files.
 
 A table must have one writer at a time. One that finds itself overtaken fails and changes nothing.
 """
 
 import uuid
-from collections.abc import Container, Iterable
+from collections.abc import Collection, Container, Iterable
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.days import ALL_DAYS
-from cartcast.operators.frames import (
-    distinct_days,
-    empty_frame,
-    latest_by_key,
-    splittable_join,
-    union_all,
-)
+from cartcast.names import CLIENT
+from cartcast.operators.frames import empty_frame, latest_by_key, splittable_join, union_all
 from cartcast.runtime import for_each, scratch_folder
 from cartcast.sources.catalog import TableSpec
 from cartcast.sources.files import Folder, VersionedNote
 from cartcast.sources.inputs import InputFolder
 
-# How many micro-batches may pile up on one day before they are merged into it.
+# How many micro-batches may pile up on one part before they are merged into it.
 MAX_PENDING_BATCHES = 16
 
-_WRITE = "write"
-# Stands for the day in a table that has none.
+_WRITE, _PART = "write", "part"
+# The one part of a table that is kept neither by day nor by bucket.
 _WHOLE_TABLE = "*"
 # Stands for the table that this one began as a copy of. It sorts before every real write.
 _ORIGINAL = ""
 
-# The writes that hold each day, oldest first. Later ones override earlier ones key by key.
+# The writes, or subfolders of writes, that hold each part. Later ones override earlier ones by key.
 Writes = dict[str, list[str]]
 
 
-def file_order(spec: TableSpec) -> list[Column]:
-    """The order in which a table's rows lie within each file."""
-    return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in spec.order]
+class Draft(NamedTuple):
+    """Rows that are written but not yet published, and those that were set aside from them."""
+
+    writes: Writes
+    refused: DataFrame
 
 
 class Table:
@@ -61,27 +59,20 @@ class Table:
         self._spark = folder.spark
         self._data = folder / "data"
         self._manifest = VersionedNote(folder / "manifest", writes={}, batches={}, original=None)
+        self._part = f"pmod(xxhash64({CLIENT}), {spec.buckets})" if spec.buckets else spec.day
 
     def read(
         self, days: Container[date] = ALL_DAYS, matching: DataFrame | None = None
     ) -> DataFrame:
         """The current rows of the given days. A table that was never written is empty.
 
-        ``matching`` lists wanted values of some key columns; only those rows are read.
+        ``matching`` lists wanted values of some key columns; only those rows are read, and only
+        their buckets opened.
         """
-
-        def scan(writes: Writes) -> DataFrame:
-            if matching is None:
-                return self._scan(writes)
-            return splittable_join(self._scan(writes), matching, matching.columns, "left_semi")
-
         wanted = self._on(self._current(), days)
-        pending = {day: names for day, names in wanted.items() if len(names) > 1}
-        settled = {day: names for day, names in wanted.items() if len(names) == 1}
-        parts = [self._merge(scan(pending))] if pending else []
-        if settled or not pending:
-            parts.append(scan(settled))
-        return union_all(parts).selectExpr(*self.spec.columns)
+        if wanted and self.spec.buckets and matching is not None:
+            wanted = _only(wanted, self._parts_of(matching))
+        return self._rows(wanted, matching)
 
     def days(self) -> list[date]:
         """The days on which a table that is kept by day has rows."""
@@ -90,29 +81,57 @@ class Table:
     def start_from(self, source: InputFolder) -> None:
         """Become a copy of the table in ``source``, whose files must then stay as they are.
 
-        Nothing is moved yet: a day is read from the original until it is first changed here.
+        Nothing is moved yet: a part is read from the original until it is first changed here.
         """
-        path = source.path(self.spec)
-        writes = {day: [_ORIGINAL] for day in self._days_in(path)}
-        self._manifest.refresh().publish(writes=writes, original=path)
+        writes = {part: [_ORIGINAL] for part in self._parts_of(source.read(self.spec))}
+        self._manifest.refresh().publish(writes=writes, original=source.path(self.spec))
 
-    def overwrite(self, rows: DataFrame, days: Container[date] = ALL_DAYS) -> None:
+    def overwrite(self, rows: DataFrame | Draft, days: Container[date] = ALL_DAYS) -> None:
         """Replace the whole table, or only the given days, even those left without rows."""
-        self._manifest.publish(writes=self._apart_from(days) | self._write(rows))
+        kept = self._apart_from(days)
+        written = rows.writes if isinstance(rows, Draft) else self._write_parts(rows)
+        self._manifest.publish(writes=kept | written)
+
+    def draft(self, rows: DataFrame, is_accepted: Column) -> Draft:
+        """Write rows for a later ``overwrite`` of a table without parts, sorting some out.
+
+        Costly rows are thus computed once, although they go to two places.
+        """
+        self._manifest.refresh()
+        name, accepted = self._new_name(), f"{_PART}=true"
+        folder = Folder(self._spark, self._path(name))
+        rows.withColumn(_PART, is_accepted).write.partitionBy(_PART).parquet(folder.path)
+        written = self._spark.read.schema(f"{rows.schema.toDDL()}, {_PART} BOOLEAN")
+        refused = written.parquet(folder.path).where(f"NOT {_PART}").drop(_PART)
+        writes = {_WHOLE_TABLE: [f"{name}/{accepted}"]} if (folder / accepted).exists() else {}
+        return Draft(writes, refused)
 
     def clear(self) -> None:
         """Empty the table, and create it if it is absent."""
         self._manifest.publish(writes=self._apart_from(ALL_DAYS))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, or replace the stored ones with the same key."""
-        current = self._current()
-        self._manifest.publish(writes=current | self._write_on_top(rows, current, max_writes=1))
+    def upsert(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Insert rows, or replace the stored ones with the same key, in a single write.
+
+        ``days`` are those that the rows fall on, if the caller knows them. Where the table has rows
+        already, ``rows`` is evaluated more than once, so it should be cheap or stored.
+        """
+        current, key, rows = self._current(), self.spec.key, self._laid_out(rows)
+        if current:
+            parts = self._parts_of(rows) if days is None else map(str, days)
+            stored = self._rows(_only(current, parts))
+            if set(key) == set(rows.columns):
+                # Such a table is a set, although an adopted one may repeat a member.
+                stored = stored.distinct()
+            same_key = F.expr(" AND ".join(f"stored.{name} <=> new.{name}" for name in key))
+            kept = stored.alias("stored").join(rows.alias("new"), same_key, "left_anti")
+            rows = kept.union(rows)
+        self._manifest.publish(writes=current | self._write_parts(rows))
 
     def upsert_batch(self, rows: DataFrame, stream: str, batch_id: int) -> list[date]:
         """Upsert a micro-batch exactly once, however often it is replayed; returns its days.
 
-        Only the batch is written. Merging it with the stored rows is left to readers until a day
+        Only the batch is written. Merging it with the stored rows is left to readers until a part
         has gathered enough batches to be worth rewriting.
         """
         current = self._current()
@@ -124,66 +143,99 @@ class Table:
             # Spark saves a batch's state only as its rows are consumed, so consume them anyway.
             rows.write.format("noop").mode("append").save()
             return self._dates(last["days"])
-        touched = self._write_on_top(rows, current, MAX_PENDING_BATCHES)
-        applied = {stream: {"id": batch_id, "days": list(touched)}}
+        name = self._write_together(self._laid_out(rows))
+        parts = self._parts_of(self._files([name]))
+        touched = {part: [*current.get(part, []), name] for part in parts}
+        if crowded := _only(touched, (p for p in parts if len(touched[p]) > MAX_PENDING_BATCHES)):
+            merged = self._merge(self._scan(crowded)).withColumn(_PART, F.expr(self._part or "0"))
+            touched |= self._write_parts(merged.hint("rebalance", _PART))
+        applied = {stream: {"id": batch_id, "days": parts}}
         self._manifest.publish(writes=current | touched, batches=batches | applied)
-        return self._dates(touched)
+        return self._dates(parts)
 
     def unused_folders(self) -> list[str]:
         """The writes that the table no longer draws on, for a retention policy to expire."""
-        used = {f"{_WRITE}={name}" for names in self._current().values() for name in names}
-        return sorted((self._data / name).path for name in set(self._data.names()) - used)
-
-    def _write_on_top(self, rows: DataFrame, current: Writes, max_writes: int) -> Writes:
-        touched = {day: current.get(day, []) + new for day, new in self._write(rows).items()}
-        if crowded := {day: names for day, names in touched.items() if len(names) > max_writes}:
-            merged = self._write_files(self._merge(self._scan(crowded)))
-            touched |= {day: [merged] for day in crowded}
-        return touched
-
-    def _write(self, rows: DataFrame) -> Writes:
-        name = self._write_files(rows)
-        return {day: [name] for day in self._days_in(self._path(name))}
-
-    def _write_files(self, rows: DataFrame) -> str:
-        spec, name = self.spec, f"{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in spec.columns.items()))
-        order = [F.desc(spec.day), *file_order(spec)] if spec.day else file_order(spec)
+        used = {_write_of(name) for names in self._current().values() for name in names}
+        written = {entry.removeprefix(f"{_WRITE}=") for entry in self._data.names()}
+        # A write for the next version may be under way.
+        ended = (n for n in written - used if int(n.partition("-")[0]) <= self._manifest.version)
+        return sorted(map(self._path, ended))
+
+    def _write_parts(self, rows: DataFrame) -> Writes:
+        """Write a folder per part. The files of an ordered table without parts cover ranges."""
+        rows, order = self._laid_out(rows), self._order()
+        if not self._part:
+            in_ranges = rows.repartitionByRange(*order) if order else rows
+            return {_WHOLE_TABLE: [self._write_together(in_ranges)]}
+        name = self._new_name()
+        parted = rows.selectExpr("*", f"string({self._part}) AS {_PART}")
+        folder = Folder(self._spark, self._path(name))
+        parted.sortWithinPartitions(_PART, *order).write.partitionBy(_PART).parquet(folder.path)
+        entries = (entry.partition("=") for entry in folder.names())
+        return {part: [f"{name}/{_PART}={part}"] for key, _, part in entries if key == _PART}
+
+    def _write_together(self, rows: DataFrame) -> str:
+        """Write one folder. Rows lie by day, so Parquet's statistics skip the other days."""
+        name, day = self._new_name(), self.spec.day
+        order = [F.desc(day), *self._order()] if day else self._order()
         (rows.sortWithinPartitions(order) if order else rows).write.parquet(self._path(name))
         return name
 
-    def _days_in(self, path: str) -> list[str]:
-        if not self.spec.day:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in self.spec.columns.items()))
+
+    def _order(self) -> list[Column]:
+        return [F.desc(n[1:]) if n.startswith("-") else F.asc(n) for n in self.spec.order]
+
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        """The calendar, or the number of buckets, keeps this list short."""
+        if not self._part:
             return [_WHOLE_TABLE]
-        rows = self._spark.read.schema(self.spec.schema).parquet(path)
-        return [str(day) for day in distinct_days(rows, self.spec.day)]
+        return sorted(str(part) for (part,) in rows.selectExpr(self._part).distinct().collect())
+
+    def _rows(self, wanted: Writes, matching: DataFrame | None = None) -> DataFrame:
+        def scan(writes: Writes) -> DataFrame:
+            if matching is None:
+                return self._scan(writes)
+            return splittable_join(self._scan(writes), matching, matching.columns, "left_semi")
+
+        pending = {part: names for part, names in wanted.items() if len(names) > 1}
+        settled = {part: names for part, names in wanted.items() if len(names) == 1}
+        frames = [self._merge(scan(pending))] if pending else []
+        if settled or not pending:
+            frames.append(scan(settled))
+        return union_all(frames).selectExpr(*self.spec.columns)
 
     def _scan(self, writes: Writes) -> DataFrame:
-        """The rows of these days and writes, each with the name of its write."""
-        spec, parts = self.spec, []
-        pairs = sorted((day, name) for day, names in writes.items() for name in names)
-        names = {name for _, name in pairs}
-        if own := sorted(names - {_ORIGINAL}):
-            reader = self._spark.read.schema(f"{spec.schema}, {_WRITE} STRING")
-            parts.append(reader.option("basePath", self._data.path).parquet(*map(self._path, own)))
-        if _ORIGINAL in names:
-            original = self._spark.read.schema(spec.schema).parquet(self._manifest["original"])
-            parts.append(original.withColumn(_WRITE, F.lit(_ORIGINAL)))
-        if not parts:
-            return empty_frame(self._spark, spec.columns)
-        if not spec.day:
-            return union_all(parts)
-        listed = ", ".join(f"(DATE '{day}', '{name}')" for day, name in pairs)
-        return union_all(parts).where(
-            f"{spec.day} BETWEEN DATE '{pairs[0][0]}' AND DATE '{pairs[-1][0]}'"
-            f" AND ({spec.day}, {_WRITE}) IN ({listed})"
-        )
+        """The rows of these parts and writes, each with the name of its write."""
+        pairs = sorted((part, name) for part, names in writes.items() for name in names)
+        names = sorted({name for _, name in pairs})
+        if not names:
+            return empty_frame(self._spark, self.spec.columns)
+        # Spark reads folders together only if they lie equally deep.
+        by_depth = ([n for n in names if bool(n) + n.count("/") == depth] for depth in range(3))
+        rows = union_all(self._files(alike) for alike in by_depth if alike)
+        if day := self.spec.day:
+            rows = rows.where(f"{day} BETWEEN DATE '{pairs[0][0]}' AND DATE '{pairs[-1][0]}'")
+        literal = "DATE '{}'" if day else "{}L"
+        listed = ", ".join(f"({literal.format(part)}, '{_write_of(name)}')" for part, name in pairs)
+        return rows.where(f"({self._part}, {_WRITE}) IN ({listed})") if self._part else rows
+
+    def _files(self, names: list[str]) -> DataFrame:
+        if names == [_ORIGINAL]:
+            original = self._spark.read.schema(self.spec.schema).parquet(self._manifest["original"])
+            return original.withColumn(_WRITE, F.lit(_ORIGINAL))
+        reader = self._spark.read.schema(f"{self.spec.schema}, {_WRITE} STRING")
+        return reader.option("basePath", self._data.path).parquet(*map(self._path, names))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.spec.key, [_WRITE])
 
-    def _path(self, write: str) -> str:
-        return f"{self._data.path}/{_WRITE}={write}"
+    def _new_name(self) -> str:
+        return f"{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+    def _path(self, name: str) -> str:
+        return f"{self._data.path}/{_WRITE}={name}"
 
     def _current(self) -> Writes:
         return self._manifest.refresh()["writes"]
@@ -197,12 +249,18 @@ class Table:
 
     def _apart_from(self, days: Container[date]) -> Writes:
         current = self._current()
-        dropped = self._on(current, days)
-        return {day: names for day, names in current.items() if day not in dropped}
+        return _only(current, current.keys() - self._on(current, days).keys())
+
+    def _dates(self, parts: Iterable[str]) -> list[date]:
+        return sorted(map(date.fromisoformat, parts)) if self.spec.day else []
+
+
+def _only(writes: Writes, parts: Iterable[str]) -> Writes:
+    return {part: writes[part] for part in parts if part in writes}
 
-    @staticmethod
-    def _dates(days: Iterable[str]) -> list[date]:
-        return sorted(date.fromisoformat(day) for day in days if day != _WHOLE_TABLE)
+
+def _write_of(name: str) -> str:
+    return name.partition("/")[0]
 
 
 class Warehouse:
@@ -224,6 +282,11 @@ class Warehouse:
     def read(self, spec: TableSpec, days: Container[date] = ALL_DAYS) -> DataFrame:
         return self.table(spec).read(days)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of all tables that only DataFrames read earlier can still need."""
+        specs = (TableSpec(name, {}, ()) for name in (self.folder / "tables").names())
+        return sorted(path for spec in specs for path in self.table(spec).unused_folders())
+
     def clear(self, specs: Iterable[TableSpec]) -> None:
         """Empty tables, and create those that are absent."""
         for_each(self.spark, specs, lambda spec: self.table(spec).clear())

@@ -1,23 +1,29 @@
 """Keyed tables: every change happens whole or not at all, and touches only its own days."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
-from cartcast.names import DAY
+from cartcast.names import CLIENT, DAY
 from cartcast.operators.frames import literal_frame
+from cartcast.runtime import SHUFFLE_WIDTH_SETTING
 from cartcast.sources import warehouse as tables
 from cartcast.sources.catalog import keyed
 from cartcast.sources.files import Folder, VersionedNote
 from cartcast.sources.inputs import InputFolder
 from cartcast.sources.warehouse import Warehouse
+from tests.conftest import QUICK
 from tests.support.compare import values_of
+from tests.support.shop import another_session
 
 STOCK = keyed("stock", {DAY: "DATE", "item": "STRING"}, {"units": "BIGINT"}, day=DAY)
+SCORES = keyed("scores", {CLIENT: "STRING"}, {"score": "INT"}, order=(CLIENT,))
 MON, TUE, WED = DayRange(date(2025, 5, 5), date(2025, 5, 7))
 
 
@@ -33,6 +39,10 @@ def table(warehouse, stock):
     return filled
 
 
+def scores(spark, clients, score=0):
+    return literal_frame(spark, ((str(client), score) for client in clients), SCORES.columns)
+
+
 def content(rows):
     return values_of(rows, *STOCK.columns)
 
@@ -57,10 +67,42 @@ def test_upsert_replaces_by_key_while_earlier_reads_stay_as_they_were(warehouse,
 
 
 def test_other_days_are_neither_rewritten_nor_opened(table, stock):
-    old_files = table.read().inputFiles()
+    monday, tuesday, wednesday = (set(table.read([day]).inputFiles()) for day in (MON, TUE, WED))
+    assert len(monday | tuesday | wednesday) == 3 * len(monday), "a day opens only its own files"
     table.upsert(stock((TUE, "mug", 7)))
-    assert table.read([MON, WED]).inputFiles() == old_files
-    assert not set(table.read([TUE]).inputFiles()) & set(old_files)
+    assert set(table.read([MON, WED]).inputFiles()) == monday | wednesday
+    assert not set(table.read([TUE]).inputFiles()) & (monday | tuesday | wednesday)
+
+
+@pytest.mark.parametrize("days", [None, [MON, TUE]])
+def test_an_upsert_writes_once(warehouse, table, stock, days):
+    table.upsert(stock((TUE, "mug", 7), (TUE, None, 8)), days)
+    table.upsert(stock((TUE, None, 9)), days)
+    assert len(list(Path(warehouse.folder.path).glob("tables/stock/data/*"))) == 3
+    assert sorted(row.units for row in table.read().collect()) == [1, 3, 4, 7, 9]
+
+
+def test_files_of_an_ordered_table_cover_separate_ranges(spark, tmp_path):
+    wide = another_session(spark, QUICK | {SHUFFLE_WIDTH_SETTING: "4"})
+    table = Warehouse(wide, str(tmp_path)).table(SCORES)
+    table.upsert(scores(wide, range(0, 400, 2)))
+    table.upsert(scores(wide, range(0, 400, 3)))
+    files = sorted(table.read().inputFiles())
+    ids = [client for file in files for client in pq.read_table(file)[CLIENT].to_pylist()]
+    assert len(files) == 4 and len(ids) == 267 and ids == sorted(set(ids))
+
+
+def test_a_few_clients_open_only_their_buckets(warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_BATCHES", 1)
+    table, spark = warehouse.table(replace(SCORES, buckets=8)), warehouse.spark
+    for batch_id in range(2):
+        table.upsert_batch(scores(spark, range(100), batch_id), "scores", batch_id)
+    monkeypatch.undo()
+    table.upsert_batch(scores(spark, [7], 2), "scores", 2)
+    found = table.read(matching=scores(spark, [7]).select(CLIENT))
+    assert values_of(found, CLIENT, "score") == [("7", 2)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 9)
+    assert table.read().where("score = 1").count() == 99
 
 
 def test_overwriting_days_also_empties_those_without_new_rows(table, stock):
@@ -78,11 +120,11 @@ def test_a_failed_write_changes_nothing(table, stock):
 
 
 def test_only_folders_that_no_day_needs_are_unused(table, stock):
-    [first_file] = table.read().inputFiles()
+    [first_file] = table.read([MON]).inputFiles()
     table.overwrite(stock((MON, "tea", 1)), [MON])
     assert table.unused_folders() == []
     table.overwrite(stock(), [TUE, WED])
-    assert Path(first_file).parent.name in [Path(path).name for path in table.unused_folders()]
+    assert Path(first_file).parents[1].name in [Path(path).name for path in table.unused_folders()]
 
 
 def test_a_copy_changes_while_its_original_does_not(warehouse, stock, tmp_path):
