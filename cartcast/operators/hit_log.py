@@ -1,6 +1,6 @@
 """The shop's own log of raw hits: cleaning it, and finding sessions in it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,10 +29,12 @@ _REVENUE_CENTS = """if(
 class HitLog:
     """The hits that reports count: those with a session tag and an id in one of the segments.
 
-    ``delivered`` may hold a hit several times; it is the cheaper choice where that does no harm.
+    ``delivered`` may hold a hit several times, unless ``is_distinct``; it is the cheaper choice
+    where that does no harm.
     """
 
     delivered: DataFrame
+    is_distinct: bool = False
 
     @classmethod
     def clean(cls, raw_hits: DataFrame, days: DayRange = ALL_DAYS) -> Self:
@@ -52,12 +54,12 @@ class HitLog:
         Copies agree in all columns, so they can be found by hashing, without the sort that
         choosing one of them would need.
         """
-        wanted = dict.fromkeys(["hit_id", *VISIT_KEY, *columns])
-        return self.delivered.selectExpr(*wanted).distinct()
+        rows = self.delivered.selectExpr(*dict.fromkeys(["hit_id", *VISIT_KEY, *columns]))
+        return rows if self.is_distinct else rows.distinct()
 
     def where(self, condition: str | Column) -> Self:
         """The hits that meet a condition, chosen before repeats are looked for."""
-        return type(self)(self.delivered.where(condition))
+        return replace(self, delivered=self.delivered.where(condition))
 
     def numbered(self, *columns: str) -> DataFrame:
         """Like ``hits``, with each one's time and ``hit_position`` in its session.

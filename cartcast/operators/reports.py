@@ -40,6 +40,13 @@ METRICS = {
     "revenue": Metric("sum(revenue_cents) / 100", ["revenue_cents"]),
 }
 
+# All that the seven reports read of a cleaned hit, beside its id and ``VISIT_KEY``.
+REPORTED_COLUMNS = (
+    *("hit_time", "is_pageview", "page_path", "search_keyword"),
+    *("shop_action", "products", "is_purchase", "revenue_cents"),
+    *("device_category", "browser", "mobile_device_branding", "city", "country"),
+)
+
 # The shopping stage that each shop action reaches.
 ACTION_STAGES = {
     "detail": "PRODUCT_VIEW",
@@ -168,19 +175,25 @@ def site_search(log: HitLog) -> DataFrame:
     return with_session_id(sessions)
 
 
-def stage_report(log: HitLog) -> DataFrame:
-    """One row per session and shopping stage that it reached."""
+def visit_totals(log: HitLog) -> DataFrame:
+    """Each session's start, hits and page views, and its ``stages``, null where not reached."""
     reached = (
         F.expr(f"if(bool_or(shop_action = '{action}'), '{stage}', NULL)")
         for action, stage in ACTION_STAGES.items()
     )
-    hits = log.hits("shop_action", "is_pageview")
-    sessions = hits.groupBy(*VISIT_KEY).agg(
-        F.array(F.lit(VISIT), *reached).alias("stages"),
+    hits = log.hits("hit_time", "shop_action", "is_pageview")
+    return hits.groupBy(*VISIT_KEY).agg(
+        F.min("hit_time").alias("started_at"),
+        F.count("*").alias("hits"),
         F.count_if("is_pageview").alias("pageviews"),
+        F.array(F.lit(VISIT), *reached).alias("stages"),
     )
-    stages = with_session_id(sessions).withColumn("shopping_stage", F.explode("stages"))
-    return stages.where("shopping_stage IS NOT NULL").drop("stages")
+
+
+def stage_report(visits: DataFrame) -> DataFrame:
+    """One row per session of ``visit_totals`` and shopping stage that it reached."""
+    stages = visits.select(*VISIT_KEY, "pageviews", F.explode("stages").alias("shopping_stage"))
+    return with_session_id(stages.where("shopping_stage IS NOT NULL"))
 
 
 def hit_report(log: HitLog) -> DataFrame:
@@ -235,13 +248,9 @@ def product_report(log: HitLog) -> DataFrame:
     return with_session_id(products.withColumn("cart_to_detail_rate", rate))
 
 
-def session_index_report(log: HitLog) -> DataFrame:
-    """Each session's number in its client's life, and the days since the one before."""
-    hits = log.hits("hit_time")
-    counted = hits.groupBy(*VISIT_KEY).agg(
-        F.min("hit_time").alias("started_at"), F.count("*").alias("hits")
-    )
-    sessions = with_session_id(materialize(counted))
+def session_index_report(visits: DataFrame) -> DataFrame:
+    """From ``visit_totals``, each session's number in its client's life and the days of pause."""
+    sessions = with_session_id(materialize(visits.select(*VISIT_KEY, "started_at", "hits")))
     ordering = Ordering.fit(sessions, [CLIENT], ["started_at", SESSION])
     return ordering.annotate(sessions, number=position(), last_day=previous(DAY)).selectExpr(
         *VISIT_KEY,

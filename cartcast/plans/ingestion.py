@@ -1,8 +1,7 @@
 """Filling the seven report tables: from landed pages, or from the shop's own hit log."""
 
-from collections.abc import Iterable
-from dataclasses import replace
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from cartcast.plans.progress import Progress
 from cartcast.runtime import for_each, materialize
 from cartcast.sources import report_types
 from cartcast.sources.catalog import WORK_TABLES, TableSpec, keyed, typed
+from cartcast.sources.files import written
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import REPORT_TABLES, REPORT_TYPES, ReportType
 from cartcast.sources.settings import store_intervals
@@ -45,7 +45,7 @@ def destinations(entries: DataFrame) -> dict[TableSpec, DataFrame]:
     return records | {PAGE_QUARANTINE: quarantined(entries)}
 
 
-def ingest_pages(warehouse: Warehouse, pages: DataFrame, days: Iterable[date]) -> DataFrame:
+def ingest_pages(warehouse: Warehouse, pages: DataFrame, days: Collection[date]) -> DataFrame:
     """Upsert the records that were captured on the given days into the seven report tables.
 
     Other days are neither read nor written. The same pages always give the same rows, so the
@@ -53,7 +53,7 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame, days: Iterable[date]) -
     """
     entries = materialize(storable_entries(pages.where(F.col(DAY).isin(list(days)))))
     rows = destinations(entries)
-    for_each(warehouse.spark, rows, lambda spec: warehouse.table(spec).upsert(rows[spec]))
+    for_each(warehouse.spark, rows, lambda spec: warehouse.table(spec).upsert(rows[spec], days))
     return entries
 
 
@@ -77,14 +77,14 @@ def merged_copy(
     origin = "CASE WHEN sides = 2 THEN 'replaced' WHEN is_new THEN 'inserted' ELSE 'stored' END"
 
     columns = spec.columns | {"origin": "STRING"}
-    copy = warehouse.table(replace(spec, name=f"merged_{spec.name}", columns=columns, day=None))
+    copy = warehouse.table(TableSpec(f"merged_{spec.name}", columns, spec.key))
     merged = union_all([stored.where(~is_touched), winners])
     copy.overwrite(merged.withColumn("origin", F.expr(origin)))
     return copy.read()
 
 
 def load_history(
-    warehouse: Warehouse, pages: DataFrame, schedule: Schedule, days_per_step: int = 7
+    warehouse: Warehouse, pages: DataFrame, schedule: Schedule, days_per_step: int = 3
 ) -> None:
     """Start a warehouse over: store the intervals, empty it, and ingest the prediction window.
 
@@ -107,25 +107,38 @@ def rebuild_reports(
 ) -> dict[ReportType, DataFrame]:
     """Replace the given days of all report tables with reports computed from the hit log.
 
-    Returns each report as computed, before rows that share a table key are reduced to one.
+    The log is read, cleaned and rid of repeats once, for all reports. Returns each report as
+    computed, before rows that share a table key are reduced to one.
     """
-    log = HitLog.clean(raw_hits, days)
-    # Sessions are numbered over a client's whole life, so this one report reads earlier days too.
-    lifetime = HitLog.clean(raw_hits, DayRange(last=days.last))
-    indexes = materialize(reports.session_index_report(lifetime).where(days.covers()))
+    with written(HitLog.clean(raw_hits, days).hits(*reports.REPORTED_COLUMNS)) as hits:
+        log = HitLog(hits, is_distinct=True)
+        visits = lifetime = materialize(reports.visit_totals(log))
+        if days.first:
+            # Sessions are numbered over a client's whole life, so earlier days count for that.
+            earlier = HitLog.clean(raw_hits, DayRange(last=days.first - timedelta(1)))
+            lifetime = visits.union(reports.visit_totals(earlier))
+        indexes = materialize(reports.session_index_report(lifetime).where(days.covers()))
+        return _store_reports(warehouse, _all_reports(log, visits, indexes), days)
+
+
+def _all_reports(log: HitLog, visits: DataFrame, indexes: DataFrame) -> dict[ReportType, DataFrame]:
     sessions = indexes
     for part in (reports.session_figures(log), reports.site_search(log)):
         sessions = sessions.join(part.drop(SESSION), list(VISIT_KEY))
-    computed = {
+    return {
         report_types.USERS: reports.user_report(log),
         report_types.BRANDS: reports.brand_report(log),
         report_types.SESSIONS: sessions,
-        report_types.SHOPPING_STAGES: reports.stage_report(log),
+        report_types.SHOPPING_STAGES: reports.stage_report(visits),
         report_types.HITS: reports.hit_report(log),
         report_types.PRODUCTS: reports.product_report(log),
         report_types.SESSION_INDEX: indexes,
     }
 
+
+def _store_reports(
+    warehouse: Warehouse, computed: dict[ReportType, DataFrame], days: DayRange
+) -> dict[ReportType, DataFrame]:
     def store(report: ReportType) -> DataFrame:
         table, rows = warehouse.table(report.table), computed[report]
         if report not in FINER_THAN_KEY:

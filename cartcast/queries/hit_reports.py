@@ -60,7 +60,7 @@ def report_site_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_shopping_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopping stages that each session reached."""
-    stages = reports.stage_report(_log(spark, data_dir))
+    stages = reports.stage_report(reports.visit_totals(_log(spark, data_dir)))
     return stages.select(*SESSION_KEY, "shopping_stage", "pageviews")
 
 
@@ -76,7 +76,7 @@ def report_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_session_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's number in its client's life, and the days since the one before."""
-    return _by_session(reports.session_index_report(_log(spark, data_dir)))
+    return _by_session(reports.session_index_report(reports.visit_totals(_log(spark, data_dir))))
 
 
 def filtered_custom_report(
