@@ -136,11 +136,15 @@ def backtest(
     """The predictions that each past day would have made from the reports that it had.
 
     What a session is like does not depend on the day it is looked at from, so reports are parsed
-    and sessions encoded once. Only the small per-client part is worked out for each day.
+    once, and only the sessions of those days' visitors are encoded, once. Just the small per-client
+    part is worked out for each day.
     """
     features = Features.parsed(source, DayRange(days.first - timedelta(interval), days.last))
-    encoded = scoring.encode_hits(features, [network])
-    sessions = materialize(session_inputs(completeness.labelled_sessions(features), encoded))
+    features = features.computed_once(parsing.HITS, parsing.USERS)
+    visitors = features.users.where(days.covers())
+    sessions = materialize(completeness.ready_sessions(features))
+    visitors_hits = scoring.encode_hits(features.of_clients(visitors), [network])
+    encoded = session_inputs(sessions, visitors_hits, network.bounds)
     scope = ["prediction_date"]
     history = [*scope, CLIENT]
     in_window = F.datediff("prediction_date", DAY).between(0, interval)
@@ -157,8 +161,7 @@ def backtest(
         scope,
     )
     sales = vectors.client_sales(profiles, known(sessions).where(in_window), scope)
-    visitors = parsing.parse_features(source, parsing.USERS, days)
     visits = visitors.select(F.col(DAY).alias("prediction_date"), CLIENT)
-    users = vectors.user_vectors(sales, scope).join(visits, history)
+    users = vectors.user_vectors(sales, scope, network.bounds).join(visits, history)
     ordering = scoring.scoring_order(known(features.window_indexes), history)
-    return scoring.score_clients(sessions.join(users, CLIENT).where(in_window), network, ordering)
+    return scoring.score_clients(encoded.join(users, CLIENT).where(in_window), network, ordering)

@@ -25,6 +25,7 @@ class Trace(NamedTuple):
     Attributes:
         outputs, cells: the two halves of the state after each input row.
         end_states: both halves side by side, after the last row of each sequence.
+        start_states: the same before the first row, in the order of ``rows``.
         rows: the input rows in the order of processing: all first rows, all second rows and so on.
         steps: the part of ``rows`` that each step took.
         gates: the four activated blocks, in the order of ``rows``.
@@ -33,6 +34,7 @@ class Trace(NamedTuple):
     outputs: np.ndarray
     cells: np.ndarray
     end_states: np.ndarray
+    start_states: np.ndarray
     rows: np.ndarray
     steps: list[slice]
     gates: np.ndarray
@@ -62,7 +64,8 @@ def run(
     admit, keep, candidate, emit = np.split(gates, 4, axis=1)
 
     state = np.zeros((len(lengths), 2 * size)) if start is None else start
-    output, cell = np.split(state[np.argsort(-lengths, kind="stable")], 2, axis=1)
+    start_states = state[np.argsort(-lengths, kind="stable")]
+    output, cell = np.split(start_states, 2, axis=1)
     step_outputs, step_cells = [], []
     for step in steps:
         active, running = gates[step], step.stop - step.start
@@ -78,16 +81,16 @@ def run(
     outputs, cells = np.empty((2, len(inputs), size))
     outputs[rows], cells[rows] = np.concatenate(step_outputs), np.concatenate(step_cells)
     end_states = np.hstack([outputs[ends - 1], cells[ends - 1]])
-    return Trace(outputs, cells, end_states, rows, steps, gates)
+    return Trace(outputs, cells, end_states, start_states, rows, steps, gates)
 
 
 def backpropagate(
     layer: Layer, inputs: np.ndarray, trace: Trace, output_gradients: np.ndarray
 ) -> tuple[np.ndarray, Layer]:
-    """The gradients of inputs and weights, given those of the outputs of a run from zeros."""
+    """The gradients of inputs and weights, given those of the outputs. Start states are fixed."""
     rows, steps = trace.rows, trace.steps
     outputs_before, cells_before = trace.outputs[rows - 1], trace.cells[rows - 1]
-    outputs_before[steps[0]] = cells_before[steps[0]] = 0.0
+    outputs_before[steps[0]], cells_before[steps[0]] = np.split(trace.start_states, 2, axis=1)
     admit, keep, candidate, emit = np.split(trace.gates, 4, axis=1)
     squashed = np.tanh(trace.cells[rows])
     output_by_cell = emit * (1 - squashed**2)

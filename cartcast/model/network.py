@@ -6,16 +6,18 @@ turn the client's vector and the output of ``lstm2`` into six independent probab
 """
 
 import math
-from dataclasses import dataclass
+import zlib
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from cartcast.functions.scaling import Bounds
 from cartcast.model import lstm
 from cartcast.names import STAGES
 from cartcast.operators.frames import literal_frame
-from cartcast.operators.vectors import HIT_WIDTH, SESSION_WIDTH, STAGE_WIDTH, USER_WIDTH
+from cartcast.operators.vectors import BOUNDS, HIT_WIDTH, SESSION_WIDTH, STAGE_WIDTH, USER_WIDTH
 from cartcast.sources.catalog import MODEL_WEIGHTS
 
 HIDDEN_SIZE = 30
@@ -38,50 +40,111 @@ def tensor_shapes(hidden_size: int = HIDDEN_SIZE) -> dict[str, tuple[int, ...]]:
     }
 
 
-class Examples(NamedTuple):
-    """Sessions to learn from, history after history. A target of NaN is left out."""
+@dataclass(frozen=True)
+class Design:
+    """What kind of network it is.
+
+    Attributes:
+        use_previous_stage: whether the previous session's stage is an input.
+        lookahead: 0 predicts the stage of the session itself, n that of the nth session after it.
+        history_length: ``lstm2`` starts anew after this many sessions; None means never.
+    """
+
+    hidden_size: int = HIDDEN_SIZE
+    use_previous_stage: bool = True
+    lookahead: int = 0
+    history_length: int | None = None
+
+    def remembered(
+        self, lengths: np.ndarray, starts: np.ndarray, positions: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Cut runs of sessions where ``lstm2`` starts anew; gives lengths and start states."""
+        if not self.history_length:
+            return lengths, starts
+        forgets = (positions - 1) % self.history_length == 0
+        firsts = np.union1d(np.cumsum(lengths) - lengths, np.flatnonzero(forgets))
+        runs = np.repeat(np.arange(len(lengths)), lengths)[firsts]
+        return np.diff(firsts, append=len(positions)), starts[runs] * ~forgets[firsts, None]
+
+
+# The rows that a table of weights may have beside its tensors.
+_DESIGN, _BOUNDS = "design.", "bounds."
+_SETTING_SHAPES = {_DESIGN + name: (1,) for name in asdict(Design())}
+_SETTING_SHAPES |= {_BOUNDS + name: (2,) for name in BOUNDS}
+
+
+class Sessions(NamedTuple):
+    """What the network reads of some runs of consecutive sessions, one run after the other.
+
+    Attributes:
+        hit_starts: the state of ``lstm1`` before each session's ``hits``; None stands for zeros.
+        history_starts: the same for ``lstm2`` and each run.
+    """
 
     history_lengths: np.ndarray
     hits: np.ndarray
     hit_counts: np.ndarray
     previous_outcomes: np.ndarray
     users: np.ndarray
-    targets: np.ndarray
+    hit_starts: np.ndarray | None = None
+    history_starts: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
 class Network:
-    """All weights as one flat vector of 64-bit numbers, in the order of ``tensor_shapes``."""
+    """A network with all that is needed to use it.
+
+    Attributes:
+        weights: one flat vector of 64-bit numbers, in the order of ``tensor_shapes``.
+        refitted_bounds: where its inputs were not scaled by the standard ``BOUNDS`` in training.
+    """
 
     weights: np.ndarray
-    hidden_size: int = HIDDEN_SIZE
+    design: Design = Design()
+    refitted_bounds: Bounds = field(default_factory=dict)
+
+    @property
+    def hidden_size(self) -> int:
+        return self.design.hidden_size
+
+    @property
+    def bounds(self) -> Bounds:
+        return {**BOUNDS, **self.refitted_bounds}
+
+    @property
+    def checksum(self) -> int:
+        return zlib.crc32(self.weights.tobytes())
 
     @classmethod
-    def load(cls, table: DataFrame, hidden_size: int = HIDDEN_SIZE) -> Self:
-        """Read a table of weights; fails unless it holds exactly the expected tensors."""
-        shapes = tensor_shapes(hidden_size)
-        rows = table.take(len(shapes) + 1)
+    def load(cls, table: DataFrame) -> Self:
+        """Read a table of weights; fails unless it holds exactly the tensors of its design."""
+        rows = table.take(len(tensor_shapes()) + len(_SETTING_SHAPES) + 1)
+        settings = {
+            row.tensor_name: _checked_values(row, _SETTING_SHAPES[row.tensor_name]).tolist()
+            for row in rows
+            if row.tensor_name in _SETTING_SHAPES
+        }
+
+        def group(prefix: str) -> dict[str, list[float]]:
+            return {n.removeprefix(prefix): v for n, v in settings.items() if n.startswith(prefix)}
+
+        design = Design(**{name: int(value) for name, [value] in group(_DESIGN).items()})
+        shapes = tensor_shapes(design.hidden_size)
         names = sorted(str(row.tensor_name) for row in rows)
-        if names != sorted(shapes):
+        if names != sorted([*shapes, *settings]):
             raise ValueError(f"Expected the tensors {sorted(shapes)}, but found {names}")
-        tensors = {}
-        for row in rows:
-            shape = shapes[row.tensor_name]
-            values = tensors[row.tensor_name] = np.array(row.weights or [], dtype=np.float64)
-            if tuple(row.shape or ()) != shape or values.size != math.prod(shape):
-                raise ValueError(
-                    f"{row.tensor_name} must have shape {shape},"
-                    f" but has shape {row.shape} and {values.size} numbers"
-                )
-            if not np.isfinite(values).all():
-                raise ValueError(f"{row.tensor_name} holds numbers that are missing or not finite")
-        return cls(np.concatenate([tensors[name] for name in shapes]), hidden_size)
+        by_name = {row.tensor_name: row for row in rows}
+        weights = np.concatenate([_checked_values(by_name[name], shapes[name]) for name in shapes])
+        return cls(weights, design, {name: tuple(pair) for name, pair in group(_BOUNDS).items()})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The weights in the layout that ``load`` reads."""
+        """The table that ``load`` reads. Settings that are not the standard ones get a row each."""
+        changes = asdict(self.design).items() - asdict(Design()).items()
+        settings = {_DESIGN + name: np.array([value]) for name, value in changes}
+        settings |= {_BOUNDS + name: np.array(pair) for name, pair in self.refitted_bounds.items()}
         rows = (
             (name, list(tensor.shape), tensor.ravel().astype(np.float32))
-            for name, tensor in self.tensors().items()
+            for name, tensor in (self.tensors() | settings).items()
         )
         return literal_frame(spark, rows, MODEL_WEIGHTS.columns).coalesce(1)
 
@@ -96,7 +159,7 @@ class Network:
     def changed(self, tensors: dict[str, np.ndarray]) -> Self:
         """A copy in which some tensors are replaced."""
         parts = [tensor.ravel() for tensor in (self.tensors() | tensors).values()]
-        return type(self)(np.concatenate(parts), self.hidden_size)
+        return replace(self, weights=np.concatenate(parts))
 
     def layer(self, name: str) -> lstm.Layer:
         tensors = self.tensors()
@@ -113,17 +176,22 @@ class Network:
         tensors, hidden = self.tensors(), self.hidden_values(users, histories)
         return lstm.sigmoid(hidden @ tensors["fc2.weight"].T + tensors["fc2.bias"])
 
-    def gradient(self, examples: Examples) -> np.ndarray:
-        """The flat gradient of the summed binary log loss."""
+    def walk(self, batch: Sessions) -> tuple[lstm.Trace, np.ndarray, lstm.Trace]:
+        """Run both LSTMs; gives the trace of the first, and the inputs and trace of the second."""
+        hits = lstm.run(self.layer("lstm1"), batch.hits, batch.hit_counts, batch.hit_starts)
+        inputs = np.hstack([batch.previous_outcomes, hits.end_states[:, : self.hidden_size]])
+        runs = batch.history_lengths, batch.history_starts
+        return hits, inputs, lstm.run(self.layer("lstm2"), inputs, *runs)
+
+    def gradient(self, examples: Sessions, targets: np.ndarray) -> np.ndarray:
+        """The flat gradient of the summed binary log loss. A target of NaN is left out."""
         tensors, lstm1, lstm2 = self.tensors(), self.layer("lstm1"), self.layer("lstm2")
         last_hits = np.cumsum(examples.hit_counts) - 1
-        hits = lstm.run(lstm1, examples.hits, examples.hit_counts)
-        inputs = np.hstack([examples.previous_outcomes, hits.outputs[last_hits]])
-        sessions = lstm.run(lstm2, inputs, examples.history_lengths)
+        hits, inputs, sessions = self.walk(examples)
         dense_inputs = (examples.users, sessions.outputs)
         hidden = self.hidden_values(*dense_inputs)
 
-        of_logits = np.nan_to_num(self.probabilities(*dense_inputs) - examples.targets)
+        of_logits = np.nan_to_num(self.probabilities(*dense_inputs) - targets)
         of_hidden = (of_logits @ tensors["fc2.weight"]) * (hidden > 0)
         of_sessions = of_hidden @ tensors["fc1.weight"][:, USER_WIDTH:]
         of_inputs, of_lstm2 = lstm.backpropagate(lstm2, inputs, sessions, of_sessions)
@@ -134,3 +202,15 @@ class Network:
         of_fc1 = (of_hidden.T @ np.hstack(dense_inputs), of_hidden.sum(axis=0))
         of_fc2 = (of_logits.T @ hidden, of_logits.sum(axis=0))
         return np.concatenate([part.ravel() for part in (*of_lstm1, *of_lstm2, *of_fc1, *of_fc2)])
+
+
+def _checked_values(row: Row, shape: tuple[int, ...]) -> np.ndarray:
+    values = np.array(row.weights or [], dtype=np.float64)
+    if tuple(row.shape or ()) != shape or values.size != math.prod(shape):
+        raise ValueError(
+            f"{row.tensor_name} must have shape {shape},"
+            f" but has shape {row.shape} and {values.size} numbers"
+        )
+    if not np.isfinite(values).all():
+        raise ValueError(f"{row.tensor_name} holds numbers that are missing or not finite")
+    return values

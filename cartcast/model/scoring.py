@@ -1,7 +1,7 @@
 """Running the stage network: one recurrence over each session's hits, one over a client's sessions.
 
-Several networks can run at once. They then share each shuffle of the data, and their results lie
-side by side in one array.
+Several networks that scale their inputs alike can run at once. They then share each shuffle of the
+data, and their results lie side by side in one array.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,17 +11,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cartcast.functions.scaling import Bounds
 from cartcast.model import lstm
 from cartcast.model.network import OUTCOME_WIDTH, Network
 from cartcast.names import CLIENT, MINUTE, SESSION_KEY, SESSION_ORDER, STAGES
-from cartcast.operators import vectors
+from cartcast.operators import completeness, parsing, vectors
 from cartcast.operators.arrays import to_matrix, to_sequences
 from cartcast.operators.completeness import Features
-from cartcast.operators.ordering import Ordering
-from cartcast.operators.packing import HITS_PER_PIECE, PIECE, ModelInputs
+from cartcast.operators.ordering import Ordering, position
+from cartcast.operators.packing import HITS_PER_PIECE, PIECE, ModelInputs, session_inputs
 from cartcast.operators.recurrence import STEP_COST, Recurrence, scan
-from cartcast.operators.vectors import BOUNDS
+from cartcast.runtime import materialize
 
 # Encoding takes about 30 times the memory of the hits, so only this much is encoded at once.
 MAX_HIT_BYTES = 4 * 1024**2
@@ -29,11 +28,8 @@ MAX_HIT_BYTES = 4 * 1024**2
 Readout = Callable[[Network, np.ndarray, np.ndarray], np.ndarray]
 
 
-def encode_pieces(pieces: DataFrame, networks: Sequence[Network], ordering: Ordering) -> DataFrame:
-    """One row per session, with the ``encoding`` of the ``hits`` in all of its pieces.
-
-    ``piece_count`` counts these. Other columns must be the same in all of them, and are kept.
-    """
+def hit_recurrence(networks: Sequence[Network]) -> Recurrence:
+    """``lstm1`` of each network, along rows that each hold some ``hits`` of a session."""
 
     def advance(
         rows: pa.RecordBatch, lengths: np.ndarray, starts: np.ndarray
@@ -41,37 +37,55 @@ def encode_pieces(pieces: DataFrame, networks: Sequence[Network], ordering: Orde
         hits, piece_lengths = to_sequences(rows["hits"])
         session_lengths = np.add.reduceat(piece_lengths, np.cumsum(lengths) - lengths)
         outputs, ends = [], []
-        for network, start in zip(networks, _per_network(starts, networks, 2), strict=True):
+        for network, start in zip(networks, per_network(starts, networks, 2), strict=True):
             trace = lstm.run(network.layer("lstm1"), hits, session_lengths, start)
             outputs.append(trace.outputs[np.cumsum(piece_lengths) - 1])
             ends.append(trace.end_states)
         return np.hstack(outputs), np.hstack(ends)
 
-    recurrence = Recurrence(["hits"], _state_size(networks), advance, MAX_HIT_BYTES)
+    return Recurrence(["hits"], state_size(networks), advance, MAX_HIT_BYTES)
+
+
+def encode_pieces(pieces: DataFrame, networks: Sequence[Network], ordering: Ordering) -> DataFrame:
+    """One row per session, with the ``encoding`` of the ``hits`` in all of its pieces.
+
+    ``piece_count`` counts these. Other columns must be the same in all of them, and are kept.
+    """
     kept = pieces.drop("hits", *ordering.order).columns
-    encoded = scan(pieces, ordering, recurrence, kept, last_only=True)
+    encoded = scan(pieces, ordering, hit_recurrence(networks), kept, last_only=True)
     return encoded.selectExpr(*kept, "step AS piece_count", "output AS encoding")
 
 
-def encode_hits(
-    features: Features, networks: Sequence[Network], bounds: Bounds = BOUNDS
-) -> DataFrame:
+def encode_hits(features: Features, networks: Sequence[Network]) -> DataFrame:
     """Each session that has hits, with its ``hit_count`` and its ``encoding``.
 
     Nothing has to be packed for this: every hit is a piece of its own.
     """
-    hits = vectors.hit_vectors(features.product_hits, bounds)
+    hits = vectors.hit_vectors(features.product_hits, networks[0].bounds)
     ordering = vectors.hit_order(features.hit_keys, STEP_COST)
     pieces = hits.selectExpr("* EXCEPT (hit_features)", "array(hit_features) AS hits")
     encoded = encode_pieces(pieces, networks, replace(ordering, order=[MINUTE, "hits"]))
     return encoded.withColumnRenamed("piece_count", "hit_count")
 
 
-def encoded_inputs(
-    features: Features, networks: Sequence[Network], bounds: Bounds = BOUNDS
-) -> ModelInputs:
+def encoded_inputs(features: Features, networks: Sequence[Network]) -> ModelInputs:
     """The model inputs with an encoding for each session, ready for the functions below."""
-    return ModelInputs.build(features, encode_hits(features, networks, bounds), bounds)
+    return ModelInputs.build(features, encode_hits(features, networks), networks[0].bounds)
+
+
+def encoded_inputs_of(clients: DataFrame, features: Features, network: Network) -> ModelInputs:
+    """The ``encoded_inputs`` of some clients, without encoding the hits of any other.
+
+    Brand and browser rates remain those of all, which only need to know what sessions have hits.
+    """
+    features = features.computed_once(parsing.HITS)
+    ready = materialize(completeness.ready_sessions(features))
+    sales = vectors.client_sales(features.profiles, ready)
+    encoded = encode_hits(features.of_clients(clients), [network])
+    return ModelInputs(
+        vectors.user_vectors(sales, bounds=network.bounds),
+        session_inputs(ready, encoded, network.bounds),
+    )
 
 
 def piece_order(pieces: DataFrame, session: Sequence[str] = SESSION_KEY) -> Ordering:
@@ -118,8 +132,14 @@ def run_networks(
 
     ``sessions`` has ``user_features``, ``stage_vector``, ``session_features`` and the networks'
     ``encoding``. A session sees its predecessor's stage and features, so these are part of the
-    state that is carried on.
+    state that is carried on. Histories that go on from a start state also have ``sessions_before``.
     """
+    inputs = ["user_features", "stage_vector", "session_features", "encoding"]
+    if any(network.design.history_length for network in networks):
+        before = "sessions_before" if "sessions_before" in sessions.columns else "0"
+        numbered = ordering.annotate(sessions, number=position())
+        sessions = numbered.selectExpr("*", f"{before} + number AS place_in_history")
+        inputs.append("place_in_history")
 
     def advance(
         rows: pa.RecordBatch, lengths: np.ndarray, starts: np.ndarray
@@ -129,27 +149,27 @@ def run_networks(
         last_rows = np.cumsum(lengths) - 1
         previous = np.roll(outcomes, 1, axis=0)
         previous[last_rows - lengths + 1] = starts[:, :OUTCOME_WIDTH]
+        places = rows["place_in_history"].to_numpy() if "place_in_history" in inputs else None
 
-        encodings = _per_network(to_matrix(rows["encoding"]), networks, 1)
-        own_starts = _per_network(starts[:, OUTCOME_WIDTH:], networks, 2)
+        encodings = per_network(to_matrix(rows["encoding"]), networks, 1)
+        own_starts = per_network(starts[:, OUTCOME_WIDTH:], networks, 2)
         outputs, ends = [], [outcomes[last_rows]]
         for network, encoding, start in zip(networks, encodings, own_starts, strict=True):
-            inputs = np.hstack([previous, encoding])
-            trace = lstm.run(network.layer("lstm2"), inputs, lengths, start)
+            runs = network.design.remembered(lengths, start, places)
+            trace = lstm.run(network.layer("lstm2"), np.hstack([previous, encoding]), *runs)
             outputs.append(readout(network, users, trace.outputs))
-            ends.append(trace.end_states)
+            ends += [trace.outputs[last_rows], trace.cells[last_rows]]
         return np.hstack(outputs), np.hstack(ends)
 
-    inputs = ("user_features", "stage_vector", "session_features", "encoding")
-    recurrence = Recurrence(inputs, OUTCOME_WIDTH + _state_size(networks), advance)
+    recurrence = Recurrence(inputs, OUTCOME_WIDTH + state_size(networks), advance)
     return scan(sessions, ordering, recurrence, keep, last_only)
 
 
-def _state_size(networks: Sequence[Network]) -> int:
+def state_size(networks: Sequence[Network]) -> int:
     return sum(2 * network.hidden_size for network in networks)
 
 
-def _per_network(matrix: np.ndarray, networks: Sequence[Network], parts: int) -> list[np.ndarray]:
+def per_network(matrix: np.ndarray, networks: Sequence[Network], parts: int) -> list[np.ndarray]:
     """Split a matrix in which each network has this many hidden vectors, side by side."""
     edges = np.cumsum([parts * network.hidden_size for network in networks])
     return np.split(matrix, edges[:-1], axis=1)

@@ -1,127 +1,117 @@
 """Training the stage network, or several variants of it side by side, on all executors.
 
-The method is parallel training with periodic averaging (McMahan et al., 2017). Histories are
-dealt out to shards once. In each epoch every shard starts from the same weights and runs Adam
-over its own sessions, and Spark averages the results. Only weights ever leave the executors.
+The method is parallel training with periodic averaging (McMahan et al., 2017). Stretches of
+histories are dealt to shards of a fixed size. In each epoch every shard starts from the same
+weights and runs Adam over its own sessions, and Spark averages the results. Only weights ever leave
+the executors, and apart from rounding they depend on the data and the ``Regimen`` alone.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.functions.stages import stage_number
-from cartcast.model.network import HIDDEN_SIZE, Examples, Network, tensor_shapes
+from cartcast.model.examples import (
+    POSITION,
+    STRETCH_SESSIONS,
+    Examples,
+    stretch_inputs,
+    stretch_starts,
+    target_column,
+    with_targets,
+)
+from cartcast.model.network import Design, Network, Sessions, tensor_shapes
 from cartcast.model.scoring import encoded_inputs, run_networks, scoring_order
 from cartcast.names import CLIENT, STAGES
-from cartcast.operators.arrays import sum_over_partitions, to_matrix, to_sequences
+from cartcast.operators.arrays import sum_over_partitions
 from cartcast.operators.completeness import Features
-from cartcast.operators.ordering import Ordering, following
-from cartcast.operators.packing import PIECE, ModelInputs
-from cartcast.operators.vectors import STAGE_WIDTH, history_order, with_previous_session
-from cartcast.runtime import materialize
-
-# Shards fill the cluster, as long as each keeps a useful number of sessions.
-MIN_SHARD_SESSIONS = 500
-MAX_SHARD_SESSIONS = 1_000_000
+from cartcast.operators.vectors import STAGE_WIDTH
+from cartcast.runtime import SHUFFLE_WIDTH_SETTING
+
 # In the log loss, probabilities stay this far away from 0 and 1.
 LOSS_CLIP = 1e-6
 
 
-@dataclass(frozen=True)
-class Design:
-    """What kind of network to train.
-
-    Attributes:
-        use_previous_stage: whether the previous session's stage is an input.
-        lookahead: 0 predicts the stage of the session itself, n that of the nth session after it.
-        history_length: longer histories are trained on in consecutive stretches of this length.
-    """
-
-    hidden_size: int = HIDDEN_SIZE
-    use_previous_stage: bool = True
-    lookahead: int = 0
-    history_length: int = 16
-
-
 @dataclass(frozen=True)
 class Regimen:
     """How to train.
 
     Attributes:
-        min_steps: a small shard is gone through repeatedly until it has made this many.
-        max_steps: a large shard takes larger batches instead of more steps, so that the shards
-            never drift too far apart to be averaged.
+        shard_sessions: about how many sessions a shard has. Larger shards take more steps in an
+            epoch, but drift further apart before they are averaged.
+        batch_sessions: about how many sessions make one step.
+        passes: how often a shard goes through its sessions in an epoch.
         decay: what the learning rate is multiplied by after each epoch.
     """
 
     epochs: int = 4
-    min_steps: int = 24
-    max_steps: int = 100
-    min_batch_sessions: int = 96
+    shard_sessions: int = 1_000
+    batch_sessions: int = 96
+    passes: int = 3
     learning_rate: float = 0.02
     decay: float = 0.7
     seed: int = 0
 
 
 def train(
-    inputs: ModelInputs, designs: Sequence[Design], regimen: Regimen = Regimen()
+    examples: Examples, designs: Sequence[Design], regimen: Regimen = Regimen()
 ) -> list[Network]:
-    """Train a fresh network for each design on ``ModelInputs.in_pieces``, in shared passes."""
-    stretch_length = max(design.history_length for design in designs)
-    shards, shard_count = _deal_out(inputs, designs, stretch_length)
-    counts = _stage_counts(shards)
-    networks = [_fresh_network(design, counts, regimen.seed) for design in designs]
-    if not counts.sum():
-        return networks
-
-    shard_sessions = counts.sum() / shard_count
-    batch_sessions = max(regimen.min_batch_sessions, int(shard_sessions / regimen.max_steps))
-    repeats = math.ceil(regimen.min_steps * batch_sessions / shard_sessions)
+    """Train a fresh network for each design, in shared passes over the examples."""
+    session_count, counts = _target_counts(examples.sessions, designs)
+    networks = list(map(partial(_fresh_network, regimen.seed), designs, counts))
     ends = np.cumsum([network.weights.size for network in networks])
-    for epoch in range(regimen.epochs):
+    shard_count = math.ceil(session_count / regimen.shard_sessions)
+    for epoch in range(regimen.epochs if session_count else 0):
+        shards = deal_out(examples.with_states(networks), shard_count)
         rate = regimen.learning_rate * regimen.decay**epoch
-        learners = [
-            _Learner(network, design, rate)
-            for network, design in zip(networks, designs, strict=True)
-        ]
-        learn = partial(_train_shard, learners, stretch_length, batch_sessions, repeats)
-        averaged = sum_over_partitions(shards, learn, ends[-1]) / counts.sum()
-        networks = [
-            Network(weights, design.hidden_size)
-            for weights, design in zip(np.split(averaged, ends[:-1]), designs, strict=True)
-        ]
+        learn = partial(_train_shards, networks, regimen, rate)
+        averaged = np.split(sum_over_partitions(shards, learn, ends[-1]) / session_count, ends[:-1])
+        networks = list(map(Network, averaged, designs))
     return networks
 
 
+def deal_out(sessions: DataFrame, shard_count: int) -> DataFrame:
+    """Add each stretch's ``shard``, a hot client's like any other, and sort shard by shard."""
+    stretch = F.expr(f"xxhash64({CLIENT}, ({POSITION} - 1) DIV {STRETCH_SESSIONS})")
+    dealt = sessions.withColumn("shard", F.pmod(stretch, F.lit(shard_count)).cast("int"))
+    # A shard is little data but much work, so the number of tasks must not follow their bytes.
+    tasks = min(shard_count, int(sessions.sparkSession.conf.get(SHUFFLE_WIDTH_SETTING)))
+    return dealt.repartitionById(tasks, "shard").sortWithinPartitions(
+        "shard", stretch, CLIENT, POSITION
+    )
+
+
 def compare_designs(
-    training: ModelInputs,
-    test: Features,
-    designs: Sequence[Design],
-    regimen: Regimen = Regimen(),
+    training: Features, test: Features, designs: Sequence[Design], regimen: Regimen = Regimen()
 ) -> DataFrame:
-    """Train all designs and give one row for each, with its mean binary log loss on ``test``.
+    """Train all designs and give one row for each, as ``judge_networks`` does."""
+    examples = Examples.build(training, max(design.lookahead for design in designs))
+    return judge_networks(train(examples, designs, regimen), test)
+
+
+def judge_networks(networks: Sequence[Network], test: Features) -> DataFrame:
+    """Each network's design with its mean binary log loss, at its own lookahead and history length.
 
     ``baseline_log_loss`` is that of the best constant answer on the same sessions. Designs with
     different lookaheads solve different tasks, so ``loss_rank`` compares within a lookahead.
     """
-    networks = train(training, designs, regimen)
-    ordering = scoring_order(test.window_indexes)
-    sessions = _with_targets(encoded_inputs(test, networks).joined(), ordering, designs)
-    targets = sorted({_target(design.lookahead) for design in designs})
+    designs, ordering = [network.design for network in networks], scoring_order(test.window_indexes)
+    lookahead = max(design.lookahead for design in designs)
+    sessions = with_targets(encoded_inputs(test, networks).joined(), ordering, lookahead)
+    targets = list(map(target_column, range(lookahead + 1)))
     scored = run_networks(sessions, networks, ordering, keep=targets)
 
     width = len(STAGES)
     trials = (
         F.struct(
             *(F.lit(value).alias(name) for name, value in asdict(design).items()),
-            F.col(_target(design.lookahead)).alias("target"),
+            F.col(target_column(design.lookahead)).alias("target"),
             F.slice("output", number * width + 1, width).alias("probabilities"),
         )
         for number, design in enumerate(designs)
@@ -132,6 +122,7 @@ def compare_designs(
     results = (
         scored.select(F.inline(F.array(*trials)))
         .where("target IS NOT NULL")
+        .withColumn("history_length", F.col("history_length").cast("int"))
         .groupBy(*asdict(designs[0]))
         .agg(
             F.count("*").alias("test_sessions"),
@@ -149,58 +140,22 @@ def _log_loss(truth: Column, probability: Column) -> Column:
     return -(truth * F.log(clipped) + (1 - truth) * F.log1p(-clipped))
 
 
-def _target(lookahead: int) -> str:
-    return f"target_{lookahead}"
-
-
-def _with_targets(sessions: DataFrame, ordering: Ordering, designs: Sequence[Design]) -> DataFrame:
-    """Add the number of the stage to predict for each lookahead; null beyond a history's end."""
-    sessions = sessions.withColumn(_target(0), stage_number())
-    for ahead in range(max(design.lookahead for design in designs)):
-        sessions = ordering.annotate(sessions, **{_target(ahead + 1): following(_target(ahead))})
-    return sessions
-
-
-def _deal_out(
-    inputs: ModelInputs, designs: Sequence[Design], stretch_length: int
-) -> tuple[DataFrame, int]:
-    """Cut histories into stretches and deal these to the shards, a hot client's like any other.
-
-    The rare session with several pieces is learned from piece by piece. Its later pieces are
-    shown no previous outcome, which would be the very answer.
-    """
-    session_count = inputs.sessions.count()
-    cores = inputs.sessions.sparkSession.sparkContext.defaultParallelism
-    shard_count = max(
-        min(cores, session_count // MIN_SHARD_SESSIONS), session_count // MAX_SHARD_SESSIONS, 2
-    )
-    ordering = history_order(inputs.sessions).then_by(PIECE)
-    sessions = with_previous_session(_with_targets(inputs.joined(), ordering, designs), ordering)
-    stretch = F.expr(f"xxhash64({CLIENT}, (session_position - 1) DIV {stretch_length})")
-    targets = {_target(0), *(_target(design.lookahead) for design in designs)}
-    outcome = f"transform(previous_stage || previous_features, x -> if({PIECE} = 0, x, 0D))"
-    shards = (
-        sessions.repartition(shard_count, stretch)
-        .sortWithinPartitions(stretch, "session_position")
-        .withColumn("previous_outcome", F.expr(outcome))
-        .select("session_position", "hits", "previous_outcome", "user_features", *sorted(targets))
-    )
-    return materialize(shards), shard_count
+def _target_counts(sessions: DataFrame, designs: Sequence[Design]) -> tuple[int, np.ndarray]:
+    """The number of sessions, and for each design how often each stage is its target."""
+    targets = (F.col(target_column(design.lookahead)) for design in designs)
+    counts = (F.count_if(target == place) for target in targets for place in range(len(STAGES)))
+    session_count, *by_stage = sessions.agg(F.count("*"), *counts).first()
+    return session_count, np.reshape(by_stage, (len(designs), -1))
 
 
-def _stage_counts(shards: DataFrame) -> np.ndarray:
-    counts = (F.count_if(F.col(_target(0)) == place) for place in range(len(STAGES)))
-    return np.array(shards.agg(*counts).first())
-
-
-def _fresh_network(design: Design, stage_counts: np.ndarray, seed: int) -> Network:
+def _fresh_network(seed: int, design: Design, stage_counts: np.ndarray) -> Network:
     """Random weights, with output biases that answer the share of each stage to begin with."""
     random = np.random.default_rng(seed)
     parts = [
         random.normal(0, shape[1] ** -0.5, shape).ravel() if len(shape) == 2 else np.zeros(shape)
         for shape in tensor_shapes(design.hidden_size).values()
     ]
-    network = Network(np.concatenate(parts) * _trainable(design), design.hidden_size)
+    network = Network(np.concatenate(parts) * _trainable(design), design)
     odds = (stage_counts + 1) / (stage_counts.sum() - stage_counts + 1)
     network.tensors()["fc2.bias"][:] = np.log(odds)
     return network
@@ -209,57 +164,59 @@ def _fresh_network(design: Design, stage_counts: np.ndarray, seed: int) -> Netwo
 def _trainable(design: Design) -> np.ndarray:
     """1 for each weight, except 0 for those that would read an input which the design omits."""
     size = sum(math.prod(shape) for shape in tensor_shapes(design.hidden_size).values())
-    mask = Network(np.ones(size), design.hidden_size)
+    mask = Network(np.ones(size), design)
     mask.tensors()["lstm2.weight_ih"][:, :STAGE_WIDTH] = design.use_previous_stage
     return mask.weights
 
 
 class _Learner:
-    """One network being improved by Adam (Kingma and Ba, 2015) within one task."""
+    """One network being improved by Adam (Kingma and Ba, 2015) on one shard."""
 
     MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.99, 1e-3
 
-    def __init__(self, network: Network, design: Design, rate: float) -> None:
-        self.network, self.design, self.rate = network, design, rate
-        self._trainable = _trainable(design)
+    def __init__(self, network: Network, rate: float) -> None:
+        self.network, self._rate = network, rate
+        self._trainable = _trainable(network.design)
         self._steps, self._mean, self._square = 0, 0.0, 0.0
 
-    def learn(self, rows: pa.RecordBatch, stretch_length: int) -> None:
-        design = self.design
-        place_in_stretch = (rows["session_position"].to_numpy() - 1) % stretch_length
-        later_starts = np.flatnonzero(place_in_stretch[1:] % design.history_length == 0) + 1
-        stages = rows[_target(design.lookahead)].fill_null(-1).to_numpy()[:, None]
-        examples = Examples(
-            np.diff(later_starts, prepend=0, append=len(rows)),
-            *to_sequences(rows["hits"]),
-            to_matrix(rows["previous_outcome"]),
-            to_matrix(rows["user_features"]),
-            np.where(stages < 0, np.nan, stages == np.arange(len(STAGES))),
-        )
-        gradient = self.network.gradient(examples) * self._trainable
+    def learn(self, rows: pa.RecordBatch, inputs: Sessions) -> None:
+        target = target_column(self.network.design.lookahead)
+        stages = rows[target].fill_null(-1).to_numpy()[:, None]
+        targets = np.where(stages < 0, np.nan, stages == np.arange(len(STAGES)))
+        gradient = self.network.gradient(inputs, targets) * self._trainable
 
         self._steps += 1
         self._mean += (1 - self.MEAN_DECAY) * (gradient - self._mean)
         self._square += (1 - self.SQUARE_DECAY) * (gradient**2 - self._square)
         mean = self._mean / (1 - self.MEAN_DECAY**self._steps)
         spread = np.sqrt(self._square / (1 - self.SQUARE_DECAY**self._steps))
-        step = self.rate * mean / (spread + self.EPSILON)
-        self.network = Network(self.network.weights - step, design.hidden_size)
+        step = self._rate * mean / (spread + self.EPSILON)
+        self.network = replace(self.network, weights=self.network.weights - step)
 
 
-def _train_shard(
-    learners: list[_Learner],
-    stretch_length: int,
-    batch_sessions: int,
-    repeats: int,
-    batches: Iterator[pa.RecordBatch],
+def _train_shards(
+    networks: Sequence[Network], regimen: Regimen, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
-    """The weights of all learners after this shard, times its number of sessions."""
-    sessions = 0
-    for rows in batches:
-        sessions += len(rows)
-        edges = np.linspace(0, len(rows), math.ceil(len(rows) / batch_sessions) + 1, dtype=int)
-        for start, end in list(pairwise(edges)) * repeats:
-            for learner in learners:
-                learner.learn(rows.slice(start, end - start), stretch_length)
-    return np.concatenate([learner.network.weights for learner in learners]) * sessions
+    """The weights that each shard of a partition arrives at, times its sessions, added up."""
+    total = np.zeros(sum(network.weights.size for network in networks))
+    for shard in _whole_shards(batches):
+        learners = [_Learner(network, rate) for network in networks]
+        firsts = stretch_starts(shard)
+        steps = math.ceil(len(shard) / regimen.batch_sessions)
+        cuts = firsts[np.unique(firsts * steps // len(shard), return_index=True)[1]]
+        for start, stop in list(pairwise([*cuts, len(shard)])) * regimen.passes:
+            rows = shard[start:stop]
+            for learner, inputs in zip(learners, stretch_inputs(rows, networks), strict=True):
+                learner.learn(rows, inputs)
+        total += np.concatenate([learner.network.weights for learner in learners]) * len(shard)
+    return total
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        changes = np.flatnonzero(np.diff(rows["shard"].to_numpy())) + 1
+        return (rows[start:stop] for start, stop in pairwise([0, *changes, len(rows)]))
+
+    all_runs = (run for rows in batches for run in runs(rows))
+    for _, parts in groupby(all_runs, key=lambda run: run["shard"][0]):
+        yield pa.concat_batches(list(parts))

@@ -24,6 +24,13 @@ def to_sequences(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return to_matrix(sequences.flatten()), sequences.value_lengths().to_numpy()
 
 
+def to_states(vectors: pa.Array, size: int) -> np.ndarray:
+    """A column of lists as a matrix, in which an empty list is a row of zeros."""
+    states = np.zeros((len(vectors), size))
+    states[vectors.value_lengths().to_numpy() > 0] = vectors.flatten().to_numpy().reshape(-1, size)
+    return states
+
+
 def sum_over_partitions(
     rows: DataFrame, reduce: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:

@@ -5,7 +5,7 @@ Tables are either reduced to one row per client first, or meet in ``splittable_j
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -18,6 +18,7 @@ from cartcast.names import CLIENT, DAY, MINUTE, NOT_SET, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.frames import day_span, splittable_join
 from cartcast.operators.parsing import Entity
+from cartcast.runtime import for_each, materialize
 from cartcast.sources import catalog
 from cartcast.sources.inputs import TableSource
 
@@ -41,6 +42,16 @@ class Features:
         days = day_span(tables.read(catalog.SESSION_FEATURES))
         return cls(source, days, lambda entity: tables.read(entity.features))
 
+    def computed_once(self, *entities: Entity) -> Self:
+        """The same features, with those of some entities stored for being read several times."""
+        stored = for_each(self.source.spark, map(self.of_entity, entities), materialize)
+        known = dict(zip(entities, stored, strict=True))
+        return replace(self, of_entity=lambda e: known[e] if e in known else self.of_entity(e))
+
+    def of_clients(self, clients: DataFrame) -> Self:
+        """The typed features of some clients only."""
+        return replace(self, of_entity=lambda e: keep_clients(self.of_entity(e), clients))
+
     @cached_property
     def users(self) -> DataFrame:
         return self.of_entity(parsing.USERS)

@@ -5,7 +5,7 @@ client's pieces in rows, both of limited length. Nearly all sessions are a singl
 all clients a single row.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -57,10 +57,6 @@ class ModelInputs:
         pieces = hit_pieces(features.product_hits, vectors.hit_order(features.hit_keys), bounds)
         return cls.build(features, pieces, bounds)
 
-    def of_clients(self, clients: DataFrame) -> Self:
-        """The inputs of some clients. Their brand and browser rates remain those of all."""
-        return replace(self, users=completeness.keep_clients(self.users, clients))
-
     def joined(self) -> DataFrame:
         """The rows of ``sessions``, each with its client's ``user_features``."""
         return self.sessions.join(self.users, CLIENT)
@@ -69,12 +65,15 @@ class ModelInputs:
 def hit_pieces(hits: DataFrame, ordering: Ordering, bounds: Bounds = BOUNDS) -> DataFrame:
     """One row per session and piece, with ``hits``: its share of the hit vectors, in order."""
     length = min(HITS_PER_PIECE, slice_rows(hits.sparkSession))
+    numbered = ordering.annotate(vectors.hit_vectors(hits, bounds), position=position())
+    return gather_pieces(numbered, f"(position - 1) DIV {length}")
+
+
+def gather_pieces(numbered: DataFrame, piece: str) -> DataFrame:
+    """Hit vectors with their ``position`` as lists, by the piece that a SQL expression names."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "hit_features")))
-    return (
-        ordering.annotate(vectors.hit_vectors(hits, bounds), position=position())
-        .groupBy(*SESSION_KEY, F.expr(f"int((position - 1) DIV {length}) AS {PIECE}"))
-        .agg(in_order["hit_features"].alias("hits"))
-    )
+    pieces = numbered.groupBy(*SESSION_KEY, F.expr(f"int({piece}) AS {PIECE}"))
+    return pieces.agg(in_order["hit_features"].alias("hits"))
 
 
 def session_inputs(

@@ -71,7 +71,7 @@ def accepted(checked: DataFrame, entity: Entity) -> DataFrame:
 def explained(checked: DataFrame, entity: Entity) -> DataFrame:
     """Checked rows without their working columns, and with the ``field_name`` that is at fault.
 
-    Only rejected rows keep their JSON, which leaves the result small enough to cache.
+    Only rejected rows keep their JSON, which leaves the result hardly larger than features.
     """
     missing = {field: f"array_size(found[{n}]) = 0" for n, field in enumerate(entity.fields)}
     unusable = {measure: _is_unusable([measure]) for measure in entity.measures}

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.operators.arrays import to_vectors
+from cartcast.operators.arrays import to_states, to_vectors
 from cartcast.operators.ordering import SLICE, Ordering
 from cartcast.runtime import materialize
 
@@ -182,8 +182,6 @@ def _with_run_ends(
 
 
 def _start_states(rows: pa.RecordBatch, first_rows: np.ndarray, size: int) -> np.ndarray:
-    states = np.zeros((len(first_rows), size))
     if START in rows.column_names:
-        given = rows[START].take(first_rows)
-        states[given.value_lengths().to_numpy() > 0] = given.flatten().to_numpy().reshape(-1, size)
-    return states
+        return to_states(rows[START].take(first_rows), size)
+    return np.zeros((len(first_rows), size))

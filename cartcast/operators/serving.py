@@ -38,8 +38,8 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
         F.coalesce(CLIENT, client_from_cookie("cookie")).alias("requested_id"),
         F.isnull(CLIENT).alias("from_page"),
     ).where("requested_id IS NOT NULL")
-    # Copies agree in all columns. Hashing them all spares a batch a sort; a stream keeps only ids.
-    return named.dropDuplicates(["request_id"]) if named.isStreaming else named.distinct()
+    # Copies agree in all columns, so hashing finds them without the sort that choosing one needs.
+    return named.distinct()
 
 
 def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:

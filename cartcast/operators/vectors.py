@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.scaling import Bounds, flag, min_max, one_hot
 from cartcast.functions.stages import STAGE_LABELS
 from cartcast.names import CLIENT, MINUTE, SESSION_KEY, SESSION_ORDER, WITH_SEARCH, WITHOUT_SEARCH
-from cartcast.operators.ordering import Ordering, position, previous
+from cartcast.operators.ordering import Measure, Ordering, position, previous
 from cartcast.runtime import materialize
 from cartcast.sources.catalog import HIT_MEASURES, PRODUCT_MEASURES, SESSION_MEASURES
 
@@ -71,9 +71,9 @@ NO_TRANSACTIONS = 1e-5
 
 
 def bounds_from(refitted: DataFrame) -> Bounds:
-    """``BOUNDS``, with the range from a table of refitted bounds for each measure that has one."""
+    """The range of each input for which a table of refitted bounds has one."""
     rows = refitted.where(F.col("feature").isin(*BOUNDS)).where("value_count > 0").collect()
-    return {**BOUNDS, **{row.feature: (row.low, row.high) for row in rows}}
+    return {row.feature: (row.low, row.high) for row in rows}
 
 
 def client_sales(users: DataFrame, sessions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -159,16 +159,19 @@ def history_order(sessions: DataFrame) -> Ordering:
     return Ordering.fit(sessions, [CLIENT], SESSION_ORDER)
 
 
-def with_previous_session(vectors: DataFrame, ordering: Ordering, *carried: str) -> DataFrame:
+def with_previous_session(
+    vectors: DataFrame, ordering: Ordering, *carried: str, **measures: Measure
+) -> DataFrame:
     """Add the predecessor's stage and features to each session; a first session gets zeros.
 
-    Also adds ``session_position``, and the predecessor's value of each ``carried`` column as
-    ``previous_<column>``.
+    Also adds ``session_position``, further ``measures`` of the history, and the predecessor's value
+    of each ``carried`` column as ``previous_<column>``.
     """
     predecessor = previous(f"struct({', '.join(('stage_vector', 'session_features', *carried))})")
-    return ordering.annotate(vectors, session_position=position(), before=predecessor).selectExpr(
+    measures = {"session_position": position(), **measures}
+    return ordering.annotate(vectors, **measures, before=predecessor).selectExpr(
         *vectors.columns,
-        "session_position",
+        *measures,
         *(f"before.{column} AS previous_{column}" for column in carried),
         f"nvl(before.stage_vector, array_repeat(0D, {STAGE_WIDTH})) AS previous_stage",
         f"nvl(before.session_features, array_repeat(0D, {SESSION_WIDTH})) AS previous_features",

@@ -1,6 +1,7 @@
 """The nightly run as a whole, and catching up on nights that were missed."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,18 +21,19 @@ def run_night(
 ) -> None:
     """Predict the stage of every client seen on the prediction ``day``, on the day after.
 
-    Started again with the same day and run id after a stop, it goes on with the unfinished stage.
+    Started again after a stop with the same day, run id and network, it goes on with the
+    unfinished stage.
     """
     network = Network.load(weights)
     check_run_id(run_id)
-    with Progress(warehouse, f"night of {day} as {run_id}") as progress:
+    with Progress(warehouse, f"night of {day} as {run_id} by {network.checksum}") as progress:
         folders = OwnRunFolders(warehouse, day, run_id, progress)
         own_id = folders.run_id
         steps = {
             "empty": lambda: warehouse.clear(WORK_TABLES),
             "parse": lambda: stages.parse_reports(warehouse, reports, day + timedelta(1)),
             "filter": lambda: stages.filter_features(warehouse, reports, day, own_id, resume=True),
-            "pack": lambda: stages.pack_features(warehouse, day, own_id),
+            "pack": lambda: stages.pack_features(warehouse, day, own_id, network.bounds),
             "score": lambda: stages.score_visitors(warehouse, network, [day]),
             "tidy up": folders.remove,
         }
@@ -44,7 +46,7 @@ def catch_up(
     reports: TableSource,
     weights: DataFrame,
     days: DayRange,
-    days_per_step: int = 7,
+    days_per_step: int = 3,
 ) -> None:
     """Score the visitors of several missed days, all from the features of the last one.
 
@@ -52,7 +54,8 @@ def catch_up(
     """
     network = Network.load(weights)
     window = stored_schedule(warehouse, days.last + timedelta(1)).feature_window
-    with Progress(warehouse, f"catching up from {days.first} to {days.last}") as progress:
-        progress.once("prepare", lambda: stages.prepare_scoring(warehouse, reports, window))
+    prepare = partial(stages.prepare_scoring, warehouse, reports, window, network.bounds)
+    with Progress(warehouse, f"catching up on {days} by {network.checksum}") as progress:
+        progress.once("prepare", prepare)
         for some_days in progress.pending_days(days, days_per_step):
             stages.score_visitors(warehouse, network, some_days, keep_newer=True)

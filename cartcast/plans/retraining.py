@@ -1,35 +1,37 @@
 """Putting a freshly trained network into service."""
 
+from dataclasses import replace
 from datetime import date
 
 from cartcast.analysis.distributions import exact_bounds
-from cartcast.model.training import Design, train
+from cartcast.model.examples import Examples
+from cartcast.model.network import Design
+from cartcast.model.training import train
 from cartcast.operators.completeness import Features
-from cartcast.operators.packing import ModelInputs
-from cartcast.operators.vectors import bounds_from
-from cartcast.runtime import materialize
-from cartcast.sources.catalog import MODEL_WEIGHTS, SCALING_BOUNDS
+from cartcast.operators.vectors import BOUNDS, bounds_from
+from cartcast.sources.catalog import MODEL_WEIGHTS
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.settings import stored_schedule
 from cartcast.sources.warehouse import Warehouse
 
 
 def retrain(
-    warehouse: Warehouse, reports: TableSource, run_day: date, refit_bounds: bool = False
+    warehouse: Warehouse,
+    reports: TableSource,
+    run_day: date,
+    design: Design = Design(),
+    refit_bounds: bool = False,
 ) -> None:
-    """Train on the run's training window and replace the stored weights.
+    """Train on the run's training window and replace the stored network.
 
-    A network only understands inputs that are scaled as in its training. Refitted bounds are
-    therefore stored together with the weights, after the training has succeeded.
+    A network only understands inputs that are scaled as in its training. Its design and any
+    refitted bounds are therefore rows of the table of weights, and all change in one step.
     """
     days = stored_schedule(warehouse, run_day).training_window
-    bounds = warehouse.read(SCALING_BOUNDS)
-    if refit_bounds:
-        bounds = materialize(exact_bounds(reports, days))
-    inputs = ModelInputs.in_pieces(Features.parsed(reports, days), bounds_from(bounds))
-    if inputs.users.isEmpty():
+    refitted = bounds_from(exact_bounds(reports, days)) if refit_bounds else {}
+    examples = Examples.build(Features.parsed(reports, days), design.lookahead, BOUNDS | refitted)
+    if examples.sessions.isEmpty():
         raise ValueError(f"There are no complete sessions from {days.first} to {days.last}")
-    [network] = train(inputs, [Design()])
+    [trained] = train(examples, [design])
+    network = replace(trained, refitted_bounds=refitted)
     warehouse.table(MODEL_WEIGHTS).overwrite(network.to_table(warehouse.spark))
-    if refit_bounds:
-        warehouse.table(SCALING_BOUNDS).overwrite(bounds)

@@ -4,7 +4,6 @@ Each reads what the one before has written, so each can also be run, and rerun,
 """
 
 from collections.abc import Collection
-from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
+from cartcast.functions.scaling import Bounds
 from cartcast.model import scoring
 from cartcast.model.network import Network
 from cartcast.names import CLIENT, DAY, STAGES
@@ -19,13 +19,14 @@ from cartcast.operators import completeness, packing, parsing, serving, vectors
 from cartcast.operators.completeness import Features
 from cartcast.operators.frames import fill_grid, latest_by_key, union_all
 from cartcast.operators.packing import ModelInputs
+from cartcast.operators.vectors import BOUNDS
 from cartcast.plans.run_folders import RunFolders
-from cartcast.runtime import cached, for_each, materialize, together
+from cartcast.runtime import for_each, materialize, together
 from cartcast.sources import catalog
 from cartcast.sources.catalog import TableSpec, keyed, typed
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.settings import stored_schedule
-from cartcast.sources.warehouse import Warehouse
+from cartcast.sources.warehouse import Draft, Warehouse
 
 RECORD_QUARANTINE = keyed(
     "record_quarantine",
@@ -34,7 +35,6 @@ RECORD_QUARANTINE = keyed(
 )
 
 
-
 class RejectedRecordsError(ValueError):
     """Strict parsing met records that it cannot use. They are in the record quarantine."""
 
@@ -50,20 +50,17 @@ def parse_reports(
     days = stored_schedule(warehouse, run_day).feature_window
     quarantine = warehouse.table(RECORD_QUARANTINE)
 
-    def check(entity: parsing.Entity) -> DataFrame:
+    def draft(entity: parsing.Entity) -> Draft:
         records = parsing.check_records(reports.read(entity.report.table, days), entity)
-        return parsing.explained(records, entity)
-
-    with ExitStack() as caches:
-        checked = {e: caches.enter_context(cached(check(e))) for e in parsing.ENTITIES}
-        quarantine.overwrite(union_all(parsing.rejected(checked[e], e) for e in checked))
-        if strict and (count := quarantine.read().count()):
-            raise RejectedRecordsError(f"{count} rejected records are in {RECORD_QUARANTINE.name}")
-
-        def store(entity: parsing.Entity) -> None:
-            warehouse.table(entity.features).overwrite(parsing.accepted(checked[entity], entity))
+        table = warehouse.table(entity.features)
+        return table.draft(parsing.explained(records, entity), F.isnull("reason"))
 
-        for_each(warehouse.spark, checked, store)
+    entities = parsing.ENTITIES
+    drafts = dict(zip(entities, for_each(warehouse.spark, entities, draft), strict=True))
+    quarantine.overwrite(union_all(parsing.rejected(drafts[e].refused, e) for e in entities))
+    if strict and (count := quarantine.read().count()):
+        raise RejectedRecordsError(f"{count} rejected records are in {RECORD_QUARANTINE.name}")
+    for_each(warehouse.spark, entities, lambda e: warehouse.table(e.features).overwrite(drafts[e]))
 
 
 def filter_features(
@@ -91,9 +88,10 @@ def filter_features(
     for_each(warehouse.spark, RunFolders.TABLES, upsert)
 
 
-def pack_features(warehouse: Warehouse, prediction_day: date, run_id: str) -> None:
+def pack_features(
+    warehouse: Warehouse, prediction_day: date, run_id: str, bounds: Bounds = BOUNDS
+) -> None:
     """Replace the inference table with the scaled and packed content of the run's folders."""
-    bounds = vectors.bounds_from(warehouse.read(catalog.SCALING_BOUNDS))
     folders = RunFolders(warehouse, prediction_day, run_id)
     users, sessions, hits, stages = map(folders.read, RunFolders.TABLES)
     labelled = sessions.drop("shopping_stage").join(stages, list(catalog.FILTERED_STAGES.key))
@@ -106,9 +104,10 @@ def pack_features(warehouse: Warehouse, prediction_day: date, run_id: str) -> No
     warehouse.table(catalog.INFERENCE_DATA).overwrite(packed)
 
 
-def prepare_scoring(warehouse: Warehouse, reports: TableSource, days: DayRange) -> None:
+def prepare_scoring(
+    warehouse: Warehouse, reports: TableSource, days: DayRange, bounds: Bounds = BOUNDS
+) -> None:
     """The first three stages in one go, writing only the two tables that scoring reads."""
-    bounds = vectors.bounds_from(warehouse.read(catalog.SCALING_BOUNDS))
     features = Features.parsed(reports, days)
     inputs, ordering, _ = together(
         warehouse.spark,

@@ -13,7 +13,7 @@ from cartcast.operators.ordering import Ordering, position
 from cartcast.plans import ingestion, maintenance, summaries
 from cartcast.queries.defaults import FIRST_LOAD, NIGHT
 from cartcast.runtime import materialize
-from cartcast.sources.catalog import HIT_REPORTS, PRODUCT_REPORTS, REPORT_PAGES
+from cartcast.sources.catalog import HIT_REPORTS, PRODUCT_REPORTS, REPORT_PAGES, TableSpec
 from cartcast.sources.inputs import InputFolder, LandingFolder
 from cartcast.sources.report_types import PRODUCTS, REPORT_TABLES, REPORT_TYPES
 from cartcast.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def read_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Unreadable pages are set aside in the page quarantine.
     """
     landing = LandingFolder.holding(InputFolder(spark, data_dir).read(REPORT_PAGES))
-    entries = materialize(pages.page_entries(landing.read()).drop("record", "json_meta"))
+    entries = materialize(pages.page_entries(landing.read()).drop("record_json", "json_meta"))
     quarantine = Warehouse.scratch(spark).table(ingestion.PAGE_QUARANTINE)
     quarantine.upsert(ingestion.quarantined(entries, "unreadable_body"))
     return entries.where("reason IS NULL").select(
@@ -108,14 +108,25 @@ def cluster_hit_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_history_windows(
-    spark: SparkSession, data_dir: str, *, schedule: Schedule = NIGHT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schedule: Schedule = NIGHT,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Write each report's training and prediction rows apart; sizes them and what lies outside."""
-    source = InputFolder(spark, data_dir)
-    maintenance.split_reports(Warehouse.scratch(spark), source, schedule)
+    source, warehouse = InputFolder(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    maintenance.split_reports(warehouse, source, schedule)
+    is_outside = ~(schedule.training_window.covers() | schedule.prediction_window.covers())
+
+    def parts(spec: TableSpec) -> list[DataFrame]:
+        tables = (maintenance.window_table(spec, name) for name in schedule.windows)
+        return [*map(warehouse.read, tables), source.read(spec).where(is_outside)]
+
     rows = union_all(
-        source.read(spec).select(F.lit(spec.name).alias("table_name"), CLIENT, DAY)
+        part.select(F.lit(spec.name).alias("table_name"), CLIENT, DAY)
         for spec in REPORT_TABLES
+        for part in parts(spec)
     )
     sizes = rows.groupBy("table_name", schedule.window_name().alias("window_name")).agg(
         F.count("*").alias("row_count"),

@@ -1,4 +1,7 @@
-"""Fitting models. Each query stores its model and returns what the model says about the data."""
+"""Fitting models. Each query stores its model and returns what the model says about the data.
+
+Pass a ``warehouse`` to keep the model; without one it goes to a new place in the shared folder.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,15 +12,14 @@ from cartcast.days import DayRange, Schedule
 from cartcast.functions.identifiers import is_known_client
 from cartcast.functions.stages import stage_name
 from cartcast.model import adaptation, behaviour, evaluation, scoring, training
-from cartcast.model.network import Network
-from cartcast.model.training import Design
+from cartcast.model.examples import Examples
+from cartcast.model.network import Design, Network
 from cartcast.names import SESSION_KEY, STAGES
 from cartcast.operators import completeness, vectors
 from cartcast.operators.completeness import Features
-from cartcast.operators.packing import ModelInputs
 from cartcast.queries.defaults import FEATURE_DAYS, NIGHT
 from cartcast.runtime import materialize
-from cartcast.sources.catalog import MODEL_WEIGHTS, PREDICTIONS, STAGE_REPORTS
+from cartcast.sources.catalog import MODEL_WEIGHTS, PREDICTIONS, STAGE_REPORTS, TableSpec
 from cartcast.sources.inputs import InputFolder
 from cartcast.sources.warehouse import Warehouse
 
@@ -34,12 +36,16 @@ DESIGNS = (
 
 
 def train_stage_model(
-    spark: SparkSession, data_dir: str, *, schedule: Schedule = NIGHT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schedule: Schedule = NIGHT,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Train a fresh network on the training window; scores the prediction window with it."""
     past, present = _both_windows(spark, data_dir, schedule)
-    [network] = training.train(past, [Design()])
-    Warehouse.scratch(spark).table(MODEL_WEIGHTS).overwrite(network.to_table(spark))
+    [network] = training.train(Examples.build(past), [Design()])
+    _save(network.to_table(spark), MODEL_WEIGHTS, warehouse)
     sessions = scoring.encoded_inputs(present, [network]).joined()
     ordering = scoring.scoring_order(present.window_indexes)
     scores = scoring.score_sessions(sessions, network, ordering, [*SESSION_KEY, "shopping_stage"])
@@ -58,55 +64,70 @@ def tune_stage_model(
 
 
 def refit_output_layer(
-    spark: SparkSession, data_dir: str, *, days: DayRange = FEATURE_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DayRange = FEATURE_DAYS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Fit only the network's last layer to the current sessions; scores them with the result."""
     source = InputFolder(spark, data_dir)
     network = Network.load(source.read(MODEL_WEIGHTS))
     inputs = scoring.encoded_inputs(Features.parsed(source, days), [network])
     refitted, scores = adaptation.refit_last_layer(inputs, network)
-    Warehouse.scratch(spark).table(MODEL_WEIGHTS).overwrite(refitted.to_table(spark))
+    _save(refitted.to_table(spark), MODEL_WEIGHTS, warehouse)
     return scores
 
 
-def calibrate_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_stored_scores(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Learn each stage's monotone mapping from served score to outcome rate, and apply it."""
     source = InputFolder(spark, data_dir)
     labels = completeness.stage_labels(source.read(STAGE_REPORTS))
     outcomes = materialize(evaluation.scored_outcomes(source.read(PREDICTIONS), labels))
     models = adaptation.fit_calibration(outcomes)
-    mappings = Warehouse.scratch(spark).table(adaptation.CALIBRATION)
-    mappings.overwrite(adaptation.calibration_table(spark, models))
+    _save(adaptation.calibration_table(spark, models), adaptation.CALIBRATION, warehouse)
     return adaptation.calibrate(outcomes.drop("positive"), models)
 
 
 def next_session_cart_model(
-    spark: SparkSession, data_dir: str, *, split_day: date = date(2025, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split_day: date = date(2025, 4, 1),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Learn whether a client's next session reaches the cart; scores those from the split on."""
     stages = InputFolder(spark, data_dir).read(STAGE_REPORTS).where(is_known_client())
     labels = completeness.stage_labels(stages)
     examples = behaviour.cart_examples(labels, vectors.history_order(stages))
     scored, weights = behaviour.forecast_carts(examples, split_day)
-    Warehouse.scratch(spark).table(behaviour.CART_MODEL).overwrite(weights)
+    _save(weights, behaviour.CART_MODEL, warehouse)
     return scored
 
 
 def cluster_clients(
-    spark: SparkSession, data_dir: str, *, days: DayRange = FEATURE_DAYS, segments: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DayRange = FEATURE_DAYS,
+    segments: int = 8,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Group clients into behaviour segments by the mean of their session vectors."""
     sessions = completeness.complete_sessions(Features.parsed(InputFolder(spark, data_dir), days))
     profiles = behaviour.behaviour_profiles(vectors.session_vectors(sessions))
     segmented, centres = behaviour.segment_clients(profiles, segments)
-    Warehouse.scratch(spark).table(behaviour.SEGMENT_CENTRES).overwrite(centres)
+    _save(centres, behaviour.SEGMENT_CENTRES, warehouse)
     return segmented
 
 
-def _both_windows(
-    spark: SparkSession, data_dir: str, schedule: Schedule
-) -> tuple[ModelInputs, Features]:
-    """The inputs of the training window, and the features of the prediction window."""
-    source = InputFolder(spark, data_dir)
-    past = ModelInputs.in_pieces(Features.parsed(source, schedule.training_window))
-    return past, Features.parsed(source, schedule.prediction_window)
+def _save(model: DataFrame, spec: TableSpec, warehouse: Warehouse | None) -> None:
+    (warehouse or Warehouse.scratch(model.sparkSession)).table(spec).overwrite(model)
+
+
+def _both_windows(spark: SparkSession, data_dir: str, schedule: Schedule) -> list[Features]:
+    """The features of the training window, and those of the prediction window."""
+    windows = schedule.training_window, schedule.prediction_window
+    return [Features.parsed(InputFolder(spark, data_dir), days) for days in windows]

@@ -10,6 +10,7 @@ from cartcast.model.network import Network
 from cartcast.names import CLIENT
 from cartcast.operators import packing
 from cartcast.operators.completeness import Features
+from cartcast.operators.parsing import HITS, USERS
 from cartcast.plans import maintenance, nightly, stages, summaries
 from cartcast.plans.run_folders import RunFolders
 from cartcast.queries.defaults import LAST_WEEK, NIGHT, RUN_ID
@@ -41,7 +42,7 @@ def build_inference_data(
     """Run the pack stage; gives each client's whole history as padded, nested arrays."""
     warehouse = Warehouse.scratch(spark)
     features = Features.parsed(InputFolder(spark, data_dir), night.feature_window)
-    RunFolders(warehouse, night.prediction_day, RUN_ID).fill(features)
+    RunFolders(warehouse, night.prediction_day, RUN_ID).fill(features.computed_once(HITS, USERS))
     stages.pack_features(warehouse, night.prediction_day, RUN_ID)
     return packing.padded_histories(warehouse.read(catalog.INFERENCE_DATA))
 
@@ -50,7 +51,7 @@ def score_day_clients(spark: SparkSession, data_dir: str, *, night: Schedule = N
     """Run the score stage; gives the prediction of each client seen on the prediction day."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     network = Network.load(source.read(catalog.MODEL_WEIGHTS))
-    stages.prepare_scoring(warehouse, source, night.feature_window)
+    stages.prepare_scoring(warehouse, source, night.feature_window, network.bounds)
     return stages.score_visitors(warehouse, network, [night.prediction_day])
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.days import DayRange, Schedule
 from cartcast.model import evaluation, scoring
 from cartcast.model.network import Network
-from cartcast.names import SESSION_KEY, STAGES
+from cartcast.names import CLIENT, SESSION_KEY, STAGES
 from cartcast.operators import completeness
 from cartcast.operators.completeness import Features
 from cartcast.queries.defaults import FEATURE_DAYS, LAST_WEEK, NIGHT
+from cartcast.runtime import materialize
 from cartcast.sources.catalog import MODEL_WEIGHTS, PREDICTIONS, STAGE_REPORTS
 from cartcast.sources.inputs import InputFolder
 
@@ -57,8 +58,8 @@ def decision_changes(spark: SparkSession, data_dir: str, *, night: Schedule = NI
     """How many clients would get another decision if tonight's scores were served."""
     features, network = _features_and_network(spark, data_dir, night.feature_window)
     day = DayRange(night.prediction_day, night.prediction_day)
-    visitors = Features.parsed(features.source, day).users
-    sessions = scoring.encoded_inputs(features, [network]).of_clients(visitors).joined()
+    visitors = materialize(Features.parsed(features.source, day).users.select(CLIENT))
+    sessions = scoring.encoded_inputs_of(visitors, features, network).joined()
     new = scoring.score_clients(sessions, network, scoring.scoring_order(features.window_indexes))
     return evaluation.changed_decisions(new, features.source.read(PREDICTIONS))
 

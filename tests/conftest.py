@@ -73,7 +73,9 @@ def pool() -> Iterator[Executor]:
 
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession, pool: Executor) -> Shop:
-    return Shop(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", pool)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
+    return Shop(spark, Path(folder) / "sf0.01", pool)
 
 
 @pytest.fixture(scope="session")

@@ -49,12 +49,15 @@ def test_trained_network_beats_the_training_shares_on_later_days(shop, rows):
 
 @of(learning.tune_stage_model)
 def test_tuning_judges_every_design_on_later_days(shop, rows):
-    sessions = len(shop.scorable_sessions(date(2025, 3, 2), date(2025, 4, 30)))
+    tested_on = shop.scorable_sessions(date(2025, 3, 2), date(2025, 4, 30))
+    sessions = len(tested_on)
     assert len(rows) == (len(learning.DESIGNS) if sessions else 0)
     same_session = sorted((r for r in rows if r["lookahead"] == 0), key=lambda r: r["log_loss"])
     for rank, row in enumerate(same_session, start=1):
         assert (row["loss_rank"], row["test_sessions"]) == (rank, sessions)
         assert sessions < 500 or row["log_loss"] <= 0.9 * row["baseline_log_loss"]
+    with_successor = sessions - len({row[CLIENT] for row in tested_on})
+    assert all(row["test_sessions"] == with_successor for row in rows if row["lookahead"] == 1)
 
 
 @of(learning.calibrate_stored_scores)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartcast.model import lstm
-from cartcast.model.network import OUTCOME_WIDTH, Examples, Network
+from cartcast.model.network import OUTCOME_WIDTH, Design, Network, Sessions, tensor_shapes
 from cartcast.operators.frames import literal_frame
 from cartcast.sources.catalog import MODEL_WEIGHTS
 from tests.support.awkward import model_weights
@@ -42,23 +42,25 @@ def test_gradient_matches_finite_differences():
     hit_counts = np.array([2, 1, 4, 3, 1, 2])
     targets = np.eye(6)
     targets[3] = np.nan
-    examples = Examples(
+    examples = Sessions(
         np.array([1, 3, 2]),
         numbers.random((hit_counts.sum(), 8)),
         hit_counts,
         numbers.random((6, OUTCOME_WIDTH)),
         numbers.random((6, 8)),
-        targets,
+        numbers.random((6, 60)),
+        numbers.random((3, 60)),
     )
 
     def loss(network):
-        hits = lstm.run(network.layer("lstm1"), examples.hits, hit_counts)
+        hits = lstm.run(network.layer("lstm1"), examples.hits, hit_counts, examples.hit_starts)
         inputs = np.hstack([examples.previous_outcomes, hits.end_states[:, :30]])
-        sessions = lstm.run(network.layer("lstm2"), inputs, examples.history_lengths)
+        runs = examples.history_lengths, examples.history_starts
+        sessions = lstm.run(network.layer("lstm2"), inputs, *runs)
         chances = network.probabilities(examples.users, sessions.outputs)
         return -np.nansum(targets * np.log(chances) + (1 - targets) * np.log1p(-chances))
 
-    gradients = Network(NETWORK.gradient(examples)).tensors()
+    gradients = Network(NETWORK.gradient(examples, targets)).tensors()
     for name, tensor in NETWORK.tensors().items():
         nudge = 1e-6 * numbers.normal(size=tensor.shape)
         above, below = (loss(NETWORK.changed({name: tensor + sign * nudge})) for sign in (1, -1))
@@ -71,6 +73,16 @@ def test_weights_survive_a_round_trip_through_a_table(warehouse):
     assert np.array_equal(Network.load(table.read()).weights, NETWORK.weights.astype(np.float32))
 
 
+def test_design_and_bounds_are_stored_with_the_weights_and_checked(quick_spark):
+    size = sum(map(np.prod, tensor_shapes(4).values()))
+    network = Network(np.ones(size), Design(4, False, 2, 3), {"time_on_page": (1.5, 90.0)})
+    table = network.to_table(quick_spark)
+    loaded = Network.load(table)
+    assert (loaded.design, loaded.bounds) == (network.design, network.bounds)
+    with pytest.raises(ValueError, match="must have shape"):
+        Network.load(table.where("tensor_name != 'design.hidden_size'"))
+
+
 @pytest.mark.parametrize(
     ("spoil", "complaint"),
     [

@@ -4,11 +4,23 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cartcast.model import scoring as networks
 from cartcast.names import CLIENT, DAY
 from cartcast.operators.frames import splittable_join
-from cartcast.queries import features, hit_reports, ingestion, serving, shoppers
+from cartcast.queries import (
+    features,
+    hit_reports,
+    ingestion,
+    monitoring,
+    nightly,
+    scoring,
+    serving,
+    shoppers,
+)
+from cartcast.queries.defaults import LAST_WEEK, NIGHT
 from cartcast.sources.catalog import REPORT_PAGES
 from cartcast.sources.inputs import LandingFolder
 from tests.support.shop import another_session
@@ -87,3 +99,52 @@ def test_ingesting_a_day_opens_only_its_landing_folder(sample, capsys):
     landing = LandingFolder.holding(sample.source.read(REPORT_PAGES))
     landing.read().where(F.col(DAY).isin([date(2025, 5, 1)])).explain()
     assert re.search(r"PartitionFilters: [^\]]*2025-05-01", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    ("query", "scan"),
+    [
+        (hit_reports.build_reports_from_hits, "FileScan.*tracker_hits"),
+        (nightly.build_inference_data, "FileScan.*hit_reports.*json_data"),
+        (nightly.build_inference_data, "FileScan.*user_reports.*json_data"),
+        (nightly.parse_raw_features, "FileScan.*hit_reports.*json_data|InMemoryRelation"),
+    ],
+)
+def test_costly_inputs_are_read_once_by_a_whole_job(plan_of, at_scale, monkeypatch, query, scan):
+    def explaining(action, rows_of):
+        def explained(target, *arguments):
+            if rows_of(target).sparkSession is at_scale:
+                rows_of(target).explain()
+            return action(target, *arguments)
+
+        return explained
+
+    frame, writer = type(at_scale.range(0)), DataFrameWriter
+    monkeypatch.setattr(frame, "checkpoint", explaining(frame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(writer, "parquet", explaining(writer.parquet, lambda target: target._df))
+    assert len(re.findall(scan, plan_of(query))) == 1
+
+
+@pytest.mark.parametrize(
+    "query", [monitoring.approx_feature_quantiles, monitoring.approx_heavy_clients]
+)
+def test_summaries_leave_the_scan_wide_and_merge_in_two_levels(plan_of, query):
+    plan = plan_of(query)
+    assert "Coalesce" not in plan and "hashpartitioning(_group" in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "days"),
+    [(scoring.decision_changes, [NIGHT.prediction_day]), (scoring.point_in_time_scores, LAST_WEEK)],
+)
+def test_only_the_hits_of_visitors_are_encoded(at_scale, sample, monkeypatch, query, days):
+    encode, encoded = networks.encode_pieces, set()
+
+    def watched(pieces, *arguments):
+        if pieces.sparkSession is at_scale:
+            encoded.update(row[CLIENT] for row in pieces.select(CLIENT).collect())
+        return encode(pieces, *arguments)
+
+    monkeypatch.setattr(networks, "encode_pieces", watched)
+    query(at_scale, str(sample.path))
+    assert encoded and encoded <= {client for client, day in sample.scorer.visits if day in days}
