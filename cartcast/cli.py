@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from cartcast.days import ALLOWED_INTERVALS, DEFAULT_INTERVAL, DayRange, Schedule
-from cartcast.model.network import Network
+from cartcast.model.network import HIDDEN_SIZE, Design, Network
 from cartcast.operators import serving
 from cartcast.plans import ingestion, maintenance, nightly, requests, retraining, stages
 from cartcast.queries.registry import all_queries
@@ -42,6 +42,10 @@ OPTIONS = {
     "resume": FLAG | {"help": "go on in the folders that this run has begun"},
     "rebuild": FLAG | {"help": "build the whole window instead of adding one day"},
     "refit_bounds": FLAG | {"help": "refit the scaling bounds as well"},
+    "hidden_size": {"type": int, "help": "the width of the network's layers"},
+    "without_previous_stage": FLAG | {"help": "do not show the network the previous stage"},
+    "lookahead": {"type": int, "help": "predict the stage this many sessions ahead"},
+    "history_length": {"type": int, "help": "let the network forget after this many sessions"},
     "client": {"help": "a client id"},
     "every": {"help": "keep running with this interval, such as '1 minute'"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see list-queries"},
@@ -104,8 +108,9 @@ def filter_features(warehouse: Warehouse, day: date, run_id: str, resume: bool =
 
 @command
 def pack_features(warehouse: Warehouse, day: date, run_id: str) -> None:
-    """Nightly stage 3: scale and pack each client's history."""
-    stages.pack_features(warehouse, day, run_id)
+    """Nightly stage 3: pack each client's history, scaled for the stored network."""
+    bounds = Network.load(warehouse.read(MODEL_WEIGHTS)).bounds
+    stages.pack_features(warehouse, day, run_id, bounds)
 
 
 @command
@@ -139,9 +144,25 @@ def slide_window(
 
 
 @command
-def retrain(warehouse: Warehouse, run_day: date, refit_bounds: bool = False) -> None:
+def retrain(
+    warehouse: Warehouse,
+    run_day: date,
+    refit_bounds: bool = False,
+    hidden_size: int = HIDDEN_SIZE,
+    without_previous_stage: bool = False,
+    lookahead: int = 0,
+    history_length: int | None = None,
+) -> None:
     """Replace the network with one trained on the training window."""
-    retraining.retrain(warehouse, warehouse, run_day, refit_bounds)
+    design = Design(hidden_size, not without_previous_stage, lookahead, history_length)
+    retraining.retrain(warehouse, warehouse, run_day, design, refit_bounds)
+
+
+@command
+def list_unused(warehouse: Warehouse) -> None:
+    """Show the folders that no table draws on any more, for a retention policy to expire."""
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
 @command
@@ -181,7 +202,7 @@ def stream_reports(
 def stream_traffic(warehouse: Warehouse, inputs: InputFolder, every: str | None = None) -> None:
     """Keep session figures, request health, conversions and holds current."""
     calls, hits = inputs.stream(PREDICTION_REQUESTS), inputs.stream(TRACKER_HITS)
-    predictions = warehouse.read(PREDICTIONS)
+    predictions = warehouse.table(PREDICTIONS).read
     wait_for([
         *report_streams.start_session_metrics(warehouse, hits, every),
         *request_streams.start_request_health(warehouse, calls, predictions, every),

@@ -55,7 +55,7 @@ def stream_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live figures for each session of the raw hit stream, despite repeated and late hits."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     wait_for(reports.start_session_metrics(warehouse, source.stream(TRACKER_HITS)))
-    return warehouse.read(reports.SESSION_METRICS)
+    return warehouse.read(reports.SESSION_METRICS).drop(*reports.SESSION_TALLIES)
 
 
 def stream_client_scores(
@@ -64,7 +64,7 @@ def stream_client_scores(
     """Publish the window's completed sessions, and keep each client's prediction current."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     network = Network.load(source.read(catalog.MODEL_WEIGHTS))
-    inputs = ModelInputs.in_pieces(Features.parsed(source, days))
+    inputs = ModelInputs.in_pieces(Features.parsed(source, days), network.bounds)
     feed = InputFolder(spark, scratch_folder(spark))
     users, _ = together(
         spark,
@@ -79,8 +79,8 @@ def stream_client_scores(
 def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve and log requests as a stream; gives the outcomes and the clients of each hour."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
-    calls = source.stream(PREDICTION_REQUESTS)
-    wait_for(requests.start_request_health(warehouse, calls, source.read(PREDICTIONS)))
+    calls, served = source.stream(PREDICTION_REQUESTS), source.read(PREDICTIONS)
+    wait_for(requests.start_request_health(warehouse, calls, lambda: served))
     return warehouse.read(requests.REQUEST_HEALTH)
 
 
@@ -88,13 +88,14 @@ def stream_message_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shown message with the purchase that followed it within half an hour, if any."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     calls, hits = source.stream(PREDICTION_REQUESTS), source.stream(TRACKER_HITS)
-    wait_for(requests.start_message_conversions(warehouse, calls, hits, source.read(PREDICTIONS)))
+    served = source.read(PREDICTIONS)
+    wait_for(requests.start_message_conversions(warehouse, calls, hits, lambda: served))
     return warehouse.read(requests.CONVERSIONS).drop(REQUEST_DAY)
 
 
 def stream_decision_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-hour holds on clients' decisions, each with the page calls that reused it."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
-    calls = source.stream(PREDICTION_REQUESTS)
-    wait_for(requests.start_decision_holds(warehouse, calls, source.read(PREDICTIONS)))
+    calls, served = source.stream(PREDICTION_REQUESTS), source.read(PREDICTIONS)
+    wait_for(requests.start_decision_holds(warehouse, calls, lambda: served))
     return warehouse.read(requests.HOLDS).drop(REQUEST_DAY)

@@ -12,7 +12,7 @@ from cartcast.names import CLIENT, DAY, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.completeness import stage_labels, user_totals
 from cartcast.operators.frames import distinct_days, splittable_join, union_all
-from cartcast.operators.hit_log import HIT_ORDER, VISIT_KEY, HitLog, with_session_id
+from cartcast.operators.hit_log import HIT_ORDER, HitLog, with_session_id
 from cartcast.operators.routing import ARRIVAL_ORDER, RECORD_KEY, storable_entries
 from cartcast.plans.ingestion import destinations
 from cartcast.plans.stages import RECORD_QUARANTINE
@@ -65,12 +65,19 @@ READY_SESSIONS = keyed(
     },
     day=DAY,
 )
+# What a session's row holds beyond its figures, so that later hits can be added to them.
+SESSION_TALLIES = {
+    "revenue_cents": "DOUBLE",
+    "last_view": "STRUCT<hit_time: TIMESTAMP, hit_id: BIGINT, page_path: STRING>",
+}
+SEEN_HITS = keyed("live_seen_hits", {"hit_id": "BIGINT"}, {DAY: "DATE"}, day=DAY)
 SESSION_METRICS = keyed(
     "live_session_metrics",
     SESSION_COLUMNS,
     typed("TIMESTAMP", "started_at", "ended_at")
     | typed("BIGINT", "hits", "pageviews", "transactions")
-    | {"transaction_revenue": "DOUBLE", "exit_page": "STRING"},
+    | {"transaction_revenue": "DOUBLE", "exit_page": "STRING"}
+    | SESSION_TALLIES,
     day=DAY,
 )
 
@@ -183,20 +190,41 @@ def start_ready_sessions(
 def start_session_metrics(
     warehouse: Warehouse, raw_hits: DataFrame, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep the figures of every session in the hit log, counting each hit once."""
-    last_view = F.when(F.col("is_pageview"), F.struct(*HIT_ORDER))
-    sessions = (
-        HitLog.clean(raw_hits)
-        .delivered.dropDuplicates(["hit_id"])
-        .groupBy(*VISIT_KEY)
-        .agg(
-            F.min("hit_time").alias("started_at"),
-            F.max("hit_time").alias("ended_at"),
-            F.count("*").alias("hits"),
-            F.count_if("is_pageview").alias("pageviews"),
-            F.count_if("is_purchase").alias("transactions"),
-            (F.sum("revenue_cents") / 100).alias("transaction_revenue"),
-            F.max_by("page_path", last_view).alias("exit_page"),
+    """Keep the figures of every session in the hit log, counting each hit once.
+
+    A batch adds its unseen hits to the stored figures of their sessions. The ids seen are a table
+    and not stream state, so no hit is too late, yet a batch reads only the days that it touches.
+    """
+    name = SESSION_METRICS.name
+    metrics, seen = warehouse.table(SESSION_METRICS), warehouse.table(SEEN_HITS)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        log = HitLog.clean(batch)
+        days = distinct_days(log.delivered)
+        hits = log.hits("hit_time", "page_path", "is_pageview", "is_purchase", "revenue_cents")
+        unseen = materialize(with_session_id(hits.join(seen.read(days), "hit_id", "left_anti")))
+        added = unseen.selectExpr(
+            *SESSION_KEY,
+            "hit_time AS started_at",
+            "hit_time AS ended_at",
+            "1 AS hits",
+            "int(is_pageview) AS pageviews",
+            "int(is_purchase) AS transactions",
+            "revenue_cents",
+            f"if(is_pageview, struct({', '.join(HIT_ORDER)}, page_path), NULL) AS last_view",
         )
-    )
-    return [start_upserts(with_session_id(sessions), warehouse, SESSION_METRICS, every)]
+        stored = metrics.read(days, matching=unseen.select(*SESSION_KEY).distinct())
+        sums = (F.sum(n).alias(n) for n in ("hits", "pageviews", "transactions", "revenue_cents"))
+        ends = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+        sessions = (
+            union_all([stored, added])
+            .groupBy(*SESSION_KEY)
+            .agg(*ends, *sums, F.max("last_view").alias("last_view"))
+            .withColumn("transaction_revenue", F.col("revenue_cents") / 100)
+            .withColumn("exit_page", F.col("last_view.page_path"))
+        )
+        # Figures go first: hits that are stored as seen would not be new to a replay of the batch.
+        metrics.upsert_batch(sessions, name, batch_id)
+        seen.upsert_batch(unseen, name, batch_id)
+
+    return [start_stream(raw_hits, warehouse, name, on_batch, every)]

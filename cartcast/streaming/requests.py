@@ -4,6 +4,7 @@ Requests are joined with the predictions inside each batch and not in the stream
 adaptive execution is available to split the calls of a hot client over several tasks.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,15 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.days import DayRange
 from cartcast.functions.times import seconds_between, time_slot, utc_day, utc_hour
-from cartcast.names import CLIENT
+from cartcast.names import CLIENT, DAY
 from cartcast.operators import messages, serving
-from cartcast.operators.frames import splittable_join, union_all
+from cartcast.operators.frames import distinct_days, splittable_join, union_all
 from cartcast.plans.requests import ACCESS_LOG, REQUEST_DAY, access_log_rows
 from cartcast.runtime import cached, materialize
 from cartcast.sources.catalog import CLIENT_COLUMN, TableSpec, keyed, typed
 from cartcast.sources.warehouse import Warehouse
 from cartcast.streaming.runner import start_stream
 
+# Gives the predictions to answer from. It is called for each batch, so they may change meanwhile.
+Predictions = Callable[[], DataFrame]
+
 
 def _by_day(name: str, key: dict[str, str], payload: dict[str, str]) -> TableSpec:
     return keyed(name, key, payload | {REQUEST_DAY: "DATE"}, day=REQUEST_DAY)
@@ -31,6 +35,7 @@ _HEALTH_COUNTS = ("requests", *serving.STATUSES, "clients")
 REQUEST_HEALTH = keyed(
     "live_request_health", {"hour_start": "TIMESTAMP"}, typed("BIGINT", *_HEALTH_COUNTS)
 )
+SEEN_REQUESTS = _by_day("live_seen_requests", {"request_id": "BIGINT"}, {})
 HOURLY_CLIENTS = _by_day("live_hourly_clients", {"hour_start": "TIMESTAMP"} | CLIENT_COLUMN, {})
 TIMELINE = _by_day(
     "live_message_timeline",
@@ -56,46 +61,50 @@ HOLDS = _by_day(
 
 
 def start_request_health(
-    warehouse: Warehouse, requests: DataFrame, predictions: DataFrame, every: str | None = None
+    warehouse: Warehouse, requests: DataFrame, predictions: Predictions, every: str | None = None
 ) -> list[StreamingQuery]:
     """Log every look-up, and keep the outcomes and the distinct clients of each hour.
 
-    The stream passes each request once, so a batch's counts are simply added. A client adds to
-    an hour only if the table of hourly clients does not have it yet.
+    A request counts, and a client adds to an hour, only if a table of those seen does not have it
+    yet. Unlike stream state, these tables cost a batch only the days that it touches.
     """
     name = REQUEST_HEALTH.name
-    health, seen, log = map(warehouse.table, (REQUEST_HEALTH, HOURLY_CLIENTS, ACCESS_LOG))
+    health, log = warehouse.table(REQUEST_HEALTH), warehouse.table(ACCESS_LOG)
+    seen_requests, seen_clients = warehouse.table(SEEN_REQUESTS), warehouse.table(HOURLY_CLIENTS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        answered = serving.answer_distinct(batch, predictions)
-        with cached(answered.withColumn("hour_start", utc_hour("tstamp"))) as answers:
-            days = log.upsert_batch(access_log_rows(answers), name, batch_id)
-            newcomers = (
-                answers.where(serving.LOOKED_UP)
-                .select("hour_start", F.col("requested_id").alias(CLIENT))
-                .distinct()
-                .join(seen.read(days), list(HOURLY_CLIENTS.key), "left_anti")
-                .withColumn(REQUEST_DAY, utc_day("hour_start"))
-            )
-            outcomes = (f"int(status = '{status}') AS {status}" for status in serving.STATUSES)
-            counts = union_all([
-                health.read(),
-                answers.selectExpr("hour_start", "1 AS requests", *outcomes),
-                newcomers.selectExpr("hour_start", "1 AS clients"),
-            ])
-            sums = (F.expr(f"nvl(sum({count}), 0) AS {count}") for count in _HEALTH_COUNTS)
-            # Counts go first: once the newcomers are stored, a replay would not see them as new.
-            health.upsert_batch(counts.groupBy("hour_start").agg(*sums), name, batch_id)
-            seen.upsert_batch(newcomers, name, batch_id)
+        days = distinct_days(batch.select(utc_day("tstamp").alias(DAY)))
+        asked = serving.distinct_requests(batch)
+        unseen = asked.join(seen_requests.read(days), "request_id", "left_anti")
+        times = {"hour_start": utc_hour("tstamp"), REQUEST_DAY: utc_day("tstamp")}
+        answers = materialize(serving.answer_distinct(unseen, predictions()).withColumns(times))
+        newcomers = (
+            answers.where(serving.LOOKED_UP)
+            .select(*times, F.col("requested_id").alias(CLIENT))
+            .distinct()
+            .join(seen_clients.read(days), list(HOURLY_CLIENTS.key), "left_anti")
+        )
+        outcomes = (f"int(status = '{status}') AS {status}" for status in serving.STATUSES)
+        counts = union_all([
+            health.read().where(utc_day("hour_start").isin(days)),
+            answers.selectExpr("hour_start", "1 AS requests", *outcomes),
+            newcomers.selectExpr("hour_start", "1 AS clients"),
+        ])
+        sums = (F.expr(f"nvl(sum({count}), 0) AS {count}") for count in _HEALTH_COUNTS)
+        log.upsert_batch(access_log_rows(answers), name, batch_id)
+        # Counts go first: what is stored as seen would not be new to a replay of the batch.
+        health.upsert_batch(counts.groupBy("hour_start").agg(*sums), name, batch_id)
+        seen_clients.upsert_batch(newcomers, name, batch_id)
+        seen_requests.upsert_batch(answers, name, batch_id)
 
-    return [start_stream(serving.distinct_requests(requests), warehouse, name, on_batch, every)]
+    return [start_stream(requests, warehouse, name, on_batch, every)]
 
 
 def start_message_conversions(
     warehouse: Warehouse,
     requests: DataFrame,
     raw_hits: DataFrame,
-    predictions: DataFrame,
+    predictions: Predictions,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Keep, for every page call, the purchase that followed its message within half an hour.
@@ -107,7 +116,7 @@ def start_message_conversions(
     timeline, conversions = warehouse.table(TIMELINE), warehouse.table(CONVERSIONS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = serving.answer_requests(batch.where("request_id IS NOT NULL"), predictions)
+        answers = serving.answer_requests(batch.where("request_id IS NOT NULL"), predictions())
         arrived = messages.message_timeline(serving.page_decisions(answers), batch)
         slot = time_slot("tstamp", messages.CONVERSION_SECONDS)
         with cached(arrived.withColumns({"slot": slot, REQUEST_DAY: utc_day("tstamp")})) as events:
@@ -129,7 +138,7 @@ def start_message_conversions(
 
 
 def start_decision_holds(
-    warehouse: Warehouse, requests: DataFrame, predictions: DataFrame, every: str | None = None
+    warehouse: Warehouse, requests: DataFrame, predictions: Predictions, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the two-hour holds that page calls put on their client's decision.
 
@@ -140,7 +149,7 @@ def start_decision_holds(
     calls, holds = warehouse.table(PAGE_CALLS), warehouse.table(HOLDS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        decided = serving.page_decisions(serving.answer_requests(batch, predictions))
+        decided = serving.page_decisions(serving.answer_requests(batch, predictions()))
         with cached(decided.withColumn(REQUEST_DAY, utc_day("tstamp"))) as arrived:
             touched = calls.upsert_batch(arrived, name, batch_id)
             if not touched:

@@ -1,6 +1,5 @@
 """Keeping predictions current as completed sessions arrive."""
 
-import zlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -26,7 +25,11 @@ COMPLETED_SESSIONS = keyed(
     catalog.SESSION_COLUMNS | {PIECE: "INT"},
     typed("ARRAY<DOUBLE>", "session_features", "stage_vector") | {"hits": "ARRAY<ARRAY<DOUBLE>>"},
 )
-SESSION_HISTORY = replace(COMPLETED_SESSIONS, name="live_session_history", day=DAY, order=(CLIENT,))
+# Histories and predictions are looked up by client, so a batch opens only its clients' buckets.
+CLIENT_BUCKETS = 1_024
+SESSION_HISTORY = replace(
+    COMPLETED_SESSIONS, name="live_session_history", order=(CLIENT,), buckets=CLIENT_BUCKETS
+)
 LIVE_PREDICTIONS = keyed(
     "live_predictions",
     catalog.CLIENT_COLUMN,
@@ -34,6 +37,7 @@ LIVE_PREDICTIONS = keyed(
     | catalog.PROBABILITY_COLUMNS
     | {"last_day": "DATE", "state": "ARRAY<DOUBLE>"},
     order=(CLIENT,),
+    buckets=CLIENT_BUCKETS,
 )
 
 
@@ -71,11 +75,10 @@ def start_client_scores(
 
 def _require_same_network(warehouse: Warehouse, network: Network) -> None:
     """Stored states mean nothing to any network but the one that made them."""
-    checksum = zlib.crc32(network.weights.tobytes())
     note = VersionedNote(warehouse.folder / "streams" / "network", checksum=None).refresh()
     if note["checksum"] is None:
-        note.publish(checksum=checksum)
-    elif note["checksum"] != checksum:
+        note.publish(checksum=network.checksum)
+    elif note["checksum"] != network.checksum:
         raise ValueError("This stream was begun with other weights; give it a new warehouse")
 
 

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from cartcast import cli
+from cartcast.model.network import Design, Network
 from cartcast.names import CLIENT
 from cartcast.queries.registry import all_queries
 from cartcast.sources import catalog
@@ -19,7 +20,7 @@ def test_a_shop_with_only_a_hit_log_gets_predictions(warehouse, source, capsys):
     run(f"rebuild-reports --inputs {source.root} --first 2025-05-01 --last 2025-05-31")
     with pytest.raises(ValueError, match="no complete sessions"):
         run("retrain --run-day 2025-05-27")
-    run("retrain --run-day 2025-07-15 --refit-bounds")
+    run("retrain --run-day 2025-07-15 --refit-bounds --hidden-size 10 --history-length 3")
     run("run-night --day 2025-05-26 --run-id first")
     run(f"lookup --client {HOT_CLIENT}")
 
@@ -27,7 +28,14 @@ def test_a_shop_with_only_a_hit_log_gets_predictions(warehouse, source, capsys):
     day = date(2025, 5, 26)
     visitors = values_of(warehouse.read(catalog.USER_REPORTS, [day]), CLIENT)
     assert values_of(warehouse.read(catalog.PREDICTIONS), CLIENT) == visitors
-    assert warehouse.read(catalog.SCALING_BOUNDS).count() == 18
+    network = Network.load(warehouse.read(catalog.MODEL_WEIGHTS))
+    assert len(network.refitted_bounds) == 18
+    assert network.design == Design(hidden_size=10, history_length=3)
+
+    [weights_file] = warehouse.read(catalog.MODEL_WEIGHTS).inputFiles()
+    warehouse.table(catalog.MODEL_WEIGHTS).clear()
+    run("list-unused")
+    assert [folder in weights_file for folder in capsys.readouterr().out.split()] == [True]
 
 
 def test_a_query_writes_its_result(source, awkward, tmp_path):

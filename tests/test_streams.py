@@ -7,6 +7,7 @@ During the second delivery each stream is stopped after a write to each of its t
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +15,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cartcast import cli
 from cartcast.model.network import Network
 from cartcast.names import CLIENT, SESSION, STAGES
 from cartcast.operators.completeness import Features
-from cartcast.operators.frames import distinct_days
+from cartcast.operators.frames import distinct_days, literal_frame
 from cartcast.operators.packing import ModelInputs
 from cartcast.plans.ingestion import PAGE_QUARANTINE, ingest_pages
 from cartcast.plans.requests import ACCESS_LOG
@@ -27,7 +29,7 @@ from cartcast.sources import catalog
 from cartcast.sources.catalog import PREDICTION_REQUESTS, TRACKER_HITS, TableSpec
 from cartcast.sources.inputs import InputFolder, LandingFolder
 from cartcast.sources.report_types import REPORT_TABLES
-from cartcast.sources.warehouse import Warehouse
+from cartcast.sources.warehouse import Table, Warehouse
 from cartcast.streaming import reports, requests, scores
 from cartcast.streaming.runner import wait_for
 from tests.support.brute_force import pick
@@ -76,7 +78,7 @@ def played(source, awkward, tmp_path_factory):
         return Case(scores.start_client_scores, {scores.COMPLETED_SESSIONS: repeated}, fixed)
 
     def cases():
-        days, served = (FEATURE_DAYS,), (source.read(catalog.PREDICTIONS),)
+        days, served = (FEATURE_DAYS,), (lambda: source.read(catalog.PREDICTIONS),)
         both_logs = tables(PREDICTION_REQUESTS, TRACKER_HITS)
         yield Case(requests.start_decision_holds, tables(PREDICTION_REQUESTS), served)
         yield Case(requests.start_message_conversions, both_logs, served)
@@ -111,7 +113,7 @@ def played(source, awkward, tmp_path_factory):
     ],
 )
 def test_table_ends_as_defined(played, awkward, start, table, name):
-    rows = played(start).read(table).drop("request_day", "fetched_at")
+    rows = played(start).read(table).drop("request_day", "fetched_at", *reports.SESSION_TALLIES)
     assert_same_rows(rows, awkward.expected(name))
 
 
@@ -153,3 +155,61 @@ def test_a_running_stream_picks_up_the_first_pages_that_land(warehouse, source,
         running.stop()
     ledger = warehouse.read(reports.RECORD_LEDGER).drop("fetched_at")
     assert_same_rows(ledger, awkward.expected("stream_ingest_pages"))
+
+
+def deliver_request(feed: InputFolder, request_id: int, day: int) -> None:
+    rows = [(request_id, datetime(2025, 5, day, tzinfo=UTC), "GA1.1", None, True)]
+    feed.append(PREDICTION_REQUESTS, literal_frame(feed.spark, rows, PREDICTION_REQUESTS.columns))
+
+
+def deliver_hit(feed: InputFolder, hit_id: int, day: int) -> None:
+    known = {"hit_id": hit_id, "hit_time": datetime(2025, 5, day, tzinfo=UTC), CLIENT: "GA1.1"}
+    hit = dict.fromkeys(TRACKER_HITS.columns) | known | {"session_tag": "visit"}
+    feed.append(TRACKER_HITS, literal_frame(feed.spark, [hit.values()], TRACKER_HITS.columns))
+
+
+def test_a_small_batch_opens_only_its_own_day_and_leaves_no_state(warehouse, tmp_path, monkeypatch):
+    feed, read, opened = InputFolder(warehouse.spark, str(tmp_path / "feed")), Table.read, set()
+
+    def deliver(number: int, day: int) -> None:
+        deliver_request(feed, number, day)
+        deliver_hit(feed, number, day)
+        calls, served = feed.stream(PREDICTION_REQUESTS), warehouse.table(catalog.PREDICTIONS).read
+        health = requests.start_request_health(warehouse, calls, served)
+        wait_for([*health, *reports.start_session_metrics(warehouse, feed.stream(TRACKER_HITS))])
+
+    def watched_read(table: Table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        opened.update(rows.inputFiles() if table.spec.day else ())
+        return rows
+
+    deliver(1, day=4)
+    deliver(2, day=5)
+    kept = [reports.SEEN_HITS, reports.SESSION_METRICS]
+    kept += [requests.SEEN_REQUESTS, requests.HOURLY_CLIENTS]
+    own_day = {f for spec in kept for f in warehouse.read(spec, [date(2025, 5, 4)]).inputFiles()}
+    monkeypatch.setattr(Table, "read", watched_read)
+    deliver(3, day=4)
+    assert opened == own_day != set()
+    assert not list(Path(warehouse.folder.path).glob("streams/*/state"))
+
+
+def test_running_streams_serve_a_prediction_made_meanwhile(warehouse, tmp_path, monkeypatch):
+    feed, running = InputFolder(warehouse.spark, str(tmp_path / "feed")), []
+    deliver_hit(feed, 1, day=4)
+    deliver_request(feed, 1, day=4)
+    monkeypatch.setattr(cli, "wait_for", running.extend)
+    cli.stream_traffic(warehouse, feed, every="1 second")
+    try:
+        _, health, *_ = running
+        health.processAllAvailable()
+        rows = [("GA1.1", None, *[0.25] * len(STAGES))]
+        tonight = literal_frame(feed.spark, rows, catalog.PREDICTIONS.columns)
+        Warehouse(feed.spark, warehouse.folder.path).table(catalog.PREDICTIONS).upsert(tonight)
+        deliver_request(feed, 2, day=5)
+        health.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    log = warehouse.read(ACCESS_LOG).orderBy("tstamp")
+    assert [row.transaction for row in log.collect()] == [-1.0, 0.25]
