@@ -38,6 +38,8 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     A word may have several rows in ``word_counts``; their counts add up.
     """
     names = names.select("name").distinct()
+    # The join would add this filter to its own copy only, and Spark would then count twice.
+    word_counts = word_counts.where("word IS NOT NULL")
     substrings = F.expr(
         f"""array_distinct(flatten(transform(sequence(1, length(name)), start -> transform(
             sequence(1, least({MAX_WORD_LETTERS}, length(name) - start + 1)),
