@@ -48,9 +48,10 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
     def escape(self, text: Column) -> Column:
-        controls = (self.opens, self.says, self.more, self.closes, *self.foreign)
-        heads = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
-        return F.regexp_replace(text, "|".join([r"\\", *heads]), r"$0\\")
+        controls = ("\\", self.opens, self.says, self.more, self.closes, *self.foreign)
+        firsts = re.escape("".join(sorted({control[0] for control in controls})))
+        is_control = "|".join(f"(?<={re.escape(c[0])}){re.escape(c[1:])}" for c in controls)
+        return F.regexp_replace(text, f"[{firsts}](?={is_control})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
@@ -84,6 +85,7 @@ def format_chats(
 
     A conversation goes on in a new segment after every ``segment_turns`` turn numbers, so an
     endless one is spread over tasks and loses nothing. Returns one row per conv_id and segment:
+        is_whole: whether the segment is number 0 and has none after it.
         formatted: the text.
         loss_spans: where the trained role's texts lie in it, in code points, ends exclusive.
 
@@ -92,13 +94,18 @@ def format_chats(
     """
     said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     segment = F.expr(f"greatest(turn, 0) DIV {segment_turns}").alias("segment")
+    rows = turns.select("conv_id", segment, F.struct("turn", *said).alias("row"))
+    # An empty row tells a first segment that its conversation goes on.
+    goes_on = turns.where(F.col("turn") >= segment_turns).selectExpr("conv_id", "0", "NULL")
+    is_whole = F.expr("bool_and(segment = 0 AND row IS NOT NULL) AS is_whole")
     collected = (
-        turns.select("conv_id", segment, F.struct("turn", *said).alias("row"))
+        rows.union(goes_on)
         .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        .agg(is_whole, F.sort_array(F.collect_list("row")).alias("rows"))
+        .where("size(rows) > 0")
     )
     chat = let(_pieces(_merge_adjacent(F.col("rows")), template), _concatenate)
-    return collected.select("conv_id", "segment", F.inline(F.array(chat)))
+    return collected.select("conv_id", "segment", "is_whole", F.inline(F.array(chat)))
 
 
 def _merge_adjacent(rows: Column) -> Column:

@@ -121,30 +121,29 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and sum up for each what can be read back from the formatted text.
 
-    A digest covers a whole conversation, so this puts its segments together again.
+    A digest covers a whole conversation, so the rare one with several segments is joined up again.
     """
     template, formatted = DEFAULT_TEMPLATE, F.col("formatted")
-    read_back = format_chats(turns, template).withColumn("turns", template.read_turns(formatted))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    texts = F.struct(
-        "segment",
-        F.array_join(lines, "").alias("turns"),
-        template.read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    read_back = (
+        format_chats(turns, template)
+        .withColumn("turns", template.read_turns(formatted))
+        .withColumn("said", F.array_join(lines, ""))
+        .withColumn("loss", template.read_loss_text(formatted, F.col("loss_spans")))
     )
-    whole = read_back.groupBy("conv_id").agg(
+
+    def digest(text: str) -> Column:
+        segments = F.collect_list(F.when(~F.col("is_whole"), F.struct("segment", text)))
+        of_segments = F.sha2(F.array_join(F.sort_array(segments)[text], ""), 256)
+        return F.coalesce(F.max(F.when(F.col("is_whole"), F.sha2(text, 256))), of_segments)
+
+    return read_back.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(texts)).alias("texts"),
+        digest("said").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
     )
-    loss_text = F.array_join("texts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("texts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
