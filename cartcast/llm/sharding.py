@@ -44,7 +44,7 @@ def assign_shards(
     if group is not None:
         whole_groups = (
             placed.groupBy("group")
-            .agg(F.min("start").alias("start"), F.sum("size").alias("size"), F.count("*").alias("n"))
+            .agg(*map(F.expr, ["min(start) AS start", "sum(size) AS size", "count(*) AS n"]))
             .where(f"n > 1 AND size <= {largest}")
             .selectExpr("group", "2 * start + size AS of_group")
         )
