@@ -1,6 +1,9 @@
 """Working on Arrow columns of text a bounded number of bytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -57,6 +60,19 @@ def slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand what a block has freed back to the system.
+
+    Spark keeps Python workers for later tasks, and their allocators would keep the peak of every
+    operator that they have run.
+    """
+    yield
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_texts(
     text: Column | str, prepare: Callable[[], ArrayFunction], returns: str, slice_bytes: int
 ) -> Column:
@@ -70,7 +86,8 @@ def map_texts(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            yield from map(function, slices(texts, slice_bytes))
+            with releasing_memory():
+                yield from map(function, slices(texts, slice_bytes))
 
     # Spark would otherwise run the function once more for every filter on its result.
     return over_slices.asNondeterministic()(F.make_valid_utf8(or_empty(text)))

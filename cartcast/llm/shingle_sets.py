@@ -18,7 +18,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import cut_bytes, joined_bytes, offsets_of, ranges, run_offsets, slices
+from cartcast.llm.batches import (
+    cut_bytes,
+    joined_bytes,
+    offsets_of,
+    ranges,
+    releasing_memory,
+    run_offsets,
+    slices,
+)
 from cartcast.llm.words import Words, shingle_hashes
 from cartcast.runtime import shuffle_width
 
@@ -52,10 +60,12 @@ def ordered_sets(texts: DataFrame, total_bytes: int, shingle_words: int, percent
     )
 
     def count_chunk(chunk: pa.Table) -> pa.Table:
-        return _count_cells(chunk, shingle_words, width)
+        with releasing_memory():
+            return _count_cells(chunk, shingle_words, width)
 
     def order_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        return _order_sets(chunk, answers, shingle_words, width, percent)
+        with releasing_memory():
+            return _order_sets(chunk, answers, shingle_words, width, percent)
 
     repeated = (
         chunks.applyInArrow(count_chunk, "sender BIGINT, bucket BIGINT, cells BINARY, n BINARY")
