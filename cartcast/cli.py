@@ -40,6 +40,7 @@ OPTIONS = {
     "run_id": {"help": "a name for the run; give the same one to resume it"},
     "strict": FLAG | {"help": "fail if any record is rejected"},
     "resume": FLAG | {"help": "go on in the folders that this run has begun"},
+    "free_space": FLAG | {"help": "empty the work tables afterwards and remove this run's files"},
     "rebuild": FLAG | {"help": "build the whole window instead of adding one day"},
     "refit_bounds": FLAG | {"help": "refit the scaling bounds as well"},
     "hidden_size": {"type": int, "help": "the width of the network's layers"},
@@ -120,9 +121,9 @@ def score_visitors(warehouse: Warehouse, day: date) -> None:
 
 
 @command
-def run_night(warehouse: Warehouse, day: date, run_id: str) -> None:
+def run_night(warehouse: Warehouse, day: date, run_id: str, free_space: bool = False) -> None:
     """All four nightly stages, going on where the same run was stopped."""
-    nightly.run_night(warehouse, warehouse, warehouse.read(MODEL_WEIGHTS), day, run_id)
+    nightly.run_night(warehouse, warehouse, warehouse.read(MODEL_WEIGHTS), day, run_id, free_space)
 
 
 @command

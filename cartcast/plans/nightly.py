@@ -17,15 +17,24 @@ from cartcast.sources.warehouse import Warehouse
 
 
 def run_night(
-    warehouse: Warehouse, reports: TableSource, weights: DataFrame, day: date, run_id: str
+    warehouse: Warehouse,
+    reports: TableSource,
+    weights: DataFrame,
+    day: date,
+    run_id: str,
+    free_space: bool = False,
 ) -> None:
     """Predict the stage of every client seen on the prediction ``day``, on the day after.
 
     Started again after a stop with the same day, run id and network, it goes on with the
-    unfinished stage.
+    unfinished stage. With ``free_space`` it ends by emptying the work tables and removing the files
+    that it wrote to them, so that they do not pile up from night to night.
     """
     network = Network.load(weights)
     check_run_id(run_id)
+    if free_space:
+        # Tables that are opened anew know of no writes but this run's.
+        warehouse = Warehouse(warehouse.spark, warehouse.folder.path)
     with Progress(warehouse, f"night of {day} as {run_id} by {network.checksum}") as progress:
         folders = OwnRunFolders(warehouse, day, run_id, progress)
         own_id = folders.run_id
@@ -39,6 +48,9 @@ def run_night(
         }
         for name, step in steps.items():
             progress.once(name, step)
+    if free_space:
+        for spec in WORK_TABLES:
+            warehouse.table(spec).discard()
 
 
 def catch_up(

@@ -7,8 +7,8 @@ table. A part is a day or a bucket of clients::
     <table>/data/write=0000000007-1f3a9c2e/part=2025-04-30/*.parquet
     <table>/manifest/7.json
 
-Files are never changed or removed. A DataFrame therefore keeps showing the table as it was when
-it was read. A write costs nothing for the parts that it does not touch, and a read opens only the
+No write changes or removes a file, so a DataFrame keeps showing the table as it was when it was
+read. A write costs nothing for the parts that it does not touch, and a read opens only the
 folders that hold its parts. Micro-batches are not split by part until they are merged, which would
 turn each batch of late rows into hundreds of tiny files.
 
@@ -16,6 +16,7 @@ A table must have one writer at a time. One that finds itself overtaken fails an
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Container, Iterable
 from datetime import date
 from typing import NamedTuple, Self
@@ -60,6 +61,7 @@ class Table:
         self._data = folder / "data"
         self._manifest = VersionedNote(folder / "manifest", writes={}, batches={}, original=None)
         self._part = f"pmod(xxhash64({CLIENT}), {spec.buckets})" if spec.buckets else spec.day
+        self._own_writes: list[str] = []
 
     def read(
         self, days: Container[date] = ALL_DAYS, matching: DataFrame | None = None
@@ -110,6 +112,15 @@ class Table:
         """Empty the table, and create it if it is absent."""
         self._manifest.publish(writes=self._apart_from(ALL_DAYS))
 
+    def discard(self) -> None:
+        """Empty the table, and remove the folders that this very object has written.
+
+        DataFrames that were read from them stop working. No other folder is ever removed.
+        """
+        self.clear()
+        while self._own_writes:
+            Folder(self._spark, self._path(self._own_writes.pop())).remove()
+
     def upsert(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Insert rows, or replace the stored ones with the same key, in a single write.
 
@@ -147,8 +158,10 @@ class Table:
         parts = self._parts_of(self._files([name]))
         touched = {part: [*current.get(part, []), name] for part in parts}
         if crowded := _only(touched, (p for p in parts if len(touched[p]) > MAX_PENDING_BATCHES)):
-            merged = self._merge(self._scan(crowded)).withColumn(_PART, F.expr(self._part or "0"))
-            touched |= self._write_parts(merged.hint("rebalance", _PART))
+            merged = self._merge(self._scan(crowded))
+            if self._part:
+                merged = merged.withColumn(_PART, F.expr(self._part)).hint("rebalance", _PART)
+            touched |= self._write_parts(merged)
         applied = {stream: {"id": batch_id, "days": parts}}
         self._manifest.publish(writes=current | touched, batches=batches | applied)
         return self._dates(parts)
@@ -208,18 +221,22 @@ class Table:
 
     def _scan(self, writes: Writes) -> DataFrame:
         """The rows of these parts and writes, each with the name of its write."""
-        pairs = sorted((part, name) for part, names in writes.items() for name in names)
-        names = sorted({name for _, name in pairs})
-        if not names:
-            return empty_frame(self._spark, self.spec.columns)
+        parts_in = defaultdict(list)
+        for part, names in sorted(writes.items()):
+            for name in names:
+                parts_in[name].append(f"DATE '{part}'" if self.spec.day else part)
+
+        def wanted_rows(names: list[str]) -> DataFrame:
+            if not self._part or "/" in names[0]:
+                return self._files(names)
+            listed = {name: ", ".join(parts_in[name]) for name in names}
+            each = (f"{_WRITE} = '{name}' AND {self._part} IN ({listed[name]})" for name in names)
+            return self._files(names).where(" OR ".join(each))
+
         # Spark reads folders together only if they lie equally deep.
-        by_depth = ([n for n in names if bool(n) + n.count("/") == depth] for depth in range(3))
-        rows = union_all(self._files(alike) for alike in by_depth if alike)
-        if day := self.spec.day:
-            rows = rows.where(f"{day} BETWEEN DATE '{pairs[0][0]}' AND DATE '{pairs[-1][0]}'")
-        literal = "DATE '{}'" if day else "{}L"
-        listed = ", ".join(f"({literal.format(part)}, '{_write_of(name)}')" for part, name in pairs)
-        return rows.where(f"({self._part}, {_WRITE}) IN ({listed})") if self._part else rows
+        by_depth = ([n for n in parts_in if bool(n) + n.count("/") == depth] for depth in range(3))
+        frames = [wanted_rows(names) for names in by_depth if names]
+        return union_all(frames) if frames else empty_frame(self._spark, self.spec.columns)
 
     def _files(self, names: list[str]) -> DataFrame:
         if names == [_ORIGINAL]:
@@ -232,7 +249,9 @@ class Table:
         return latest_by_key(rows, self.spec.key, [_WRITE])
 
     def _new_name(self) -> str:
-        return f"{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        name = f"{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        self._own_writes.append(name)
+        return name
 
     def _path(self, name: str) -> str:
         return f"{self._data.path}/{_WRITE}={name}"

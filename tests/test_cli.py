@@ -1,6 +1,7 @@
 """The command line, from a raw hit log all the way to a served prediction."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -21,7 +22,7 @@ def test_a_shop_with_only_a_hit_log_gets_predictions(warehouse, source, capsys):
     with pytest.raises(ValueError, match="no complete sessions"):
         run("retrain --run-day 2025-05-27")
     run("retrain --run-day 2025-07-15 --refit-bounds --hidden-size 10 --history-length 3")
-    run("run-night --day 2025-05-26 --run-id first")
+    run("run-night --day 2025-05-26 --run-id first --free-space")
     run(f"lookup --client {HOT_CLIENT}")
 
     assert "2025-05-26" in capsys.readouterr().out
@@ -32,6 +33,8 @@ def test_a_shop_with_only_a_hit_log_gets_predictions(warehouse, source, capsys):
     assert len(network.refitted_bounds) == 18
     assert network.design == Design(hidden_size=10, history_length=3)
 
+    tables = Path(warehouse.folder.path, "tables")
+    assert not [file for spec in catalog.WORK_TABLES for file in tables.glob(f"{spec.name}/data/*")]
     [weights_file] = warehouse.read(catalog.MODEL_WEIGHTS).inputFiles()
     warehouse.table(catalog.MODEL_WEIGHTS).clear()
     run("list-unused")

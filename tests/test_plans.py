@@ -112,10 +112,10 @@ def test_ingesting_a_day_opens_only_its_landing_folder(sample, capsys):
 )
 def test_costly_inputs_are_read_once_by_a_whole_job(plan_of, at_scale, monkeypatch, query, scan):
     def explaining(action, rows_of):
-        def explained(target, *arguments):
+        def explained(target, *arguments, **options):
             if rows_of(target).sparkSession is at_scale:
                 rows_of(target).explain()
-            return action(target, *arguments)
+            return action(target, *arguments, **options)
 
         return explained
 
