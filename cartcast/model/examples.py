@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.scaling import Bounds
 from cartcast.functions.stages import stage_number
-from cartcast.model import scoring
 from cartcast.model.network import Network, Sessions
+from cartcast.model.scoring import (
+    MAX_HIT_BYTES,
+    hit_recurrence,
+    per_network,
+    scoring_order,
+    state_size,
+)
 from cartcast.names import SESSION_KEY
 from cartcast.operators import vectors
 from cartcast.operators.arrays import to_matrix, to_sequences, to_states
@@ -89,7 +95,7 @@ class Examples:
         zeros = F.array().cast("array<double>")
         sessions = self.sessions.withColumn("hit_start", zeros)
         if self._piece_order:
-            recurrence = scoring.hit_recurrence(networks)
+            recurrence = hit_recurrence(networks)
             ends = scan(self.earlier_hits, self._piece_order, recurrence, last_only=True)
             states = ends.select(*SESSION_KEY, "state")
             sessions = self.sessions.join(states, list(SESSION_KEY), "left")
@@ -110,7 +116,7 @@ class Examples:
 
     @cached_property
     def _history_order(self) -> Ordering:
-        return scoring.scoring_order(self.sessions.where("is_long"), order=[POSITION])
+        return scoring_order(self.sessions.where("is_long"), order=[POSITION])
 
 
 def stretch_starts(rows: pa.RecordBatch) -> np.ndarray:
@@ -120,7 +126,7 @@ def stretch_starts(rows: pa.RecordBatch) -> np.ndarray:
 def stretch_inputs(rows: pa.RecordBatch, networks: Sequence[Network]) -> Iterator[Sessions]:
     """What each network reads of rows of ``with_states`` that form whole stretches, in order."""
     firsts = stretch_starts(rows)
-    starts = to_states(rows["history_start"].take(firsts), scoring.state_size(networks))
+    starts = to_states(rows["history_start"].take(firsts), state_size(networks))
     return _inputs(rows, networks, np.diff(firsts, append=len(rows)), starts)
 
 
@@ -129,8 +135,8 @@ def _inputs(
 ) -> Iterator[Sessions]:
     outcomes, users = to_matrix(rows["previous_outcome"]), to_matrix(rows["user_features"])
     shared = (*to_sequences(rows["hits"]), outcomes, users)
-    states = (to_states(rows["hit_start"], scoring.state_size(networks)), starts)
-    own_states = (scoring.per_network(matrix, networks, 2) for matrix in states)
+    states = (to_states(rows["hit_start"], state_size(networks)), starts)
+    own_states = (per_network(matrix, networks, 2) for matrix in states)
     for network, hit_starts, own_starts in zip(networks, *own_states, strict=True):
         runs, run_starts = network.design.remembered(lengths, own_starts, rows[POSITION].to_numpy())
         yield Sessions(runs, *shared, hit_starts, run_starts)
@@ -149,4 +155,4 @@ def _states_before(networks: Sequence[Network]) -> Recurrence:
         return before, after[ends - 1]
 
     inputs = (POSITION, "hits", "hit_start", "previous_outcome", "user_features")
-    return Recurrence(inputs, scoring.state_size(networks), advance, scoring.MAX_HIT_BYTES)
+    return Recurrence(inputs, state_size(networks), advance, MAX_HIT_BYTES)

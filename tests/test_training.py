@@ -1,9 +1,12 @@
 """Training sees whole histories and whole sessions, however its work is laid out."""
 
+import subprocess
+import sys
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from cartcast.days import ALL_DAYS
@@ -123,6 +126,20 @@ def test_each_design_is_judged_on_its_own_history_and_lookahead(features, scored
         assert losses[design.history_length, design.lookahead] == expected
 
 
+def test_executors_can_train_without_the_package(examples, monkeypatch):
+    frame, tasks = type(examples.sessions), []
+    map_in_arrow = frame.mapInArrow
+
+    def watched(rows, task, schema):
+        tasks.append(task)
+        return map_in_arrow(rows, task, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    training.train(examples, [Design(6)], training.Regimen(epochs=1, passes=1))
+    load = "import pickle, sys; sys.modules['cartcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks[:]), check=True)
+
+
 def test_weights_depend_on_neither_slices_nor_partitions_nor_batches(spark, examples):
     layout = {
         SLICE_ROWS_SETTING: "160",
