@@ -23,7 +23,7 @@ from cartcast.llm.batches import joined_bytes, map_texts, offsets_of, ranges, ru
 from cartcast.llm.pretokens import split_words
 
 # The text that one index covers. More shares the work on repeated words, but takes more memory.
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 4 << 20
 # Stands between words, and where a token has been merged into the one before.
 _GAP = -1
 # In a vocabulary file these bytes stand for themselves; the others are numbered from U+0100.
