@@ -180,7 +180,8 @@ def test_a_small_batch_opens_only_its_own_day_and_leaves_no_state(warehouse, tmp
 
     def watched_read(table: Table, *arguments, **options):
         rows = read(table, *arguments, **options)
-        opened.update(rows.inputFiles() if table.spec.day else ())
+        if table is warehouse.table(table.spec) and table.spec.day:
+            opened.update(rows.inputFiles())
         return rows
 
     deliver(1, day=4)
@@ -207,6 +208,8 @@ def test_running_streams_serve_a_prediction_made_meanwhile(warehouse, tmp_path,
         tonight = literal_frame(feed.spark, rows, catalog.PREDICTIONS.columns)
         Warehouse(feed.spark, warehouse.folder.path).table(catalog.PREDICTIONS).upsert(tonight)
         deliver_request(feed, 2, day=5)
+        # The first wait may end with a look for files that began before the delivery.
+        health.processAllAvailable()
         health.processAllAvailable()
     finally:
         for query in running:
