@@ -2,20 +2,21 @@
 
 from collections.abc import Callable
 from concurrent.futures import Executor, Future
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.names import DAY
-from cartcast.queries.defaults import FEATURE_DAYS
+from cartcast.queries.defaults import FEATURE_DAYS, LAST_WEEK
 from cartcast.queries.definitions import definition
 from cartcast.sources import catalog
-from cartcast.sources.inputs import InputFolder
+from cartcast.sources.inputs import InputFolder, TableSource
 from cartcast.sources.report_types import REPORT_TABLES
 from tests.support.brute_force import PlainScorer
 from tests.support.compare import Row
@@ -78,6 +79,28 @@ class Shop:
     def scorer(self) -> PlainScorer:
         return PlainScorer(self.sql("FROM model_weights"), self.expected)
 
+    def scorer_on(self, day: date, last_day: date = date.max) -> PlainScorer:
+        """The scorer of another prediction day, with reports up to ``last_day`` only."""
+
+        def defined(name: str) -> list[Row]:
+            moved = definition(name).replace(str(FEATURE_DAYS.first), str(day - timedelta(60)))
+            return self.table(moved, last_day).to_pylist()
+
+        return PlainScorer(self.sql("FROM model_weights"), defined)
+
+    @cached_property
+    def backtest(self) -> list[Row]:
+        """What each day of the last week predicts from tables that end on it."""
+        return [row for day in LAST_WEEK for row in self.scorer_on(day, day).predictions(day)]
+
+    def with_reports(self, reports: TableSource, folder: Path) -> "Shop":
+        """A copy of this shop in a new folder, with other report tables."""
+        folder.mkdir()
+        for spec in INPUT_TABLES:
+            rows = (reports if spec in REPORT_TABLES else self.source).read(spec)
+            pq.write_table(rows.toArrow(), folder / f"{spec.name}.parquet")
+        return Shop(self.spark, folder, self._pool)
+
     def start(self, query: Query) -> Future:
         """The future result of a query, which runs only once."""
         if query not in self._results:

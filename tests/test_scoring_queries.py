@@ -1,15 +1,13 @@
 """The queries that run the network, against the same network run one row at a time."""
 
 from collections import Counter
-from datetime import date, timedelta
 
 import numpy as np
 
 from cartcast.names import CART_STAGES, CLIENT, SESSION, SESSION_KEY, STAGES
 from cartcast.queries import learning, nightly, scoring, streams
-from cartcast.queries.defaults import FEATURE_DAYS, LAST_WEEK, NIGHT
-from cartcast.queries.definitions import definition
-from tests.support.brute_force import PlainScorer, decision, pick, session_of, sigmoid
+from cartcast.queries.defaults import LAST_WEEK, NIGHT
+from tests.support.brute_force import decision, pick, session_of, sigmoid
 from tests.support.compare import assert_same_rows
 from tests.support.shop import of
 
@@ -88,14 +86,7 @@ def test_importance_equals_scoring_again_with_a_zeroed_input(shop, rows):
 
 @of(scoring.point_in_time_scores)
 def test_backtest_equals_scoring_tables_that_end_on_each_day(shop, rows):
-    def predictions_on(day: date) -> list[dict]:
-        def defined(name: str) -> list[dict]:
-            moved = definition(name).replace(str(FEATURE_DAYS.first), str(day - timedelta(60)))
-            return shop.table(moved, last_day=day).to_pylist()
-
-        return PlainScorer(shop.sql("FROM model_weights"), defined).predictions(day)
-
-    assert_same_rows(rows, (row for day in LAST_WEEK for row in predictions_on(day)))
+    assert_same_rows(rows, shop.backtest)
 
 
 @of(scoring.decision_changes)
