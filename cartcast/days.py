@@ -13,6 +13,12 @@ from cartcast.names import DAY
 # The lengths, in days, that a training or prediction window may have.
 ALLOWED_INTERVALS = (5, 10, 30, 60, 90, 120, 180, 270, 365)
 DEFAULT_INTERVAL = 60
+# The hour, in UTC, at which a night takes in the landed pages and at which updates take effect.
+NIGHTLY_HOUR = 3
+
+
+def night_start(run_day: date) -> datetime:
+    return datetime.combine(run_day, time(NIGHTLY_HOUR), UTC)
 
 
 @dataclass(frozen=True)

@@ -1,20 +1,39 @@
-"""The nightly run as a whole, and catching up on nights that were missed."""
+"""The nightly run as a whole: once, from the hit log, night after night, and for missed nights."""
 
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartcast.days import DayRange
+from cartcast.days import ALL_DAYS, DayRange, night_start
 from cartcast.model.network import Network
-from cartcast.plans import stages
+from cartcast.operators.frames import distinct_days
+from cartcast.plans import ingestion, stages
 from cartcast.plans.progress import Progress
 from cartcast.plans.run_folders import OwnRunFolders, check_run_id
-from cartcast.sources.catalog import WORK_TABLES
+from cartcast.sources import catalog
+from cartcast.sources.catalog import CLIENT_COLUMN, WORK_TABLES, TableSpec, keyed
+from cartcast.sources.files import VersionedNote
 from cartcast.sources.inputs import TableSource
+from cartcast.sources.report_types import REPORT_TABLES
 from cartcast.sources.settings import stored_schedule
 from cartcast.sources.warehouse import Warehouse
 
+# Whom each of the consecutive nights has scored.
+SCORED_CLIENTS = keyed(
+    "scored_clients", {"prediction_date": "DATE"} | CLIENT_COLUMN, {}, day="prediction_date"
+)
+# The tables that outlast a night, but of which it replaces rows.
+LASTING_TABLES = (
+    *REPORT_TABLES,
+    ingestion.PAGE_QUARANTINE,
+    stages.RECORD_QUARANTINE,
+    catalog.PREDICTIONS,
+    catalog.PREDICTION_STATISTICS,
+    SCORED_CLIENTS,
+)
+
 
 def run_night(
     warehouse: Warehouse,
@@ -32,25 +51,54 @@ def run_night(
     """
     network = Network.load(weights)
     check_run_id(run_id)
-    if free_space:
-        # Tables that are opened anew know of no writes but this run's.
-        warehouse = Warehouse(warehouse.spark, warehouse.folder.path)
     with Progress(warehouse, f"night of {day} as {run_id} by {network.checksum}") as progress:
-        folders = OwnRunFolders(warehouse, day, run_id, progress)
-        own_id = folders.run_id
-        steps = {
-            "empty": lambda: warehouse.clear(WORK_TABLES),
-            "parse": lambda: stages.parse_reports(warehouse, reports, day + timedelta(1)),
-            "filter": lambda: stages.filter_features(warehouse, reports, day, own_id, resume=True),
-            "pack": lambda: stages.pack_features(warehouse, day, own_id, network.bounds),
-            "score": lambda: stages.score_visitors(warehouse, network, [day]),
-            "tidy up": folders.remove,
-        }
-        for name, step in steps.items():
-            progress.once(name, step)
-    if free_space:
-        for spec in WORK_TABLES:
-            warehouse.table(spec).discard()
+        own = warehouse.written_by(progress.token)
+        _predict(own, reports, network, day, run_id, progress)
+        if free_space:
+            _free_space(own)
+
+
+def predict_from_hits(
+    warehouse: Warehouse, raw_hits: DataFrame, weights: DataFrame, day: date, run_id: str
+) -> None:
+    """Replace the report tables with reports computed from the whole hit log, and run the night.
+
+    Unsound weights fail the job before anything is written. A restart goes on with the unfinished
+    stage, so the log is not read again once its reports are stored.
+    """
+    network = Network.load(weights)
+    check_run_id(run_id)
+    with Progress(warehouse, f"hits to {day} as {run_id} by {network.checksum}") as progress:
+        progress.once("report", lambda: ingestion.rebuild_reports(warehouse, raw_hits, ALL_DAYS))
+        _predict(warehouse, warehouse, network, day, run_id, progress)
+
+
+def run_nights(
+    warehouse: Warehouse, pages: DataFrame, weights: DataFrame, run_days: DayRange
+) -> None:
+    """On each run day, ingest the newly fetched pages, predict the day before, and free space.
+
+    A night takes the pages fetched from the start of the last finished night up to its own start,
+    whatever their capture day. A finished night is never run again, as it would then see later
+    pages, and a restart goes on with the unfinished stage.
+
+    After each night, the run removes what it has itself written and since emptied or replaced,
+    before a stop or after. Adopted tables and the files of other runs stay.
+    """
+    network = Network.load(weights)
+    finished = VersionedNote(warehouse.folder / "nights", run_day=None).refresh()
+    with Progress(warehouse, f"nights {run_days} by {network.checksum}") as progress:
+        own = warehouse.written_by(progress.token)
+        for run_day in run_days:
+            fetched = pages.where(F.col("fetched_at") < night_start(run_day))
+            if finished["run_day"]:
+                last_run_day = date.fromisoformat(finished["run_day"])
+                if run_day <= last_run_day:
+                    continue
+                fetched = fetched.where(F.col("fetched_at") >= night_start(last_run_day))
+            _ingest_and_predict(own, fetched, network, run_day - timedelta(1), progress)
+            _free_space(own, *LASTING_TABLES)
+            finished.publish(run_day=str(run_day))
 
 
 def catch_up(
@@ -71,3 +119,47 @@ def catch_up(
         progress.once("prepare", prepare)
         for some_days in progress.pending_days(days, days_per_step):
             stages.score_visitors(warehouse, network, some_days, keep_newer=True)
+
+
+def _predict(
+    warehouse: Warehouse,
+    reports: TableSource,
+    network: Network,
+    day: date,
+    run_id: str,
+    progress: Progress,
+) -> None:
+    """Do those stages of one night that the run has not finished yet."""
+    folders = OwnRunFolders(warehouse, day, run_id, progress)
+    own_id = folders.run_id
+    steps = {
+        "empty": lambda: warehouse.clear(WORK_TABLES),
+        "parse": lambda: stages.parse_reports(warehouse, reports, day + timedelta(1)),
+        "filter": lambda: stages.filter_features(warehouse, reports, day, own_id, resume=True),
+        "pack": lambda: stages.pack_features(warehouse, day, own_id, network.bounds),
+        "score": lambda: stages.score_visitors(warehouse, network, [day]),
+        "tidy up": folders.remove,
+    }
+    for name, step in steps.items():
+        progress.once(f"{name} {day}", step)
+
+
+def _ingest_and_predict(
+    warehouse: Warehouse, pages: DataFrame, network: Network, day: date, progress: Progress
+) -> None:
+    def ingest() -> None:
+        if capture_days := distinct_days(pages):
+            ingestion.ingest_pages(warehouse, pages, capture_days)
+
+    def record() -> None:
+        scored = stages.scored_clients(warehouse, day).withColumn("prediction_date", F.lit(day))
+        warehouse.table(SCORED_CLIENTS).overwrite(scored, [day])
+
+    progress.once(f"ingest {day}", ingest)
+    _predict(warehouse, warehouse, network, day, "nights", progress)
+    progress.once(f"record {day}", record)
+
+
+def _free_space(warehouse: Warehouse, *lasting: TableSpec) -> None:
+    warehouse.clear(WORK_TABLES)
+    warehouse.free_own_writes((*WORK_TABLES, *lasting))

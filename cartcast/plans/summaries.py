@@ -10,8 +10,10 @@ from cartcast.names import CLIENT, DAY, MINUTE, SESSION, SESSION_KEY
 from cartcast.operators import parsing
 from cartcast.operators.frames import day_span, union_all
 from cartcast.operators.routing import RECORD_KEY, record_key
+from cartcast.operators.vectors import STAGE_SLOTS
 from cartcast.plans.run_folders import RunFolders
 from cartcast.plans.stages import RECORD_QUARANTINE
+from cartcast.sources import catalog
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.report_types import REPORT_TYPES, ReportType
 from cartcast.sources.warehouse import Warehouse
@@ -120,3 +122,28 @@ def filtered_clients(folders: RunFolders) -> DataFrame:
 
 def _of_report(report: ReportType, rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(f"'{report.name}' AS report_type", DAY, *columns)
+
+
+def packed_histories(warehouse: Warehouse) -> DataFrame:
+    """Each client of the inference table with its ``hit_rows`` and its last ``stage_name``."""
+    last_stage = "int(array_position(element_at(shopping_stages, -1), 1D))"
+    return (
+        warehouse.read(catalog.INFERENCE_DATA)
+        .groupBy(CLIENT)
+        .agg(
+            F.expr("sum(aggregate(sessions_hits_count, 0L, (sum, n) -> sum + n)) AS hit_rows"),
+            F.expr(f"max_by({last_stage}, first_position) AS stage"),
+        )
+        .withColumn("stage_name", F.element_at(F.lit(list(STAGE_SLOTS)), F.col("stage")))
+        .drop("stage")
+    )
+
+
+def history_sizes(warehouse: Warehouse) -> DataFrame:
+    """How many sessions and hit rows the last night had of each client, and its last session."""
+    sessions = warehouse.read(catalog.FILTERED_SESSIONS).groupBy(CLIENT)
+    return (
+        sessions.agg(F.count("*").alias("sessions"), F.max(SESSION).alias("last_session_id"))
+        .join(packed_histories(warehouse), CLIENT)
+        .select(CLIENT, "sessions", "hit_rows", "last_session_id")
+    )

@@ -8,4 +8,6 @@ NIGHT = Schedule(run_day=date(2025, 5, 1))
 FEATURE_DAYS = NIGHT.feature_window
 LAST_WEEK = DayRange(date(2025, 4, 24), NIGHT.prediction_day)
 FIRST_LOAD = Schedule(run_day=date(2025, 5, 3), prediction_interval=5)
+NEXT_NIGHTS = DayRange(date(2025, 5, 2), date(2025, 5, 4))
+LAST_LOGGED_DAY = date(2025, 5, 31)
 RUN_ID = "query"

@@ -1,21 +1,22 @@
 """The nightly run: stage by stage, as a whole, and for nights that were missed."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange, Schedule
 from cartcast.model.network import Network
-from cartcast.names import CLIENT
+from cartcast.names import CLIENT, STAGES
 from cartcast.operators import packing
 from cartcast.operators.completeness import Features
 from cartcast.operators.parsing import HITS, USERS
 from cartcast.plans import maintenance, nightly, stages, summaries
 from cartcast.plans.run_folders import RunFolders
-from cartcast.queries.defaults import LAST_WEEK, NIGHT, RUN_ID
+from cartcast.queries.defaults import LAST_LOGGED_DAY, LAST_WEEK, NEXT_NIGHTS, NIGHT, RUN_ID
 from cartcast.sources import catalog
 from cartcast.sources.inputs import InputFolder
+from cartcast.sources.report_types import REPORT_TABLES
 from cartcast.sources.warehouse import Warehouse
 
 
@@ -71,6 +72,38 @@ def daily_prediction_run(
     )
 
 
+def predict_from_hit_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = LAST_LOGGED_DAY,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Go from raw hits to the serving store; gives each prediction and the history behind it."""
+    source, warehouse = InputFolder(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    raw_hits, weights = source.read(catalog.TRACKER_HITS), source.read(catalog.MODEL_WEIGHTS)
+    nightly.predict_from_hits(warehouse, raw_hits, weights, day, RUN_ID)
+    sizes = summaries.history_sizes(warehouse)
+    explained = warehouse.read(catalog.PREDICTIONS).join(sizes, CLIENT, "left")
+    return explained.select(CLIENT, "prediction_date", *sizes.drop(CLIENT).columns, *STAGES)
+
+
+def run_consecutive_nights(
+    spark: SparkSession, data_dir: str, *, run_days: DayRange = NEXT_NIGHTS
+) -> DataFrame:
+    """Ingest and predict night after night; gives the serving store and each client's nights."""
+    source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.copy_from(source, [*REPORT_TABLES, catalog.PREDICTIONS])
+    pages, weights = source.read(catalog.REPORT_PAGES), source.read(catalog.MODEL_WEIGHTS)
+    nightly.run_nights(warehouse, pages, weights, run_days)
+    scored = warehouse.read(nightly.SCORED_CLIENTS).groupBy(CLIENT)
+    return (
+        warehouse.read(catalog.PREDICTIONS)
+        .join(scored.agg(F.expr("int(count(*)) AS nights_scored")), CLIENT, "left")
+        .fillna({"nights_scored": 0})
+    )
+
+
 def catch_up_predictions(
     spark: SparkSession, data_dir: str, *, days: DayRange = LAST_WEEK
 ) -> DataFrame:

@@ -4,7 +4,7 @@ Overwriting Parquet in place loses data when a job stops halfway. So Spark write
 a new folder, and then a small manifest is published that says which folders hold which part of the
 table. A part is a day or a bucket of clients::
 
-    <table>/data/write=0000000007-1f3a9c2e/part=2025-04-30/*.parquet
+    <table>/data/write=0000000007-<writer>-1f3a9c2e/part=2025-04-30/*.parquet
     <table>/manifest/7.json
 
 No write changes or removes a file, so a DataFrame keeps showing the table as it was when it was
@@ -15,6 +15,7 @@ turn each batch of late rows into hundreds of tiny files.
 A table must have one writer at a time. One that finds itself overtaken fails and changes nothing.
 """
 
+import copy
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Container, Iterable
@@ -55,13 +56,18 @@ class Draft(NamedTuple):
 class Table:
     """One keyed table. Rows handed to any write must not hold a key twice."""
 
-    def __init__(self, folder: Folder, spec: TableSpec) -> None:
+    def __init__(self, folder: Folder, spec: TableSpec, writer: str | None = None) -> None:
         self.spec = spec
         self._spark = folder.spark
         self._data = folder / "data"
         self._manifest = VersionedNote(folder / "manifest", writes={}, batches={}, original=None)
         self._part = f"pmod(xxhash64({CLIENT}), {spec.buckets})" if spec.buckets else spec.day
-        self._own_writes: list[str] = []
+        self._writer = writer or uuid.uuid4().hex[:12]
+
+    @property
+    def version(self) -> int:
+        """How many changes the table had had when this object last read or wrote it."""
+        return self._manifest.version
 
     def read(
         self, days: Container[date] = ALL_DAYS, matching: DataFrame | None = None
@@ -112,14 +118,22 @@ class Table:
         """Empty the table, and create it if it is absent."""
         self._manifest.publish(writes=self._apart_from(ALL_DAYS))
 
-    def discard(self) -> None:
-        """Empty the table, and remove the folders that this very object has written.
+    def free_own_writes(self) -> None:
+        """Remove the folders that this writer has made and that hold only emptied or replaced rows.
 
         DataFrames that were read from them stop working. No other folder is ever removed.
         """
-        self.clear()
-        while self._own_writes:
-            Folder(self._spark, self._path(self._own_writes.pop())).remove()
+        used = {name for names in self._current().values() for name in names}
+        partly_used = set(map(_write_of, used))
+        own = (name for name in self._written() - used if f"-{self._writer}-" in name)
+        for write in own:
+            folder = Folder(self._spark, self._path(write))
+            if write not in partly_used:
+                folder.remove()
+                continue
+            for entry in folder.names():
+                if entry.startswith(f"{_PART}=") and f"{write}/{entry}" not in used:
+                    (folder / entry).remove()
 
     def upsert(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Insert rows, or replace the stored ones with the same key, in a single write.
@@ -169,11 +183,14 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The writes that the table no longer draws on, for a retention policy to expire."""
         used = {_write_of(name) for names in self._current().values() for name in names}
-        written = {entry.removeprefix(f"{_WRITE}=") for entry in self._data.names()}
+        unused = self._written() - used
         # A write for the next version may be under way.
-        ended = (n for n in written - used if int(n.partition("-")[0]) <= self._manifest.version)
+        ended = (name for name in unused if int(name.partition("-")[0]) <= self.version)
         return sorted(map(self._path, ended))
 
+    def _written(self) -> set[str]:
+        return {entry.removeprefix(f"{_WRITE}=") for entry in self._data.names()}
+
     def _write_parts(self, rows: DataFrame) -> Writes:
         """Write a folder per part. The files of an ordered table without parts cover ranges."""
         rows, order = self._laid_out(rows), self._order()
@@ -249,9 +266,7 @@ class Table:
         return latest_by_key(rows, self.spec.key, [_WRITE])
 
     def _new_name(self) -> str:
-        name = f"{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        self._own_writes.append(name)
-        return name
+        return f"{self.version + 1:010d}-{self._writer}-{uuid.uuid4().hex[:8]}"
 
     def _path(self, name: str) -> str:
         return f"{self._data.path}/{_WRITE}={name}"
@@ -288,6 +303,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.writer: str | None = None
         self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
@@ -295,8 +311,15 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark))
 
+    def written_by(self, writer: str | None) -> Self:
+        """The same warehouse for one run, whose random token marks each folder that it makes."""
+        own = copy.copy(self)
+        own.writer, own._tables = writer, {}
+        return own
+
     def table(self, spec: TableSpec) -> Table:
-        return self._tables.setdefault(spec, Table(self.folder / "tables" / spec.name, spec))
+        table = Table(self.folder / "tables" / spec.name, spec, self.writer)
+        return self._tables.setdefault(spec, table)
 
     def read(self, spec: TableSpec, days: Container[date] = ALL_DAYS) -> DataFrame:
         return self.table(spec).read(days)
@@ -310,6 +333,10 @@ class Warehouse:
         """Empty tables, and create those that are absent."""
         for_each(self.spark, specs, lambda spec: self.table(spec).clear())
 
+    def free_own_writes(self, specs: Iterable[TableSpec]) -> None:
+        """Free the space of what this writer has put into tables that no longer need it."""
+        for_each(self.spark, specs, lambda spec: self.table(spec).free_own_writes())
+
     def copy_from(self, source: InputFolder, specs: Iterable[TableSpec]) -> None:
         """Start tables as copies of those in ``source``, which later changes do not reach."""
         for_each(self.spark, specs, lambda spec: self.table(spec).start_from(source))

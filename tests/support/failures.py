@@ -25,7 +25,7 @@ class FragileWarehouse(Warehouse):
 
     def table(self, spec: TableSpec) -> Table:
         # Opening the table anew each time leaves the job nothing but the files, as after a restart.
-        table = Warehouse(self.spark, self.folder.path).table(spec)
+        table = Warehouse(self.spark, self.folder.path).written_by(self.writer).table(spec)
         for method in WRITES:
             setattr(table, method, self._then_fail(getattr(table, method), spec.name))
         return table

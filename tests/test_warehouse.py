@@ -127,12 +127,13 @@ def test_only_folders_that_no_day_needs_are_unused(table, stock):
     assert Path(first_file).parents[1].name in [Path(path).name for path in table.unused_folders()]
 
 
-def test_discarding_removes_only_what_the_same_object_wrote(warehouse, table, stock):
+def test_freeing_removes_only_what_the_same_object_wrote(warehouse, table, stock):
     earlier = table.read()
     for _ in range(3):
         tonight = Warehouse(warehouse.spark, warehouse.folder.path).table(STOCK)
         tonight.overwrite(stock((MON, "tea", 1)))
-        tonight.discard()
+        tonight.clear()
+        tonight.free_own_writes()
         assert len(list(Path(warehouse.folder.path).glob("tables/stock/data/*"))) == 1
     assert table.read().isEmpty() and earlier.count() == 4
 
