@@ -18,9 +18,10 @@ def clip(value: str) -> Column:
 
 
 def min_max(bounds: Bounds) -> list[Column]:
-    """Each measure scaled between its bounds and clipped. Equal bounds count as one unit apart."""
+    """Each measure scaled between its bounds and clipped. Equal bounds give 0.0 for any value."""
     return [
-        clip(f"(({name} - ({low}D)) / {high - low or 1}D)") for name, (low, high) in bounds.items()
+        clip(f"(({name} - ({low}D)) / {high - low}D)") if high > low else F.lit(0.0)
+        for name, (low, high) in bounds.items()
     ]
 
 

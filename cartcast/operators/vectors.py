@@ -71,8 +71,8 @@ NO_TRANSACTIONS = 1e-5
 
 
 def bounds_from(refitted: DataFrame) -> Bounds:
-    """The range of each input for which a table of refitted bounds has one."""
-    rows = refitted.where(F.col("feature").isin(*BOUNDS)).where("value_count > 0").collect()
+    """The range of each input in a table of refitted bounds; from 0 to 0 if it had no values."""
+    rows = refitted.where(F.col("feature").isin(*BOUNDS)).fillna(0.0, ["low", "high"]).collect()
     return {row.feature: (row.low, row.high) for row in rows}
 
 

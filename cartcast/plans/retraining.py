@@ -1,37 +1,87 @@
 """Putting a freshly trained network into service."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from cartcast.analysis.distributions import exact_bounds
 from cartcast.model.examples import Examples
-from cartcast.model.network import Design
+from cartcast.model.network import Design, Network
 from cartcast.model.training import train
 from cartcast.operators.completeness import Features
 from cartcast.operators.vectors import BOUNDS, bounds_from
+from cartcast.plans import stages
+from cartcast.plans.progress import Progress
 from cartcast.sources.catalog import MODEL_WEIGHTS
 from cartcast.sources.inputs import TableSource
 from cartcast.sources.settings import stored_schedule
 from cartcast.sources.warehouse import Warehouse
 
 
+class Release(NamedTuple):
+    """A stored network with its version, which counts the networks that have been in service."""
+
+    version: int
+    network: Network
+
+
+def current_release(warehouse: Warehouse) -> Release:
+    """The network in service; fails if its weights contradict its stored design."""
+    table = warehouse.table(MODEL_WEIGHTS)
+    weights = table.read()
+    return Release(table.version, Network.load(weights))
+
+
 def retrain(
     warehouse: Warehouse,
     reports: TableSource,
     run_day: date,
     design: Design = Design(),
     refit_bounds: bool = False,
+    allow_untrained: bool = False,
 ) -> None:
     """Train on the run's training window and replace the stored network.
 
     A network only understands inputs that are scaled as in its training. Its design and any
     refitted bounds are therefore rows of the table of weights, and all change in one step.
+    A network that could not be loaded again is refused. So is one that had no session to learn
+    from, unless ``allow_untrained`` is set.
     """
     days = stored_schedule(warehouse, run_day).training_window
     refitted = bounds_from(exact_bounds(reports, days)) if refit_bounds else {}
     examples = Examples.build(Features.parsed(reports, days), design.lookahead, BOUNDS | refitted)
-    if examples.sessions.isEmpty():
+    if not allow_untrained and examples.sessions.isEmpty():
         raise ValueError(f"There are no complete sessions from {days.first} to {days.last}")
     [trained] = train(examples, [design])
-    network = replace(trained, refitted_bounds=refitted)
-    warehouse.table(MODEL_WEIGHTS).overwrite(network.to_table(warehouse.spark))
+    weights = replace(trained, refitted_bounds=refitted).to_table(warehouse.spark)
+    Network.load(weights)
+    warehouse.table(MODEL_WEIGHTS).overwrite(weights)
+
+
+def release(
+    warehouse: Warehouse,
+    reports: TableSource,
+    day: date,
+    design: Design,
+    allow_untrained: bool = False,
+) -> tuple[Release, DataFrame]:
+    """Retrain a design with refitted bounds, publish it, and score the visitors of ``day`` with it.
+
+    Until the new version is published whole, the earlier one stays in service. Scoring uses what is
+    read back from the warehouse, and a restart does not repeat a finished training. Returns that
+    version and its scores.
+    """
+    run_day = day + timedelta(1)
+    publish = partial(retrain, refit_bounds=True, allow_untrained=allow_untrained)
+    with Progress(warehouse, f"release of {design} for {day}") as progress:
+        progress.once("publish", lambda: publish(warehouse, reports, run_day, design))
+        current = current_release(warehouse)
+        window, bounds = stored_schedule(warehouse, run_day).feature_window, current.network.bounds
+        progress.once(
+            f"prepare for version {current.version}",
+            lambda: stages.prepare_scoring(warehouse, reports, window, bounds),
+        )
+        return current, stages.score_visitors(warehouse, current.network, [day])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.days import DayRange, Schedule
 from cartcast.functions.identifiers import is_known_client
@@ -14,9 +15,10 @@ from cartcast.functions.stages import stage_name
 from cartcast.model import adaptation, behaviour, evaluation, scoring, training
 from cartcast.model.examples import Examples
 from cartcast.model.network import Design, Network
-from cartcast.names import SESSION_KEY, STAGES
+from cartcast.names import CLIENT, SESSION_KEY, STAGES
 from cartcast.operators import completeness, vectors
 from cartcast.operators.completeness import Features
+from cartcast.plans import retraining, summaries
 from cartcast.queries.defaults import FEATURE_DAYS, NIGHT
 from cartcast.runtime import materialize
 from cartcast.sources.catalog import MODEL_WEIGHTS, PREDICTIONS, STAGE_REPORTS, TableSpec
@@ -33,6 +35,7 @@ DESIGNS = (
     Design(lookahead=1),
     Design(lookahead=1, hidden_size=10),
 )
+RELEASED_DESIGN = Design(hidden_size=16, use_previous_stage=False)
 
 
 def train_stage_model(
@@ -63,6 +66,33 @@ def tune_stage_model(
     return training.compare_designs(*_both_windows(spark, data_dir, schedule), designs)
 
 
+def release_retrained_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    design: Design = RELEASED_DESIGN,
+    day: date = NIGHT.prediction_day,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Publish a retrained design as the next version; scores the day's visitors with that version.
+
+    In a warehouse that has no network yet, the given weights become version 1.
+    """
+    source, warehouse = InputFolder(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    if warehouse.read(MODEL_WEIGHTS).isEmpty():
+        warehouse.copy_from(source, [MODEL_WEIGHTS])
+    current, scores = retraining.release(warehouse, source, day, design, allow_untrained=True)
+    return scores.join(summaries.packed_histories(warehouse), CLIENT).select(
+        CLIENT,
+        "prediction_date",
+        F.lit(current.version).alias("model_version"),
+        F.lit(current.network.hidden_size).alias("hidden_size"),
+        F.lit(bool(current.network.design.use_previous_stage)).alias("previous_stage"),
+        "stage_name",
+        *STAGES,
+    )
+
+
 def refit_output_layer(
     spark: SparkSession,
     data_dir: str,

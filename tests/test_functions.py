@@ -128,7 +128,7 @@ def test_scaling_clips_and_survives_equal_bounds(evaluate):
     [between] = scaling.min_max({"x": (-2, 2)})
     [constant] = scaling.min_max({"x": (3, 3)})
     assert evaluate(between, "DOUBLE", [-5.0, -2.0, 1.0, 2.0, 9.0]) == [0, 0, 0.75, 1, 1]
-    assert evaluate(constant, "DOUBLE", [3.0, 7.0]) == [0, 1]
+    assert evaluate(constant, "DOUBLE", [3.0, 7.0]) == [0, 0]
 
 
 def test_cookies_give_their_last_two_parts(evaluate):
