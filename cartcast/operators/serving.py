@@ -1,5 +1,7 @@
 """Answering prediction requests, and the decisions that shop pages make from the answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ STATUSES = ("ok", "not_found", "invalid_id", "unauthorized")
 LOOKED_UP = "status IN ('ok', 'not_found')"
 # What the access log holds in place of the probabilities of a client without a prediction.
 NOT_FOUND_PROBABILITY = -1.0
+# When a version of a prediction takes effect; null for one that has always been in effect.
+UPDATED_AT = "updated_at"
+_SERVED = ("prediction_date", *STAGES)
 
 
 def rounded(predictions: DataFrame) -> DataFrame:
@@ -49,22 +54,41 @@ def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def answer_distinct(asked: DataFrame, predictions: DataFrame) -> DataFrame:
     """The answers to the result of ``distinct_requests``."""
+    return _answers(_beside(asked, predictions.withColumn("stored", F.lit(True))), _SERVED)
+
+
+def answer_as_of(asked: DataFrame, versions: DataFrame) -> DataFrame:
+    """Answer ``distinct_requests``, each from the last version in effect at its own instant.
+
+    A client has at most one version a day. They travel as one list, so the requests of a hot client
+    are neither multiplied nor sorted together.
+    """
+    listed = F.collect_list(F.struct(UPDATED_AT, *_SERVED)).alias("versions")
+    in_effect = F.expr(f"array_max(filter(versions, v -> nvl(v.{UPDATED_AT} <= tstamp, true)))")
+    found = _beside(asked, versions.groupBy(CLIENT).agg(listed)).withColumn("stored", in_effect)
+    return _answers(found.select("*", "stored.*"), (*_SERVED, UPDATED_AT))
+
+
+def _beside(asked: DataFrame, of_clients: DataFrame) -> DataFrame:
+    named = asked.withColumn(CLIENT, F.col("requested_id"))
+    return splittable_join(named, of_clients, [CLIENT], "left")
+
+
+def _answers(found: DataFrame, served: Sequence[str]) -> DataFrame:
+    """Give requests their status. ``stored`` is null in those for which nothing was found."""
     status = (
         F.when(F.expr("authorized IS NOT TRUE"), "unauthorized")
         .when(~is_servable("requested_id"), "invalid_id")
-        .when(F.isnull("is_stored"), "not_found")
+        .when(F.isnull("stored"), "not_found")
         .otherwise("ok")
     )
-    stored = predictions.withColumn("is_stored", F.lit(True))
-    named = asked.withColumn(CLIENT, F.col("requested_id"))
-    found = splittable_join(named, stored, [CLIENT], "left")
     return found.withColumn("status", status).selectExpr(
         "request_id",
         "tstamp",
         "from_page",
         "requested_id",
         "status",
-        *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in ("prediction_date", *STAGES)),
+        *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in served),
     )
 
 

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.days import DayRange
+from cartcast.model import evaluation
 from cartcast.model.network import Network
 from cartcast.operators.completeness import Features
 from cartcast.operators.packing import ModelInputs
 from cartcast.plans.requests import REQUEST_DAY
-from cartcast.queries.defaults import FEATURE_DAYS
+from cartcast.queries.defaults import FEATURE_DAYS, LAST_WEEK
 from cartcast.runtime import materialize, scratch_folder, together
 from cartcast.sources import catalog
 from cartcast.sources.catalog import PREDICTION_REQUESTS, PREDICTIONS, TRACKER_HITS
 from cartcast.sources.inputs import InputFolder, LandingFolder
 from cartcast.sources.warehouse import Warehouse
-from cartcast.streaming import reports, requests, scores
+from cartcast.streaming import live_serving, reports, requests, scores
 from cartcast.streaming.runner import wait_for
 
 
@@ -84,6 +85,18 @@ def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(requests.REQUEST_HEALTH)
 
 
+def stream_live_serving(
+    spark: SparkSession, data_dir: str, *, days: DayRange = LAST_WEEK, delay_days: int = 14
+) -> DataFrame:
+    """Answer each request with the prediction that nightly updates had made current by its time."""
+    source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
+    updates = evaluation.backtest(source, Network.load(source.read(catalog.MODEL_WEIGHTS)), days)
+    live_serving.seed_store(warehouse, source.read(PREDICTIONS))
+    live_serving.publish_updates(warehouse, updates, days, delay_days)
+    wait_for(live_serving.start_live_serving(warehouse, source.stream(PREDICTION_REQUESTS)))
+    return warehouse.read(live_serving.LIVE_RESPONSES).drop(REQUEST_DAY)
+
+
 def stream_message_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shown message with the purchase that followed it within half an hour, if any."""
     source, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
