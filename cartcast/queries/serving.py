@@ -6,10 +6,11 @@ from cartcast.analysis import traffic
 from cartcast.names import CLIENT
 from cartcast.operators import messages, serving
 from cartcast.plans import requests
-from cartcast.runtime import materialize
+from cartcast.runtime import materialize, scratch_folder
 from cartcast.sources import catalog
 from cartcast.sources.catalog import PREDICTION_REQUESTS, PREDICTIONS
 from cartcast.sources.inputs import InputFolder
+from cartcast.sources.lookup_store import DEFAULT_FILES, LookupStore
 from cartcast.sources.warehouse import Warehouse
 
 
@@ -20,6 +21,15 @@ def serve_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(requests.RESPONSES).drop(requests.REQUEST_DAY)
 
 
+def publish_lookup_store(
+    spark: SparkSession, data_dir: str, *, max_files: int = DEFAULT_FILES, path: str | None = None
+) -> DataFrame:
+    """Lay the predictions out in files by ranges of clients; gives each row with its file."""
+    store = LookupStore(spark, path or scratch_folder(spark))
+    store.publish(InputFolder(spark, data_dir).read(PREDICTIONS), max_files)
+    return store.read()
+
+
 def build_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every valid request with the probabilities it found, or -1 for an unknown client."""
     warehouse = Warehouse.scratch(spark)
