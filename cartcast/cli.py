@@ -16,8 +16,10 @@ from cartcast.runtime import build_session
 from cartcast.sources import catalog
 from cartcast.sources.catalog import MODEL_WEIGHTS, PREDICTION_REQUESTS, PREDICTIONS, TRACKER_HITS
 from cartcast.sources.inputs import InputFolder, LandingFolder
+from cartcast.sources.lookup_store import DEFAULT_FILES, LookupStore
 from cartcast.sources.report_types import REPORT_TABLES
 from cartcast.sources.warehouse import Warehouse
+from cartcast.streaming import live_serving
 from cartcast.streaming import reports as report_streams
 from cartcast.streaming import requests as request_streams
 from cartcast.streaming import scores as score_streams
@@ -30,6 +32,8 @@ OPTIONS = {
     "warehouse": {"help": "the folder that holds the shop's tables"},
     "inputs": {"help": "a folder with delivered tables, as <table>.parquet"},
     "landing": {"help": "the folder in which report pages land"},
+    "store": {"help": "the folder that holds the predictions laid out for look-ups"},
+    "max_files": {"type": int, "help": "how many files the store may have"},
     "day": DAY | {"help": "the prediction day"},
     "days": DAY | {"nargs": "+", "help": "capture days"},
     "run_day": DAY | {"help": "the day after the prediction day"},
@@ -48,12 +52,19 @@ OPTIONS = {
     "lookahead": {"type": int, "help": "predict the stage this many sessions ahead"},
     "history_length": {"type": int, "help": "let the network forget after this many sessions"},
     "client": {"help": "a client id"},
+    "clients": {"nargs": "+", "help": "client ids"},
+    "delay_days": {"type": int, "help": "the days from the prediction day until it is served"},
     "every": {"help": "keep running with this interval, such as '1 minute'"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see list-queries"},
     "output": {"help": "a new folder to write the result to, instead of showing its first rows"},
 }
 # The options that name a folder, and what each is opened as.
-FOLDERS = {"warehouse": Warehouse, "inputs": InputFolder, "landing": LandingFolder}
+FOLDERS = {
+    "warehouse": Warehouse,
+    "inputs": InputFolder,
+    "landing": LandingFolder,
+    "store": LookupStore,
+}
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -126,6 +137,20 @@ def run_night(warehouse: Warehouse, day: date, run_id: str, free_space: bool = F
     nightly.run_night(warehouse, warehouse, warehouse.read(MODEL_WEIGHTS), day, run_id, free_space)
 
 
+@command
+def run_nights(warehouse: Warehouse, landing: LandingFolder, first: date, last: date) -> None:
+    """Ingest, predict and free space on each run day of a range, going on where it was stopped."""
+    weights = warehouse.read(MODEL_WEIGHTS)
+    nightly.run_nights(warehouse, landing.read(), weights, DayRange(first, last))
+
+
+@command
+def predict_from_hits(warehouse: Warehouse, inputs: InputFolder, day: date, run_id: str) -> None:
+    """Compute all reports from the hit log and run the night on them, as one resumable job."""
+    raw_hits, weights = inputs.read(TRACKER_HITS), warehouse.read(MODEL_WEIGHTS)
+    nightly.predict_from_hits(warehouse, raw_hits, weights, day, run_id)
+
+
 @command
 def catch_up(warehouse: Warehouse, first: date, last: date) -> None:
     """Score the visitors of missed days and fill in their statistics."""
@@ -159,6 +184,21 @@ def retrain(
     retraining.retrain(warehouse, warehouse, run_day, design, refit_bounds)
 
 
+@command
+def release(
+    warehouse: Warehouse,
+    day: date,
+    hidden_size: int = HIDDEN_SIZE,
+    without_previous_stage: bool = False,
+    lookahead: int = 0,
+    history_length: int | None = None,
+) -> None:
+    """Retrain with new bounds, publish the next version, and score the day's visitors with it."""
+    design = Design(hidden_size, not without_previous_stage, lookahead, history_length)
+    current, _ = retraining.release(warehouse, warehouse, day, design)
+    print(f"Version {current.version} is in service")
+
+
 @command
 def list_unused(warehouse: Warehouse) -> None:
     """Show the folders that no table draws on any more, for a retention policy to expire."""
@@ -179,6 +219,42 @@ def lookup(warehouse: Warehouse, client: str) -> None:
     serving.lookup(warehouse.read(PREDICTIONS), client).show(truncate=False, vertical=True)
 
 
+@command
+def publish_store(warehouse: Warehouse, store: LookupStore, max_files: int = DEFAULT_FILES) -> None:
+    """Replace a look-up store with the current predictions."""
+    store.publish(warehouse.read(PREDICTIONS), max_files)
+
+
+@command
+def update_store(warehouse: Warehouse, store: LookupStore, day: date) -> None:
+    """Upsert one day's predictions into a look-up store."""
+    store.upsert(warehouse.read(PREDICTIONS).where(DayRange(day, day).covers("prediction_date")))
+
+
+@command
+def search_store(store: LookupStore, clients: list[str]) -> None:
+    """Show some clients' rows of a look-up store, reading at most one file for each."""
+    store.lookup(clients).show(len(clients), truncate=False, vertical=True)
+
+
+@command
+def seed_serving(warehouse: Warehouse) -> None:
+    """Let live serving start from the current predictions."""
+    live_serving.seed_store(warehouse, warehouse.read(PREDICTIONS))
+
+
+@command
+def update_serving(warehouse: Warehouse, day: date, delay_days: int) -> None:
+    """Hand the last night's predictions to live serving, to take effect after a delay."""
+    live_serving.publish_updates(warehouse, warehouse.read(PREDICTIONS), [day], delay_days)
+
+
+@command
+def stream_serving(warehouse: Warehouse, inputs: InputFolder, every: str | None = None) -> None:
+    """Answer and log requests as they arrive, each with the prediction current at its time."""
+    wait_for(live_serving.start_live_serving(warehouse, inputs.stream(PREDICTION_REQUESTS), every))
+
+
 @command
 def stream_pages(warehouse: Warehouse, landing: LandingFolder, every: str | None = None) -> None:
     """Ingest report pages as they land."""
