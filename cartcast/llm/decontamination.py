@@ -6,9 +6,9 @@ blocks yields every item of that length within a Hamming radius. Such a candidat
 weighted Jaccard similarity of the actual shingles reaches the threshold.
 
 A verbatim copy, in any case and punctuation, has distance 0 and is always found. An edited copy
-is found if its fingerprint stays within the radius. A window without any shingle of any item has
-similarity 0, so its fingerprint is not worked out; that changes no result. Documents are never
-shuffled.
+is found if its fingerprint stays within the radius. A window cannot reach the threshold if too
+little of its weight lies in shingles that items of its length have, so it is not looked up; that
+changes no result. Documents are never shuffled.
 """
 
 from collections import Counter
@@ -38,9 +38,10 @@ _ARROW_LEAKS = pa.list_(
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _MAX_WEIGHT, _BYTES_PER_WEIGHT = 7, 8
 # What an item costs in the index, counted as bytes of text.
-_ITEM_OVERHEAD_BYTES = 256
+_ITEM_OVERHEAD_BYTES = 32
 # The prefix sums of this many windows fit into a processor's cache.
 _TILE = 4_096
+_SEARCHES_AT_ONCE = 32
 _SLICE_BYTES = 1 << 20
 
 
@@ -52,12 +53,12 @@ class LeakRule:
         shingle_words: words per shingle; a shorter item is one shingle.
         similarity: the least weighted Jaccard similarity, above 0.
         radius: how many of the fingerprints' 64 bits may differ. At a similarity of 0.8, ten do
-            on average.
+            on average, and more than 19 in about one case of a thousand.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 11
+    radius: int = 19
 
 
 DEFAULT_RULE = LeakRule()
@@ -106,25 +107,21 @@ class HammingIndex:
     """Finds all stored fingerprints of a group that lie within a radius of a given one.
 
     Two fingerprints that differ in at most ``radius`` bits differ in at most ``radius // 4`` bits
-    in one of their four blocks. Each block is stored under all values that near to it, so four
-    exact lookups miss nothing.
+    in one of their four blocks. Looking up all values that near to each block thus misses nothing,
+    and the index has four entries per fingerprint whatever the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, groups: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
-        values = np.arange(_BLOCK_VALUES)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        near = fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ flips
-        # One bit per block says whether anything is stored under a value, which settles most.
-        self._occupied = np.zeros((groups.max() + 1, _BLOCK_VALUES), dtype=np.uint8)
-        for block in range(_BLOCKS):
-            self._occupied[groups[:, None], near[:, block]] |= 1 << block
-        keys = self._key(groups[:, None, None], np.arange(_BLOCKS)[:, None], near).ravel()
+        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
+        self._flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
+        blocks = fingerprints.view(np.uint16).reshape(-1, _BLOCKS)
+        # Whether any block has a value at all settles most lookups.
+        self._occupied = np.zeros((groups.max() + 1, _BLOCK_VALUES), dtype=bool)
+        self._occupied[groups[:, None], blocks] = True
+        keys = self._key(groups[:, None], np.arange(_BLOCKS), blocks).ravel()
         order = np.argsort(keys)
-        self._entries = (order // (_BLOCKS * len(flips))).astype(np.int32)
-        self._keys, self._starts, self._counts = np.unique(
-            keys[order], return_index=True, return_counts=True
-        )
+        self._keys, self._entries = keys[order], order // _BLOCKS
 
     @staticmethod
     def _key(group: np.ndarray | int, block: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -132,14 +129,19 @@ class HammingIndex:
 
     def search(self, fingerprints: np.ndarray, group: int) -> set[tuple[int, int]]:
         """All pairs of a place in ``fingerprints`` and a stored entry that is near enough."""
-        values = fingerprints.view(np.uint16)
-        occupied = self._occupied[group].take(values).view("<u4") & 0x08040201
-        hits = np.flatnonzero(occupied.view(np.uint8) != 0)
-        slots = np.searchsorted(self._keys, self._key(group, hits % _BLOCKS, values[hits]))
-        places = np.repeat(hits // _BLOCKS, self._counts[slots])
-        entries = self._entries[ranges(self._starts[slots], self._counts[slots])]
-        near = np.bitwise_count(fingerprints[places] ^ self._fingerprints[entries]) <= self._radius
-        return set(zip(places[near].tolist(), entries[near].tolist(), strict=True))
+        found = set()
+        for start in range(0, len(fingerprints), _SEARCHES_AT_ONCE):
+            asked = fingerprints[start : start + _SEARCHES_AT_ONCE]
+            values = (asked.view(np.uint16)[:, None] ^ self._flips).ravel()
+            hits = np.flatnonzero(self._occupied[group].take(values))
+            places, blocks = np.divmod(hits // len(self._flips), _BLOCKS)
+            keys = self._key(group, blocks, values[hits])
+            firsts = np.searchsorted(self._keys, keys)
+            counts = np.searchsorted(self._keys, keys, side="right") - firsts
+            places, entries = np.repeat(places, counts), self._entries[ranges(firsts, counts)]
+            near = np.bitwise_count(asked[places] ^ self._fingerprints[entries]) <= self._radius
+            found.update(zip((start + places[near]).tolist(), entries[near].tolist(), strict=True))
+        return found
 
 
 def weighted_shingles(words: Sequence[bytes], size: int) -> Counter:
@@ -166,26 +168,28 @@ def _vote_sums(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.cumsum(sums, axis=0, dtype=sums.dtype, out=sums)
 
 
-def _fingerprints(sums: np.ndarray, span: int) -> np.ndarray:
-    """The SimHash of every ``span`` consecutive shingles."""
-    return np.packbits(sums[span:] > sums[:-span]).view(np.uint64)
+def _fingerprints(sums: np.ndarray, starts: np.ndarray | int, span: int) -> np.ndarray:
+    """The SimHash of the ``span`` consecutive shingles from each start on."""
+    return np.packbits(sums[starts + span] > sums[starts]).view(np.uint64)
 
 
 class _WindowSearch:
     """Looks up the windows of texts among the items that share one shingle size."""
 
-    def __init__(self, items: Words, chosen: np.ndarray, size: int, radius: int) -> None:
-        self._chosen, self._size = chosen, size
-        spans = np.diff(items.first)[chosen] - size + 1
+    def __init__(self, items: Words, chosen: np.ndarray, size: int, rule: LeakRule) -> None:
+        self._chosen, self._size, self._similarity = chosen, size, rule.similarity
+        firsts, spans = items.first[chosen], np.diff(items.first)[chosen] - size + 1
         shingles, weights = shingle_hashes(items.hashes(), size), _shingle_weights(items, size)
         fingerprints = [
-            _fingerprints(_vote_sums(shingles[at : at + span], weights[at : at + span]), span)
-            for at, span in zip(items.first[chosen], spans, strict=True)
+            _fingerprints(_vote_sums(shingles[at : at + span], weights[at : at + span]), 0, span)
+            for at, span in zip(firsts, spans, strict=True)
         ]
         distinct, groups = np.unique(spans, return_inverse=True)
         self._spans = distinct.tolist()
-        self._index = HammingIndex(np.concatenate(fingerprints), groups, radius)
-        self._known = pa.array(shingles[ranges(items.first[chosen], spans)])
+        self._index = HammingIndex(np.concatenate(fingerprints), groups, rule.radius)
+        members = (spans == span for span in distinct)
+        self._known_to = [np.unique(shingles[ranges(firsts[m], spans[m])]) for m in members]
+        self._known = pa.array(np.concatenate(self._known_to))
 
     def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of a window's first word and an item; the window may overrun its text."""
@@ -193,11 +197,20 @@ class _WindowSearch:
         places = self._within_reach(shingles)
         for start in range(0, len(places), _TILE):
             tile = places[start : start + _TILE + self._spans[-1] - 1]
-            sums = _vote_sums(shingles[tile], weights[tile])
+            content = shingles[tile], weights[tile]
+            sums = _vote_sums(*content)
             for group, span in enumerate(self._spans):
-                windows = _fingerprints(sums[: _TILE + span], span)
-                for place, entry in self._index.search(windows, group):
-                    yield int(tile[place]), int(self._chosen[entry])
+                windows = self._promising(*content, group)
+                for place, entry in self._index.search(_fingerprints(sums, windows, span), group):
+                    yield int(tile[windows[place]]), int(self._chosen[entry])
+
+    def _promising(self, shingles: np.ndarray, weights: np.ndarray, group: int) -> np.ndarray:
+        """The windows of a tile that have enough of their weight in shingles of a group's items."""
+        known, span = self._known_to[group], self._spans[group]
+        is_known = known.take(np.searchsorted(known, shingles), mode="clip") == shingles
+        part, whole = offsets_of(weights * is_known), offsets_of(weights)
+        share = (part[span:] - part[:-span]) / (whole[span:] - whole[:-span])
+        return np.flatnonzero(share[:_TILE] >= self._similarity)
 
     def _within_reach(self, shingles: np.ndarray) -> np.ndarray:
         """The places that can lie in one window with a shingle of the items."""
@@ -216,7 +229,7 @@ class _Scanner:
         self._lengths = np.diff(self._items.first)
         sizes = np.minimum(self._lengths, rule.shingle_words)
         self._searches = [
-            _WindowSearch(self._items, np.flatnonzero(sizes == size), size, rule.radius)
+            _WindowSearch(self._items, np.flatnonzero(sizes == size), size, rule)
             for size in set(sizes.tolist()) - {0}
         ]
 

@@ -53,7 +53,7 @@ def plain_leaks(text, rule):
     return found
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 11])
+@pytest.mark.parametrize("radius", [0, 3, 7, 11, 19])
 def test_index_yields_exactly_the_fingerprints_within_the_radius(radius):
     random = np.random.default_rng(radius)
     stored = random.integers(0, 2**64, 40, dtype=np.uint64)
@@ -77,6 +77,17 @@ def test_edited_copies_match_the_method_window_by_window(session, rule):
     assert leaks_of(session, texts, rule=rule) == expected
 
 
+def test_hardly_any_copy_just_above_the_threshold_is_missed(session):
+    items, texts = [(seed, prose(55, seed)) for seed in range(300)], []
+    for seed, item in items:
+        copy = item.encode().split()
+        copy[10 + seed % 30] = b"edited"
+        ours, theirs = weighted_shingles(copy, 5), weighted_shingles(item.encode().split(), 5)
+        assert 0.8 <= (ours & theirs).total() / (ours | theirs).total() < 0.86
+        texts.append(f"{prose(20, 1_000 + seed)} {b' '.join(copy).decode()}")
+    assert sum(map(bool, leaks_of(session, texts, items))) >= 0.99 * len(texts)
+
+
 def test_case_and_punctuation_hide_nothing(session):
     disguised = "“" + ITEMS[1][1].upper().replace(" ", ",\u00a0—\n") + "”"
     assert leaks_of(session, [f"one two {disguised}"]) == [[(1, 1.0, 2)]]
