@@ -57,10 +57,15 @@ def assign_shards(
     return unwrap(cut.join(firsts, "shard"), shard=F.col("shard"), slot=F.expr("number - first"))
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write one Parquet file per shard, in slot order. It is an error if ``path`` exists."""
-    in_order = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str, tasks: int | None = None) -> None:
+    """Write a folder per shard, whose Parquet files in the order of their names are in slot order.
+
+    Each task writes one range of slots, so no task has to hold a whole shard. Without ``tasks``,
+    Spark chooses their number by the size of the data. It is an error if ``path`` exists.
+    """
+    key = ("shard", "slot")
+    ranges = assigned.repartitionByRange(*([tasks] if tasks else []), *key)
+    ranges.sortWithinPartitions(*key).write.partitionBy("shard").parquet(path)
 
 
 def _with_offsets(sized: DataFrame) -> tuple[DataFrame, int, int]:

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cartcast.llm import queries
@@ -57,11 +58,13 @@ def test_small_groups_stay_whole_and_a_hot_one_is_spread(session):
     assert all(abs(sizes[shard] - sizes.total() / 11) <= 30 for shard in range(11))
 
 
-def test_written_shards_read_back_in_order(session, tmp_path):
+@pytest.mark.parametrize(("shards", "tasks", "file_count"), [(4, 1, 4), (1, 5, 5)])
+def test_written_shards_read_back_in_order(session, tmp_path, shards, tasks, file_count):
     rows = sized(session, [(number, 1) for number in reversed(range(40))])
-    write_shards(assign_shards(rows, F.col("bytes"), ["id"], 4), str(tmp_path / "shards"))
+    assigned = assign_shards(rows, F.col("bytes"), ["id"], shards)
+    write_shards(assigned, str(tmp_path / "shards"), tasks)
     files = sorted(tmp_path.glob("shards/*/*.parquet"))
-    assert len(files) == 4
+    assert len(files) == file_count
     assert [i for file in files for i in pq.read_table(file)["id"].to_pylist()] == list(range(40))
 
 
