@@ -67,9 +67,9 @@ class Examples:
 
     @classmethod
     def build(cls, features: Features, lookahead: int = 0, bounds: Bounds = BOUNDS) -> Self:
-        hits = vectors.hit_order(features.hit_keys).annotate(
-            vectors.hit_vectors(features.product_hits, bounds), position=position(), last=total("1")
-        )
+        hits = vectors.hit_vectors(features.product_hits, bounds)
+        in_session = vectors.hit_order(hits, features.hit_keys)
+        hits = in_session.annotate(hits, position=position(), last=total("1"))
         # Counted back from the end, so that piece 0 holds the last hits and is a full one.
         pieces = gather_pieces(hits, f"(position - last) DIV {HITS_PER_PIECE}")
         inputs = ModelInputs.build(features, pieces, bounds)

@@ -5,7 +5,6 @@ data, and their results lie side by side in one array.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from cartcast.model import lstm
 from cartcast.model.network import OUTCOME_WIDTH, Network
-from cartcast.names import CLIENT, MINUTE, SESSION_KEY, SESSION_ORDER, STAGES
+from cartcast.names import CLIENT, SESSION_KEY, SESSION_ORDER, STAGES
 from cartcast.operators import completeness, parsing, vectors
 from cartcast.operators.arrays import to_matrix, to_sequences
 from cartcast.operators.completeness import Features
@@ -62,9 +61,9 @@ def encode_hits(features: Features, networks: Sequence[Network]) -> DataFrame:
     Nothing has to be packed for this: every hit is a piece of its own.
     """
     hits = vectors.hit_vectors(features.product_hits, networks[0].bounds)
-    ordering = vectors.hit_order(features.hit_keys, STEP_COST)
     pieces = hits.selectExpr("* EXCEPT (hit_features)", "array(hit_features) AS hits")
-    encoded = encode_pieces(pieces, networks, replace(ordering, order=[MINUTE, "hits"]))
+    ordering = vectors.hit_order(pieces, features.hit_keys, STEP_COST, vector="hits")
+    encoded = encode_pieces(pieces.select(*SESSION_KEY, *ordering.order), networks, ordering)
     return encoded.withColumnRenamed("piece_count", "hit_count")
 
 

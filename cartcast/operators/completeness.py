@@ -70,8 +70,12 @@ class Features:
 
     @cached_property
     def hit_keys(self) -> DataFrame:
-        """The keys of all hits, sound or not, which can be read without parsing."""
-        return self.source.read(catalog.HIT_REPORTS, self.days).drop(*catalog.JSON_COLUMNS)
+        """The session and minute of all hits and products, sound or not, read without parsing."""
+        hits, products = (
+            self.source.read(reports, self.days).select(*SESSION_KEY, MINUTE)
+            for reports in (catalog.HIT_REPORTS, catalog.PRODUCT_REPORTS)
+        )
+        return hits.union(products.where(F.isnotnull(MINUTE)))
 
     @cached_property
     def stages(self) -> DataFrame:

@@ -12,7 +12,7 @@ without hot groups the plan is the plain window.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Self
 
@@ -108,11 +108,13 @@ class Ordering:
 
     Group and order columns hold no nulls, and together they identify a row. ``slice_number``
     rises along the order of a hot group and is null in all others; it is None without hot groups.
+    ``has_long_ties`` says that rows with one key fill several slices, so that no cut parts them.
     """
 
     group: Sequence[str]
     order: Sequence[str]
     slice_number: Column | None = None
+    has_long_ties: bool = False
 
     @classmethod
     def fit(
@@ -138,7 +140,8 @@ class Ordering:
         [(_, key_type)] = rows.selectExpr(key).dtypes
         sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), f"ARRAY<{key_type}>")
         cuts_passed = _count_at_most(sorted_cuts, len(cuts), F.expr(key))
-        return cls(group, order, F.when(F.expr(f"{group_hash} IN ({hot_hashes})"), cuts_passed))
+        slice_number = F.when(F.expr(f"{group_hash} IN ({hot_hashes})"), cuts_passed)
+        return cls(group, order, slice_number, any(cut == later for cut, later in pairwise(cuts)))
 
     def then_by(self, column: str) -> Self:
         """The same cuts, with one more column to break the ties of the order."""

@@ -54,7 +54,7 @@ class ModelInputs:
     @classmethod
     def in_pieces(cls, features: Features, bounds: Bounds = BOUNDS) -> Self:
         """Inputs that suit any network: each session comes with its hits, in one or more pieces."""
-        pieces = hit_pieces(features.product_hits, vectors.hit_order(features.hit_keys), bounds)
+        pieces = hit_pieces(vectors.hit_vectors(features.product_hits, bounds), features.hit_keys)
         return cls.build(features, pieces, bounds)
 
     def joined(self) -> DataFrame:
@@ -62,10 +62,13 @@ class ModelInputs:
         return self.sessions.join(self.users, CLIENT)
 
 
-def hit_pieces(hits: DataFrame, ordering: Ordering, bounds: Bounds = BOUNDS) -> DataFrame:
-    """One row per session and piece, with ``hits``: its share of the hit vectors, in order."""
+def hit_pieces(hits: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row per session and piece, with ``hits``: its share of the hit vectors, in order.
+
+    The arguments are those of ``vectors.hit_order``.
+    """
     length = min(HITS_PER_PIECE, slice_rows(hits.sparkSession))
-    numbered = ordering.annotate(vectors.hit_vectors(hits, bounds), position=position())
+    numbered = vectors.hit_order(hits, keys).annotate(hits, position=position())
     return gather_pieces(numbered, f"(position - 1) DIV {length}")
 
 

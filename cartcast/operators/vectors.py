@@ -141,17 +141,24 @@ def session_vectors(sessions: DataFrame, *keep: str, bounds: Bounds = BOUNDS) ->
 
 
 def hit_vectors(hits: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
-    """Each hit row's ``hit_features``, with its session and minute."""
-    vector = F.array(*_scaled(HIT_INPUTS, bounds))
-    return hits.select(*SESSION_KEY, MINUTE, vector.alias("hit_features"))
+    """Each hit row's ``hit_features``, with its session, its minute and its ``product_hash``."""
+    vector = F.array(*_scaled(HIT_INPUTS, bounds)).alias("hit_features")
+    return hits.select(*SESSION_KEY, MINUTE, F.hash("product_name").alias("product_hash"), vector)
 
 
-def hit_order(hits: DataFrame, row_cost: int = 1) -> Ordering:
-    """The order of a session's hit vectors: by minute, and within one by the vectors themselves.
+def hit_order(
+    hits: DataFrame, keys: DataFrame | None = None, row_cost: int = 1, vector: str = "hit_features"
+) -> Ordering:
+    """The order of a session's ``hit_vectors``: by minute, and within one by the column ``vector``.
 
-    Cuts fall between minutes, so they can be chosen from any table with the keys of hits.
+    Cuts between minutes can be chosen from ``keys``, a cheaper table of sessions and minutes. Only
+    if a minute is too crowded for one slice are the vectors sampled, to cut inside it. The product
+    then tells equal vectors apart, so that these are spread too.
     """
-    return Ordering.fit(hits, SESSION_KEY, [MINUTE], row_cost).then_by("hit_features")
+    by_minute = Ordering.fit(hits if keys is None else keys, SESSION_KEY, [MINUTE], row_cost)
+    if by_minute.has_long_ties:
+        return Ordering.fit(hits, SESSION_KEY, [MINUTE, vector, "product_hash"], row_cost)
+    return by_minute.then_by(vector)
 
 
 def history_order(sessions: DataFrame) -> Ordering:

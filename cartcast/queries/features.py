@@ -155,11 +155,10 @@ def hit_vectors(
 ) -> DataFrame:
     """The eight inputs of each hit of a complete session, numbered per session."""
     features = Features.parsed(InputFolder(spark, data_dir), days)
-    ordering = vectors.hit_order(features.hit_keys)
-    hits = completeness.of_complete_sessions(
-        vectors.hit_vectors(features.product_hits), features, ordering.has_hot_groups
-    )
-    numbered = ordering.number(hits, "hit_position")
+    hits = vectors.hit_vectors(features.product_hits)
+    ordering = vectors.hit_order(hits, features.hit_keys)
+    complete = completeness.of_complete_sessions(hits, features, ordering.has_hot_groups)
+    numbered = ordering.number(complete, "hit_position")
     return numbered.select(*SESSION_KEY, "hit_position", MINUTE, "hit_features")
 
 

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.names import CLIENT
-from cartcast.operators import messages
+from cartcast.names import CLIENT, MINUTE, SESSION_KEY
+from cartcast.operators import messages, vectors
 from cartcast.operators.frames import literal_frame
 from cartcast.operators.ordering import (
     SLICE_ROWS_SETTING,
@@ -22,7 +22,7 @@ from cartcast.operators.ordering import (
 from cartcast.operators.recurrence import START, Recurrence, scan
 from cartcast.runtime import SHUFFLE_WIDTH_SETTING
 from tests.conftest import QUICK
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, values_of
 from tests.support.shop import another_session
 
 MIDNIGHT = datetime(2025, 5, 4, tzinfo=UTC)
@@ -98,6 +98,23 @@ def test_a_recurrence_that_never_forgets_is_still_exact(strained_spark, last_onl
     assert_same_rows(scanned, expected.where("state IS NOT NULL" if last_only else "true"))
 
 
+@pytest.mark.parametrize("distinct_vectors", [1, 97])
+def test_a_minute_with_very_many_products_is_cut_too(strained_spark, distinct_vectors):
+    rows = strained_spark.range(1_000, numPartitions=2).selectExpr(
+        *(f"'one' AS {name}" for name in SESSION_KEY),
+        f"if(id < 900, '1200', string(1150 + id % 100)) AS {MINUTE}",
+        "string(id) AS product_name",
+        *(f"double(id % {distinct_vectors}) AS {name}" for name in vectors.HIT_INPUTS),
+    )
+    hits = vectors.hit_vectors(rows)
+    ordering = vectors.hit_order(hits, rows.select(*SESSION_KEY, MINUTE))
+    sizes = ordering.arrange(hits).groupBy(*ordering.partition).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 60
+    numbered = values_of(ordering.number(hits, "n"), "n", MINUTE, "hit_features")
+    in_order = values_of(hits, MINUTE, "hit_features")
+    assert numbered == [(n, *hit) for n, hit in enumerate(in_order, start=1)]
+
+
 def page_calls(calls):
     return calls.withColumns({
         "tstamp": F.timestamp_seconds(F.col("second") + MIDNIGHT.timestamp()),
