@@ -15,7 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.llm.sharding import assign_shards
 from cartcast.llm.spans import cut_out, let, sums_before
+from cartcast.operators.frames import splittable_join
+from cartcast.runtime import materialize
 
 # Far more turns than any model's context holds.
 SEGMENT_TURNS = 1_024
@@ -84,8 +87,9 @@ def format_chats(
     """Format ``turns`` (conv_id, turn, role, text), where ``turn`` counts from 0.
 
     A conversation goes on in a new segment after every ``segment_turns`` turn numbers, so an
-    endless one is spread over tasks and loses nothing. Returns one row per conv_id and segment:
-        is_whole: whether the segment is number 0 and has none after it.
+    endless one is spread over tasks and loses nothing. A segment that repeated or null numbers
+    overfill goes on in parts of that many rows. Returns one row per conv_id, segment and part:
+        is_whole: whether this is all of segment 0, and no segment comes after it.
         formatted: the text.
         loss_spans: where the trained role's texts lie in it, in code points, ends exclusive.
 
@@ -96,16 +100,38 @@ def format_chats(
     segment = F.expr(f"greatest(turn, 0) DIV {segment_turns}").alias("segment")
     rows = turns.select("conv_id", segment, F.struct("turn", *said).alias("row"))
     # An empty row tells a first segment that its conversation goes on.
-    goes_on = turns.where(F.col("turn") >= segment_turns).selectExpr("conv_id", "0", "NULL")
-    is_whole = F.expr("bool_and(segment = 0 AND row IS NOT NULL) AS is_whole")
+    goes_on = turns.where(F.col("turn") >= segment_turns).selectExpr("conv_id", "0 AS segment")
+    is_whole = F.expr("bool_and(segment = 0 AND part IS NULL AND row IS NOT NULL) AS is_whole")
     collected = (
-        rows.union(goes_on)
-        .groupBy("conv_id", "segment")
+        _with_parts(rows, segment_turns)
+        .unionByName(goes_on, allowMissingColumns=True)
+        .groupBy("conv_id", "segment", "part")
         .agg(is_whole, F.sort_array(F.collect_list("row")).alias("rows"))
         .where("size(rows) > 0")
     )
     chat = let(_pieces(_merge_adjacent(F.col("rows")), template), _concatenate)
-    return collected.select("conv_id", "segment", "is_whole", F.inline(F.array(chat)))
+    part = F.coalesce("part", F.lit(0)).alias("part")
+    return collected.select("conv_id", "segment", part, "is_whole", F.inline(F.array(chat)))
+
+
+def _with_parts(rows: DataFrame, part_rows: int) -> DataFrame:
+    """Add ``part``, which cuts an overfull segment along its order and is null in all others."""
+    key = F.struct("conv_id", "segment").alias("key")
+    sizes = rows.groupBy("conv_id", "segment").count()
+    overfull = materialize(sizes.where(F.col("count") > part_rows).select(key))
+    if overfull.isEmpty():
+        return rows.withColumn("part", F.lit(None).cast("long"))
+
+    crowded, others = (
+        splittable_join(rows.select("*", key), overfull, ["key"], how)
+        for how in ("left_semi", "left_anti")
+    )
+    numbered = assign_shards(crowded, size=F.lit(1), order=["key", "row"], shards=1)
+    firsts = numbered.groupBy("key").agg(F.min("slot").alias("first"))
+    parted = splittable_join(numbered, firsts, ["key"]).selectExpr(
+        *rows.columns, f"(slot - first) DIV {part_rows} AS part"
+    )
+    return parted.unionByName(others.drop("key"), allowMissingColumns=True)
 
 
 def _merge_adjacent(rows: Column) -> Column:

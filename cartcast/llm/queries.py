@@ -133,7 +133,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
     def digest(text: str) -> Column:
-        segments = F.collect_list(F.when(~F.col("is_whole"), F.struct("segment", text)))
+        segments = F.collect_list(F.when(~F.col("is_whole"), F.struct("segment", "part", text)))
         of_segments = F.sha2(F.array_join(F.sort_array(segments)[text], ""), 256)
         return F.coalesce(F.max(F.when(F.col("is_whole"), F.sha2(text, 256))), of_segments)
 

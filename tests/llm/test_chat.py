@@ -5,7 +5,9 @@ import random
 import re
 from collections import defaultdict
 
-from cartcast.llm.chat import format_chats
+from pyspark.sql import functions as F
+
+from cartcast.llm.chat import DEFAULT_TEMPLATE, format_chats
 from cartcast.llm.queries import chat_digests
 from cartcast.llm.tables import CONVERSATIONS
 from cartcast.sources.inputs import InputFolder
@@ -71,10 +73,28 @@ def test_an_endless_conversation_is_cut_into_segments_and_loses_nothing(session)
     assert_read_back(session, rows)
 
 
+def test_repeated_and_null_turn_numbers_never_overfill_a_row(session):
+    roles = ["user", "assistant"]
+    rows = [(None, [None, 0, 1][n % 3], roles[n % 2], f"t{n % 700}") for n in range(2_500)]
+    rows += [*[(1, 0, "assistant", "copy")] * 1_025, (1, 2_000, "user", "late"), (2, 0, "user", "")]
+    chats = format_chats(turns(session, rows))
+    sizes = F.size(DEFAULT_TEMPLATE.read_turns("formatted"))
+    assert tuples(chats.select("conv_id", "segment", "part", "is_whole", sizes)) == [
+        (1, 0, 0, False, 1_024),
+        (1, 0, 1, False, 1),
+        (1, 1, 0, False, 1),
+        (2, 0, 0, True, 1),
+        (None, 0, 0, False, 1_024),
+        (None, 0, 1, False, 1_024),
+        (None, 0, 2, False, 452),
+    ]
+    assert_read_back(session, rows)
+
+
 def test_empty_table_and_clashing_columns(session):
     assert_read_back(session, [])
     plain = turns(session, [(1, 0, "assistant", "x")])
-    clashing = with_clashing(plain, "segment", "row", "rows", "formatted")
+    clashing = with_clashing(plain, "segment", "part", "key", "row", "rows", "formatted")
     assert tuples(format_chats(clashing)) == tuples(format_chats(plain))
 
 
