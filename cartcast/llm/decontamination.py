@@ -8,12 +8,16 @@ weighted Jaccard similarity of the actual shingles reaches the threshold.
 A verbatim copy, in any case and punctuation, has distance 0 and is always found. An edited copy
 is found if its fingerprint stays within the radius. A window cannot reach the threshold if too
 little of its weight lies in shingles that items of its length have, so it is not looked up; that
-changes no result. Documents are never shuffled.
+changes no result.
+
+If the benchmark fits into one pass, no document is shuffled. Otherwise each pass reads the texts
+and stores only what it has found, and one join hands all findings to the documents.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -23,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.batches import map_texts, offsets_of, or_empty, ranges
-from cartcast.llm.rows import unwrap, wrap
+from cartcast.llm.rows import text_digest, unwrap, wrap
 from cartcast.llm.words import Words, shingle_hashes
+from cartcast.operators.frames import splittable_join
 from cartcast.runtime import materialize
 
 LEAKS = "leaks"
@@ -87,12 +92,19 @@ def find_leaks(
     def leaks_in_pass(number: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         table = chosen.toArrow()
-        return map_texts("text", lambda: _Scanner(table, rule).leaks, _LEAKS_TYPE, _SLICE_BYTES)
-
-    marked = docs.withColumn(LEAKS, leaks_in_pass(0))
-    for number in range(1, passes):
-        marked = materialize(marked).withColumn(LEAKS, F.concat(LEAKS, leaks_in_pass(number)))
-    return marked.withColumn(LEAKS, F.sort_array(LEAKS))
+        leaks = map_texts("text", lambda: _Scanner(table, rule).leaks, _LEAKS_TYPE, _SLICE_BYTES)
+        return F.sort_array(leaks)
+
+    def findings_of_pass(number: int) -> DataFrame:
+        searched = docs.select(text_digest().alias("digest"), leaks_in_pass(number).alias(LEAKS))
+        return materialize(searched.where(F.size(LEAKS) > 0).distinct())
+
+    if passes == 1:
+        return docs.withColumn(LEAKS, leaks_in_pass(0))
+    findings = reduce(DataFrame.union, map(findings_of_pass, range(passes)))
+    by_text = findings.groupBy("digest").agg(F.flatten(F.collect_list(LEAKS)).alias(LEAKS))
+    marked = splittable_join(wrap(docs, digest=text_digest()), by_text, ["digest"], "left")
+    return unwrap(marked, leaks=F.sort_array(F.coalesce(LEAKS, F.array())))
 
 
 def drop_contaminated(

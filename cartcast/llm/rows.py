@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.llm.batches import or_empty
+
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """All columns as the one struct ``row``, beside some working columns computed from them."""
@@ -20,3 +22,8 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
 def content_hash() -> Column:
     """A hash of ``row``, to break ties the same way in every run. Any column type will do."""
     return F.xxhash64(F.to_json("row"))
+
+
+def text_digest() -> Column:
+    """The SHA-256 of ``text``, by which results find their way back to all rows with that text."""
+    return F.unhex(F.sha2(or_empty("text"), 256))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartcast.llm import queries
+from cartcast.llm import decontamination, queries
 from cartcast.llm.decontamination import (
     HammingIndex,
     LeakRule,
@@ -13,6 +13,7 @@ from cartcast.llm.decontamination import (
     weighted_shingles,
 )
 from cartcast.llm.words import Words, shingle_hashes
+from cartcast.runtime import materialize
 from tests.llm.support import documents, frame, prose, table, tuples, with_clashing, words
 
 ITEMS = [(number, prose(length, number)) for number, length in enumerate([3, 14, 14, 37, 90])]
@@ -109,10 +110,25 @@ def test_a_benchmark_in_several_passes_gives_the_same(session):
     assert leaks_of(session, texts, pass_bytes=700) == leaks_of(session, texts)
 
 
-def test_odd_documents_and_items(session):
+def test_passes_store_their_findings_and_not_the_corpus(session, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    texts = [ITEMS[3][1]] * 20 + [prose(50, seed) for seed in range(50, 80)]
+    assert leaks_of(session, texts, pass_bytes=700) == [[(3, 1.0, 0)]] * 20 + [[]] * 30
+    assert len(stored) > 1
+    assert sum(rows.count() for rows in stored) == 1
+
+
+@pytest.mark.parametrize("pass_bytes", [300, decontamination.PASS_BYTES])
+def test_odd_documents_and_items(session, pass_bytes):
     text = ITEMS[1][1]
     items = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (5, "?!")]
-    found = leaks_of(session, [None, "", " ", text, text], items)
+    found = leaks_of(session, [None, "", " ", text, text], items, pass_bytes=pass_bytes)
     assert found == [[]] * 3 + [[(None, 1.0, 0), (1, 1.0, 0), (2, 1.0, 0)]] * 2
 
 
