@@ -1,13 +1,15 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Equal texts become one set, ordered by the frequency of its shingles (``shingle_sets``).
+1. Equal texts become one set, ordered by the frequency of its shingles (``shingle_sets``). So do
+   twins: linked texts of one size that differ only in shingles that no other text has, such as one
+   template filled with serial numbers. Any third text is as similar to one twin as to the other.
 2. Similar sets share one of their rarest shingles. Each such shingle names a block after its first
    set, so a group of near copies meets in one block or a few, not in one per shingle.
 3. Each block is joined through a prefix tree (``prefix_tree``). A large block is cut into tiles,
    and each pair of tiles is joined on its own.
 4. Tasks report counts and a spanning forest instead of pairs, which ``components`` closes.
 
-A group of different near copies has quadratically many links, and counting them takes every pair
+A group of other near copies has quadratically many links, and counting them takes every pair
 of its tiles. Classes alone need less: all tiles meet the first, and then only the sets that this
 leaves outside the block's largest class meet the others.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from cartcast.llm.batches import offsets_of, or_empty
 from cartcast.llm.components import connected_components
 from cartcast.llm.prefix_tree import bit_matrix, renumber_shared, similar_sets
-from cartcast.llm.rows import content_hash, unwrap, wrap
+from cartcast.llm.rows import content_hash, text_digest, unwrap, wrap
 from cartcast.llm.shingle_sets import ordered_sets, unpack
 from cartcast.operators.frames import splittable_join
 from cartcast.runtime import materialize
@@ -53,14 +55,17 @@ def jaccard_classes(
         n_links: how many other rows it links with; only with ``count_links``.
         class_key: tells classes apart even where ids are null or repeated; null without links.
     """
-    rows = docs.select("doc_id", _digest().alias("digest"), or_empty("text").alias("text"))
+    rows = docs.select("doc_id", text_digest().alias("digest"), or_empty("text").alias("text"))
     members = materialize(rows.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
     total_bytes = members.agg(F.sum("bytes")).first()[0] or 0
     sets = materialize(ordered_sets(rows.drop("doc_id"), total_bytes, shingle_words, percent))
     copies = members.groupBy("digest").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_doc")
     )
-    texts = materialize(sets.select("digest", "set_id", "size").join(copies, "digest"))
+    keyed = sets.select("digest", "set_id", "size", _twin_key(percent).alias("twin_key"))
+    twins = materialize(keyed.join(copies, "digest"))
+    firsts = (F.min(name).alias(name) for name in ("set_id", "size", "first_doc"))
+    texts = materialize(twins.groupBy("twin_key").agg(*firsts, F.sum("copies").alias("copies")))
 
     placed = _blocks(sets, texts)
     if count_links:
@@ -76,7 +81,8 @@ def jaccard_classes(
     )
     rooted = texts.join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    classes = splittable_join(rooted, names, ["root"])
+    named = splittable_join(rooted, names, ["root"])
+    classes = splittable_join(twins.select("digest", "twin_key"), named, ["twin_key"])
     return splittable_join(members, classes, ["digest"]).selectExpr(
         "doc_id",
         "digest",
@@ -107,14 +113,23 @@ def drop_near_duplicates(
     if fates.count() <= broadcast_texts:
         fates = F.broadcast(fates)
 
-    judged = wrap(docs, digest=_digest()).join(fates.select("digest", "first"), "digest", "left")
+    rows = wrap(docs, digest=text_digest())
+    judged = rows.join(fates.select("digest", "first"), "digest", "left")
     kept = judged.where("digest = first.digest AND row.doc_id <=> first.doc_id")
     once = kept.groupBy("digest").agg(F.min_by("row", content_hash()).alias("row"))
     return unwrap(judged.where("first IS NULL")).union(unwrap(once))
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(or_empty("text"), 256))
+def _twin_key(percent: int) -> Column:
+    """Equal for sets with the same size and shared tokens, if these tokens suffice to link them."""
+    shared = F.octet_length("tokens") / np.dtype(np.uint64).itemsize
+    are_linked = shared * (100 + percent) >= 2 * percent * F.col("size")
+    content = F.unhex(F.sha2(F.concat("tokens", _as_bytes("size")), 256))
+    return F.when(are_linked, content).otherwise(_as_bytes("set_id"))
+
+
+def _as_bytes(number: str) -> Column:
+    return F.unhex(F.lpad(F.hex(number), 16, "0"))
 
 
 def _blocks(sets: DataFrame, texts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartcast.llm import definitions, queries
+from cartcast.llm import definitions, jaccard_join, queries
 from cartcast.llm.components import connected_components
 from cartcast.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from cartcast.llm.prefix_tree import similar_sets
@@ -90,6 +90,33 @@ def test_classes_are_the_same_when_links_are_not_counted(session):
     assert tuples(found.select(RESULT[:3])) == in_order(row[:3] for row in all_pairs(rows, 5, 90))
 
 
+def test_twins_count_as_copies_only_where_they_link(session):
+    # Fillings of up to two words link with each other, up to five with the bare template only.
+    fillings = [(length, n) for length in range(7) for n in range(4)]
+    texts = [
+        " ".join([*(f"t{place}" for place in range(20)), *(f"u{k}-{n}-{p}" for p in range(k))])
+        for k, n in fillings
+    ]
+    apart = [f"{prose(20, 5)} x{n} y{n} z{n}" for n in range(3)]
+    rows = list(enumerate([*texts, texts[0].upper(), texts[5], *apart]))
+    found = jaccard_classes(documents(session, rows), 1, 80)
+    assert tuples(found.select(RESULT)) == all_pairs(rows, 1, 80)
+
+
+def test_a_template_with_serial_numbers_is_compared_as_one_set(session, monkeypatch):
+    compared, links = [], jaccard_join._links
+
+    def counted(tiled, *others):
+        compared.append(tiled.select("set_id").distinct().count())
+        return links(tiled, *others)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    rows = [(n, f"{prose(60, 1)} order-{n} {prose(60, 2)}") for n in range(2_000)]
+    found = jaccard_classes(documents(session, rows))
+    assert tuples(found.select(RESULT)) == in_order((n, 117, 0, 1_999) for n in range(2_000))
+    assert compared == [1]
+
+
 def test_odd_rows(session):
     long, tied = prose(120_000, 1), [f"w{number}" for number in range(23)]
     texts = [None, "", " \t", "", "A b", "a\x0bB ", "a b c", "É", "é", "a\u00a0b", "x" * 99, long]
