@@ -6,7 +6,7 @@
 2. Similar sets share one of their rarest shingles. Each such shingle names a block after its first
    set, so a group of near copies meets in one block or a few, not in one per shingle.
 3. Each block is joined through a prefix tree (``prefix_tree``). A large block is cut into tiles,
-   and each pair of tiles is joined on its own.
+   and each pair of tiles is joined on its own. More cores make smaller tiles, but the same result.
 4. Tasks report counts and a spanning forest instead of pairs, which ``components`` closes.
 
 A group of other near copies has quadratically many links, and counting them takes every pair
@@ -14,6 +14,8 @@ of its tiles. Classes alone need less: all tiles meet the first, and then only t
 leaves outside the block's largest class meet the others.
 """
 
+from math import ceil, sqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,9 +27,9 @@ from cartcast.llm.prefix_tree import bit_matrix, renumber_shared, similar_sets
 from cartcast.llm.rows import content_hash, text_digest, unwrap, wrap
 from cartcast.llm.shingle_sets import ordered_sets, unpack
 from cartcast.operators.frames import splittable_join
-from cartcast.runtime import materialize
+from cartcast.runtime import materialize, shuffle_width
 
-# A tile holds about this many tokens, each set counting some extra so that its sets are few too.
+# A tile holds up to this many tokens, each set counting some extra so that its sets are few too.
 TILE_TOKENS = 1 << 20
 _SET_OVERHEAD_TOKENS = 512
 # Up to this many texts with copies are looked up on every executor instead of being shuffled to.
@@ -68,6 +70,7 @@ def jaccard_classes(
     texts = materialize(twins.groupBy("twin_key").agg(*firsts, F.sum("copies").alias("copies")))
 
     placed = _blocks(sets, texts)
+    tile_tokens = min(tile_tokens, _tile_tokens_for_all_cores(placed))
     if count_links:
         found = _links(_tiled(placed, F.lit(True), tile_tokens), sets, percent)
         roots = connected_components(found)
@@ -149,6 +152,13 @@ def _blocks(sets: DataFrame, texts: DataFrame) -> DataFrame:
     return candidates.withColumn("block", F.explode("blocks"))
 
 
+def _tile_tokens_for_all_cores(placed: DataFrame) -> int:
+    """The tile size that gives each block a share of all tasks equal to its share of all pairs."""
+    weight = F.sum(F.col("size") + _SET_OVERHEAD_TOKENS).alias("weight")
+    pairs = placed.groupBy("block").agg(weight).agg(F.sum(F.pow("weight", 2) / 2)).first()[0]
+    return ceil(sqrt((pairs or 1) / shuffle_width(placed.sparkSession)))
+
+
 def _tiled(placed: DataFrame, is_open: Column, tile_tokens: int) -> DataFrame:
     """Deal each block's sets to ``tiles``, the open ones to the first ``open_tiles`` of them."""
 

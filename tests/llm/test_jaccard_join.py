@@ -103,18 +103,35 @@ def test_twins_count_as_copies_only_where_they_link(session):
     assert tuples(found.select(RESULT)) == all_pairs(rows, 1, 80)
 
 
-def test_a_template_with_serial_numbers_is_compared_as_one_set(session, monkeypatch):
-    compared, links = [], jaccard_join._links
+@pytest.fixture
+def compared(monkeypatch):
+    """The tiled sets that are handed to the prefix trees."""
+    seen, links = [], jaccard_join._links
 
-    def counted(tiled, *others):
-        compared.append(tiled.select("set_id").distinct().count())
+    def recorded(tiled, *others):
+        seen.append(tiled)
         return links(tiled, *others)
 
-    monkeypatch.setattr(jaccard_join, "_links", counted)
+    monkeypatch.setattr(jaccard_join, "_links", recorded)
+    return seen
+
+
+def test_more_cores_cut_a_dominant_block_finer(session, monkeypatch, compared):
+    text = words(200, 1)
+    rows = [(n, " ".join([*text[:n], "edited", *text[n + 1 :]])) for n in range(200)]
+    for cores in (1, 50):
+        monkeypatch.setattr(jaccard_join, "shuffle_width", lambda _, cores=cores: cores)
+        found = jaccard_classes(documents(session, rows))
+        assert tuples(found.select(RESULT)) == all_pairs(rows, 5, 80)
+    few, many = (tiled.groupBy("block", "tile").count().agg({"count": "max"}) for tiled in compared)
+    assert 3 * many.first()[0] < few.first()[0]
+
+
+def test_a_template_with_serial_numbers_is_compared_as_one_set(session, compared):
     rows = [(n, f"{prose(60, 1)} order-{n} {prose(60, 2)}") for n in range(2_000)]
     found = jaccard_classes(documents(session, rows))
     assert tuples(found.select(RESULT)) == in_order((n, 117, 0, 1_999) for n in range(2_000))
-    assert compared == [1]
+    assert [tiled.select("set_id").distinct().count() for tiled in compared] == [1]
 
 
 def test_odd_rows(session):
