@@ -43,7 +43,7 @@ class MadeUpTables:
         self._sessions = literal_frame(spark, rows, catalog.SESSION_COLUMNS | columns).coalesce(1)
 
     def read(self, spec, days=ALL_DAYS):
-        if spec is catalog.PRODUCT_FEATURES:
+        if spec in (catalog.PRODUCT_REPORTS, catalog.PRODUCT_FEATURES):
             return empty_frame(self.spark, spec.columns)
         rows = self._sessions if SESSION in spec.key else self._sessions.where("session_index = 1")
         if MINUTE in spec.key:
