@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# With these factors one exponential, which costs less than a tanh, activates all four blocks.
+EXPONENTS = (-1.0, -1.0, -2.0, -1.0)
+
 
 class Layer(NamedTuple):
     """Weights with four blocks of rows: input gate, forget gate, candidate and output gate."""
@@ -25,98 +28,66 @@ class Trace(NamedTuple):
     Attributes:
         outputs, cells: the two halves of the state after each input row.
         end_states: both halves side by side, after the last row of each sequence.
-        start_states: the same before the first row, in the order of ``rows``.
-        rows: the input rows in the order of processing: all first rows, all second rows and so on.
-        steps: the part of ``rows`` that each step took.
-        gates: the four activated blocks, in the order of ``rows``.
     """
 
     outputs: np.ndarray
     cells: np.ndarray
     end_states: np.ndarray
-    start_states: np.ndarray
-    rows: np.ndarray
-    steps: list[slice]
-    gates: np.ndarray
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def tanh(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """By way of an exponential. Where that overflows, the result is still right."""
+    out = np.multiply(values, -2.0, out=out)
+    np.exp(out, out=out)
+    out += 1.0
+    np.divide(2.0, out, out=out)
+    out -= 1.0
+    return out
+
+
+def schedule(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """All first rows of the sequences, all second rows and so on, and the part of each step."""
+    places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    # With the longest sequence first, those that are still running are a prefix of the last step.
+    rows = np.lexsort((-np.repeat(lengths, lengths), places))
+    edges = np.cumsum(np.bincount(places)).tolist()
+    return rows, [slice(start, stop) for start, stop in pairwise([0, *edges])]
+
+
 def run(
     layer: Layer, inputs: np.ndarray, lengths: np.ndarray, start: np.ndarray | None = None
 ) -> Trace:
     """Run the layer. ``start`` gives the states to begin from instead of zeros."""
     size = layer.weight_hh.shape[1]
     ends = np.cumsum(lengths)
-    places = np.arange(len(inputs)) - np.repeat(ends - lengths, lengths)
-    # With the longest sequence first, those that are still running are a prefix of the last step.
-    rows = np.lexsort((-np.repeat(lengths, lengths), places))
-    steps = [slice(*edges) for edges in pairwise([0, *np.cumsum(np.bincount(places)).tolist()])]
+    rows, steps = schedule(lengths)
 
-    # Halving three blocks before and after lets a single tanh serve as their sigmoid too.
-    squash = np.repeat([0.5, 0.5, 1.0, 0.5], size)
-    shift = 1.0 - squash
-    from_output = layer.weight_hh.T * squash
-    gates = inputs[rows] @ (layer.weight_ih.T * squash)
-    gates += (layer.bias_ih + layer.bias_hh) * squash
-    admit, keep, candidate, emit = np.split(gates, 4, axis=1)
+    exponents = np.repeat(EXPONENTS, size)
+    heights = -exponents
+    from_output = layer.weight_hh.T * exponents
+    gates = inputs[rows] @ (layer.weight_ih.T * exponents)
+    gates += (layer.bias_ih + layer.bias_hh) * exponents
+    admit, keep, raised_candidate, emit = np.split(gates, 4, axis=1)
 
     state = np.zeros((len(lengths), 2 * size)) if start is None else start
-    start_states = state[np.argsort(-lengths, kind="stable")]
-    output, cell = np.split(start_states, 2, axis=1)
+    output, cell = np.split(state[np.argsort(-lengths, kind="stable")], 2, axis=1)
     step_outputs, step_cells = [], []
-    for step in steps:
-        active, running = gates[step], step.stop - step.start
-        active += output[:running] @ from_output
-        np.tanh(active, out=active)
-        active *= squash
-        active += shift
-        cell = keep[step] * cell[:running] + admit[step] * candidate[step]
-        output = emit[step] * np.tanh(cell)
-        step_outputs.append(output)
-        step_cells.append(cell)
+    with np.errstate(over="ignore"):
+        for step in steps:
+            active, running = gates[step], step.stop - step.start
+            active += output[:running] @ from_output
+            np.exp(active, out=active)
+            active += 1.0
+            np.divide(heights, active, out=active)
+            cell = keep[step] * cell[:running] + admit[step] * (raised_candidate[step] - 1.0)
+            output = emit[step] * tanh(cell)
+            step_outputs.append(output)
+            step_cells.append(cell)
 
     outputs, cells = np.empty((2, len(inputs), size))
     outputs[rows], cells[rows] = np.concatenate(step_outputs), np.concatenate(step_cells)
-    end_states = np.hstack([outputs[ends - 1], cells[ends - 1]])
-    return Trace(outputs, cells, end_states, start_states, rows, steps, gates)
-
-
-def backpropagate(
-    layer: Layer, inputs: np.ndarray, trace: Trace, output_gradients: np.ndarray
-) -> tuple[np.ndarray, Layer]:
-    """The gradients of inputs and weights, given those of the outputs. Start states are fixed."""
-    rows, steps = trace.rows, trace.steps
-    outputs_before, cells_before = trace.outputs[rows - 1], trace.cells[rows - 1]
-    outputs_before[steps[0]], cells_before[steps[0]] = np.split(trace.start_states, 2, axis=1)
-    admit, keep, candidate, emit = np.split(trace.gates, 4, axis=1)
-    squashed = np.tanh(trace.cells[rows])
-    output_by_cell = emit * (1 - squashed**2)
-    # At first the slope of the cell by three gates, and of the output by the fourth.
-    of_gates = np.stack(
-        [
-            candidate * admit * (1 - admit),
-            cells_before * keep * (1 - keep),
-            admit * (1 - candidate**2),
-            squashed * emit * (1 - emit),
-        ],
-        axis=1,
-    )
-    flat = of_gates.reshape(len(rows), -1)
-
-    of_outputs = output_gradients[rows]
-    from_later_output, from_later_cell = np.zeros((2, *of_outputs[steps[0]].shape))
-    for step in reversed(steps):
-        running = step.stop - step.start
-        of_output = of_outputs[step] + from_later_output[:running]
-        of_cell = of_output * output_by_cell[step] + from_later_cell[:running]
-        of_gates[step, :3] *= of_cell[:, None]
-        of_gates[step, 3] *= of_output
-        from_later_output[:running] = flat[step] @ layer.weight_hh
-        from_later_cell[:running] = of_cell * keep[step]
-
-    of_inputs, of_bias = np.empty_like(inputs), flat.sum(axis=0)
-    of_inputs[rows] = flat @ layer.weight_ih
-    return of_inputs, Layer(flat.T @ inputs[rows], flat.T @ outputs_before, of_bias, of_bias)
+    return Trace(outputs, cells, np.hstack([outputs[ends - 1], cells[ends - 1]]))

@@ -7,6 +7,7 @@ turn the client's vector and the output of ``lstm2`` into six independent probab
 
 import math
 import zlib
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from cartcast.functions.scaling import Bounds
 from cartcast.model import lstm
+from cartcast.model.lockstep import Lockstep, side_by_side
 from cartcast.names import STAGES
 from cartcast.operators.frames import literal_frame
 from cartcast.operators.vectors import BOUNDS, HIT_WIDTH, SESSION_WIDTH, STAGE_WIDTH, USER_WIDTH
@@ -162,19 +164,15 @@ class Network:
         return replace(self, weights=np.concatenate(parts))
 
     def layer(self, name: str) -> lstm.Layer:
-        tensors = self.tensors()
-        return lstm.Layer(*(tensors[f"{name}.{part}"] for part in lstm.Layer._fields))
+        return _layer(self.tensors(), name)
 
     def hidden_values(self, users: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """The first dense layer, on user vectors and the outputs of ``lstm2``."""
-        tensors = self.tensors()
-        linear = np.hstack([users, histories]) @ tensors["fc1.weight"].T + tensors["fc1.bias"]
-        return np.maximum(linear, 0.0)
+        return _hidden_values(self.tensors(), np.hstack([users, histories]))
 
     def probabilities(self, users: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """Both dense layers."""
-        tensors, hidden = self.tensors(), self.hidden_values(users, histories)
-        return lstm.sigmoid(hidden @ tensors["fc2.weight"].T + tensors["fc2.bias"])
+        return _probabilities(self.tensors(), self.hidden_values(users, histories))
 
     def walk(self, batch: Sessions) -> tuple[lstm.Trace, np.ndarray, lstm.Trace]:
         """Run both LSTMs; gives the trace of the first, and the inputs and trace of the second."""
@@ -185,23 +183,69 @@ class Network:
 
     def gradient(self, examples: Sessions, targets: np.ndarray) -> np.ndarray:
         """The flat gradient of the summed binary log loss. A target of NaN is left out."""
-        tensors, lstm1, lstm2 = self.tensors(), self.layer("lstm1"), self.layer("lstm2")
-        last_hits = np.cumsum(examples.hit_counts) - 1
-        hits, inputs, sessions = self.walk(examples)
-        dense_inputs = (examples.users, sessions.outputs)
-        hidden = self.hidden_values(*dense_inputs)
-
-        of_logits = np.nan_to_num(self.probabilities(*dense_inputs) - targets)
-        of_hidden = (of_logits @ tensors["fc2.weight"]) * (hidden > 0)
-        of_sessions = of_hidden @ tensors["fc1.weight"][:, USER_WIDTH:]
-        of_inputs, of_lstm2 = lstm.backpropagate(lstm2, inputs, sessions, of_sessions)
-        of_hits = np.zeros_like(hits.outputs)
-        of_hits[last_hits] = of_inputs[:, OUTCOME_WIDTH:]
-        _, of_lstm1 = lstm.backpropagate(lstm1, examples.hits, hits, of_hits)
-
-        of_fc1 = (of_hidden.T @ np.hstack(dense_inputs), of_hidden.sum(axis=0))
-        of_fc2 = (of_logits.T @ hidden, of_logits.sum(axis=0))
-        return np.concatenate([part.ravel() for part in (*of_lstm1, *of_lstm2, *of_fc1, *of_fc2)])
+        return gradients([self], [examples], [targets])[0]
+
+
+def gradients(
+    networks: Sequence[Network], examples: Sequence[Sessions], targets: Sequence[np.ndarray]
+) -> list[np.ndarray]:
+    """The ``gradient`` of each network, all from one walk over the same sessions.
+
+    The networks' ``examples`` may differ only in their start states and ``history_lengths``.
+    """
+    tensors, batch = [network.tensors() for network in networks], examples[0]
+    columns = side_by_side([network.hidden_size for network in networks])
+    count, width = len(batch.hit_counts), columns[-1].stop
+    hit_starts, history_starts = np.zeros((2, 2, count, width))
+    carried = np.ones((count, width))
+    for own, runs in zip(columns, examples, strict=True):
+        firsts = np.cumsum(runs.history_lengths) - runs.history_lengths
+        carried[firsts, own] = 0.0
+        hit_starts[:, :, own] = _halves(runs.hit_starts)
+        history_starts[:, firsts, own] = _halves(runs.history_starts)
+
+    lstm1, lstm2 = ([_layer(own, name) for own in tensors] for name in ("lstm1", "lstm2"))
+    ends = np.cumsum(batch.hit_counts)
+    hits = Lockstep(lstm1, batch.hits, batch.hit_counts, ends - batch.hit_counts, hit_starts)
+    lengths = np.diff(np.flatnonzero(~carried.any(axis=1)), append=count)
+    histories = (lengths, np.arange(count), history_starts, hits.outputs[ends - 1], carried)
+    sessions = Lockstep(lstm2, batch.previous_outcomes, *histories)
+
+    of_sessions, of_dense = np.empty((count, width)), []
+    for own, weights, wanted in zip(columns, tensors, targets, strict=True):
+        inputs = np.hstack([batch.users, sessions.outputs[:, own]])
+        hidden = _hidden_values(weights, inputs)
+        of_logits = _probabilities(weights, hidden) - wanted
+        of_logits[np.isnan(of_logits)] = 0.0
+        of_hidden = (of_logits @ weights["fc2.weight"]) * (hidden > 0)
+        of_sessions[:, own] = of_hidden @ weights["fc1.weight"][:, USER_WIDTH:]
+        of_fc1 = (of_hidden.T @ inputs, of_hidden.sum(axis=0))
+        of_dense.append((*of_fc1, of_logits.T @ hidden, of_logits.sum(axis=0)))
+
+    of_hits = np.zeros_like(hits.outputs)
+    of_hits[ends - 1], of_lstm2 = sessions.backpropagate(of_sessions)
+    _, of_lstm1 = hits.backpropagate(of_hits)
+    return [
+        np.concatenate([part.ravel() for layer in layers for part in layer])
+        for layers in zip(of_lstm1, of_lstm2, of_dense, strict=True)
+    ]
+
+
+def _layer(tensors: dict[str, np.ndarray], name: str) -> lstm.Layer:
+    return lstm.Layer(*(tensors[f"{name}.{part}"] for part in lstm.Layer._fields))
+
+
+def _hidden_values(tensors: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    return np.maximum(inputs @ tensors["fc1.weight"].T + tensors["fc1.bias"], 0.0)
+
+
+def _probabilities(tensors: dict[str, np.ndarray], hidden: np.ndarray) -> np.ndarray:
+    return lstm.sigmoid(hidden @ tensors["fc2.weight"].T + tensors["fc2.bias"])
+
+
+def _halves(states: np.ndarray | None) -> np.ndarray | float:
+    """The outputs and the cells of some states, one above the other."""
+    return 0.0 if states is None else states.reshape(len(states), 2, -1).swapaxes(0, 1)
 
 
 def _checked_values(row: Row, shape: tuple[int, ...]) -> np.ndarray:

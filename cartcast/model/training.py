@@ -26,7 +26,7 @@ from cartcast.model.examples import (
     target_column,
     with_targets,
 )
-from cartcast.model.network import Design, Network, Sessions, tensor_shapes
+from cartcast.model.network import Design, Network, Sessions, gradients, tensor_shapes
 from cartcast.model.scoring import encoded_inputs, run_networks, scoring_order
 from cartcast.names import CLIENT, STAGES
 from cartcast.operators.arrays import sum_over_partitions
@@ -175,23 +175,27 @@ class _Learner:
     MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.99, 1e-3
 
     def __init__(self, network: Network, rate: float) -> None:
-        self.network, self._rate = network, rate
+        self.network, self._rate = replace(network, weights=network.weights.copy()), rate
         self._trainable = _trainable(network.design)
-        self._steps, self._mean, self._square = 0, 0.0, 0.0
-
-    def learn(self, rows: pa.RecordBatch, inputs: Sessions) -> None:
-        target = target_column(self.network.design.lookahead)
-        stages = rows[target].fill_null(-1).to_numpy()[:, None]
-        targets = np.where(stages < 0, np.nan, stages == np.arange(len(STAGES)))
-        gradient = self.network.gradient(inputs, targets) * self._trainable
+        self._steps = 0
+        self._mean, self._square = np.zeros((2, network.weights.size))
 
+    def learn(self, gradient: np.ndarray) -> None:
+        gradient = gradient * self._trainable
         self._steps += 1
-        self._mean += (1 - self.MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - self.SQUARE_DECAY) * (gradient**2 - self._square)
-        mean = self._mean / (1 - self.MEAN_DECAY**self._steps)
-        spread = np.sqrt(self._square / (1 - self.SQUARE_DECAY**self._steps))
-        step = self._rate * mean / (spread + self.EPSILON)
-        self.network = replace(self.network, weights=self.network.weights - step)
+        self._mean *= self.MEAN_DECAY
+        self._mean += gradient
+        self._square *= self.SQUARE_DECAY
+        self._square += np.square(gradient, out=gradient)
+
+        # Both are decaying sums. Dividing by what their terms weigh makes them unbiased averages.
+        mean_weight = (1 - self.MEAN_DECAY**self._steps) / (1 - self.MEAN_DECAY)
+        root_weight = math.sqrt((1 - self.SQUARE_DECAY**self._steps) / (1 - self.SQUARE_DECAY))
+        spread = np.sqrt(self._square, out=gradient)
+        spread += self.EPSILON * root_weight
+        step = np.divide(self._mean, spread, out=spread)
+        step *= self._rate * root_weight / mean_weight
+        self.network.weights[:] -= step
 
 
 def _train_shards(
@@ -199,19 +203,31 @@ def _train_shards(
 ) -> np.ndarray:
     """The weights that each shard of a partition arrives at, times its sessions, added up."""
     total = np.zeros(sum(network.weights.size for network in networks))
+    by_size = sorted(range(len(networks)), key=lambda number: networks[number].hidden_size)
+
+    def lesson(rows: pa.RecordBatch) -> tuple[list[Sessions], list[np.ndarray]]:
+        inputs = list(stretch_inputs(rows, networks))
+        return [inputs[n] for n in by_size], [_targets(rows, networks[n].design) for n in by_size]
+
     for shard in _whole_shards(batches):
         learners = [_Learner(network, rate) for network in networks]
+        learning = [learners[number].network for number in by_size]
         firsts = stretch_starts(shard)
         steps = math.ceil(len(shard) / regimen.batch_sessions)
         cuts = firsts[np.unique(firsts * steps // len(shard), return_index=True)[1]]
-        for start, stop in list(pairwise([*cuts, len(shard)])) * regimen.passes:
-            rows = shard[start:stop]
-            for learner, inputs in zip(learners, stretch_inputs(rows, networks), strict=True):
-                learner.learn(rows, inputs)
+        lessons = [lesson(shard[start:stop]) for start, stop in pairwise([*cuts, len(shard)])]
+        for inputs, targets in lessons * regimen.passes:
+            for number, gradient in zip(by_size, gradients(learning, inputs, targets), strict=True):
+                learners[number].learn(gradient)
         total += np.concatenate([learner.network.weights for learner in learners]) * len(shard)
     return total
 
 
+def _targets(rows: pa.RecordBatch, design: Design) -> np.ndarray:
+    stages = rows[target_column(design.lookahead)].fill_null(-1).to_numpy()[:, None]
+    return np.where(stages < 0, np.nan, stages == np.arange(len(STAGES)))
+
+
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def runs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         changes = np.flatnonzero(np.diff(rows["shard"].to_numpy())) + 1

@@ -7,7 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartcast.model import lstm
-from cartcast.model.network import OUTCOME_WIDTH, Design, Network, Sessions, tensor_shapes
+from cartcast.model.network import (
+    OUTCOME_WIDTH,
+    Design,
+    Network,
+    Sessions,
+    gradients,
+    tensor_shapes,
+)
 from cartcast.operators.frames import literal_frame
 from cartcast.sources.catalog import MODEL_WEIGHTS
 from tests.support.awkward import model_weights
@@ -67,6 +74,34 @@ def test_gradient_matches_finite_differences():
         assert (above - below) / 2 == pytest.approx(np.sum(gradients[name] * nudge), rel=1e-5), name
 
 
+def test_networks_share_one_walk_but_keep_their_own_gradients(monkeypatch):
+    numbers = np.random.default_rng(2)
+    hit_counts = np.array([2, 1, 9, 3, 1, 2])
+    hits = numbers.random((hit_counts.sum(), 8))
+    shared = (hits, hit_counts, numbers.random((6, OUTCOME_WIDTH)), numbers.random((6, 8)))
+    networks, examples, targets = [], [], []
+    for size, runs in [(4, [5, 1]), (4, [2, 2, 1, 1]), (7, [5, 1]), (1, [6]), (4, [3, 2, 1])]:
+        weights = numbers.normal(size=sum(map(np.prod, tensor_shapes(size).values())))
+        starts = numbers.random((6, 2 * size)), numbers.random((len(runs), 2 * size))
+        networks.append(Network(weights, Design(size)))
+        examples.append(Sessions(np.array(runs), *shared, *starts))
+        targets.append(numbers.permutation(np.eye(6)))
+    alone = list(map(Network.gradient, networks, examples, targets))
+
+    schedule, walks = lstm.schedule, []
+    monkeypatch.setattr(lstm, "schedule", lambda runs: walks.append(runs) or schedule(runs))
+    together = gradients(networks, examples, targets)
+    assert len(walks) == 2, "one over the hits and one over the sessions"
+    np.testing.assert_allclose(np.concatenate(together), np.concatenate(alone), atol=1e-12)
+
+
+@pytest.mark.filterwarnings("error")
+def test_saturated_gates_and_cells_give_exact_states():
+    layer = lstm.Layer(np.array([[1.0], [1], [-1], [1]]), np.zeros((4, 1)), *np.zeros((2, 4)))
+    trace = lstm.run(layer, np.array([[1e4]]), np.array([1]), start=np.array([[0.0, -999.0]]))
+    assert trace.end_states.tolist() == [[-1.0, -1000.0]]
+
+
 def test_weights_survive_a_round_trip_through_a_table(warehouse):
     table = warehouse.table(MODEL_WEIGHTS)
     table.overwrite(NETWORK.to_table(warehouse.spark))
