@@ -1,5 +1,6 @@
 """The shop's own log of raw hits: cleaning it, and finding sessions in it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -10,7 +11,8 @@ from cartcast.days import ALL_DAYS, DayRange
 from cartcast.functions.identifiers import in_segment, session_id
 from cartcast.functions.times import seconds_between, time_slot, utc_day
 from cartcast.names import CLIENT, DAY, SESSION
-from cartcast.operators.ordering import Ordering
+from cartcast.operators.frames import splittable_join
+from cartcast.operators.ordering import SLICE, Ordering
 from cartcast.runtime import materialize
 
 # A session of the log. It says the same as the session id, in fewer bytes to shuffle.
@@ -30,11 +32,12 @@ class HitLog:
     """The hits that reports count: those with a session tag and an id in one of the segments.
 
     ``delivered`` may hold a hit several times, unless ``is_distinct``; it is the cheaper choice
-    where that does no harm.
+    where that does no harm. ``is_gathered`` says that it is shuffled by session, and none is hot.
     """
 
     delivered: DataFrame
     is_distinct: bool = False
+    is_gathered: bool = False
 
     @classmethod
     def clean(cls, raw_hits: DataFrame, days: DayRange = ALL_DAYS) -> Self:
@@ -66,8 +69,42 @@ class HitLog:
 
         Even a session can be hot here, because a robot may keep one tag for a whole day.
         """
-        ordering = Ordering.fit(self.delivered, VISIT_KEY, HIT_ORDER)
-        return ordering.number(self.hits("hit_time", *columns), "hit_position")
+        return self.session_order().number(self.hits("hit_time", *columns), "hit_position")
+
+    def session_order(self) -> Ordering:
+        """The order of each session's hits, with the slices that hot sessions are cut into."""
+        if self.is_gathered:
+            return Ordering(VISIT_KEY, HIT_ORDER)
+        return Ordering.fit(self.delivered, VISIT_KEY, HIT_ORDER)
+
+    def with_sessions(self, sessions: DataFrame) -> DataFrame:
+        """The ``delivered`` hits, each with its session's row of ``sessions`` if there is one."""
+        if self.is_gathered:
+            return self.delivered.join(sessions, list(VISIT_KEY), "left")
+        return splittable_join(self.delivered, sessions, VISIT_KEY, "left")
+
+    def hits_by_session(self, ordering: Ordering, *columns: str) -> DataFrame:
+        """Like ``hits``, with each session, or slice of a hot one, lying together and in order.
+
+        Such rows compress well, and totals per session shrink to a row before they are shuffled.
+        The sort also brings copies together. Only if there are so many that they would overload a
+        task are they dropped in a shuffle of their own first.
+        """
+        names = list(dict.fromkeys([*VISIT_KEY, *HIT_ORDER, *columns]))
+        rows = self.hits(*names) if ordering.has_long_ties else self.delivered.select(*names)
+        copies = Window.partitionBy(*dict.fromkeys([*ordering.partition, *names])).orderBy("hit_id")
+        counted = ordering.spread(rows).withColumn("copy", F.row_number().over(copies))
+        return counted.where("copy = 1").drop("copy", SLICE)
+
+    def per_session(self, ordering: Ordering, report: Callable[[Self], DataFrame]) -> DataFrame:
+        """Compute a report that only groups within sessions, with one shuffle for all its steps.
+
+        Hot sessions are reported on apart, so that each step spreads them by its own finer key.
+        """
+        is_hot = F.isnotnull(ordering.slice_number) if ordering.has_hot_groups else F.lit(False)
+        gathered = self.delivered.where(~is_hot).repartition(*VISIT_KEY)
+        rows = report(replace(self, delivered=gathered, is_gathered=True))
+        return rows.unionByName(report(self.where(is_hot))) if ordering.has_hot_groups else rows
 
 
 def with_session_id(rows: DataFrame) -> DataFrame:

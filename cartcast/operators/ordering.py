@@ -156,12 +156,15 @@ class Ordering:
         """The columns that identify a slice in a frame that ``arrange`` has returned."""
         return [*self.group, SLICE] if self.has_hot_groups else list(self.group)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle so that each slice, or uncut group, lies within one partition."""
+        return self._sliced(rows).repartition(*self.partition)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort so that each slice, or uncut group, lies in order within a partition."""
         # Leading with a hash settles most comparisons of the sort without looking at the ids.
-        spread = F.expr(f"xxhash64({', '.join(self.partition)})")
-        shuffled = self._sliced(rows).repartition(*self.partition)
-        return shuffled.sortWithinPartitions(spread, *self.partition, *self.order)
+        hashed = F.expr(f"xxhash64({', '.join(self.partition)})")
+        return self.spread(rows).sortWithinPartitions(hashed, *self.partition, *self.order)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one new column per measure, computed over each row's whole group.

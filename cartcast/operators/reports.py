@@ -16,7 +16,6 @@ from cartcast.functions.scaling import percentage
 from cartcast.functions.stages import VISIT
 from cartcast.functions.times import minute_stamp, seconds_between, time_slot
 from cartcast.names import CLIENT, DAY, MINUTE, NOT_SET, SESSION, WITH_SEARCH, WITHOUT_SEARCH
-from cartcast.operators.frames import splittable_join
 from cartcast.operators.hit_log import HIT_ORDER, VISIT_KEY, HitLog, with_session_id
 from cartcast.operators.ordering import Ordering, position, previous
 from cartcast.runtime import materialize
@@ -101,7 +100,8 @@ def user_report(log: HitLog) -> DataFrame:
     """
     dimensions = (CLIENT, DAY, "device_category", "browser", "city", "country")
     purchase = ("is_purchase", "revenue_cents", "if(is_purchase, hit_id, NULL) AS purchase_id")
-    facts = log.delivered.selectExpr(*dimensions, "session_tag", *purchase).distinct()
+    facts = log.delivered.selectExpr(*dimensions, "session_tag", *purchase)
+    facts = facts if log.is_distinct else facts.distinct()
     rows = summarize(facts, dimensions, ("revenue", "transactions", "sessions"))
     return rows.withColumnsRenamed(
         {"revenue": "revenue_per_user", "transactions": "transactions_per_user"}
@@ -150,7 +150,7 @@ def site_search(log: HitLog) -> DataFrame:
     searches = log.where("is_pageview AND search_keyword IS NOT NULL")
     moment = f"struct({', '.join(HIT_ORDER)})"
     searched = (
-        Ordering.fit(searches.delivered, VISIT_KEY, HIT_ORDER)
+        searches.session_order()
         .annotate(searches.hits("hit_time", "search_keyword"), before=previous("search_keyword"))
         .groupBy(*VISIT_KEY)
         .agg(
@@ -162,7 +162,7 @@ def site_search(log: HitLog) -> DataFrame:
     )
     goes_deeper = f"is_pageview AND search_keyword IS NULL AND {moment} > first_search"
     sessions = (
-        splittable_join(log.delivered, searched, VISIT_KEY, "left")
+        log.with_sessions(searched)
         .groupBy(*VISIT_KEY)
         .agg(
             F.expr(f"nvl2(max(searches), '{WITH_SEARCH}', '{WITHOUT_SEARCH}') AS search_used"),

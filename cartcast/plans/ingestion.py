@@ -12,6 +12,7 @@ from cartcast.names import DAY, SESSION
 from cartcast.operators import reports
 from cartcast.operators.frames import distinct_days, latest_by_key, union_all
 from cartcast.operators.hit_log import VISIT_KEY, HitLog
+from cartcast.operators.ordering import Ordering
 from cartcast.operators.routing import storable_entries, table_rows
 from cartcast.plans.progress import Progress
 from cartcast.runtime import for_each, materialize
@@ -107,10 +108,13 @@ def rebuild_reports(
 ) -> dict[ReportType, DataFrame]:
     """Replace the given days of all report tables with reports computed from the hit log.
 
-    The log is read, cleaned and rid of repeats once, for all reports. Returns each report as
-    computed, before rows that share a table key are reduced to one.
+    Apart from a sample of its keys, the log is read, cleaned, rid of repeats and laid out by
+    session once, for all reports. Returns each report as computed, before rows that share a table
+    key are reduced to one.
     """
-    with written(HitLog.clean(raw_hits, days).hits(*reports.REPORTED_COLUMNS)) as hits:
+    cleaned = HitLog.clean(raw_hits, days)
+    ordering = cleaned.session_order()
+    with written(cleaned.hits_by_session(ordering, *reports.REPORTED_COLUMNS)) as hits:
         log = HitLog(hits, is_distinct=True)
         visits = lifetime = materialize(reports.visit_totals(log))
         if days.first:
@@ -118,20 +122,22 @@ def rebuild_reports(
             earlier = HitLog.clean(raw_hits, DayRange(last=days.first - timedelta(1)))
             lifetime = visits.union(reports.visit_totals(earlier))
         indexes = materialize(reports.session_index_report(lifetime).where(days.covers()))
-        return _store_reports(warehouse, _all_reports(log, visits, indexes), days)
+        return _store_reports(warehouse, _all_reports(log, ordering, visits, indexes), days)
 
 
-def _all_reports(log: HitLog, visits: DataFrame, indexes: DataFrame) -> dict[ReportType, DataFrame]:
+def _all_reports(
+    log: HitLog, ordering: Ordering, visits: DataFrame, indexes: DataFrame
+) -> dict[ReportType, DataFrame]:
     sessions = indexes
-    for part in (reports.session_figures(log), reports.site_search(log)):
-        sessions = sessions.join(part.drop(SESSION), list(VISIT_KEY))
+    for part in (reports.session_figures, reports.site_search):
+        sessions = sessions.join(log.per_session(ordering, part).drop(SESSION), list(VISIT_KEY))
     return {
         report_types.USERS: reports.user_report(log),
         report_types.BRANDS: reports.brand_report(log),
         report_types.SESSIONS: sessions,
         report_types.SHOPPING_STAGES: reports.stage_report(visits),
-        report_types.HITS: reports.hit_report(log),
-        report_types.PRODUCTS: reports.product_report(log),
+        report_types.HITS: log.per_session(ordering, reports.hit_report),
+        report_types.PRODUCTS: log.per_session(ordering, reports.product_report),
         report_types.SESSION_INDEX: indexes,
     }
 
