@@ -9,14 +9,14 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.days import DayRange
 from cartcast.functions.stages import stage_bit, stage_label, stage_name
 from cartcast.names import CLIENT, DAY, MINUTE, NOT_SET, SESSION_KEY
 from cartcast.operators import parsing
-from cartcast.operators.frames import day_span, splittable_join
+from cartcast.operators.frames import day_span, splittable_join, union_all
 from cartcast.operators.parsing import Entity
 from cartcast.runtime import for_each, materialize
 from cartcast.sources import catalog
@@ -115,12 +115,25 @@ def stage_labels(stages: DataFrame) -> DataFrame:
 
 
 def hits_with_products(hits: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per hit minute and product in it; a minute without any gets zero measures."""
-    return hits.join(products, [*SESSION_KEY, MINUTE], "left").selectExpr(
-        *SESSION_KEY,
-        MINUTE,
+    """One row per hit minute and product in it; a minute without any gets zero measures.
+
+    This is a left join on the minute, but shuffled by session, which is the layout that every later
+    step needs. A session has at most a row per minute of the day and per product of the catalogue.
+    """
+    key = [*SESSION_KEY, MINUTE]
+    both = union_all([
+        hits.select(*key, F.struct(*catalog.HIT_MEASURES).alias("hit")),
+        products.dropna(subset=key).select(*key, "product_name", *catalog.PRODUCT_MEASURES),
+    ])
+    minute = Window.partitionBy(*key)
+    met = both.repartition(*SESSION_KEY).withColumns({
+        "minute_hits": F.collect_list("hit").over(minute),
+        "has_products": F.bool_or(F.isnull("hit")).over(minute),
+    })
+    return met.selectExpr(
+        *key,
         "coalesce(product_name, '') AS product_name",
-        *catalog.HIT_MEASURES,
+        "inline(CASE WHEN hit IS NULL THEN minute_hits WHEN NOT has_products THEN array(hit) END)",
         *(f"coalesce({measure}, 0D) AS {measure}" for measure in catalog.PRODUCT_MEASURES),
     )
 

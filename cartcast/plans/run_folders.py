@@ -3,19 +3,23 @@
 import re
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from cartcast.functions.stages import stage_name
 from cartcast.operators import completeness
 from cartcast.operators.completeness import Features
+from cartcast.operators.frames import latest_by_key
 from cartcast.plans.progress import Progress
 from cartcast.runtime import for_each
 from cartcast.sources import catalog
 from cartcast.sources.catalog import TableSpec
-from cartcast.sources.files import Folder
+from cartcast.sources.files import COMPRESSION, Folder
 from cartcast.sources.warehouse import Warehouse
 
 _SUCCESS_MARK_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# An added column of the folder of hits: whether the row's minute has other rows too.
+_SHARES_MINUTE = "shares_minute"
 
 
 def check_run_id(run_id: str) -> None:
@@ -57,23 +61,39 @@ class RunFolders:
         """
         self._write(catalog.FILTERED_SESSIONS, completeness.complete_sessions(features))
         sessions = self.read(catalog.FILTERED_SESSIONS)
+        hits = completeness.keep_sessions(features.product_hits, sessions)
+        minute_rows = F.count("*").over(Window.partitionBy(*catalog.FILTERED_HITS.key))
         outputs = {
             catalog.FILTERED_USERS: completeness.complete_users(features, sessions),
-            catalog.FILTERED_HITS: completeness.keep_sessions(features.product_hits, sessions),
+            catalog.FILTERED_HITS: hits.withColumn(_SHARES_MINUTE, minute_rows > 1),
             catalog.FILTERED_STAGES: sessions.withColumn("stage_name", stage_name()),
         }
         for_each(self._spark, outputs, lambda spec: self._write(spec, outputs[spec]))
 
     def read(self, spec: TableSpec) -> DataFrame:
+        return self._read(spec, spec.schema)
+
+    def table_rows(self, spec: TableSpec) -> DataFrame:
+        """What a folder adds to its keyed table. Of a minute's hits, that is the last product's."""
+        if spec is not catalog.FILTERED_HITS:
+            return self.read(spec)
+        hits = self._read(spec, f"{spec.schema}, {_SHARES_MINUTE} BOOLEAN")
+        is_alone = F.col(_SHARES_MINUTE).eqNullSafe(False)
+        last = latest_by_key(hits.where(~is_alone), spec.key, ["product_name"])
+        return hits.where(is_alone).unionByName(last).drop(_SHARES_MINUTE)
+
+    def _read(self, spec: TableSpec, schema: str) -> DataFrame:
         if not (attempt := self._finished_attempt(spec)):
             raise FileNotFoundError(f"{self._folders[spec].path} has not been finished")
-        return self._spark.read.schema(spec.schema).parquet(attempt.path)
+        return self._spark.read.schema(schema).parquet(attempt.path)
 
     def _write(self, spec: TableSpec, rows: DataFrame) -> None:
         if not self._finished_attempt(spec):
             folder = self._folders[spec]
-            writer = rows.selectExpr(*spec.columns).write.option(_SUCCESS_MARK_SETTING, True)
-            writer.parquet((folder / f"attempt-{len(folder.names()) + 1}").path)
+            marks = {_SHARES_MINUTE}.intersection(rows.columns)
+            writer = rows.select(*spec.columns, *marks).write.option(_SUCCESS_MARK_SETTING, True)
+            attempt = folder / f"attempt-{len(folder.names()) + 1}"
+            writer.parquet(attempt.path, compression=COMPRESSION)
 
     def _finished_attempt(self, spec: TableSpec) -> Folder | None:
         attempts = (self._folders[spec] / name for name in self._folders[spec].names())

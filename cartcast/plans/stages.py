@@ -21,7 +21,7 @@ from cartcast.operators.frames import fill_grid, latest_by_key, union_all
 from cartcast.operators.packing import ModelInputs
 from cartcast.operators.vectors import BOUNDS
 from cartcast.plans.run_folders import RunFolders
-from cartcast.runtime import for_each, materialize, together
+from cartcast.runtime import BROADCAST_SETTING, for_each, materialize, together
 from cartcast.sources import catalog
 from cartcast.sources.catalog import TableSpec, keyed, typed
 from cartcast.sources.inputs import TableSource
@@ -33,6 +33,8 @@ RECORD_QUARANTINE = keyed(
     {"entity": "STRING"} | catalog.SESSION_COLUMNS | {"detail": "STRING"},
     typed("STRING", "reason", "field_name") | catalog.JSON_COLUMNS,
 )
+# Up to this many visits are broadcast, at one 64-bit hash each, to pick histories as they are read.
+MAX_BROADCAST_VISITS = 1_000_000
 
 
 class RejectedRecordsError(ValueError):
@@ -80,10 +82,7 @@ def filter_features(
     folders.fill(Features.written(warehouse, reports))
 
     def upsert(spec: TableSpec) -> None:
-        rows = folders.read(spec)
-        if spec is catalog.FILTERED_HITS:
-            rows = latest_by_key(rows, spec.key, ["product_name"])
-        warehouse.table(spec).upsert(rows)
+        warehouse.table(spec).upsert(folders.table_rows(spec))
 
     for_each(warehouse.spark, RunFolders.TABLES, upsert)
 
@@ -128,7 +127,7 @@ def score_visitors(
     later day stays. Returns the scores, one row per day and client.
     """
     visits, histories = visits_on(warehouse, days), warehouse.read(catalog.INFERENCE_DATA)
-    pieces = packing.unpack_histories(completeness.keep_clients(histories, visits))
+    pieces = packing.unpack_histories(visitor_histories(histories, visits))
     keys = packing.unpack_keys(histories)
     within_sessions = scoring.piece_order(keys, session=[CLIENT, "position"])
     within_clients = scoring.scoring_order(keys, order=["position"])
@@ -159,6 +158,19 @@ def visits_on(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     return users.select(CLIENT, F.col(DAY).alias("prediction_date"))
 
 
+def visitor_histories(histories: DataFrame, visits: DataFrame) -> DataFrame:
+    """The histories of the clients in ``visits``.
+
+    A day's visitors are few among the clients of a whole window, so the histories of the others are
+    dropped before any shuffle, unless there are too many visits or broadcasts are turned off.
+    """
+    may_broadcast = not visits.sparkSession.conf.get(BROADCAST_SETTING).startswith("-")
+    if may_broadcast and visits.count() <= MAX_BROADCAST_VISITS:
+        hashes = F.broadcast(visits.select(F.xxhash64(CLIENT).alias("visitor_hash")))
+        histories = histories.join(hashes, F.xxhash64(CLIENT) == F.col("visitor_hash"), "left_semi")
+    return completeness.keep_clients(histories, visits)
+
+
 def packed_users(warehouse: Warehouse) -> DataFrame:
     """Each client of the inference table once, with its ``user_features``."""
     first_rows = warehouse.read(catalog.INFERENCE_DATA).where("first_position = 1")

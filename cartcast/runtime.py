@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 # No result depends on these settings; they only make jobs faster or tidier.
 SESSION_SETTINGS = {

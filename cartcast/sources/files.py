@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.runtime import scratch_folder
 
+# Ids make up most of a table, and Snappy can hardly shorten their digits.
+COMPRESSION = "zstd"
+
 
 class Folder:
     """A folder on HDFS, an object store or local disk. It need not exist yet."""
@@ -74,7 +77,7 @@ def written(rows: DataFrame) -> Iterator[DataFrame]:
     """
     folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
     try:
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, compression=COMPRESSION)
         yield folder.spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()

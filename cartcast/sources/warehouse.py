@@ -30,7 +30,7 @@ from cartcast.names import CLIENT
 from cartcast.operators.frames import empty_frame, latest_by_key, splittable_join, union_all
 from cartcast.runtime import for_each, scratch_folder
 from cartcast.sources.catalog import TableSpec
-from cartcast.sources.files import Folder, VersionedNote
+from cartcast.sources.files import COMPRESSION, Folder, VersionedNote
 from cartcast.sources.inputs import InputFolder
 
 # How many micro-batches may pile up on one part before they are merged into it.
@@ -108,7 +108,8 @@ class Table:
         self._manifest.refresh()
         name, accepted = self._new_name(), f"{_PART}=true"
         folder = Folder(self._spark, self._path(name))
-        rows.withColumn(_PART, is_accepted).write.partitionBy(_PART).parquet(folder.path)
+        writer = rows.withColumn(_PART, is_accepted).write.partitionBy(_PART)
+        writer.parquet(folder.path, compression=COMPRESSION)
         written = self._spark.read.schema(f"{rows.schema.toDDL()}, {_PART} BOOLEAN")
         refused = written.parquet(folder.path).where(f"NOT {_PART}").drop(_PART)
         writes = {_WHOLE_TABLE: [f"{name}/{accepted}"]} if (folder / accepted).exists() else {}
@@ -200,7 +201,8 @@ class Table:
         name = self._new_name()
         parted = rows.selectExpr("*", f"string({self._part}) AS {_PART}")
         folder = Folder(self._spark, self._path(name))
-        parted.sortWithinPartitions(_PART, *order).write.partitionBy(_PART).parquet(folder.path)
+        writer = parted.sortWithinPartitions(_PART, *order).write.partitionBy(_PART)
+        writer.parquet(folder.path, compression=COMPRESSION)
         entries = (entry.partition("=") for entry in folder.names())
         return {part: [f"{name}/{_PART}={part}"] for key, _, part in entries if key == _PART}
 
@@ -208,7 +210,8 @@ class Table:
         """Write one folder. Rows lie by day, so Parquet's statistics skip the other days."""
         name, day = self._new_name(), self.spec.day
         order = [F.desc(day), *self._order()] if day else self._order()
-        (rows.sortWithinPartitions(order) if order else rows).write.parquet(self._path(name))
+        writer = (rows.sortWithinPartitions(order) if order else rows).write
+        writer.parquet(self._path(name), compression=COMPRESSION)
         return name
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
