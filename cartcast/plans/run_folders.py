@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.stages import stage_name
+from cartcast.functions.times import SECONDS_PER_DAY
 from cartcast.operators import completeness
 from cartcast.operators.completeness import Features
 from cartcast.operators.frames import latest_by_key
+from cartcast.operators.ordering import slice_rows
 from cartcast.plans.progress import Progress
 from cartcast.runtime import for_each
 from cartcast.sources import catalog
@@ -18,8 +20,12 @@ from cartcast.sources.files import COMPRESSION, Folder
 from cartcast.sources.warehouse import Warehouse
 
 _SUCCESS_MARK_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-# An added column of the folder of hits: whether the row's minute has other rows too.
-_SHARES_MINUTE = "shares_minute"
+# Added columns of the folder of hits: whether the row's minute has other rows too, and the row's
+# rank among them, from the last product on. A folder without them reads as if they were null.
+_SHARES_MINUTE, _RANK = "shares_minute", "rank_in_minute"
+_MARKS = {_SHARES_MINUTE: "BOOLEAN", _RANK: "INT"}
+# The share of a slice that a session may hold in rows which the search for hot sessions skips.
+_UNSAMPLED_SHARE = 0.25
 
 
 def check_run_id(run_id: str) -> None:
@@ -62,10 +68,15 @@ class RunFolders:
         self._write(catalog.FILTERED_SESSIONS, completeness.complete_sessions(features))
         sessions = self.read(catalog.FILTERED_SESSIONS)
         hits = completeness.keep_sessions(features.product_hits, sessions)
-        minute_rows = F.count("*").over(Window.partitionBy(*catalog.FILTERED_HITS.key))
+        minute = Window.partitionBy(*catalog.FILTERED_HITS.key).orderBy(F.desc("product_name"))
+        whole_minute = minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        marks = {
+            _SHARES_MINUTE: F.count("*").over(whole_minute) > 1,
+            _RANK: F.row_number().over(minute),
+        }
         outputs = {
             catalog.FILTERED_USERS: completeness.complete_users(features, sessions),
-            catalog.FILTERED_HITS: hits.withColumn(_SHARES_MINUTE, minute_rows > 1),
+            catalog.FILTERED_HITS: hits.withColumns(marks),
             catalog.FILTERED_STAGES: sessions.withColumn("stage_name", stage_name()),
         }
         for_each(self._spark, outputs, lambda spec: self._write(spec, outputs[spec]))
@@ -77,10 +88,26 @@ class RunFolders:
         """What a folder adds to its keyed table. Of a minute's hits, that is the last product's."""
         if spec is not catalog.FILTERED_HITS:
             return self.read(spec)
-        hits = self._read(spec, f"{spec.schema}, {_SHARES_MINUTE} BOOLEAN")
+        hits = self._marked_hits()
         is_alone = F.col(_SHARES_MINUTE).eqNullSafe(False)
-        last = latest_by_key(hits.where(~is_alone), spec.key, ["product_name"])
-        return hits.where(is_alone).unionByName(last).drop(_SHARES_MINUTE)
+        # Parquet's statistics rule out unranked rows without reading any.
+        last = latest_by_key(hits.where(~is_alone & F.isnull(_RANK)), spec.key, ["product_name"])
+        return hits.where(is_alone | (F.col(_RANK) == 1)).unionByName(last).drop(*_MARKS)
+
+    def crowded_hit_keys(self) -> DataFrame:
+        """The session and minute of those hits that can make a session hot.
+
+        A day has too few minutes for the first rows of each to fill a slice. Only the later ones
+        are listed, so Parquet's statistics skip all data without a crowded minute.
+        """
+        minutes = SECONDS_PER_DAY // 60
+        harmless = int(_UNSAMPLED_SHARE * slice_rows(self._spark) / minutes)
+        crowded = self._marked_hits().where(F.isnull(_RANK) | (F.col(_RANK) > harmless))
+        return crowded.select(*catalog.FILTERED_HITS.key)
+
+    def _marked_hits(self) -> DataFrame:
+        marks = ", ".join(f"{name} {data_type}" for name, data_type in _MARKS.items())
+        return self._read(catalog.FILTERED_HITS, f"{catalog.FILTERED_HITS.schema}, {marks}")
 
     def _read(self, spec: TableSpec, schema: str) -> DataFrame:
         if not (attempt := self._finished_attempt(spec)):
@@ -90,7 +117,7 @@ class RunFolders:
     def _write(self, spec: TableSpec, rows: DataFrame) -> None:
         if not self._finished_attempt(spec):
             folder = self._folders[spec]
-            marks = {_SHARES_MINUTE}.intersection(rows.columns)
+            marks = [name for name in _MARKS if name in rows.columns]
             writer = rows.select(*spec.columns, *marks).write.option(_SUCCESS_MARK_SETTING, True)
             attempt = folder / f"attempt-{len(folder.names()) + 1}"
             writer.parquet(attempt.path, compression=COMPRESSION)

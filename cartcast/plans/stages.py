@@ -94,7 +94,7 @@ def pack_features(
     folders = RunFolders(warehouse, prediction_day, run_id)
     users, sessions, hits, stages = map(folders.read, RunFolders.TABLES)
     labelled = sessions.drop("shopping_stage").join(stages, list(catalog.FILTERED_STAGES.key))
-    pieces = packing.hit_pieces(vectors.hit_vectors(hits, bounds))
+    pieces = packing.hit_pieces(vectors.hit_vectors(hits, bounds), folders.crowded_hit_keys())
     inputs = ModelInputs(
         vectors.user_vectors(vectors.client_sales(users, sessions), bounds=bounds),
         packing.session_inputs(labelled, pieces, bounds),

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from cartcast.days import ALL_DAYS
 from cartcast.names import CLIENT, MINUTE, SESSION_KEY
-from cartcast.operators import completeness
-from cartcast.operators.frames import literal_frame
+from cartcast.operators import completeness, vectors
+from cartcast.operators.frames import latest_by_key, literal_frame
+from cartcast.operators.ordering import SLICE_ROWS_SETTING
 from cartcast.plans import stages
 from cartcast.plans.run_folders import RunFolders
 from cartcast.runtime import BROADCAST_SETTING, SHUFFLE_WIDTH_SETTING
 from cartcast.sources import catalog
+from cartcast.sources.warehouse import Warehouse
 from tests.conftest import QUICK
-from tests.support.compare import values_of
+from tests.support.compare import assert_same_rows, values_of
+from tests.support.scans import rows_scanned
 from tests.support.shop import another_session
 
 TODAY = date(2025, 4, 30)
@@ -64,6 +67,54 @@ def test_the_table_of_hits_gets_the_last_product_of_each_minute(warehouse, is_ma
     assert values_of(rows, MINUTE, "product_name") == [("1", "pan"), ("2", "")]
 
 
+def folders_holding(warehouse, monkeypatch, source, hits):
+    """Run folders that are filled with these minutes and products as the hits of one session."""
+    features = completeness.Features.parsed(source, ALL_DAYS)
+    session = completeness.complete_sessions(features).select(*SESSION_KEY).first().asDict()
+    measures = dict.fromkeys((*catalog.HIT_MEASURES, *catalog.PRODUCT_MEASURES), 1.0)
+    constants = {name: F.lit(value) for name, value in (session | measures).items()}
+    monkeypatch.setitem(vars(features), "product_hits", hits.withColumns(constants))
+    folders = RunFolders(warehouse, TODAY, "once")
+    folders.fill(features)
+    return folders
+
+
+def test_the_table_of_hits_reads_each_hit_once_despite_nulls_and_repeats(
+    warehouse, monkeypatch, source
+):
+    named = [("1", "mug"), ("1", "pan"), ("1", "pan"), ("1", None), ("2", ""), ("2", ""), ("3", "")]
+    named += [(None, "jar"), (None, "lid")]
+    hits = literal_frame(source.spark, named, catalog.typed("STRING", MINUTE, "product_name"))
+    folders, spec = folders_holding(warehouse, monkeypatch, source, hits), catalog.FILTERED_HITS
+    expected = latest_by_key(folders.read(spec), spec.key, ["product_name"])
+    assert_same_rows(folders.table_rows(spec), expected)
+    assert rows_scanned(folders.table_rows(spec)) == len(named)
+
+
+def test_packing_samples_no_hits_unless_a_minute_is_crowded(warehouse, monkeypatch, source):
+    RunFolders(warehouse, TODAY, "once").fill(completeness.Features.parsed(source, ALL_DAYS))
+    hit_order, sampled = vectors.hit_order, []
+
+    def watched(hits, keys=None, *others, **options):
+        if hits.sparkSession is warehouse.spark:
+            sampled.append(rows_scanned(hits if keys is None else keys))
+        return hit_order(hits, keys, *others, **options)
+
+    monkeypatch.setattr(vectors, "hit_order", watched)
+    stages.pack_features(warehouse, TODAY, "once")
+    assert sampled == [0]
+
+
+def test_a_session_of_crowded_minutes_is_still_found_hot(warehouse, monkeypatch, source):
+    names = (f"string(id % 1440) AS {MINUTE}", "string(id) AS product_name")
+    folders_holding(warehouse, monkeypatch, source, source.spark.range(60_000).selectExpr(*names))
+    sliced = another_session(source.spark, QUICK | {SLICE_ROWS_SETTING: "6000"})
+    folders = RunFolders(Warehouse(sliced, warehouse.folder.path), TODAY, "once")
+    hits, keys = folders.read(catalog.FILTERED_HITS), folders.crowded_hit_keys()
+    assert keys.count() == 60_000 - 1440
+    assert vectors.hit_order(vectors.hit_vectors(hits), keys).has_hot_groups
+
+
 @pytest.mark.parametrize(("most_visits", "is_broadcast"), [(3, True), (2, False)])
 def test_few_visits_pick_their_histories_before_the_shuffle(
     at_scale, capsys, monkeypatch, most_visits, is_broadcast
