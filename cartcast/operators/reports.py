@@ -5,10 +5,10 @@ type lists, together with the capture day and, where it applies, the session id.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.days import ALL_DAYS, DayRange
@@ -141,11 +141,11 @@ def session_figures(log: HitLog) -> DataFrame:
     return with_session_id(sessions)
 
 
-def site_search(log: HitLog) -> DataFrame:
+def site_search(log: HitLog, with_visit_totals: bool = False) -> DataFrame:
     """How each session used the site search. A search is a page view with a keyword.
 
     Only the searches, which are few, are put in order. All other hits are merely compared with
-    their session's first search.
+    their session's first search. The same pass over the hits can give the ``visit_totals`` too.
     """
     searches = log.where("is_pageview AND search_keyword IS NOT NULL")
     moment = f"struct({', '.join(HIT_ORDER)})"
@@ -161,32 +161,36 @@ def site_search(log: HitLog) -> DataFrame:
         )
     )
     goes_deeper = f"is_pageview AND search_keyword IS NULL AND {moment} > first_search"
-    sessions = (
-        log.with_sessions(searched)
-        .groupBy(*VISIT_KEY)
-        .agg(
-            F.expr(f"nvl2(max(searches), '{WITH_SEARCH}', '{WITHOUT_SEARCH}') AS search_used"),
-            F.expr("nvl(max(searches), 0) AS search_result_views"),
-            F.expr("nvl(max(keywords), 0) AS search_uniques"),
-            F.expr(f"count(DISTINCT if({goes_deeper}, hit_id, NULL)) AS search_depth"),
-            F.expr("nvl(max(changes), 0) AS search_refinements"),
-        )
+    usage = (
+        F.expr(f"nvl2(max(searches), '{WITH_SEARCH}', '{WITHOUT_SEARCH}') AS search_used"),
+        F.expr("nvl(max(searches), 0) AS search_result_views"),
+        F.expr("nvl(max(keywords), 0) AS search_uniques"),
+        F.expr(f"count(DISTINCT if({goes_deeper}, hit_id, NULL)) AS search_depth"),
+        F.expr("nvl(max(changes), 0) AS search_refinements"),
     )
-    return with_session_id(sessions)
+    hits = log.with_sessions(searched)
+    if not with_visit_totals:
+        return with_session_id(hits.groupBy(*VISIT_KEY).agg(*usage))
+    reads = ("search_keyword", *searched.columns)
+    return with_session_id(visit_totals(replace(log, delivered=hits), *usage, reads=reads))
 
 
-def visit_totals(log: HitLog) -> DataFrame:
-    """Each session's start, hits and page views, and its ``stages``, null where not reached."""
+def visit_totals(log: HitLog, *further: Column, reads: Sequence[str] = ()) -> DataFrame:
+    """Each session's start, hits and page views, and its ``stages``, null where not reached.
+
+    ``further`` aggregates are added to these; ``reads`` names the columns that they need.
+    """
     reached = (
         F.expr(f"if(bool_or(shop_action = '{action}'), '{stage}', NULL)")
         for action, stage in ACTION_STAGES.items()
     )
-    hits = log.hits("hit_time", "shop_action", "is_pageview")
+    hits = log.hits("hit_time", "shop_action", "is_pageview", *reads)
     return hits.groupBy(*VISIT_KEY).agg(
         F.min("hit_time").alias("started_at"),
         F.count("*").alias("hits"),
         F.count_if("is_pageview").alias("pageviews"),
         F.array(F.lit(VISIT), *reached).alias("stages"),
+        *further,
     )
 
 
@@ -248,9 +252,12 @@ def product_report(log: HitLog) -> DataFrame:
     return with_session_id(products.withColumn("cart_to_detail_rate", rate))
 
 
-def session_index_report(visits: DataFrame) -> DataFrame:
-    """From ``visit_totals``, each session's number in its client's life and the days of pause."""
-    sessions = with_session_id(materialize(visits.select(*VISIT_KEY, "started_at", "hits")))
+def session_index_report(visits: DataFrame, *keep: str) -> DataFrame:
+    """From ``visit_totals``, each session's number in its client's life and the days of pause.
+
+    The further columns of ``visits`` that ``keep`` names are passed on.
+    """
+    sessions = with_session_id(materialize(visits.select(*VISIT_KEY, "started_at", "hits", *keep)))
     ordering = Ordering.fit(sessions, [CLIENT], ["started_at", SESSION])
     return ordering.annotate(sessions, number=position(), last_day=previous(DAY)).selectExpr(
         *VISIT_KEY,
@@ -258,4 +265,5 @@ def session_index_report(visits: DataFrame) -> DataFrame:
         "int(number) AS session_index",
         f"coalesce(datediff({DAY}, last_day), 0) AS days_since_last_session",
         "hits",
+        *keep,
     )

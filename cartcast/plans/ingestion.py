@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,29 +117,28 @@ def rebuild_reports(
     ordering = cleaned.session_order()
     with written(cleaned.hits_by_session(ordering, *reports.REPORTED_COLUMNS)) as hits:
         log = HitLog(hits, is_distinct=True)
-        visits = lifetime = materialize(reports.visit_totals(log))
+        totals = partial(reports.site_search, with_visit_totals=True)
+        visits = log.per_session(ordering, totals)
         if days.first:
             # Sessions are numbered over a client's whole life, so earlier days count for that.
             earlier = HitLog.clean(raw_hits, DayRange(last=days.first - timedelta(1)))
-            lifetime = visits.union(reports.visit_totals(earlier))
-        indexes = materialize(reports.session_index_report(lifetime).where(days.covers()))
-        return _store_reports(warehouse, _all_reports(log, ordering, visits, indexes), days)
+            visits = union_all([visits, reports.visit_totals(earlier)])
+        kept = visits.drop(*VISIT_KEY, SESSION, "started_at", "hits").columns
+        numbered = materialize(reports.session_index_report(visits, *kept).where(days.covers()))
+        return _store_reports(warehouse, _all_reports(log, ordering, numbered), days)
 
 
-def _all_reports(
-    log: HitLog, ordering: Ordering, visits: DataFrame, indexes: DataFrame
-) -> dict[ReportType, DataFrame]:
-    sessions = indexes
-    for part in (reports.session_figures, reports.site_search):
-        sessions = sessions.join(log.per_session(ordering, part).drop(SESSION), list(VISIT_KEY))
+def _all_reports(log: HitLog, ordering: Ordering, visits: DataFrame) -> dict[ReportType, DataFrame]:
+    """The seven reports, given each session's totals, index and use of the search in ``visits``."""
+    figures = log.per_session(ordering, reports.session_figures).drop(SESSION)
     return {
         report_types.USERS: reports.user_report(log),
         report_types.BRANDS: reports.brand_report(log),
-        report_types.SESSIONS: sessions,
+        report_types.SESSIONS: visits.join(figures, list(VISIT_KEY)),
         report_types.SHOPPING_STAGES: reports.stage_report(visits),
         report_types.HITS: log.per_session(ordering, reports.hit_report),
         report_types.PRODUCTS: log.per_session(ordering, reports.product_report),
-        report_types.SESSION_INDEX: indexes,
+        report_types.SESSION_INDEX: visits,
     }
 
 

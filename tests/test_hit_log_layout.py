@@ -1,12 +1,18 @@
 """Laying the hit log out by session spares shuffles and changes no report."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cartcast.days import ALL_DAYS
 from cartcast.operators import reports
-from cartcast.operators.hit_log import HitLog
+from cartcast.operators.hit_log import VISIT_KEY, HitLog
 from cartcast.operators.ordering import SLICE_ROWS_SETTING
+from cartcast.plans.ingestion import rebuild_reports
 from cartcast.runtime import SHUFFLE_WIDTH_SETTING
+from cartcast.sources.warehouse import Warehouse
 from tests.conftest import QUICK
 from tests.support.compare import assert_same_rows
 from tests.support.shop import another_session
@@ -59,3 +65,38 @@ def test_a_report_shuffles_its_hits_once_and_is_whole_with_a_hot_session(
     calm.per_session(calm.session_order(), report).explain()
     assert capsys.readouterr().out.count("Exchange") == shuffles
     assert_same_rows(hot.per_session(hot.session_order(), report), report(calm))
+
+
+@pytest.mark.parametrize("slice_rows", [100_000, 16])
+def test_one_pass_gives_totals_and_searches_despite_nulls_and_repeated_ids(spark, slice_rows):
+    hits = made_up_log(spark, slice_rows).delivered
+    blanks = dict.fromkeys(("hit_type", "search_keyword", "shop_action"), F.lit(None))
+    late = {"hit_time": F.expr("hit_time + INTERVAL 1 SECOND")}
+    odd = hits.where("hit_id % 5 = 0")
+    cleaned = HitLog.clean(hits.union(odd.withColumns(blanks)).union(odd.withColumns(late)))
+    log = HitLog(cleaned.hits(*reports.REPORTED_COLUMNS), is_distinct=True)
+    together = log.per_session(
+        log.session_order(), lambda part: reports.site_search(part, with_visit_totals=True)
+    )
+    apart = reports.site_search(log).join(reports.visit_totals(log), list(VISIT_KEY))
+    assert_same_rows(together, apart)
+
+
+def test_visit_totals_cost_no_scan_of_their_own(spark, tmp_path, monkeypatch):
+    hits, plans = made_up_log(spark, 100_000).delivered, []
+
+    def note_plans(owner, name, rows_of):
+        action = getattr(owner, name)
+
+        def noted(target, *arguments, **options):
+            if rows_of(target).sparkSession is hits.sparkSession:
+                plans.append(rows_of(target)._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, noted)
+
+    note_plans(type(hits), "checkpoint", lambda rows: rows)
+    note_plans(DataFrameWriter, "parquet", lambda writer: writer._df)
+    rebuild_reports(Warehouse(hits.sparkSession, str(tmp_path)), hits, ALL_DAYS)
+    scans = re.findall("FileScan", "".join(plans))
+    assert len(scans) == 7, "users, brands, figures, minutes, products, searches and their sessions"
