Shuffle hits once when rebuilding sessions from inactivity

Symptom: sessionize_hits shuffled 181 MB for a hit log of 39 MB.
Evidence: dropping repeats (56 MB) scattered each client's hits, so counting them shuffled nearly as many again (57 MB); numbering the counts and joining them back took six more exchanges.
Fix: one shuffle by client, tag and five-minute slot now drops repeats and counts hits. A second, of these counts by client, numbers and totals the sessions without a join. A client with very many counts is cut into slices.
Effect: at 1 GB of input CPU 283 -> 273 s, shuffle 2.00 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 912 -> 626 s, shuffle 12.93 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 283 -> 334 s, shuffle 2.06 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -12,13 +12,15 @@ from cartcast.functions.identifiers import in_segment, session_id
 from cartcast.functions.times import seconds_between, time_slot, utc_day
 from cartcast.names import CLIENT, DAY, SESSION
 from cartcast.operators.frames import splittable_join
-from cartcast.operators.ordering import SLICE, Ordering
+from cartcast.operators.ordering import SLICE, Ordering, max_before, position, sum_before
 from cartcast.runtime import materialize
 
 # A session of the log. It says the same as the session id, in fewer bytes to shuffle.
 VISIT_KEY = (CLIENT, DAY, "session_tag")
 HIT_ORDER = ("hit_time", "hit_id")
 SESSION_TIMEOUT_SECONDS = 30 * 60
+# Divides the day and is below the timeout. One task gets all that a robot sends in such a slot.
+SPAN_SECONDS = 5 * 60
 
 # Money is added up in whole cents, so that sums do not depend on the order of rows.
 _REVENUE_CENTS = """if(
@@ -115,38 +117,53 @@ def with_session_id(rows: DataFrame) -> DataFrame:
 def sessions_by_inactivity(raw_hits: DataFrame) -> DataFrame:
     """Sessions that end at UTC midnight or after more than 30 idle minutes, whatever their tags.
 
-    No session can end inside a half hour of the clock, so hits are first counted per half hour.
-    The window then sees at most 48 rows per client and day, however many hits there are.
+    No session can end inside a short slot of the clock, so hits are first counted per slot and
+    tag. Only these spans are put in order, in slices if a client has very many.
     """
-    hits = raw_hits.where(F.isnotnull(CLIENT)).select(CLIENT, "session_tag", *HIT_ORDER).distinct()
-    half_hour = time_slot("hit_time", SESSION_TIMEOUT_SECONDS).alias("half_hour")
-    tagged = materialize(
-        hits.groupBy(CLIENT, half_hour, "session_tag").agg(
-            F.min("hit_time").alias("started_at"),
-            F.max("hit_time").alias("ended_at"),
-            F.count("*").alias("hits"),
-        )
-    )
-    span = (F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
+    hits = raw_hits.where(F.isnotnull(CLIENT)).select(CLIENT, "session_tag", *HIT_ORDER)
+    spans = materialize(_tagged_spans(hits))
+    ordering = Ordering.fit(spans, [CLIENT], ["started_at", "session_tag"])
 
-    in_order = Window.partitionBy(CLIENT).orderBy("half_hour")
     continues = (seconds_between("last_seen", "started_at") <= SESSION_TIMEOUT_SECONDS) & (
         utc_day("last_seen") == utc_day("started_at")
     )
-    sessions_so_far = F.sum(F.when(continues, 0).otherwise(1)).over(in_order).cast("int")
-    numbered = (
-        tagged.groupBy(CLIENT, "half_hour")
-        .agg(*span)
-        .withColumn("last_seen", F.lag("ended_at").over(in_order))
-        .select(CLIENT, "half_hour", sessions_so_far.alias("session_index"))
-    )
+    # Hits without a time take up a client's first number together, and are not reported.
+    still_untimed = F.expr("started_at IS NULL AND place > 1")
+    followed = ordering.annotate(spans, last_seen=max_before("ended_at"), place=position())
+    marked = followed.withColumn("opens", F.when(continues | still_untimed, 0).otherwise(1))
+    numbered = ordering.annotate(marked.drop("last_seen", "place"), earlier=sum_before("opens"))
+
+    # The tags of a hot client could outgrow a set, so they are counted across tasks.
+    tag = F.col("session_tag")
+    tags = F.count_distinct(tag) if ordering.has_hot_groups else F.size(F.collect_set(tag))
     return (
-        tagged.join(numbered, [CLIENT, "half_hour"])
-        .groupBy(CLIENT, "session_index")
+        numbered.where("started_at IS NOT NULL")
+        .groupBy(CLIENT, F.expr("int(earlier + opens) AS session_index"))
         .agg(
-            *span,
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
             F.sum("hits").alias("hits"),
-            F.count_distinct("session_tag").alias("tags"),
+            tags.cast("long").alias("tags"),
             F.expr("sum(if(session_tag IS NULL, hits, 0)) AS untagged_hits"),
         )
     )
+
+
+def _tagged_spans(hits: DataFrame) -> DataFrame:
+    """Per client, tag and time slot: the first and last time, and the number of distinct hits.
+
+    Copies share a rank, so the last rank counts each hit once without a shuffle to drop repeats.
+    """
+    slot = time_slot("hit_time", SPAN_SECONDS)
+    gathered = hits.repartition(CLIENT, "session_tag", slot).withColumn("slot", slot)
+    in_order = Window.partitionBy(CLIENT, "session_tag", "slot").orderBy(*HIT_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = gathered.select(
+        CLIENT,
+        "session_tag",
+        F.min("hit_time").over(so_far).alias("started_at"),
+        F.col("hit_time").alias("ended_at"),
+        F.dense_rank().over(in_order).cast("long").alias("hits"),
+        F.lead(F.lit(False), default=True).over(in_order).alias("is_last"),
+    )
+    return running.where("is_last").drop("is_last")

@@ -71,6 +71,16 @@ def sum_before(value: str, start: int = 0) -> Measure:
     )
 
 
+def max_before(value: str) -> Measure:
+    """The largest value among the group's earlier rows."""
+    return Measure(
+        value,
+        function="max({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        summary="max({value})",
+        combined="greatest({within}, {across})",
+    )
+
+
 def total(value: str) -> Measure:
     """The sum over all rows of the group."""
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
